@@ -1,0 +1,78 @@
+"""Reproducible dataset splits and fine-tuning exports."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakeworks.sinks.tables import store, write_table
+
+DEFAULT_SHARES = {"train": 0.8, "validation": 0.1, "test": 0.1}
+MAX_EXAMPLE_BYTES = 2**30
+_HASH_RANGE = 2**40
+
+
+def split_name(by: Sequence[str], shares: Mapping[str, float], seed: int) -> Column:
+    """The split of a row, decided only by the seed and the row's values of ``by``.
+
+    Repeated records therefore never leak from one split into another, and no row moves when
+    others come or go.
+    """
+    if not math.isclose(sum(shares.values()), 1):
+        raise ValueError(f"the shares must add up to 1: {shares}")
+    # The hash skips nulls, so their places are hashed as well.
+    digest = F.xxhash64(F.lit(seed), *by, *map(F.isnull, by))
+    draw = F.pmod(digest, F.lit(_HASH_RANGE)) / _HASH_RANGE
+    *others, (last, _) = zip(shares, accumulate(shares.values()))
+    return F.coalesce(*[F.when(draw < bound, name) for name, bound in others], F.lit(last))
+
+
+def write_splits(
+    df: DataFrame,
+    by: Sequence[str],
+    root: str,
+    source: str,
+    shares: Mapping[str, float] = DEFAULT_SHARES,
+    seed: int = 42,
+) -> DataFrame:
+    """Store each split in its own folder under ``rows``, and how it was made under ``lineage``."""
+    assigned = df.withColumn("split_name", split_name(by, shares, seed))
+    stored = store(assigned, f"{root}/rows", ["split_name"])
+    counts = [F.count_if(F.col("split_name") == name).alias(name) for name in shares]
+    lineage = stored.agg(F.struct(*counts).alias("row_counts")).select(
+        F.lit(source).alias("source"),
+        F.lit(seed).alias("seed"),
+        F.lit(list(by)).alias("split_by"),
+        F.struct(*[F.lit(share).alias(name) for name, share in shares.items()]).alias("shares"),
+        "row_counts",
+    )
+    write_table(lineage, f"{root}/lineage", file_format="json")
+    return stored
+
+
+def export_conversations(
+    turns: DataFrame, path: str, max_example_bytes: int = MAX_EXAMPLE_BYTES
+) -> DataFrame:
+    """Write one JSON line of ``conv_id`` and ``messages`` per conversation; return what is written.
+
+    Incomplete turns are left out and exact repeats count once. A line has to be put together in
+    one task, so sizes are checked first and the export is refused if one would not fit.
+    """
+    usable = turns.select("conv_id", "turn", "role", "text").dropna().distinct()
+    size = F.sum(F.octet_length("text") + F.octet_length("role") + 32).alias("bytes")
+    too_long = usable.groupBy("conv_id").agg(size).where(F.col("bytes") > max_example_bytes).first()
+    if too_long:
+        raise ValueError(
+            f"conversation {too_long.conv_id} has {too_long.bytes} bytes, too many for one line"
+        )
+
+    def message(turn: Column) -> Column:
+        return F.struct(turn["role"].alias("role"), turn["text"].alias("content"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    examples = usable.groupBy("conv_id").agg(F.transform(in_order, message).alias("messages"))
+    return store(examples, path, file_format="json")

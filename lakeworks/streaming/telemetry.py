@@ -1,0 +1,136 @@
+"""Live tables over the stream of power readings.
+
+No watermark is used: meters deliver rows days late, and every one must count. Each batch is
+reduced to a summary that can be merged with the stored one in any order.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from lakeworks.functions.numbers import nan_to_null
+from lakeworks.functions.times import elapsed_hours, slot_start, time_literal
+from lakeworks.ml.features import ASSET_FEATURES, FEATURE_TIME, FeatureSet
+from lakeworks.operators.changes import ChangeFeed
+from lakeworks.operators.sessions import active_spans, merge_spans
+from lakeworks.sinks.versioned import VersionedTable
+from lakeworks.streaming.files import checkpointed
+from lakeworks.streaming.upserts import merge_stream
+
+REPORTING_INTERVAL = timedelta(hours=3)
+
+_SPANS = ChangeFeed(keys=("asset_id", "span_start"), sequence="batch_id", operation="change")
+
+
+def _add_up(figures: DataFrame, key: str = "facility") -> DataFrame:
+    return figures.groupBy(key, "window_start").agg(
+        *[F.sum(name).alias(name) for name in ("reading_count", "power_count", "power_sum")],
+        F.max("max_power_kw").alias("max_power_kw"),
+    )
+
+
+@dataclass(frozen=True)
+class FacilityPower:
+    """Count, mean and peak of each facility's power in fixed windows."""
+
+    spark: SparkSession
+    root: str
+    width: timedelta = REPORTING_INTERVAL
+
+    @property
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.root, _add_up)
+
+    def maintain(self, readings: DataFrame, assets: DataFrame) -> DataStreamWriter:
+        """The job that keeps the table up to date. ``assets`` is a fixed lookup."""
+        power = nan_to_null(F.col("power_kw"))
+        figures = readings.dropna(subset=["asset_id", "reading_ts"]).select(
+            "asset_id",
+            slot_start(F.col("reading_ts"), self.width).alias("window_start"),
+            F.lit(1).alias("reading_count"),
+            power.isNotNull().cast("int").alias("power_count"),
+            power.alias("power_sum"),
+            power.alias("max_power_kw"),
+        )
+        sites = assets.select("asset_id", "facility").dropna()
+        return merge_stream(
+            figures, self._table, lambda batch: _add_up(batch, "asset_id").join(sites, "asset_id")
+        )
+
+    def read(self) -> DataFrame:
+        """One row per facility and window that has a reading."""
+        mean = F.try_divide("power_sum", "power_count").alias("avg_power_kw")
+        figures = self._table.read()
+        return figures.select("facility", "window_start", "reading_count", mean, "max_power_kw")
+
+
+@dataclass(frozen=True)
+class GapAlerts:
+    """An alert for every pause of over ``max_pause`` between two readings of an asset.
+
+    The table holds each asset's unbroken spans of readings, each with the end of the gap that
+    follows it. That is all one needs to place a late reading, so old readings are never read
+    again, and a batch writes only the spans and alerts that it adds, changes or withdraws.
+    """
+
+    spark: SparkSession
+    root: str
+    max_pause: timedelta = REPORTING_INTERVAL
+
+    @property
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.root, _SPANS.deciding)
+
+    def maintain(self, readings: DataFrame) -> DataStreamWriter:
+        """The job that keeps the alerts up to date."""
+        times = readings.select("asset_id", "reading_ts").dropna()
+        return checkpointed(times, self.root).foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = active_spans(batch, ["asset_id"], "reading_ts", self.max_pause)
+        arrived = arrived.withColumn("gap_end", F.lit(None).cast("timestamp_ntz"))
+        columns = ["asset_id", "span_start", "span_end", "gap_end"]
+        before = arrived.select(*columns).where(F.lit(False))
+        if batch_id:
+            stored = self._table.read(batch_id - 1).where(_SPANS.is_live).select(*columns)
+            before = stored.join(batch.select("asset_id").distinct(), "asset_id", "left_semi")
+
+        spans = arrived.unionByName(before, allowMissingColumns=True)
+        next_start = F.lead("span_start").over(Window.partitionBy("asset_id").orderBy("span_no"))
+        after = merge_spans(spans, ["asset_id"], self.max_pause).withColumn("gap_end", next_start)
+        self._table.merge(_SPANS.between(before, after.select(*columns), batch_id), batch_id)
+
+    def read(self) -> DataFrame:
+        """The alerts that stand: ``asset_id``, ``gap_start``, ``gap_end`` and ``gap_hours``."""
+        spans = self._table.read().where(_SPANS.is_live & F.col("gap_end").isNotNull())
+        hours = elapsed_hours(F.col("span_end"), F.col("gap_end")).alias("gap_hours")
+        return spans.select("asset_id", F.col("span_end").alias("gap_start"), "gap_end", hours)
+
+
+@dataclass(frozen=True)
+class LatestFeatures:
+    """Each entity's newest features, ready for serving."""
+
+    spark: SparkSession
+    root: str
+    features: FeatureSet = ASSET_FEATURES
+
+    @property
+    def _table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.root, self.features.latest)
+
+    def maintain(self, source: DataFrame, until: datetime | None = None) -> DataStreamWriter:
+        """The job that keeps the table up to date. Rows timed after ``until`` are ignored."""
+        rows = self.features.rows(source)
+        if until is not None:
+            rows = rows.where(F.col(FEATURE_TIME) <= time_literal(until))
+        return merge_stream(rows, self._table)
+
+    def read(self, as_of: datetime) -> DataFrame:
+        """One row per entity, with the age that its features have at ``as_of``."""
+        return self.features.with_age(self._table.read(), time_literal(as_of))
