@@ -83,7 +83,7 @@ def array_cost(items: Column, quantity: str, price: str) -> Column:
     """The sum of quantity times price over an array of structs, rounded to whole cents.
 
     An entry that lacks either value adds nothing. The sum is taken in decimals, so that
-    3 x 0.335 rounds up; floats step in only where decimals would overflow.
+    3 x 0.335 gives 1.01; floats step in only where decimals would overflow.
     """
 
     def total(sum_type: str, price_type: str) -> Column:

@@ -87,7 +87,7 @@ def fit_linear_model(train: DataFrame, features: Sequence[str], label: str) -> L
 def regression_metrics(
     labels: DataFrame, predictions: DataFrame, key: str, label: str, prediction: str
 ) -> DataFrame:
-    """One row of ``test_rows``, ``mae`` and ``rmse``. A label without a prediction fails the job."""
+    """One row of ``test_rows``, ``mae`` and ``rmse``. An unpredicted label fails the job."""
     paired = labels.select(key, label).join(predictions.select(key, prediction), key, "left")
     complaint = F.raise_error(F.format_string(f"no prediction for {key} %s", key))
     error = F.coalesce(prediction, complaint) - F.col(label)

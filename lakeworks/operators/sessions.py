@@ -79,7 +79,7 @@ def flag_session_starts(
     max_pause: timedelta,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``new_session_flag``: 1 after a pause over ``max_pause``, else 0, first event included."""
+    """Add ``new_session_flag``: 1 after a pause over ``max_pause``. A first event gets 0."""
     rows = with_neighbours(df, keys, [time, tiebreak], [time], sample_from)
     paused = F.col(time) - F.col("previous")[time] > interval_literal(max_pause)
     return rows.select(*df.columns, F.when(paused, 1).otherwise(0).alias("new_session_flag"))

@@ -86,7 +86,7 @@ FROM chosen
 
 
 def validate_messages(messages: DataFrame, root: str) -> Outcomes:
-    """Store good messages as typed readings, and the others raw with all that is wrong with them."""
+    """Store good messages as typed readings, and the others raw, with all their faults."""
     problems = {
         "missing_asset": empty_to_null(F.col("asset_id")).isNull(),
         "bad_ts": F.col("reading_ts").isNull(),

@@ -146,9 +146,8 @@ def order_quality_trend(spark: SparkSession, data_dir: str, output: str | None =
     history = VersionedTable(spark, f"{output}/history")
     record_email_metrics(read_table(spark, data_dir, "orders_raw"), history)
     trend = with_trend(history.read(), "load_date", "null_rate", MAX_NULL_EMAIL_RATE)
-    message = F.format_string(
-        "load %s lacks %.1f%% of emails", F.col("load_date").cast("string"), F.col("null_rate") * 100
-    )
+    load, percent = F.col("load_date").cast("string"), F.col("null_rate") * 100
+    message = F.format_string("load %s lacks %.1f%% of its emails", load, percent)
     record_alerts(trend.where("breached"), message, f"{output}/alerts")
     return trend
 

@@ -115,7 +115,9 @@ def mask_customers(
     orders = store(mask_columns(orders, ORDER_POLICY, secret), f"{output}/orders")
     counts = orders.groupBy("customer_token").agg(F.count("*").alias("order_rows"))
     counted = customers.join(counts, "customer_token", "left").fillna(0, ["order_rows"])
-    return counted.select("change_id", *_TOKENS.values(), "ssn_masked", "sales_region", "order_rows")
+    return counted.select(
+        "change_id", "customer_token", "email_token", "ssn_masked", "sales_region", "order_rows"
+    )
 
 
 def secure_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,12 @@ def scan_readings_month(
     output = output or new_folder(spark, "readings_by_day")
     parts = date_parts(F.col("reading_ts"))
     readings = read_table(spark, data_dir, "power_readings").withColumns(parts)
-    copies = append_batches(
-        store(readings, f"{output}/{name}", list(parts), name).withColumn("file_format", F.lit(name))
-        for name in file_formats
-    )
+
+    def stored_as(file_format: str) -> DataFrame:
+        copy = store(readings, f"{output}/{file_format}", list(parts), file_format)
+        return copy.withColumn("file_format", F.lit(file_format))
+
+    copies = append_batches(map(stored_as, file_formats))
     in_month = copies.where((F.col("year") == year) & (F.col("month") == month))
     return _daily_figures(in_month.withColumn("reading_date", F.make_date(*parts)), "file_format")
 

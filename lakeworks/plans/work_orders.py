@@ -67,9 +67,8 @@ def flatten_items(items: DataFrame) -> DataFrame:
 FLAT_WORK_ORDERS_SQL = rf"""
 SELECT item->>'$.work_order.id' AS work_order_id, item->>'$.work_order.asset.id' AS asset_id,
     item->>'$.work_order.asset.facility' AS facility, item->>'$.work_order.priority' AS priority,
-    try_strptime(
-        regexp_extract(item->>'$.work_order.opened_at', '^(\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d)Z?$', 1),
-        '%Y-%m-%dT%H:%M:%S') AS opened_at,
+    try_strptime(regexp_extract(item->>'$.work_order.opened_at',
+        '^(\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d)Z?$', 1), '%Y-%m-%dT%H:%M:%S') AS opened_at,
     item->>'$.work_order.assigned_to.user' AS assigned_user,
     coalesce(json_array_length(item, '$.parts'), 0)::BIGINT AS parts_count,
     round(coalesce(list_sum([

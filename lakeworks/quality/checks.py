@@ -18,6 +18,9 @@ from lakeworks.operators.dedupe import dedupe_by_key
 ABSOLUTE_TOLERANCE = 0.02
 RELATIVE_TOLERANCE = 0.00001
 
+# Without this allowance, a difference of exactly the tolerance could fall on either side.
+_FLOAT_NOISE = 1e-10
+
 
 def count_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says how many child rows and keys have no parent. Null keys are not checked."""
@@ -104,8 +107,8 @@ def compare_tables(
         got, wanted = F.col("got")[name], F.col("wanted")[name]
         same = got.eqNullSafe(wanted)
         if name in float_columns:
-            allowance = tolerance + RELATIVE_TOLERANCE * F.abs(wanted)
-            same = same | (F.abs(got - wanted) - allowance <= 0).eqNullSafe(True)
+            excess = F.abs(got - wanted) - tolerance - RELATIVE_TOLERANCE * F.abs(wanted)
+            same = same | (excess < _FLOAT_NOISE).eqNullSafe(True)
         return F.col("got").isNotNull() & F.col("wanted").isNotNull() & ~same
 
     def surplus(more: str, fewer: str) -> Column:

@@ -37,7 +37,7 @@ def promote_if_valid(
 
 
 def promote_daily_batches(df: DataFrame, day: str, rules: Sequence[Rule], root: str) -> DataFrame:
-    """Judge each day's rows on their own, and store them under ``promoted`` or ``quarantined``.
+    """Check each day's rows on their own, and store them under ``promoted`` or ``quarantined``.
 
     Returns each day's verdict with its stored rows on either side. Days that ``df`` does not have
     are left alone. A day that is judged again ends up on the side of its new verdict only.

@@ -13,7 +13,6 @@ from lakeworks.functions.payloads import MISSING, json_kind
 from lakeworks.operators.nested import json_objects
 from lakeworks.sinks.catalog import register_folder
 
-DATA_FILES = "*.{json,jsonl,ndjson,txt}{,.gz,.bz2}"
 MARKER_AND_TEMPORARY_FILES = ("_*", ".*", "*.tmp", "*.tmp.*", "*.done", "manifest*")
 MAX_COLUMNS = 10_000
 
@@ -70,25 +69,32 @@ def _type_of(value: Column) -> Column:
 def crawl_json_lines(
     spark: SparkSession,
     path: str,
-    table: str,
+    name: str,
     partition: str = "dt",
-    include: str = DATA_FILES,
     exclude: Sequence[str] = MARKER_AND_TEMPORARY_FILES,
 ) -> DataFrame:
-    """Find the fields of JSON lines in daily folders, register ``table`` and return the findings.
+    """Find the fields of JSON lines in daily folders, register them, and return the findings.
 
-    The table covers the files whose names match ``include``. The crawl also skips those that
-    match an ``exclude`` pattern. Crawling again updates the table's columns and folders.
+    The folders become the partitions of the table ``<name>_files``. A table cannot skip files, so
+    ``name`` itself is a view of it without those that match an ``exclude`` pattern. Crawling again
+    updates both.
     """
-    lines = spark.read.schema(f"line string, {partition} date").text(path, pathGlobFilter=include)
-    for pattern in exclude:
-        lines = lines.where(~F.col("_metadata.file_name").rlike(f"^{fnmatch.translate(pattern)}"))
-    findings = discover_fields(lines, "line", partition)
+    excluded = "^(?:" + "|".join(map(fnmatch.translate, exclude)) + ")$"
+    lines = spark.read.text(path).where(~F.col("_metadata.file_name").rlike(excluded))
+    day = F.col(partition) if partition in lines.columns else F.lit(None)
+    dated = lines.select(F.col("value").alias("line"), day.cast("date").alias(partition))
+    findings = discover_fields(dated, "line", partition)
     found = findings.orderBy("column_name").limit(MAX_COLUMNS + 1).toArrow()
     if found.num_rows > MAX_COLUMNS:
         raise ValueError(f"{path} has over {MAX_COLUMNS} field names, too many for a table")
+
     schema = _catalog_schema(found.to_pylist(), partition)
-    register_folder(spark, table, path, "json", schema, [partition], pathGlobFilter=include)
+    register_folder(spark, f"{name}_files", path, "json", schema, [partition])
+    spark.sql(
+        "CREATE OR REPLACE VIEW IDENTIFIER(:name) AS "
+        "SELECT * FROM IDENTIFIER(:files) WHERE NOT _metadata.file_name RLIKE :excluded",
+        {"name": name, "files": f"{name}_files", "excluded": excluded},
+    )
     return spark.createDataFrame(found, findings.schema)
 
 

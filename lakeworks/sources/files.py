@@ -28,7 +28,7 @@ MALFORMED_RECORD = "malformed_record"
 
 # Spark turns an empty field into its null marker and then nulls whatever equals the marker. With
 # a marker made of Unicode noncharacters, a quoted empty field stays empty text.
-_NOT_TEXT = "￿￾"
+_NOT_TEXT = "\uffff\ufffe"
 
 
 def read_csv(

@@ -30,7 +30,7 @@ def aggregate_windows(
     delay: timedelta,
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    """Aggregate per key and ``window_start``. In append mode a window comes out once, when final."""
+    """Aggregate per key and ``window_start``. In append mode only final windows come out."""
     window = F.window("_instant", duration(width))
     totals = _watermarked(stream, time, delay).groupBy(*keys, window).agg(*aggregates)
     started = totals.withColumn("window", utc_wall_time(F.col("window.start")))

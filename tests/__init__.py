@@ -1 +1,8 @@
 """Tests of the library."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Models and transforms that the tests define must reach the workers from any working directory.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,6 +60,8 @@ def assert_rows(df: DataFrame, expected: list[tuple] | DataFrame) -> None:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a data folder."""
     with duckdb.connect() as connection:
+        # Parquet statistics leave out NaN, from which DuckDB would conclude that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
@@ -83,3 +85,11 @@ def data_files(folder: Path | str) -> dict[str, int]:
     """The data files under a folder, each with the time at which it was written."""
     found = Path(folder).rglob("part-*")
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def write_files(folder: str, contents: dict[str, str]) -> None:
+    """Write text files, given by their paths relative to a folder."""
+    for name, content in contents.items():
+        path = Path(folder) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode())
