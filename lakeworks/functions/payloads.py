@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,31 +21,49 @@ _KINDS = {
     "OBJ": "object",
     "ARR": "array",
 }
-_END_MARK = "end of payload"
-
 
-def parse_json_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one valid JSON object, else null.
+# Spark's parsers stop after the first value and overlook whatever follows. Parsing the text as
+# the first element of an array, with a mark as the second, proves that nothing does.
+_END_MARK = "end_of_payload"
 
-    Spark's parsers stop after the first value and overlook whatever follows. Parsing the text as
-    the first element of an array, with a mark as the second, proves that nothing does.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unfit",
+}
 
-    def unwrap(pair: Column) -> Column:
-        return F.when(json_field(pair, "$[1]") == _END_MARK, json_field(pair, "$[0]", "variant"))
 
-    # As the argument of a lambda the text is parsed once, although it is used twice.
-    document = F.transform(F.array(wrapped), unwrap)[0]
-    return F.when(text.rlike(r"\A\s*\{"), document)
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def json_field(document: Column, path: str, data_type: str = "string") -> Column:
-    """The value at a case-sensitive path such as ``$.device.firmware``, read as the given type.
+def parse_json_object(text: Column, fields: str | None = None) -> Column:
+    """The text as a struct of ``fields`` if it is exactly one valid JSON object, else null.
 
-    It is null if the value or a parent is null or absent, or if it does not fit the type.
+    Names are case-sensitive and other fields are ignored. A value that does not fit its declared
+    type is null and spoils nothing else; declare it ``variant`` to keep it as it came. Without
+    ``fields``, the whole object is returned as a variant.
     """
-    return F.try_variant_get(document, path, data_type)
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
+
+    def from_variant(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, f"$[1].{_END_MARK}", "boolean")
+        data_type = f"struct<{fields}>" if fields else "variant"
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", data_type))
+
+    def from_struct(parsed: Column) -> Column:
+        is_whole = parsed["unfit"].isNull() & F.get(parsed["pair"], 1)[_END_MARK]
+        return F.when(is_whole, parsed["pair"][0].dropFields(_END_MARK))
+
+    # The typed parser is several times faster, but cannot tell a misfit value from broken JSON.
+    # Whatever it rejects gets a second look as a variant.
+    attempts = [_using(F.try_parse_json(pair), from_variant)]
+    if fields:
+        schema = f"pair array<struct<{fields}, {_END_MARK}: boolean>>, unfit string"
+        typed = F.from_json(F.concat(F.lit('{"pair":'), pair, F.lit("}")), schema, _STRICT_JSON)
+        attempts.insert(0, _using(typed, from_struct))
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.coalesce(*attempts))
 
 
 def json_kind(value: Column) -> Column:
@@ -60,12 +80,10 @@ def first_present(*values: Column) -> Column:
 
 def value_if_kind(value: Column, kind: str, data_type: str) -> Column:
     """The variant's value if it is of the given JSON kind, else null. Nothing is converted."""
-    return F.when(json_kind(value) == kind, json_field(value, "$", data_type))
+    return F.when(json_kind(value) == kind, F.try_variant_get(value, "$", data_type))
 
 
 def resolve_number(value: Column) -> Column:
     """A variant's number, whether it came as a JSON number or as text like ``"41.5"``."""
-    return F.coalesce(
-        value_if_kind(value, "number", "double"),
-        spelled_number(value_if_kind(value, "string", "string"), PLAIN_NUMBER),
-    )
+    plain = spelled_number(F.try_variant_get(value, "$", "string"), PLAIN_NUMBER)
+    return F.coalesce(plain, value_if_kind(value, "number", "double"))

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import matches_whole
 
+SQL_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 # The ways in which exports write a time. Dates with slashes put the month first.
-MIXED_FORMATS = ("yyyy-MM-dd HH:mm:ss", ISO_FORMAT, "MM/dd/yyyy HH:mm", "dd-MMM-yyyy HH:mm")
+MIXED_FORMATS = (SQL_FORMAT, ISO_FORMAT, "MM/dd/yyyy HH:mm", "dd-MMM-yyyy HH:mm")
 
 _UNIX_EPOCH = datetime(1970, 1, 1)
 _FIELD_SHAPES = {"yyyy": r"\d{4}", "MMM": "[A-Za-z]{3}"} | dict.fromkeys(
@@ -44,14 +45,16 @@ def as_utc_instant(time: Column) -> Column:
 
 def parse_timestamp(text: Column, formats: Sequence[str] = MIXED_FORMATS) -> Column:
     """The valid time that the text spells in one of the formats, else null."""
-    # Spark's only forgiving parser yields instants, so the text is read as UTC and the zone is
-    # taken off again. A failed parse costs a Java exception; the shape test avoids most of them.
-    in_utc = F.concat(text, F.lit("Z"))
-    attempts = [
-        F.when(matches_whole(text, _shape(form)), F.try_to_timestamp(in_utc, F.lit(f"{form}X")))
-        for form in formats
-    ]
-    return utc_wall_time(F.coalesce(*attempts))
+    # A failed parse costs a Java exception, and the shape test avoids most of them.
+    attempts = [F.when(matches_whole(text, _shape(form)), _parse(text, form)) for form in formats]
+    return F.coalesce(*attempts)
+
+
+def _parse(text: Column, time_format: str) -> Column:
+    if time_format in (SQL_FORMAT, ISO_FORMAT):
+        return text.try_cast("timestamp_ntz")
+    # Spark's only forgiving parser for other formats yields instants, so the text is read as UTC.
+    return utc_wall_time(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{time_format}X")))
 
 
 def _shape(time_format: str) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.nested import with_costly_column
+from lakeworks.operators.columns import with_costly_column
 from lakeworks.quality.quarantine import quarantine_rows
 from lakeworks.sinks.tables import store
 

@@ -38,10 +38,9 @@ class FeatureSet:
         """For serving: each entity's newest feature row."""
         return latest_per_key(rows, [self.entity], [FEATURE_TIME, self.sequence])
 
-    def at_events(self, events: DataFrame, rows: DataFrame, time: str, event_id: str) -> DataFrame:
+    def at_events(self, events: DataFrame, rows: DataFrame, time: str) -> DataFrame:
         """For training: each event with its entity's features as known then, never later."""
-        order = (FEATURE_TIME, self.sequence)
-        paired = as_of_join(events, rows, [self.entity], (time, event_id), order)
+        paired = as_of_join(events, rows, [self.entity], time, FEATURE_TIME)
         return self.with_age(paired, F.col(time))
 
     def with_age(self, rows: DataFrame, moment: Column) -> DataFrame:

@@ -44,3 +44,21 @@ def dedupe_by_key(
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep each key's row with the greatest ``order``. A null loses to any value."""
     return dedupe_by_key(df, keys, order, keep="last")
+
+
+def dedupe_by_sequence(
+    df: DataFrame,
+    keys: Sequence[str],
+    sequence: str,
+    keep: Literal["first", "last"] = "last",
+    count_as: str | None = None,
+) -> DataFrame:
+    """:func:`dedupe_by_key` for a ``sequence`` that is never null and ties only between copies.
+
+    Each column can then be picked on its own, which spares rows of numbers and times the sort.
+    """
+    pick = {"first": F.min_by, "last": F.max_by}[keep]
+    picked = [pick(column(name), sequence).alias(name) for name in df.columns if name not in keys]
+    winners = df.groupBy(*map(column, keys)).agg(*picked, F.count("*").alias("_n"))
+    counted = [F.col("_n").alias(count_as)] if count_as else []
+    return winners.select(*map(column, df.columns), *counted)

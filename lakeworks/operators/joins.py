@@ -111,33 +111,22 @@ def join_with_indicator(
 
 
 def as_of_join(
-    events: DataFrame,
-    history: DataFrame,
-    on: Sequence[str],
-    event_order: tuple[str, str],
-    history_order: tuple[str, str],
+    events: DataFrame, history: DataFrame, on: Sequence[str], event_time: str, history_time: str
 ) -> DataFrame:
     """Give each event the columns of its key's latest history row at or before the event's time.
 
-    Each order names a time column and a column that is unique among equal times; the greatest
-    wins. Events with a null key or time, or with no earlier history, get nulls.
+    Among history rows of equal time, the greatest other columns in table order win. Events with a
+    null key or time, or with no earlier history, get nulls.
 
     Both tables are merged into one timeline along which the history is carried forward, so the
     cost is one shuffle, and no event is ever paired with more than one row.
     """
-    (event_time, event_id), (history_time, history_id) = event_order, history_order
     values = [name for name in history.columns if name not in on]
     known = history.dropna(subset=[*on, history_time]).select(
-        *on,
-        F.col(history_time).alias("_time"),
-        F.lit(False).alias("_is_event"),
-        F.struct(*values).alias("_known"),
+        *on, F.col(history_time).alias("_time"), F.struct(*values).alias("_known")
     )
-    asked = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
+    asked = events.select(*on, F.col(event_time).alias("_time"), F.struct("*").alias("_event"))
     timeline = asked.unionByName(known, allowMissingColumns=True)
-    order = ["_time", "_is_event", F.col("_known")[history_id], event_id]
-    return (
-        forward_fill(timeline, on, order, "_known", "_latest")
-        .where("_is_event")
-        .select(*events.columns, "_latest.*")
-    )
+    # History has a null event, so it comes first among equal times.
+    filled = forward_fill(timeline, on, ["_time", "_event", "_known"], "_known", "_latest")
+    return filled.where(F.col("_event").isNotNull()).select("_event.*", "_latest.*")

@@ -10,31 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from lakeworks.functions.payloads import parse_json_object
-from lakeworks.operators.columns import column
+from lakeworks.operators.columns import column, with_costly_column
 
 
-def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, however often later steps use it.
+def with_json_object(df: DataFrame, fields: str | None = None, text: str = "payload") -> DataFrame:
+    """Add ``document``: the parsed text, or null. See :func:`parse_json_object`.
 
-    The optimizer copies a plain column's expression into every filter on it. It does not look
-    through a generator.
-    """
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
-def with_json_object(df: DataFrame, text: str = "payload", name: str = "document") -> DataFrame:
-    """Add the parsed text as a variant column, null unless the text is one valid JSON object.
-
-    A repeated key is valid JSON, and its last value counts. Spark offers that only as a session
-    setting, which this function turns on.
+    A repeated key is valid JSON, and its last value counts. For variants Spark offers that only
+    as a session setting, which this function turns on.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_costly_column(df, name, parse_json_object(column(text)))
+    return with_costly_column(df, "document", parse_json_object(column(text), fields))
 
 
-def json_objects(df: DataFrame, text: str = "payload", name: str = "document") -> DataFrame:
-    """The rows whose text is one valid JSON object, with that object as a variant column."""
-    return with_json_object(df, text, name).where(column(name).isNotNull())
+def json_objects(df: DataFrame, fields: str | None = None, text: str = "payload") -> DataFrame:
+    """The rows whose text is one valid JSON object, with that object as ``document``."""
+    return with_json_object(df, fields, text).where(F.col("document").isNotNull())
 
 
 def explode_array(

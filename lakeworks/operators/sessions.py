@@ -10,27 +10,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.times import elapsed_hours, interval_literal, slot_number
 from lakeworks.operators.windows import with_neighbours
 
+SLOTS_PER_BLOCK = 8
+
 
 def active_spans(df: DataFrame, keys: Sequence[str], time: str, max_pause: timedelta) -> DataFrame:
-    """``span_start``, ``span_end`` and ``event_count`` per key and slot. Null times don't count."""
+    """Disjoint spans without a long pause: ``span_start``, ``span_end`` and ``event_count``.
+
+    Null times don't count. One aggregate row holds a block of adjacent slots, whose spans are then
+    joined up, so a steady series yields one span per block. Spans of different blocks may still
+    belong together; see :func:`merge_spans`.
+    """
+    slots = []
+    for place in range(SLOTS_PER_BLOCK):
+        inside = F.when(F.col("_slot") % SLOTS_PER_BLOCK == place, F.col(time))
+        slots.append(_span(F.min(inside), F.max(inside), F.count(inside)))
+
+    def add(spans: Column, slot: Column) -> Column:
+        last = F.try_element_at(spans, F.lit(-1))
+        both = _span(last.span_start, slot.span_end, last.event_count + slot.event_count)
+        continued = F.array_append(F.slice(spans, 1, F.size(spans) - 1), both)
+        return (
+            F.when(slot.event_count == 0, spans)
+            .when(slot.span_start - last.span_end <= interval_literal(max_pause), continued)
+            .otherwise(F.array_append(spans, slot))
+        )
+
     return (
         df.where(F.col(time).isNotNull())
-        .groupBy(*keys, slot_number(F.col(time), max_pause).alias("_slot"))
-        .agg(
-            F.min(time).alias("span_start"),
-            F.max(time).alias("span_end"),
-            F.count("*").alias("event_count"),
-        )
-        .drop("_slot")
+        .withColumn("_slot", slot_number(F.col(time), max_pause))
+        .groupBy(*keys, F.floor(F.col("_slot") / SLOTS_PER_BLOCK))
+        .agg(F.array(*slots).alias("_slots"))
+        .select(*keys, F.inline(F.aggregate("_slots", F.slice("_slots", 1, 0), add)))
     )
 
 
+def _span(start: Column, end: Column, count: Column) -> Column:
+    return F.struct(start.alias("span_start"), end.alias("span_end"), count.alias("event_count"))
+
+
 def merge_spans(spans: DataFrame, keys: Sequence[str], max_pause: timedelta) -> DataFrame:
     """Join spans that overlap or lie at most ``max_pause`` apart; ``span_no`` counts from 1."""
     in_order = Window.partitionBy(*keys).orderBy("span_start", "span_end")

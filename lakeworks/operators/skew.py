@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakeworks.operators.columns import column
+from lakeworks.operators.columns import column, with_costly_column
 
 PIECES_PER_PARTITION = 8
 ROWS_PER_PIECE = 1_000_000
@@ -88,7 +88,7 @@ class Segments:
 
     ``order`` is ascending with nulls first and must be unique within a key. In ``rows``, the
     ``SEGMENT`` column is null for keys that are not cut. Otherwise it rises with the order, and no
-    two keys share a number.
+    two keys share a number. ``cut_rows`` has only the rows of the keys that are cut.
     """
 
     def __init__(
@@ -99,13 +99,13 @@ class Segments:
         sample_from: DataFrame | None = None,
     ):
         """``sample_from`` is a table that is cheaper to read and has about the same rows."""
-        self._columns = df.columns
         self._group = F.struct(F.lit(0).alias("_all"), *map(column, keys))
         self.keys = list(keys)
         self.order = [column(by) for by in order]
         self.position = F.struct(*[by.alias(f"_{i}") for i, by in enumerate(self.order)])
-        self._cuts, most_cuts = self._plan_cuts(df if sample_from is None else sample_from)
-        self.rows = self._place(df, most_cuts)
+        self._cuts, self._most_cuts = self._plan_cuts(df if sample_from is None else sample_from)
+        self.rows = self._place(df, "left")
+        self.cut_rows = self._place(df, "inner")
 
     def _plan_cuts(self, df: DataFrame) -> tuple[DataFrame, int]:
         sample = _planning_sample(df.select(self._group.alias("_group"), self.position.alias("at")))
@@ -122,21 +122,16 @@ class Segments:
         cuts = cuts.append_column("_first", pa.array(firsts, pa.int32()))
         return df.sparkSession.createDataFrame(cuts), max(sizes, default=0)
 
-    def _place(self, df: DataFrame, most_cuts: int) -> DataFrame:
+    def _place(self, df: DataFrame, how: str) -> DataFrame:
         """Find each row's segment by binary search in its key's cuts."""
-        rows = df.join(F.broadcast(self._cuts), self._group == F.col("_group"), "left")
-        rows = rows.withColumn("_passed", F.lit(0))
-        for power in reversed(range(most_cuts.bit_length())):
-            further = F.col("_passed") + 2**power
-            reached = F.get("_cuts", further - 1) <= self.position
-            rows = rows.withColumn("_passed", F.when(reached, further).otherwise(F.col("_passed")))
-        segment = F.col("_first") + F.col("_passed")
-        return rows.select(*map(column, self._columns), segment.alias(SEGMENT))
-
-    @property
-    def cut_rows(self) -> DataFrame:
-        """The rows of the hot keys."""
-        return self.rows.where(F.col(SEGMENT).isNotNull())
+        rows = df.join(F.broadcast(self._cuts), self._group == F.col("_group"), how)
+        rows = rows.withColumns({"_position": self.position, "_passed": F.lit(0)})
+        passed = F.col("_passed")
+        for power in reversed(range(self._most_cuts.bit_length())):
+            reached = F.get("_cuts", passed + (2**power - 1)) <= F.col("_position")
+            rows = rows.withColumn("_passed", passed + F.when(reached, 2**power).otherwise(0))
+        placed = with_costly_column(rows, SEGMENT, F.col("_first") + passed)
+        return placed.select(*map(column, df.columns), SEGMENT)
 
     @property
     def within(self) -> WindowSpec:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +21,7 @@ Transform = Callable[[pd.DataFrame], pd.DataFrame]
 
 MAX_WHOLE_GROUP_ROWS = 5_000_000
 _IS_COPY = "_is_copy"
+_OPENS_GROUP = "_opens_group"
 
 # Plain pandas integers cannot be null and would turn into floats, which damages large ids.
 _NULLABLE_INTEGERS = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
@@ -44,7 +48,7 @@ def transform_records(df: DataFrame, transform: Transform, schema: str) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _call(transform, batch, declared).to_batches()
+            yield from _fitted([transform(_to_pandas(batch))], declared).to_batches()
 
     return df.mapInArrow(run, schema)
 
@@ -70,21 +74,42 @@ def transform_groups(
     columns, row_for_row = df.columns, lookback is not None
     if row_for_row:
         rows = Segments(df, keys, order).with_lead_in(lookback.rows, _IS_COPY, lookback.where)
-        groups = rows.groupBy(*keys, SEGMENT)
+        keys = [*keys, SEGMENT]
     else:
         _require_small_groups(df, keys, max_group_rows)
-        groups = df.groupBy(*keys)
+        rows = df
 
-    def run(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        result = _call(transform, group.select(columns), declared)
-        if not row_for_row:
-            return result
-        if result.num_rows != group.num_rows:
-            raise ValueError("a transform with a lookback must return one row per input row")
-        return result.slice(int(group[_IS_COPY].to_numpy().sum()))
-
-    return groups.applyInArrow(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            frame = _to_pandas(table.select(columns))
+            bounds = [*np.flatnonzero(table[_OPENS_GROUP].to_numpy()), table.num_rows]
+            results = []
+            for start, end in pairwise(bounds):
+                results.append(transform(frame.iloc[start:end].reset_index(drop=True)))
+                if row_for_row and len(results[-1]) != end - start:
+                    raise ValueError("a transform with a lookback must return one row per row")
+            result = _fitted(results, declared)
+            wanted = result.filter(pc.invert(table[_IS_COPY])) if row_for_row else result
+            yield from wanted.to_batches()
+
+    # Sending many groups per batch costs a fraction of what applyInPandas does for small groups.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    marked = rows.withColumn(_OPENS_GROUP, place == 1)
+    return marked.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where a group opens."""
+    held = []
+    for batch in batches:
+        openings = np.flatnonzero(batch[_OPENS_GROUP].to_numpy(zero_copy_only=False))
+        if len(openings) and (held or openings[-1]):
+            yield pa.Table.from_batches([*held, batch[: openings[-1]]])
+            held = [batch[openings[-1] :]]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _require_small_groups(df: DataFrame, keys: Sequence[str], limit: int) -> None:
@@ -95,14 +120,20 @@ def _require_small_groups(df: DataFrame, keys: Sequence[str], limit: int) -> Non
         )
 
 
-def _call(transform: Transform, rows: pa.Table | pa.RecordBatch, declared: pa.Schema) -> pa.Table:
-    result = transform(rows.to_pandas(types_mapper=_NULLABLE_INTEGERS.get))
-    if sorted(result.columns) != sorted(declared.names):
-        raise ValueError(
-            f"the transform's columns {list(result.columns)} do not fit the schema {declared.names}"
-        )
+def _to_pandas(rows: pa.Table | pa.RecordBatch) -> pd.DataFrame:
+    return rows.to_pandas(types_mapper=_NULLABLE_INTEGERS.get)
+
+
+def _fitted(results: list[pd.DataFrame], declared: pa.Schema) -> pa.Table:
+    for found in {tuple(result.columns) for result in results}:
+        if sorted(found) != sorted(declared.names):
+            raise ValueError(f"the columns {list(found)} do not fit the schema {declared.names}")
+    filled = [result for result in results if len(result)]
+    if not filled:
+        return declared.empty_table()
+    frame = pd.concat(filled, ignore_index=True)
     try:
-        arrays = [pa.array(result[field.name], field.type, safe=True) for field in declared]
+        arrays = [pa.array(frame[field.name], field.type, safe=True) for field in declared]
     except pa.ArrowException as error:
-        raise ValueError(f"the transform's values do not fit the schema: {error}") from error
+        raise ValueError(f"the values do not fit the schema: {error}") from error
     return pa.Table.from_arrays(arrays, schema=declared)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.numbers import spelled_number
-from lakeworks.functions.payloads import json_field
 from lakeworks.functions.text import empty_to_null, normalize_email, strip_white_space
 from lakeworks.functions.times import time_literal
 from lakeworks.operators.dedupe import dedupe_by_key
@@ -22,13 +21,13 @@ from lakeworks.sources.api_pages import pull_feeds
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import new_folder
 
-RECORDS_SCHEMA = "array<struct<id: bigint, email: string, amount: string>>"
+PAGE_FIELDS = "results: array<struct<id: bigint, email: string, amount: string>>"
 
 
 def page_records(pages: DataFrame) -> DataFrame:
     """The records of each page as they were sent, with ``feed``, ``page_no`` and ``position``."""
-    results = json_field(F.col("document"), "$.results", RECORDS_SCHEMA)
-    records = explode_array(with_json_object(pages), results, "position", "record")
+    parsed = with_json_object(pages, PAGE_FIELDS)
+    records = explode_array(parsed, F.col("document.results"), "position", "record")
     return records.select("feed", "page_no", "position", "record.*")
 
 

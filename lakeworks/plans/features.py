@@ -27,7 +27,7 @@ def point_in_time_features(
     logs = clean_logs(read_table(spark, data_dir, "maintenance_logs_raw"))
     events = materialize(logs.select("log_id", "asset_id", "event_ts", "status"), "labelled_events")
     features = ASSET_FEATURES.rows(read_table(spark, data_dir, "power_readings"))
-    rows = ASSET_FEATURES.at_events(events, features, "event_ts", "log_id")
+    rows = ASSET_FEATURES.at_events(events, features, "event_ts")
     return store(rows, output or new_folder(spark, "training_rows"))
 
 

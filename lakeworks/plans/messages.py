@@ -4,14 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from lakeworks.functions.payloads import (
-    first_present,
-    json_field,
-    json_kind,
-    resolve_number,
-    value_if_kind,
-)
+from lakeworks.functions.payloads import first_present, json_kind, resolve_number, value_if_kind
 from lakeworks.functions.text import empty_to_null
 from lakeworks.functions.times import ISO_FORMAT, parse_timestamp
 from lakeworks.operators.nested import flatten_structs, json_objects, with_json_object
@@ -19,19 +14,19 @@ from lakeworks.quality.quarantine import REASONS, Outcomes, list_reasons, quaran
 from lakeworks.sinks.tables import write_table
 from lakeworks.sources.evolution import read_evolved
 from lakeworks.sources.files import read_json_lines
-from lakeworks.sources.tables import read_table
+from lakeworks.sources.tables import SCHEMAS, read_table
+from lakeworks.streaming.delivery import DEFAULT_BUFFER, Buffer, deliver_stream
 from lakeworks.workspace import new_folder
 
-MESSAGE_SCHEMA = """struct<
-    asset_id: string, ts: string, temp_c: double, diag: string,
-    device: struct<firmware: string, radio: struct<rssi: bigint>>>"""
+_DEVICE = "device: struct<firmware: string, radio: struct<rssi: bigint>>"
+READING_FIELDS = "asset_id: string, ts: string, kw: variant, power_kw: variant, temp_c: double"
+DIAGNOSTIC_FIELDS = f"asset_id: string, ts: string, temp_c: double, diag: string, {_DEVICE}"
 
 # The payload fields of each firmware generation, oldest first.
-_METERED = "asset_id: string, ts: string, kw: variant, power_kw: variant, temp_c: double"
 LAYOUTS = {
     "whole_kw": "asset_id: string, ts: string, kw: bigint",
-    "metered": _METERED,
-    "with_device": f"{_METERED}, device: struct<firmware: string, radio: struct<rssi: bigint>>",
+    "metered": READING_FIELDS,
+    "with_device": f"{READING_FIELDS}, {_DEVICE}",
 }
 NEWEST_SCHEMA = (
     "message_id bigint, asset_id string, reading_ts timestamp_ntz, power_kw double, "
@@ -46,23 +41,28 @@ def _power(power_kw: Column, kw: Column) -> Column:
 
 
 def with_reading(messages: DataFrame) -> DataFrame:
-    """Add the typed reading that each parsed ``document`` holds. What cannot be read is null."""
-    document = F.col("document")
-    fields = [json_field(document, f"$.{name}", "variant") for name in ("power_kw", "kw")]
-    return messages.withColumns(
+    """Add each message's parsed ``document`` and its typed reading. What is unreadable is null."""
+    return with_json_object(messages, READING_FIELDS).withColumns(
         {
-            "asset_id": json_field(document, "$.asset_id"),
-            "reading_ts": parse_timestamp(json_field(document, "$.ts"), [ISO_FORMAT]),
-            "power_kw": _power(*fields),
-            "temp_c": json_field(document, "$.temp_c", "double"),
+            "asset_id": F.col("document.asset_id"),
+            "reading_ts": parse_timestamp(F.col("document.ts"), [ISO_FORMAT]),
+            "power_kw": _power(F.col("document.power_kw"), F.col("document.kw")),
+            "temp_c": F.col("document.temp_c"),
         }
     )
 
 
-def delivered_readings(messages: DataFrame) -> DataFrame:
-    """The transform for :func:`lakeworks.streaming.delivery.deliver_messages`."""
-    readings = with_reading(messages)
-    return readings.select("message_id", "dt", "asset_id", "reading_ts", "power_kw", "temp_c")
+def deliver_readings(
+    spark: SparkSession, source: str, root: str, buffer: Buffer = DEFAULT_BUFFER
+) -> DataStreamWriter:
+    """The streaming job that delivers arriving message files to the lake as typed readings."""
+
+    def convert(batch: DataFrame) -> DataFrame:
+        day = F.col("arrived_at").cast("date").alias("dt")
+        record = F.struct("message_id", day, "asset_id", "reading_ts", "power_kw", "temp_c")
+        return with_reading(batch).withColumn("record", F.when(F.isnotnull("document"), record))
+
+    return deliver_stream(spark, source, SCHEMAS["sensor_messages"], convert, root, buffer)
 
 
 MESSAGE_READINGS_SQL = r"""
@@ -94,7 +94,7 @@ def validate_messages(messages: DataFrame, root: str) -> Outcomes:
         "negative_power": F.col("power_kw") < 0,
     }
     return quarantine_rows(
-        with_reading(with_json_object(messages)),
+        with_reading(messages),
         F.when(F.col("document").isNull(), "malformed").otherwise(list_reasons(problems)),
         root,
         accepted=["message_id", "arrived_at", "asset_id", "reading_ts", "power_kw", "temp_c"],
@@ -123,10 +123,9 @@ SELECT message_id, reasons = '' AS accepted, reasons FROM (
 
 def resolve_power_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each message, what type its ``power_kw`` field has, and its value in typed columns."""
-    field = F.col("field")
+    field = F.col("document.power_kw")
     return (
-        json_objects(read_table(spark, data_dir, "sensor_messages"))
-        .withColumn("field", json_field(F.col("document"), "$.power_kw", "variant"))
+        json_objects(read_table(spark, data_dir, "sensor_messages"), "power_kw: variant")
         .select(
             "message_id",
             json_kind(field).alias("found_type"),
@@ -151,15 +150,11 @@ FROM ({MESSAGE_READINGS_SQL}) m WHERE document IS NOT NULL
 
 
 def flatten_message_fields(
-    spark: SparkSession, data_dir: str, schema: str = MESSAGE_SCHEMA, separator: str = "_"
+    spark: SparkSession, data_dir: str, fields: str = DIAGNOSTIC_FIELDS, separator: str = "_"
 ) -> DataFrame:
-    """Each message once, with every leaf of ``schema`` as a column named by its path."""
-    nested = (
-        json_objects(read_table(spark, data_dir, "sensor_messages"))
-        .select("message_id", json_field(F.col("document"), "$", schema).alias("fields"))
-        .distinct()
-    )
-    return flatten_structs(nested.select("message_id", "fields.*"), separator)
+    """Each message once, with every leaf of the nested ``fields`` as a column named by its path."""
+    messages = json_objects(read_table(spark, data_dir, "sensor_messages"), fields)
+    return flatten_structs(messages.select("message_id", "document.*"), separator).distinct()
 
 
 FLATTEN_MESSAGE_FIELDS_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.times import elapsed_hours
 from lakeworks.operators.columns import nans_as_nulls
-from lakeworks.operators.dedupe import dedupe_by_key
+from lakeworks.operators.dedupe import dedupe_by_sequence
 from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.transforms import Lookback, transform_groups, transform_records
 from lakeworks.operators.windows import with_neighbours
@@ -43,7 +43,8 @@ def dedupe_readings(
     readings = read_table(spark, data_dir, "power_readings").select(
         "asset_id", "reading_ts", "reading_id", "power_kw", "temp_c"
     )
-    return dedupe_by_key(readings, ["asset_id", "reading_ts"], ["reading_id"], keep, "copy_count")
+    keys = ["asset_id", "reading_ts"]
+    return dedupe_by_sequence(readings, keys, "reading_id", keep, count_as="copy_count")
 
 
 DEDUPE_READINGS_SQL = """

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.numbers import array_cost, array_length
-from lakeworks.functions.payloads import json_field
 from lakeworks.functions.times import ISO_FORMAT, parse_timestamp
 from lakeworks.operators.nested import explode_array, json_objects, with_json_object
 from lakeworks.operators.skew import spread_small_scan
@@ -14,7 +13,7 @@ from lakeworks.quality.quarantine import quarantine_rows
 from lakeworks.sources.files import read_json_documents
 from lakeworks.sources.tables import read_table
 
-RESULTS_SCHEMA = """array<struct<
+RESPONSE_FIELDS = """results: array<struct<
     work_order: struct<
         id: string,
         asset: struct<id: string, facility: string>,
@@ -24,19 +23,14 @@ RESULTS_SCHEMA = """array<struct<
     parts: array<struct<sku: string, qty: bigint, unit_cost: double>>>>"""
 
 
-def _with_results(documents: DataFrame) -> DataFrame:
-    results = json_field(F.col("document"), "$.results", RESULTS_SCHEMA)
-    return documents.withColumn("results", results)
-
-
 def _items(responses: DataFrame) -> DataFrame:
-    rows = explode_array(responses, F.col("results"), "item_pos", "item")
-    return rows.select("*", "item.*").drop("payload", "document", "results", "item")
+    rows = explode_array(responses, F.col("document.results"), "item_pos", "item")
+    return rows.select("*", "item.*").drop("payload", "document", "item")
 
 
 def work_order_items(payloads: DataFrame) -> DataFrame:
     """One row per element of each valid ``payload``: ``item_pos``, ``work_order`` and ``parts``."""
-    return _items(_with_results(json_objects(spread_small_scan(payloads))))
+    return _items(json_objects(spread_small_scan(payloads), RESPONSE_FIELDS))
 
 
 WORK_ORDER_ITEMS_SQL = """
@@ -84,12 +78,11 @@ def load_work_orders(spark: SparkSession, json_folder: str, output: str) -> Data
     The typed responses are stored under ``output``. A file that is not one valid JSON object is
     quarantined there whole, and none of its work orders is taken.
     """
-    documents = _with_results(with_json_object(read_json_documents(spark, json_folder)))
     outcomes = quarantine_rows(
-        documents,
+        with_json_object(read_json_documents(spark, json_folder), RESPONSE_FIELDS),
         F.when(F.col("document").isNull(), "malformed"),
         output,
-        accepted=["file_name", "results"],
+        accepted=["file_name", "document"],
         quarantined=["file_name", "payload"],
     )
     return flatten_items(_items(outcomes.accepted))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import WORD_SEPARATORS, collapse_spaces, split_words
+from lakeworks.operators.columns import with_costly_column
 from lakeworks.operators.dedupe import dedupe_by_key
-from lakeworks.operators.nested import explode_array, with_costly_column
+from lakeworks.operators.nested import explode_array
 
 PASSAGE_WORDS = 200
 OVERLAP_WORDS = 40

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeworks.functions.numbers import array_length
-from lakeworks.functions.payloads import json_field
 from lakeworks.operators.dedupe import dedupe_by_key
 from lakeworks.operators.graphs import follow_links
 from lakeworks.operators.joins import lookup_join
@@ -68,12 +67,12 @@ def _page_links(responses: DataFrame) -> DataFrame:
     def address(cursor: Column) -> Column:
         return F.concat(F.lit("at "), cursor)
 
-    document = F.col("document")
-    links = json_objects(responses.where(F.col("http_status") == OK)).select(
+    answers = responses.where(F.col("http_status") == OK)
+    links = json_objects(answers, "next_cursor: string, results: array<struct<>>").select(
         "feed",
         F.coalesce(address(F.col("page_cursor")), F.lit(_FIRST_PAGE)).alias("node"),
-        address(json_field(document, "$.next_cursor")).alias("next"),
-        array_length(json_field(document, "$.results", "array<struct<>>")).alias("records"),
+        address(F.col("document.next_cursor")).alias("next"),
+        array_length(F.col("document.results")).alias("records"),
         "page_no",
         "attempt",
     )

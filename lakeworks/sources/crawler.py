@@ -34,7 +34,7 @@ def discover_fields(lines: DataFrame, text: str, partition: str) -> DataFrame:
     Every line is examined, so a field that occurs once is found. A field with values of several
     kinds is a ``choice``, except that whole and fractional numbers together are ``double``.
     """
-    objects = json_objects(lines, text)
+    objects = json_objects(lines, text=text)
     fields = objects.select(partition, F.explode(F.col("document").cast("map<string,variant>")))
     types = F.col("types")
     inferred = (

@@ -1,51 +1,58 @@
-"""Buffered delivery of a JSON message stream to the lake."""
+"""Buffered delivery of a stream to the lake, with a transform on the way and dead letters."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeworks.operators.nested import with_json_object
 from lakeworks.sinks.tables import overwrite_partitions
-from lakeworks.sources.tables import SCHEMAS
 from lakeworks.streaming.files import checkpointed, duration, read_file_stream
 
-BUFFER_BYTES = 5 * 2**20
-BUFFER_TIME = timedelta(seconds=60)
 
+class Buffer(NamedTuple):
+    """A batch starts every ``interval`` and takes files up to ``max_bytes``, but at least one."""
 
-def deliver_messages(
+    max_bytes: int = 5 * 2**20
+    interval: timedelta = timedelta(seconds=60)
+
+
+DEFAULT_BUFFER = Buffer()
+
+
+def deliver_stream(
     spark: SparkSession,
     source: str,
-    root: str,
+    schema: str,
     transform: Callable[[DataFrame], DataFrame],
-    max_bytes: int = BUFFER_BYTES,
-    interval: timedelta = BUFFER_TIME,
+    root: str,
+    buffer: Buffer = DEFAULT_BUFFER,
 ) -> DataStreamWriter:
-    """Deliver the messages that arrive in ``source`` as Parquet, in one folder per arrival day.
+    """Deliver the rows that arrive in ``source`` as Parquet, in one folder per day.
 
-    A batch starts every ``interval`` and takes about ``max_bytes`` of files at most. ``transform``
-    gets the messages that are JSON objects, with ``dt`` and the parsed ``document``, and must keep
-    ``dt``. Its rows go to ``delivered``; the other messages go unchanged to ``dead_letters``.
-    Each batch has its own subfolders, which a repeat after a stop replaces.
+    ``transform`` adds the struct ``record``, which holds what to deliver, including the day
+    ``dt``. Records go to ``delivered``; a row whose record is null goes unchanged to
+    ``dead_letters``. Each batch has its own subfolders, which a repeat after a stop replaces.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        parsed = with_json_object(batch).persist()
+        rejected = F.when(F.isnull("record"), F.struct(*batch.columns)).alias("rejected")
+        outcomes = transform(batch).select("record", rejected).persist()
+
+        def side(name: str) -> DataFrame:
+            rows = outcomes.where(F.isnotnull(name))
+            return rows.select(f"{name}.*", F.lit(batch_id).alias("batch_id"))
+
         try:
-            is_object = F.col("document").isNotNull()
-            dated = parsed.where(is_object).withColumn("dt", F.col("arrived_at").cast("date"))
-            delivered = transform(dated).withColumn("batch_id", F.lit(batch_id))
-            overwrite_partitions(delivered, f"{root}/delivered", ["dt", "batch_id"])
-            dead = parsed.where(~is_object).drop("document").withColumn("batch_id", F.lit(batch_id))
-            overwrite_partitions(dead, f"{root}/dead_letters", ["batch_id"])
+            overwrite_partitions(side("record"), f"{root}/delivered", ["dt", "batch_id"])
+            overwrite_partitions(side("rejected"), f"{root}/dead_letters", ["batch_id"])
         finally:
-            parsed.unpersist()
+            outcomes.unpersist()
 
-    messages = read_file_stream(spark, source, SCHEMAS["sensor_messages"], max_bytes=max_bytes)
-    job = checkpointed(messages, root).foreachBatch(deliver)
-    return job.trigger(processingTime=duration(interval))
+    stream = read_file_stream(spark, source, schema, max_bytes=buffer.max_bytes)
+    job = checkpointed(stream, root).foreachBatch(deliver)
+    return job.trigger(processingTime=duration(buffer.interval))

@@ -126,17 +126,21 @@ def test_cost_of_parts(spark):
     assert rows(result) == [(1, 1.01), (4, 2.5), (1, 2e12), (0, 0.0), (0, 0.0)]
 
 
-def test_only_exactly_one_json_object_parses(check):
+@pytest.mark.parametrize("fields", [None, "a: int", "a: string", "other: int"])
+def test_only_exactly_one_json_object_parses(check, fields):
     # The broken documents are made up for the test.
-    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1},2', "{'a':1}", '{"a":NaN}', '{"a":1,}']
+    broken = ['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1},{}', "{'a':1}", '{"a":NaN}']
+    broken += ['{"a":1,}', '{"a":tru}', '{"a":"\n"}', '{"a":"\\x"}', '{"a":01}', '{"a":[1}']
     cases = dict.fromkeys([*broken, "[]", "1", "null", "", None], False)
     cases |= dict.fromkeys(["{}", ' \n{"a": [1]}\n'], True)
-    check(lambda value: payloads.parse_json_object(value).isNotNull(), cases)
+    check(lambda value: payloads.parse_json_object(value, fields).isNotNull(), cases)
 
 
-def test_the_last_value_of_a_repeated_key_counts(spark):
-    parsed = with_json_object(table(spark, "payload string", [('{"a":1,"A":5,"a":2}',)]))
-    assert rows(parsed.select(payloads.json_field(F.col("document"), "$.a", "int"))) == [(2,)]
+def test_a_misfit_spoils_only_itself_and_the_last_of_a_repeated_key_counts(spark):
+    texts = ['{"a":1,"A":5,"a":2}', '{"a":1,"a":2,"b":[3,{},4]}']
+    df = table(spark, "payload string", [(payload,) for payload in texts])
+    parsed = with_json_object(df, "a: int, b: array<int>")
+    assert rows(parsed.select("document.*")) == [(2, None), (2, [3, None, 4])]
 
 
 def test_numbers_that_may_come_as_text(check):

@@ -163,3 +163,14 @@ def test_a_lookback_lets_a_hot_group_be_transformed_in_pieces(spark):
     result = transform_groups(df, ["k"], ["id"], trailing, schema, Lookback(2)).collect()
     assert {r.id: r.total for r in result} == {n: max(3 * n - 3, n) for n in range(2000)}
     assert len(result) == 2000 and max(r.seen for r in result) < 200
+
+
+def test_groups_stay_whole_across_transfer_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    df = spark.range(200).withColumn("k", F.floor(F.sqrt("id")))
+
+    def size(group):
+        return group.head(1).assign(id=len(group))
+
+    result = transform_groups(df, ["k"], ["id"], size, "k bigint, id bigint")
+    assert_rows(result, df.groupBy("k").count())

@@ -130,7 +130,7 @@ def test_as_of_join_against_brute_force(spark, series):
         return number, key, at, found, time, value
 
     events = table(spark, "event bigint, key string, happened timestamp_ntz", asked)
-    joined = joins.as_of_join(events, series, ["key"], ("happened", "event"), ("at", "id"))
+    joined = joins.as_of_join(events, series, ["key"], "happened", "at")
     assert_rows(joined, [expected(*event) for event in asked])
 
 
@@ -165,3 +165,11 @@ def test_frequent_values_count_null_keys_in_the_whole(spark):
     values = [7] * 30 + [8] * 19 + [None] * 300 + list(range(100, 751))
     df = table(spark, "key int", [(value,) for value in values])
     assert_rows(skew.frequent_values(df, "key", 0.02), [(7, 0.03)])
+
+
+def test_planning_stays_quick_with_thousands_of_cuts(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "600"})
+    df = spark.range(200_000).withColumn("value", F.pmod(F.hash("id"), F.lit(50)))
+    ranked = ranking.rank_rows(df, [], ["value"], ["id"])
+    assert len(physical_plan(ranked)) < 50_000
+    assert rows(ranked.agg(F.count_distinct("row_no"), F.max("rank_no_gaps"))) == [(200_000, 50)]

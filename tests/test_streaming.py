@@ -83,8 +83,7 @@ def test_delivery_bounds_batches_and_loses_nothing(spark, deliver, folder, root,
     deliver("sensor_messages", [(1, "A", at(0), '{"kw":5}'), (3, "A", at(30), '{"power_kw":1.5}')])
 
     def job():
-        transform = messages.delivered_readings
-        drain(delivery.deliver_messages(spark, f"{folder}/in", root, transform, max_bytes=1))
+        drain(messages.deliver_readings(spark, f"{folder}/in", root, delivery.Buffer(max_bytes=1)))
 
     with_one_stop(job, delivery, "overwrite_partitions")
     assert_rows(
