@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.times import time_literal
 from lakeworks.operators.graphs import shortest_paths
-from lakeworks.operators.joins import lookup_join
+from lakeworks.operators.joins import lookup_join, salted_join
 
 
 def stamp_lineage(rows_from_files: DataFrame, run_no: int, ingested_at: datetime) -> DataFrame:
@@ -34,7 +34,8 @@ def direct_feeds(access_log: DataFrame) -> DataFrame:
         chosen = events.where(F.col("event_name") == action)
         return chosen.select("run_id", F.col("dataset").alias(name)).distinct()
 
-    feeds = touched("read", "source").join(touched("write", "target"), "run_id")
+    reads, writes = touched("read", "source"), touched("write", "target")
+    feeds = salted_join(reads, writes, ["run_id"], sample_from=events)
     return feeds.where(F.col("source") != F.col("target"))
 
 

@@ -1,4 +1,4 @@
-"""Reproducible dataset splits and fine-tuning exports."""
+"""Reproducible splits into training, validation and test sets."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lakeworks.sinks.tables import store, write_table
 
 DEFAULT_SHARES = {"train": 0.8, "validation": 0.1, "test": 0.1}
-MAX_EXAMPLE_BYTES = 2**30
 _HASH_RANGE = 2**40
 
 
@@ -52,27 +51,3 @@ def write_splits(
     )
     write_table(lineage, f"{root}/lineage", file_format="json")
     return stored
-
-
-def export_conversations(
-    turns: DataFrame, path: str, max_example_bytes: int = MAX_EXAMPLE_BYTES
-) -> DataFrame:
-    """Write one JSON line of ``conv_id`` and ``messages`` per conversation; return what is written.
-
-    Incomplete turns are left out and exact repeats count once. A line has to be put together in
-    one task, so sizes are checked first and the export is refused if one would not fit.
-    """
-    usable = turns.select("conv_id", "turn", "role", "text").dropna().distinct()
-    size = F.sum(F.octet_length("text") + F.octet_length("role") + 32).alias("bytes")
-    too_long = usable.groupBy("conv_id").agg(size).where(F.col("bytes") > max_example_bytes).first()
-    if too_long:
-        raise ValueError(
-            f"conversation {too_long.conv_id} has {too_long.bytes} bytes, too many for one line"
-        )
-
-    def message(turn: Column) -> Column:
-        return F.struct(turn["role"].alias("role"), turn["text"].alias("content"))
-
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    examples = usable.groupBy("conv_id").agg(F.transform(in_order, message).alias("messages"))
-    return store(examples, path, file_format="json")

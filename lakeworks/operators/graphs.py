@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import lookup_join
+from lakeworks.operators.joins import lookup_join, salted_join
 from lakeworks.workspace import materialize
 
 MAX_LINKS_IN_ONE_ROW = 512
@@ -55,7 +55,7 @@ def _double(links: DataFrame, starts: DataFrame, group: str) -> DataFrame:
             return reached
         reached = reached.unionByName(new)
         onward = jumps.select(group, F.col("node").alias("next"), F.col("next").alias("beyond"))
-        doubled = jumps.join(onward, [group, "next"])
+        doubled = salted_join(jumps, onward, [group, "next"])
         jumps = materialize(doubled.select(group, "node", F.col("beyond").alias("next")), "jumps")
 
 
@@ -64,15 +64,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Once all distances up to d are known, every shortest path of up to 2d hops is a path of exactly
     d hops followed by a known one. Only those pairs are joined, and loops need no special care.
-    Both join sides are stored tables, so adaptive execution can split the rows of a hub.
+    The paths through a hub are spread over several tasks.
     """
     direct = edges.where(F.col("source") != F.col("target")).select("source", "target").distinct()
     known = frontier = materialize(direct.withColumn("hops", F.lit(1).cast("bigint")), "paths")
     distance = 1
     while not frontier.isEmpty():
+        first_legs = frontier.select("source", F.col("target").alias("via"))
         longer = (
-            frontier.select("source", F.col("target").alias("via"))
-            .join(known.withColumnRenamed("source", "via"), "via")
+            salted_join(first_legs, known.withColumnRenamed("source", "via"), ["via"])
             .where(F.col("source") != F.col("target"))
             .groupBy("source", "target")
             .agg((F.min("hops") + distance).alias("hops"))

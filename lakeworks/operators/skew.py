@@ -65,10 +65,11 @@ def frequent_values(df: DataFrame, key: str, min_share: float) -> DataFrame:
 def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a freshly read table over all cores if its few files would leave cores idle.
 
-    Use it before costly work per row. A table with more splits than cores is left as it is.
+    Use it before costly work per row. A table that fills the cluster by itself is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+    is_small = df.rdd.getNumPartitions() <= cores and 2 * len(df.inputFiles()) <= cores
+    return df.repartition(cores) if is_small else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

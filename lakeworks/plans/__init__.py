@@ -11,3 +11,8 @@ from datetime import datetime
 
 # The moment at which the raw tables were taken. Jobs never read the wall clock.
 EXTRACT_TIME = datetime(2026, 1, 15)
+
+
+def run_name(run_time: datetime) -> str:
+    """The name under which a run keeps its files. Repeating the run replaces them."""
+    return f"{run_time:%Y%m%dT%H%M%S}"

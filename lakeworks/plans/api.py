@@ -12,7 +12,7 @@ from lakeworks.functions.text import empty_to_null, normalize_email, strip_white
 from lakeworks.functions.times import time_literal
 from lakeworks.operators.dedupe import dedupe_by_key
 from lakeworks.operators.nested import explode_array, with_json_object
-from lakeworks.plans import EXTRACT_TIME
+from lakeworks.plans import EXTRACT_TIME, run_name
 from lakeworks.quality.monitoring import record_alerts
 from lakeworks.sinks.tables import land_json_lines
 from lakeworks.sources.api_client import ApiClient, ApiSettings
@@ -43,10 +43,6 @@ def clean_records(records: DataFrame, ingested_at: datetime) -> DataFrame:
     )
 
 
-def _run_name(run_time: datetime) -> str:
-    return f"{run_time:%Y%m%dT%H%M%S}"
-
-
 def ingest_feeds(
     feeds: DataFrame,
     api: ApiClient | DataFrame,
@@ -60,7 +56,7 @@ def ingest_feeds(
     A feed that fails gives an entry under ``errors`` and no records, never a short result.
     ``run_time`` names the run: calling again with the same time resumes it and adds no duplicates.
     """
-    run = _run_name(run_time)
+    run = run_name(run_time)
     pull = pull_feeds(feeds, api, settings, f"{root}/pages/run={run}", connections)
     message = F.format_string("feed %s failed at page %d: %s", "feed", "page_no", "error")
     record_alerts(pull.errors, message, f"{root}/errors/run={run}")
@@ -114,7 +110,7 @@ def land_cursor_feeds(responses: DataFrame, root: str, run_time: datetime) -> Da
 
     Looping and broken feeds give an entry under ``errors`` and no records.
     """
-    run = _run_name(run_time)
+    run = run_name(run_time)
     chains = follow_cursors(responses)
     failed = chains.feeds.where(F.col("end_state") != COMPLETE)
     message = F.format_string("feed %s: %s after %d pages", "feed", "end_state", "page_count")

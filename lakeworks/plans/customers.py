@@ -43,8 +43,14 @@ CURRENT_CUSTOMERS_SQL = customers_sql()
 
 
 def customer_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The stored customer table. It keeps tombstones; filter by ``CUSTOMER_FEED.is_live``."""
-    return VersionedTable(spark, root, CUSTOMER_FEED.deciding)
+    """The stored customer table, into which batches or streams of changes are merged."""
+    return VersionedTable(spark, root, CUSTOMER_FEED.keys, CUSTOMER_FEED.deciding)
+
+
+def contact_list(table: VersionedTable) -> DataFrame:
+    """The contact details of the customers in a stored table, without its tombstones."""
+    live = table.read().where(CUSTOMER_FEED.is_live)
+    return live.select("customer_id", "change_id", "updated_at", *CONTACT_DETAILS)
 
 
 def merge_customer_changes(

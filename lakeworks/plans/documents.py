@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.ml.datasets import export_conversations
+from lakeworks.ml.finetuning import export_conversations, read_examples
 from lakeworks.operators.nested import explode_array
 from lakeworks.operators.skew import spread_small_scan
 from lakeworks.plans.customers import CURRENT_CUSTOMERS_SQL, current_customers, customers_sql
@@ -34,7 +34,7 @@ def read_numbered_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that stay once repeats are removed, each with its number of copies."""
-    return dedupe_documents(_corpus(spark, data_dir, "source"))
+    return dedupe_documents(_corpus(spark, data_dir, "source"), ["source"])
 
 
 _WORDS_SQL = r"regexp_extract_all(text, '[^ \t\n\v\f\r]+')"
@@ -86,10 +86,9 @@ def build_knowledge_base(
     model: EmbeddingModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Deduplicate, scrub, split and embed the documents into a stored index that keeps sources."""
-    documents = _corpus(spark, data_dir, "source")
-    distinct = dedupe_documents(documents.drop("source")).select("doc_id")
+    distinct = dedupe_documents(_corpus(spark, data_dir, "source"), ["source", "text"])
     index = PassageIndex(spark, output or new_folder(spark, "knowledge_base"), model=model)
-    index.refresh(documents.join(distinct, "doc_id", "left_semi"))
+    index.refresh(distinct.drop("copy_count"))
     return index.passages().select("doc_id", "chunk_no", "source", "chunk_text", "embedding")
 
 
@@ -141,8 +140,9 @@ def export_finetune_jsonl(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Export the conversations as fine-tuning examples, and list the messages that were written."""
-    turns = read_table(spark, data_dir, "conversations")
-    examples = export_conversations(turns, output or new_folder(spark, "finetune_examples"))
+    output = output or new_folder(spark, "finetune_examples")
+    export_conversations(read_table(spark, data_dir, "conversations"), output)
+    examples = read_examples(spark, output)
     messages = explode_array(examples, F.col("messages"), "message_no", "message")
     return messages.select("conv_id", "message_no", "message.*")
 

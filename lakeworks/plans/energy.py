@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.ml.datasets import write_splits
 from lakeworks.ml.regression import (
     acceptance_band,
     add_interaction,
@@ -13,6 +12,7 @@ from lakeworks.ml.regression import (
     fit_linear_models,
     regression_metrics,
 )
+from lakeworks.ml.splits import write_splits
 from lakeworks.operators.columns import append_batches, nans_as_nulls
 from lakeworks.sources.files import read_csv
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.numbers import money_sum
 from lakeworks.functions.text import null_if_in
 from lakeworks.operators.columns import append_batches, require_columns
-from lakeworks.plans import EXTRACT_TIME
+from lakeworks.plans import EXTRACT_TIME, run_name
 from lakeworks.plans.maintenance import (
     CLEAN_LOGS_SQL,
     FACILITY_FIGURES_SQL,
@@ -105,7 +105,7 @@ def medallion_maintenance(
         read_checked_table(spark, data_dir, "maintenance_logs_raw"),
         read_checked_table(spark, data_dir, "assets"),
         output or new_folder(spark, "maintenance_zones"),
-        batch=f"{EXTRACT_TIME:%Y%m%d}",
+        batch=run_name(EXTRACT_TIME),
     )
 
 

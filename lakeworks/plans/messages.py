@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from lakeworks.functions.payloads import first_present, json_kind, resolve_number, value_if_kind
 from lakeworks.functions.text import empty_to_null
 from lakeworks.functions.times import ISO_FORMAT, parse_timestamp
 from lakeworks.operators.nested import flatten_structs, json_objects, with_json_object
 from lakeworks.quality.quarantine import REASONS, Outcomes, list_reasons, quarantine_rows
+from lakeworks.sinks.layout import compact_files
 from lakeworks.sinks.tables import write_table
 from lakeworks.sources.evolution import read_evolved
-from lakeworks.sources.files import read_json_lines
-from lakeworks.sources.tables import SCHEMAS, read_table
+from lakeworks.sources.files import read_json_lines, read_stored
+from lakeworks.sources.tables import SCHEMAS, read_table, table_schema
 from lakeworks.streaming.delivery import DEFAULT_BUFFER, Buffer, deliver_stream
 from lakeworks.workspace import new_folder
 
@@ -34,6 +36,11 @@ NEWEST_SCHEMA = (
 )
 FORMER_NAMES = {"kw": "power_kw", "device.firmware": "firmware"}
 
+DELIVERED_SCHEMA = (
+    "message_id bigint, dt date, asset_id string, reading_ts timestamp_ntz, power_kw double, "
+    "temp_c double"
+)
+
 
 def _power(power_kw: Column, kw: Column) -> Column:
     """The power from its current field or, only if that has no value, from the old one."""
@@ -65,6 +72,11 @@ def deliver_readings(
     return deliver_stream(spark, source, SCHEMAS["sensor_messages"], convert, root, buffer)
 
 
+def read_delivered(spark: SparkSession, root: str) -> DataFrame:
+    """The readings that :func:`deliver_readings` has delivered so far."""
+    return read_stored(spark, f"{root}/delivered", StructType.fromDDL(DELIVERED_SCHEMA))
+
+
 MESSAGE_READINGS_SQL = r"""
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(payload) THEN
@@ -178,3 +190,20 @@ def append_layout_batch(spark: SparkSession, path: str, layout: str, root: str,
 def read_all_layouts(spark: SparkSession, root: str) -> DataFrame:
     """All batches that :func:`append_layout_batch` stored, as one table in the newest schema."""
     return read_evolved(spark, root, NEWEST_SCHEMA, FORMER_NAMES)
+
+
+def compact_messages(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Compact messages that lie in folders by ``arrival_date``, and describe each new folder."""
+    schema = table_schema("sensor_messages").add("arrival_date", "date")
+    report = compact_files(spark, source, destination, schema, "arrival_date")
+    contents = (
+        read_stored(spark, destination, schema)
+        .groupBy("arrival_date")
+        .agg(
+            F.count_distinct("message_id").alias("message_count"),
+            F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("payload_bytes"),
+        )
+    )
+    return report.join(contents, "arrival_date").select(
+        "arrival_date", "row_count", "message_count", "payload_bytes", "files_before", "files_after"
+    )

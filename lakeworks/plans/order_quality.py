@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.numbers import share_where
 from lakeworks.operators.changes import delete_rows
 from lakeworks.operators.columns import nans_as_nulls
+from lakeworks.plans import EXTRACT_TIME, run_name
 from lakeworks.plans.orders import LATEST_VERSIONS_SQL, latest_versions, orders_sql
 from lakeworks.quality import rules
 from lakeworks.quality.checks import compare_tables, reconcile
@@ -80,7 +81,8 @@ def promote_order_batches(
     """Promote each daily load that passes every rule, and quarantine each other one whole."""
     raw = read_table(spark, data_dir, "orders_raw")
     output = output or new_folder(spark, "order_promotion")
-    return promote_daily_batches(raw, "load_date", promotion_rules(), output)
+    run = run_name(EXTRACT_TIME)
+    return promote_daily_batches(raw, "load_date", promotion_rules(), output, run)
 
 
 PROMOTE_ORDER_BATCHES_SQL = f"""

@@ -22,10 +22,8 @@ _TOKENS = {"customer_id": "customer_token", "email": "email_token"}
 CUSTOMER_POLICY = MaskingPolicy(
     keep=("change_id", "sales_region"), tokenize=_TOKENS, mask={"ssn": "ssn_masked"}
 )
-ORDER_POLICY = MaskingPolicy(
-    keep=("order_id", "order_total", "order_ts", "updated_at", "status", "sales_region", "product"),
-    tokenize=_TOKENS,
-)
+_ORDER_FACTS = ("order_total", "order_ts", "updated_at", "status", "sales_region", "product")
+ORDER_POLICY = MaskingPolicy(keep=("order_id", *_ORDER_FACTS, "load_date"), tokenize=_TOKENS)
 
 CUSTOMER_TAGS = {"sales_region": "public", "full_name": "contact", "email": "contact", "ssn": "pii"}
 

@@ -36,16 +36,19 @@ def promote_if_valid(
     return not failures
 
 
-def promote_daily_batches(df: DataFrame, day: str, rules: Sequence[Rule], root: str) -> DataFrame:
+def promote_daily_batches(
+    df: DataFrame, day: str, rules: Sequence[Rule], root: str, run: str
+) -> DataFrame:
     """Check each day's rows on their own, and store them under ``promoted`` or ``quarantined``.
 
     Returns each day's verdict with its stored rows on either side. Days that ``df`` does not have
-    are left alone. A day that is judged again ends up on the side of its new verdict only.
+    are left alone. A day that is checked again ends up on the side of its new verdict only. Rule
+    results and alerts are kept under the name of the ``run``.
     """
-    report = store(evaluate_rules(df, rules, [day]), f"{root}/rule_results")
+    report = store(evaluate_rules(df, rules, [day]), f"{root}/rule_results/run={run}")
     judged = verdicts(report, rules, [day])
     message = F.format_string("load %s blocked by %s", F.col(day).cast("string"), "failed_rules")
-    record_alerts(judged.where(~F.col("passed")), message, f"{root}/alerts")
+    record_alerts(judged.where(~F.col("passed")), message, f"{root}/alerts/run={run}")
 
     # There is one verdict per calendar day.
     passed = dict(judged.select(day, "passed").collect())

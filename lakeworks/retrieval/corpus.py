@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,15 +16,17 @@ PASSAGE_WORDS = 200
 OVERLAP_WORDS = 40
 
 
-def dedupe_documents(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each distinct text once, as the row with the lowest ``key``, with its ``copy_count``.
+def dedupe_documents(
+    documents: DataFrame, columns: Sequence[str], key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """For each distinct text, the lowest ``key``, that row's ``columns`` and the ``copy_count``.
 
-    Case and the amount of white space don't matter, and texts without words are left out. The
-    text itself is not returned: only its SHA-256 digest is shuffled.
+    Case and the amount of white space don't matter, and texts without words are left out. Texts
+    are compared by their SHA-256 digests, so they are shuffled only if ``columns`` asks for them.
     """
     digest = F.unhex(F.sha2(collapse_spaces(F.lower(text)), 256))
     worded = documents.where(F.col(text).rlike(f"[^{WORD_SEPARATORS}]"))
-    digests = worded.withColumn("_digest", digest).drop(text)
+    digests = worded.select(key, *columns, digest.alias("_digest"))
     return dedupe_by_key(digests, ["_digest"], [key], "first", "copy_count").drop("_digest")
 
 

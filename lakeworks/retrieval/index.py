@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.governance.sensitive import redact
+from lakeworks.operators.joins import join_with_indicator, lookup_join
 from lakeworks.retrieval.corpus import split_passages
 from lakeworks.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, embed_passages
 from lakeworks.sinks.versioned import VersionedTable
+from lakeworks.workspace import materialize
 
 _BOOKKEEPING = ("fingerprint", "embedded_in")
 
@@ -45,7 +47,8 @@ class PassageIndex:
         """Make the index hold exactly these documents, and return its new version.
 
         Only new and changed documents are scrubbed, split and embedded. The others keep their
-        vectors. Readers see the old index until the new one is complete.
+        vectors. Just the fingerprints are compared, so while the changes are few, no text or
+        vector is shuffled. Readers see the old index until the new one is complete.
         """
         previous = self._table.version()
         content = F.concat(F.to_json(F.struct(*documents.drop("text").columns)), "text")
@@ -54,8 +57,12 @@ class PassageIndex:
         if previous is None:
             return self._table.replace(self._embed(wanted, 0))
         stored = self._table.read(previous)
-        kept = stored.join(wanted.select("fingerprint"), "fingerprint", "left_semi")
-        new = wanted.join(stored.select("fingerprint").distinct(), "fingerprint", "left_anti")
+        sides = [df.select("fingerprint").distinct() for df in (stored, wanted)]
+        compared = join_with_indicator(*sides, ["fingerprint"])
+        differing = compared.where(F.col("match_side") != "both").select("fingerprint")
+        differing = materialize(differing, "index_changes")
+        kept = lookup_join(stored, differing, ["fingerprint"], "left_anti")
+        new = lookup_join(wanted, differing, ["fingerprint"], "left_semi")
         return self._table.replace(kept.unionByName(self._embed(new, previous + 1)))
 
     def _embed(self, documents: DataFrame, version: int) -> DataFrame:

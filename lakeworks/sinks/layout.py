@@ -16,7 +16,8 @@ from lakeworks.sinks.tables import write_table
 from lakeworks.sources.paths import qualified
 from lakeworks.workspace import materialize
 
-TARGET_FILE_BYTES = 256 * 2**20
+# In bytes of source files. Merged files are smaller, which puts them between 128 MB and 1 GB.
+TARGET_FILE_BYTES = 512 * 2**20
 
 # Spark passes no filter on a zoneless time down to Parquet. Sorted tables therefore also hold the
 # time as whole seconds, whose row-group and page statistics let a scan skip data.

@@ -72,11 +72,11 @@ def replace_days(df: DataFrame, path: str, day_column: str, days: Collection[dat
     not read from ``path``; then a stopped call is repaired by repeating it.
     """
     rows = df.where(on_days(day_column, days))
+    occupied = {day for day in days if exists(df.sparkSession, day_folder(path, day_column, day))}
     overwrite_partitions(rows, path, [day_column])
-    for day in set(days) - distinct_days(rows, day_column):
-        folder = day_folder(path, day_column, day)
-        if exists(df.sparkSession, folder):
-            write_table(df.drop(day_column).where(F.lit(False)), folder)
+    emptied = occupied - distinct_days(rows, day_column) if occupied else ()
+    for day in emptied:
+        write_table(df.drop(day_column).where(F.lit(False)), day_folder(path, day_column, day))
 
 
 def land_json_lines(df: DataFrame, root: str, day: date, batch: str) -> DataFrame:

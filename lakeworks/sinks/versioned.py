@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeworks.operators.columns import append_batches
+from lakeworks.operators.joins import MAX_BROADCAST_BYTES, measured_bytes
+from lakeworks.operators.skew import join_null_safe
 from lakeworks.sinks.tables import write_table
 from lakeworks.sources.paths import child_names, is_complete
 
@@ -27,13 +31,14 @@ class VersionedTable:
     A folder counts only once Spark has marked it complete, so readers never see half a write.
     Nothing is ever removed; expiring old folders is left to the storage's lifecycle rules.
 
-    ``combine`` folds rows into one per key, and must give the same result in any grouping of the
-    rows. It lets :meth:`merge` write just the batch. Readers fold the pending batches into the
-    last full copy, and after ``fold_every`` batches a new full copy is written.
+    ``combine`` folds rows into one per value of ``keys``, and must give the same result in any
+    grouping of the rows. It lets :meth:`merge` write just the batch. Readers fold the pending
+    batches into the last full copy, and after ``fold_every`` batches a new full copy is written.
     """
 
     spark: SparkSession
     root: str
+    keys: Sequence[str] = ()
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_every: int = 16
 
@@ -47,8 +52,7 @@ class VersionedTable:
         folders = self._folders(version)
         if not folders:
             raise FileNotFoundError(f"{self.root} has no such version")
-        rows = self._rows(folders)
-        return rows if len(folders) == 1 else self.combine(rows)
+        return self._fold(folders)
 
     def replace(self, rows: DataFrame) -> int:
         """Write ``rows`` as the next version and return its number. They may read this table."""
@@ -63,9 +67,10 @@ class VersionedTable:
         if version < self._next(folders):
             return version
         kind = "changes" if 0 < len(folders) <= self.fold_every else "full"
+        rows = self.combine(batch)
         if folders and kind == "full":
-            batch = self.combine(batch).unionByName(self._rows(folders))
-        write_table(self.combine(batch), f"{self.root}/v{version:010d}.{kind}")
+            rows = self._fold(folders, rows)
+        write_table(rows, f"{self.root}/v{version:010d}.{kind}")
         return version
 
     def _folders(self, version: int | None = None) -> list[_Folder]:
@@ -81,8 +86,21 @@ class VersionedTable:
                     break
         return found
 
-    def _rows(self, folders: list[_Folder]) -> DataFrame:
-        return self.spark.read.parquet(*[folder.path for folder in folders])
+    def _fold(self, folders: list[_Folder], *more: DataFrame) -> DataFrame:
+        """While the changed keys are few, the rest of the full copy passes through unshuffled."""
+        *pending, full = (folder.path for folder in folders)
+        base = self.spark.read.parquet(full)
+        if not pending and not more:
+            return base
+        changes = append_batches([self.spark.read.schema(base.schema).parquet(*pending), *more])
+        changed = changes.select(*self.keys)
+        if measured_bytes(changed) > MAX_BROADCAST_BYTES:
+            return self.combine(base.unionByName(changes))
+        untouched, touched = (
+            join_null_safe(base, F.broadcast(changed), self.keys, how)
+            for how in ("left_anti", "left_semi")
+        )
+        return untouched.unionByName(self.combine(touched.unionByName(changes)))
 
     @staticmethod
     def _next(folders: list[_Folder]) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lakeworks.operators.joins import MAX_BROADCAST_BYTES, measured_bytes
 from lakeworks.sinks.tables import distinct_days, overwrite_partitions
 from lakeworks.sources.files import read_days
 from lakeworks.streaming.files import checkpointed, rows_folder
@@ -18,7 +19,7 @@ def store_once(stream: DataFrame, root: str, keys: Sequence[str], time: str) ->
 
     Copies must carry the ``time`` of the original. The table has one folder per day of that time
     and serves as the memory, so no state grows without end: a batch reads only the key column of
-    the days it has rows for.
+    the days it has rows for, and a small batch shuffles only the keys that it repeats.
     """
     table = rows_folder(root)
 
@@ -26,8 +27,11 @@ def store_once(stream: DataFrame, root: str, keys: Sequence[str], time: str) ->
         rows = batch.withColumns({"dt": F.col(time).cast("date"), "batch_id": F.lit(batch_id)})
         stored = read_days(batch.sparkSession, table, rows.schema, "dt", distinct_days(rows, "dt"))
         # What a stopped attempt at this batch left behind does not count; it is replaced.
-        seen = stored.where(F.col("batch_id") < batch_id).select(*keys)
-        new = rows.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")
+        earlier = stored.where(F.col("batch_id") < batch_id).select(*keys)
+        arrived = rows.select(*keys)
+        if measured_bytes(arrived) <= MAX_BROADCAST_BYTES:
+            earlier = earlier.join(F.broadcast(arrived), list(keys), "left_semi")
+        new = rows.dropDuplicates(list(keys)).join(earlier, list(keys), "left_anti")
         overwrite_partitions(new, table, ["dt", "batch_id"])
 
     return checkpointed(stream, root).foreachBatch(append_new)

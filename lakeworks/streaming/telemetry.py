@@ -44,7 +44,7 @@ class FacilityPower:
 
     @property
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, _add_up)
+        return VersionedTable(self.spark, self.root, ["facility", "window_start"], _add_up)
 
     def maintain(self, readings: DataFrame, assets: DataFrame) -> DataStreamWriter:
         """The job that keeps the table up to date. ``assets`` is a fixed lookup."""
@@ -84,7 +84,7 @@ class GapAlerts:
 
     @property
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, _SPANS.deciding)
+        return VersionedTable(self.spark, self.root, _SPANS.keys, _SPANS.deciding)
 
     def maintain(self, readings: DataFrame) -> DataStreamWriter:
         """The job that keeps the alerts up to date."""
@@ -122,7 +122,7 @@ class LatestFeatures:
 
     @property
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, self.features.latest)
+        return VersionedTable(self.spark, self.root, [self.features.entity], self.features.latest)
 
     def maintain(self, source: DataFrame, until: datetime | None = None) -> DataStreamWriter:
         """The job that keeps the table up to date. Rows timed after ``until`` are ignored."""

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeworks.ml.datasets import DEFAULT_SHARES, export_conversations, split_name
+from lakeworks.ml.finetuning import export_conversations, read_examples
 from lakeworks.ml.regression import fit_linear_model, regression_metrics
+from lakeworks.ml.splits import DEFAULT_SHARES, split_name
 from lakeworks.plans import energy
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, data_files, rows, table
 
 
 def runs(data_dir, name):
@@ -102,21 +103,19 @@ def test_repeated_runs_share_a_split_and_lineage_is_recorded(spark, data_dir, fo
     assert lineage.row_counts.asDict() == Counter(assigned.split_name)
 
 
-@pytest.fixture
-def turns(spark):
+@pytest.mark.parametrize("max_collected_bytes", [0, 200, 1_000_000])
+def test_each_conversation_is_one_json_line(spark, folder, max_collected_bytes):
     # The chat turns are made up for the test.
-    chat = [(1, 10, "assistant", 'ü\n"b"'), (1, 9, "user", ""), (1, 9, "user", ""), (2, 0, None)]
-    return table(spark, SCHEMAS["conversations"], chat)
-
-
-def test_each_conversation_is_one_json_line(turns, folder):
-    for _ in range(2):
-        export_conversations(turns, folder)
-    (line,) = b"".join(path.read_bytes() for path in Path(folder).glob("*.json")).splitlines()
-    messages = [{"role": "user", "content": ""}, {"role": "assistant", "content": 'ü\n"b"'}]
-    assert json.loads(line) == {"conv_id": 1, "messages": messages}
-
-
-def test_a_conversation_too_long_for_a_line_is_refused_rather_than_cut(turns, folder):
-    with pytest.raises(ValueError, match="conversation 1"):
-        export_conversations(turns, folder, max_example_bytes=50)
+    short = [(1, 10, "assistant", 'ü\n"b"'), (1, 9, "user", ""), (1, 9, "user", ""), (2, 0, None)]
+    long = [(3, turn * 7 % 500, "user", f"{turn * 7 % 500}") for turn in range(600)]
+    turns = table(spark, SCHEMAS["conversations"], short + long)
+    export_conversations(turns, folder, max_collected_bytes=100)
+    export_conversations(turns, folder, max_collected_bytes)
+    files = [Path(folder, name).read_bytes() for name in data_files(folder)]
+    examples = [json.loads(line) for content in files for line in content.splitlines()]
+    first = [{"role": "user", "content": ""}, {"role": "assistant", "content": 'ü\n"b"'}]
+    assert sorted(examples, key=lambda example: example["conv_id"]) == [
+        {"conv_id": 1, "messages": first},
+        {"conv_id": 3, "messages": [{"role": "user", "content": f"{n}"} for n in range(500)]},
+    ]
+    assert read_examples(spark, folder).count() == 2

@@ -57,17 +57,17 @@ def test_a_rule_that_cannot_be_evaluated_fails(spark):
 
 
 def test_a_corrected_batch_moves_from_quarantine_to_promoted(spark, folder):
-    def promote(records):
+    def promote(run, records):
         df = table(spark, "id int, day date", records)
-        return promote_daily_batches(df, "day", [rules.unique("id")], folder)
+        return promote_daily_batches(df, "day", [rules.unique("id")], folder, run)
 
     assert_rows(
-        promote([(1, FIRST), (2, SECOND), (2, SECOND)]),
+        promote("first", [(1, FIRST), (2, SECOND), (2, SECOND)]),
         [(FIRST, True, "", 1, 0), (SECOND, False, "id_unique", 0, 2)],
     )
+    assert_rows(promote("corrected", [(2, SECOND)]), [(SECOND, True, "", 1, 0)])
     (alert,) = spark.read.parquet(f"{folder}/alerts").collect()
-    assert alert.message == "load 2026-01-02 blocked by id_unique"
-    assert_rows(promote([(2, SECOND)]), [(SECOND, True, "", 1, 0)])
+    assert (alert.run, alert.message) == ("first", "load 2026-01-02 blocked by id_unique")
     assert_rows(spark.read.parquet(f"{folder}/promoted"), [(1, FIRST), (2, SECOND)])
 
 

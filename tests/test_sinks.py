@@ -118,7 +118,7 @@ def add_up(df):
 
 
 def test_versions_stay_readable_and_batches_are_folded(spark, folder):
-    counter = VersionedTable(spark, folder, add_up, fold_every=2)
+    counter = VersionedTable(spark, folder, ["k"], add_up, fold_every=2)
     one = table(spark, "k string, n bigint", [("a", 1)])
     for version in (0, 1, 1, 2, 3, 2, 4):
         counter.merge(one, version)
@@ -128,7 +128,7 @@ def test_versions_stay_readable_and_batches_are_folded(spark, folder):
 
 
 def test_a_half_written_version_is_invisible_and_is_redone(spark, folder):
-    counter = VersionedTable(spark, folder, add_up)
+    counter = VersionedTable(spark, folder, ["k"], add_up)
     one = table(spark, "k string, n bigint", [("a", 1)])
     with pytest.raises(FileNotFoundError):
         counter.read()
