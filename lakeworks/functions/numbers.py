@@ -53,6 +53,12 @@ def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
     return F.when(largest < EXACT_LIMIT, decimal_sum.cast("double")).otherwise(float_sum)
 
 
+def exact_add(one: Column, other: Column) -> Column:
+    """Add two doubles as the decimals they stand for. See :func:`exact_sum`."""
+    decimal_sum = one.try_cast(EXACT_TYPE) + other.try_cast(EXACT_TYPE)
+    return F.coalesce(decimal_sum.cast("double"), one + other)
+
+
 def exact_mean(value: Column, count: Column | None = None) -> Column:
     """The mean of the decimals that the doubles stand for. See :func:`exact_sum`.
 

@@ -63,7 +63,7 @@ def parse_json_object(text: Column, fields: str | None = None) -> Column:
         schema = f"pair array<struct<{fields}, {_END_MARK}: boolean>>, unfit string"
         typed = F.from_json(F.concat(F.lit('{"pair":'), pair, F.lit("}")), schema, _STRICT_JSON)
         attempts.insert(0, _using(typed, from_struct))
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.coalesce(*attempts))
+    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), F.coalesce(*attempts))
 
 
 def json_kind(value: Column) -> Column:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.joins import lookup_join, salted_join
 from lakeworks.workspace import materialize
 
-MAX_LINKS_IN_ONE_ROW = 512
+MAX_LINKS_IN_ONE_ROW = 50_000
 
 
 def follow_links(
@@ -34,15 +35,20 @@ def follow_links(
 
 
 def _walk_in_row(links: DataFrame, group: str, start: str) -> DataFrame:
-    def advance(path: Column, _: Column) -> Column:
-        following = F.try_element_at("successor", F.element_at(path, -1))
-        return F.when(following.isNull(), path).otherwise(F.array_union(path, F.array(following)))
-
-    successors = links.groupBy(group).agg(
-        F.map_from_entries(F.collect_list(F.struct("node", "next"))).alias("successor")
-    )
-    path = F.aggregate(F.map_keys("successor"), F.lit([start]).cast("array<string>"), advance)
-    return successors.select(group, F.explode(path).alias("node"))
+    def walk(pairs: list[dict]) -> list[str]:
+        successor = {pair["node"]: pair["next"] for pair in pairs}
+        visited, node = set(), start
+        while node is not None and node not in visited:
+            visited.add(node)
+            node = successor.get(node)
+        return sorted(visited)
+
+    @F.arrow_udf("array<string>")
+    def visited_nodes(chains: pa.Array) -> pa.Array:
+        return pa.array([walk(chain.as_py()) for chain in chains], pa.list_(pa.string()))
+
+    gathered = links.groupBy(group).agg(F.collect_list(F.struct("node", "next")).alias("chain"))
+    return gathered.select(group, F.explode(visited_nodes("chain")).alias("node"))
 
 
 def _double(links: DataFrame, starts: DataFrame, group: str) -> DataFrame:

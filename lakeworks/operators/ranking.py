@@ -47,14 +47,13 @@ def rank_rows(
     """
     segments = Segments(df, keys, [*order, *tiebreak])
     value = F.struct(*[column(by).alias(f"_{i}") for i, by in enumerate(order)])
-    so_far = segments.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     opens_tie = ~value.eqNullSafe(F.lag(value).over(segments.within))
     inside = segments.rows.withColumns(
         {"_place": F.row_number().over(segments.within), "_opens": opens_tie}
     ).withColumns(
         {
-            "_rank": F.max(F.when(F.col("_opens"), F.col("_place"))).over(so_far),
-            "_ties": F.count_if("_opens").over(so_far),
+            "_rank": F.max(F.when(F.col("_opens"), F.col("_place"))).over(segments.so_far),
+            "_ties": F.count_if("_opens").over(segments.so_far),
         }
     )
     rows = _with_ranks_ahead(segments, inside, value)

@@ -139,6 +139,11 @@ class Segments:
         """The rows of one segment, in order."""
         return Window.partitionBy(*self.keys, SEGMENT).orderBy(*self.order)
 
+    @property
+    def so_far(self) -> WindowSpec:
+        """The rows of one segment up to the current one."""
+        return self.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
     @property
     def across(self) -> WindowSpec:
         """The summary rows of one key, in order."""

@@ -1,7 +1,8 @@
 """Window functions over the ordered rows of each key, without a hot key landing in one task.
 
 Each gives the result of the plain window. ``order`` is ascending with nulls first and must be
-unique within a key. With no keys, the whole table is one sequence.
+unique within a key. With no keys, the whole table is one sequence. For ``sample_from``, see
+:class:`lakeworks.operators.skew.Segments`.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.numbers import exact_sum
+from lakeworks.functions.numbers import exact_add, exact_sum
 from lakeworks.operators.skew import SEGMENT, Segments
 
 Order = Sequence[str | Column]
@@ -58,23 +59,26 @@ def forward_fill(
     segments = Segments(df, keys, order)
     if_present = F.when(F.col(value).isNotNull(), segments.position)
     tails = segments.summarize(F.max_by(value, if_present).alias("tail"))
-    so_far = segments.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = segments.rows.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+    inside = segments.rows.withColumn(name, F.last(value, ignorenulls=True).over(segments.so_far))
     carried = F.last("tail", ignorenulls=True).over(segments.earlier)
     rows = segments.attach(inside, tails, _carried=carried)
     return rows.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")
 
 
 def running_sum(
-    df: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    value: str,
+    name: str,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the sum of ``value`` over this and all earlier rows, null until there is a value."""
-    segments = Segments(df, keys, order)
+    """Add the exact sum of ``value`` over this and all earlier rows; null before any value."""
+    segments = Segments(df, keys, order, sample_from)
     totals = segments.summarize(exact_sum(F.col(value)).alias("total"))
-    so_far = segments.within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = segments.rows.withColumn(name, exact_sum(F.col(value), so_far))
+    inside = segments.rows.withColumn(name, exact_sum(F.col(value), segments.so_far))
     rows = segments.attach(inside, totals, _carried=exact_sum(F.col("total"), segments.earlier))
-    both = F.col(name) + F.col("_carried")
+    both = exact_add(F.col(name), F.col("_carried"))
     return rows.withColumn(name, F.coalesce(both, name, "_carried")).drop("_carried")
 
 

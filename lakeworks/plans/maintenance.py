@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.numbers import (
@@ -23,6 +23,25 @@ from lakeworks.sources.files import MISSING_MARKERS, read_csv, read_csv_as_text
 from lakeworks.sources.tables import SCHEMAS, read_table, table_schema
 
 
+def _stated(raw: DataFrame) -> DataFrame:
+    """The export's columns in their usual order, with the markers for missing values as null."""
+    columns = table_schema("maintenance_logs_raw").names
+    require_columns(raw, columns, "the maintenance export")
+    return raw.select(*[null_if_in(F.col(name), MISSING_MARKERS).alias(name) for name in columns])
+
+
+def _typed_values(time_formats: Sequence[str] = MIXED_FORMATS) -> dict[str, Column]:
+    return {
+        "event_ts": parse_timestamp(F.col("event_ts"), time_formats),
+        "labor_hours": parse_number(F.col("labor_hours")),
+        "cost_usd": parse_number(F.col("cost_usd")),
+    }
+
+
+def _unless_blank(name: str) -> Column:
+    return F.when(F.col(name).rlike(r"\S"), F.col(name))
+
+
 def clean_logs(
     raw: DataFrame, strict: bool = False, time_formats: Sequence[str] = MIXED_FORMATS
 ) -> DataFrame:
@@ -31,53 +50,74 @@ def clean_logs(
     A revision without a time is taken to be the newest, while one whose time cannot be read loses
     to all others. Unreadable times and numbers become null or, if ``strict``, fail the job.
     """
-    columns = table_schema("maintenance_logs_raw").names
-    require_columns(raw, columns, "the maintenance export")
-    text = raw.select(*[null_if_in(F.col(name), MISSING_MARKERS).alias(name) for name in columns])
-    parsed = {
-        "event_ts": parse_timestamp(F.col("event_ts"), time_formats),
-        "labor_hours": parse_number(F.col("labor_hours")),
-        "cost_usd": parse_number(F.col("cost_usd")),
-    }
+    typed = _typed_values(time_formats)
     if strict:
-        stated = {name: F.when(F.col(name).rlike(r"\S"), F.col(name)) for name in parsed}
-        parsed = {name: fail_if_unreadable(stated[name], parsed[name], name) for name in parsed}
-    revisions = text.dropna(subset=["log_id"]).withColumns(
-        {
-            **parsed,
-            "asset_id": F.upper("asset_id"),
-            "status": normalize_status(F.col("status")),
-            "undated": F.col("event_ts").isNull(),
-        }
-    )
+        typed = {name: fail_if_unreadable(_unless_blank(name), typed[name], name) for name in typed}
+    standardised = {
+        "asset_id": F.upper("asset_id"),
+        "status": normalize_status(F.col("status")),
+        "undated": F.col("event_ts").isNull(),
+    }
+    revisions = _stated(raw).dropna(subset=["log_id"]).withColumns(typed | standardised)
     return latest_per_key(revisions, ["log_id"], ["undated", "event_ts"]).drop("undated")
 
 
-CLEAN_LOGS_SQL = r"""
-WITH stated AS (
+_REVISIONS_SQL = r"""
+SELECT log_id, upper(asset_id) AS asset_id,
+    CASE WHEN regexp_full_match(stated.event_ts,
+            '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d|\d\d(/\d\d/|-[A-Za-z]{3}-)\d{4} \d\d:\d\d')
+        THEN try_strptime(stated.event_ts,
+            ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y %H:%M', '%d-%b-%Y %H:%M'])
+    END AS event_ts,
+    regexp_replace(lower(stated.status), '[^a-z]', '', 'g') AS letters,
+    CASE WHEN letters IN ('op', 'operational') THEN 'operational'
+        WHEN letters LIKE 'degrad%' THEN 'degraded'
+        WHEN letters LIKE '%off%' THEN 'offline' ELSE 'unknown' END AS status,
+    try_cast(regexp_replace(labor_hours, '[^0-9.-]', '', 'g') AS DOUBLE) AS labor_hours,
+    try_cast(regexp_replace(cost_usd, '[^0-9.-]', '', 'g') AS DOUBLE) AS cost_usd,
+    technician, stated
+FROM (
     SELECT CASE WHEN COLUMNS(*) NOT IN ('', 'NA', 'N/A', 'null') THEN COLUMNS(*) END
     FROM maintenance_logs_raw
-), revisions AS (
-    SELECT log_id, upper(asset_id) AS asset_id, stated.event_ts IS NULL AS undated,
-        CASE WHEN regexp_full_match(stated.event_ts,
-                '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d|\d\d(/\d\d/|-[A-Za-z]{3}-)\d{4} \d\d:\d\d')
-            THEN try_strptime(stated.event_ts,
-                ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y %H:%M', '%d-%b-%Y %H:%M'])
-        END AS event_ts,
-        regexp_replace(lower(stated.status), '[^a-z]', '', 'g') AS letters,
-        CASE WHEN letters IN ('op', 'operational') THEN 'operational'
-            WHEN letters LIKE 'degrad%' THEN 'degraded'
-            WHEN letters LIKE '%off%' THEN 'offline' ELSE 'unknown' END AS status,
-        try_cast(regexp_replace(labor_hours, '[^0-9.-]', '', 'g') AS DOUBLE) AS labor_hours,
-        try_cast(regexp_replace(cost_usd, '[^0-9.-]', '', 'g') AS DOUBLE) AS cost_usd, technician
-    FROM stated WHERE log_id IS NOT NULL
-)
-SELECT * EXCLUDE (undated, letters) FROM revisions
-QUALIFY 1 = row_number() OVER (PARTITION BY log_id ORDER BY undated DESC, event_ts DESC,
-    asset_id DESC, status DESC, labor_hours DESC, cost_usd DESC, technician DESC)
+) stated
+"""
+
+CLEAN_LOGS_SQL = f"""
+SELECT * EXCLUDE (letters, stated) FROM ({_REVISIONS_SQL}) WHERE log_id IS NOT NULL
+QUALIFY 1 = row_number() OVER (PARTITION BY log_id ORDER BY stated.event_ts IS NULL DESC,
+    event_ts DESC, asset_id DESC, status DESC, labor_hours DESC, cost_usd DESC, technician DESC)
 """
 
 
+def audit_maintenance_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each typed column of the export, how many values are missing and how many unreadable.
+
+    Cleaning turns both into null. This shows what it would lose, and whether strict mode can pass.
+    """
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("readable_count"),
+            F.count_if(_unless_blank(name).isNull()).alias("missing_count"),
+            (F.count(_unless_blank(name)) - F.count(value)).alias("unreadable_count"),
+        )
+        for name, value in _typed_values().items()
+    ]
+    stated = _stated(read_table(spark, data_dir, "maintenance_logs_raw"))
+    return stated.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
+
+
+AUDIT_MAINTENANCE_EXPORT_SQL = " UNION ALL ".join(
+    rf"""
+SELECT '{name}' AS column_name, count({name}) AS readable_count,
+    count(*) FILTER (regexp_matches(stated.{name}, '\S') IS NOT TRUE) AS missing_count,
+    count(*) - readable_count - missing_count AS unreadable_count
+FROM ({_REVISIONS_SQL})
+"""
+    for name in ("event_ts", "labor_hours", "cost_usd")
+)
+
+
 def clean_export(spark: SparkSession, csv_path: str, strict: bool = False) -> DataFrame:
     """The clean logs of an export that lies as CSV files, sorted by ``log_id``."""
     return clean_logs(read_csv_as_text(spark, csv_path), strict).orderBy("log_id")

@@ -13,7 +13,7 @@ from lakeworks.operators.columns import nans_as_nulls
 from lakeworks.operators.dedupe import dedupe_by_sequence
 from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.transforms import Lookback, transform_groups, transform_records
-from lakeworks.operators.windows import with_neighbours
+from lakeworks.operators.windows import moving_average, with_neighbours
 from lakeworks.plans.telemetry import READINGS_SQL, asset_power_totals, read_readings
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import materialize
@@ -95,9 +95,13 @@ FROM ({READINGS_SQL}) WINDOW asset AS (PARTITION BY asset_id)
 """
 
 
+def _power_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_readings(spark, data_dir).dropna(subset=["asset_id", "reading_ts"]).drop("temp_c")
+
+
 def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timed reading compared with the previous and the next one of its asset."""
-    timed = read_readings(spark, data_dir).dropna(subset=["asset_id", "reading_ts"]).drop("temp_c")
+    timed = _power_series(spark, data_dir)
     return with_neighbours(timed, ["asset_id"], READING_ORDER, ["reading_ts", "power_kw"]).select(
         "reading_id",
         "asset_id",
@@ -117,6 +121,20 @@ FROM ({READINGS_SQL}) WHERE asset_id IS NOT NULL AND reading_ts IS NOT NULL
 WINDOW series AS (PARTITION BY asset_id ORDER BY reading_ts, reading_id)
 """
 
+
+def smooth_readings(spark: SparkSession, data_dir: str, rows: int = 7) -> DataFrame:
+    """Each timed reading beside the mean power of its asset's last readings, which tames spikes."""
+    timed = _power_series(spark, data_dir)
+    return moving_average(timed, ["asset_id"], READING_ORDER, "power_kw", "smoothed_kw", rows)
+
+
+SMOOTH_READINGS_SQL = f"""
+SELECT * EXCLUDE (temp_c),
+    avg(power_kw) OVER (PARTITION BY asset_id ORDER BY reading_ts, reading_id ROWS 6 PRECEDING)
+        AS smoothed_kw
+FROM ({READINGS_SQL}) WHERE asset_id IS NOT NULL AND reading_ts IS NOT NULL
+"""
+
 _TIMED_READING = "reading_id bigint, asset_id string, reading_ts timestamp_ntz, temp_f double"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.numbers import assign_tier, exact_sum, money_sum, round_measure
 from lakeworks.operators.calendar import totals_by_period, with_span_totals
 from lakeworks.operators.ranking import top_n_per_group
+from lakeworks.operators.windows import running_sum
 from lakeworks.plans.orders import LATEST_VERSIONS_SQL, latest_versions, with_order_date
 from lakeworks.sources.tables import read_table
 
@@ -140,3 +141,22 @@ SELECT order_id, customer_id, order_date, count(*) OVER week AS orders_7d,
 FROM ({_SALES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 WINDOW week AS (PARTITION BY customer_id ORDER BY order_date RANGE INTERVAL 6 DAYS PRECEDING)
 """
+
+
+def customer_running_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated order beside all that its customer has spent up to and including that order."""
+    known = ["customer_id", "order_date"]
+    versions = with_order_date(read_table(spark, data_dir, "orders_raw")).dropna(subset=known)
+    orders = _sales(spark, data_dir).dropna(subset=known)
+    running = running_sum(
+        orders, ["customer_id"], ["order_date", "order_id"], "order_total", "spend", versions
+    )
+    return running.withColumn("spend", round_measure(F.col("spend"), 2))
+
+
+CUSTOMER_RUNNING_SPEND_SQL = f"""
+SELECT order_id, customer_id, order_date, order_total,
+    round(sum(dollars) OVER (PARTITION BY customer_id ORDER BY order_date, order_id), 2)::DOUBLE
+        AS spend
+FROM ({_SALES_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+"""

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.sinks.tables import folder_writer
 from lakeworks.sources.files import read_stored
 
 REASONS = "reasons"
@@ -42,8 +43,8 @@ def quarantine_rows(
         return F.when(outcome.isin(shown_to), F.col(name)).alias(name)
 
     written = dict.fromkeys(name for names in sides.values() for name in names)
-    writer = judged.select(*map(visible, written), outcome.alias("outcome")).write
-    writer.option("partitionOverwriteMode", "static").parquet(root, "overwrite", "outcome")
+    routed = judged.select(*map(visible, written), outcome.alias("outcome"))
+    folder_writer(routed, ["outcome"]).parquet(root, mode="overwrite")
     return Outcomes(
         *(
             read_stored(df.sparkSession, f"{root}/outcome={side}", judged.select(*names).schema)

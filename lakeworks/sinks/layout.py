@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lakeworks.functions.times import slot_number, time_literal
 from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.skew import join_null_safe
-from lakeworks.sinks.tables import write_table
+from lakeworks.sinks.tables import folder_writer, write_table
 from lakeworks.sources.paths import qualified
 from lakeworks.workspace import materialize
 
@@ -76,8 +76,8 @@ def compact_files(
         raise ValueError("the source and the destination of a compaction must not overlap")
     rows = spark.read.schema(schema).parquet(source)
     plan = materialize(_plan_files(rows, day_column, target_bytes), "compaction_plan")
-    writer = _one_task_per_file(rows, plan, day_column).write.partitionBy(day_column)
-    writer.option("partitionOverwriteMode", "static").parquet(destination, mode="overwrite")
+    gathered = _one_task_per_file(rows, plan, day_column)
+    folder_writer(gathered, [day_column]).parquet(destination, mode="overwrite")
 
     after = _folder_sizes(spark.read.schema(schema).parquet(destination), day_column)
     report = join_null_safe(

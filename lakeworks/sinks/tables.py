@@ -19,10 +19,14 @@ _MICROSECOND_TIMES = {
 _FORMAT_OPTIONS = {"csv": CSV_DIALECT | _MICROSECOND_TIMES, "json": _MICROSECOND_TIMES}
 
 
+def folder_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer whose overwrite replaces the whole table. Each task writes into every folder."""
+    return df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+
+
 def gathered_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that gives each folder few files, yet shares a huge folder among several tasks."""
-    gathered = df.hint("rebalance", *partition_by) if partition_by else df
-    return gathered.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    return folder_writer(df.hint("rebalance", *partition_by) if partition_by else df, partition_by)
 
 
 def write_table(
