@@ -9,9 +9,10 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks import plans
@@ -21,9 +22,19 @@ from lakeworks.sinks.tables import write_table
 from lakeworks.sources.api_client import ApiSettings, HttpClient
 from lakeworks.sources.paths import exists
 from lakeworks.sources.tables import SCHEMAS, query_tables, read_table, table_path
+from lakeworks.workspace import new_folder
 
 TOKEN_VARIABLE = "LAKEWORKS_API_TOKEN"
 
+_VALUE_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
+}
+
 
 def find_reports() -> dict[str, Callable[..., DataFrame]]:
     """The functions in :mod:`lakeworks.plans` that need nothing but ``(spark, data_dir)``."""
@@ -46,18 +57,36 @@ def _deliver(result: DataFrame, path: str | None) -> None:
         result.show(truncate=60)
 
 
+def _options(report: Callable[..., DataFrame], assignments: Sequence[str]) -> dict[str, object]:
+    """Read ``name=value`` pairs as a report's parameters, each typed like its default."""
+    readers = {
+        name: _VALUE_READERS[type(parameter.default)]
+        for name, parameter in inspect.signature(report).parameters.items()
+        if type(parameter.default) in _VALUE_READERS
+    }
+    options = {}
+    for name, _, value in (assignment.partition("=") for assignment in assignments):
+        if name not in readers:
+            raise ValueError(f"{report.__name__} has no setting {name}; it has {list(readers)}")
+        options[name] = readers[name](value)
+    return options
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     report = find_reports()[args.name]
-    if args.output and "output" not in inspect.signature(report).parameters:
-        raise SystemExit(f"{args.name} stores no tables of its own; use --result")
-    options = {"output": args.output} if args.output else {}
+    options = _options(report, args.set)
+    if "output" in inspect.signature(report).parameters:
+        options["output"] = args.output or new_folder(spark, args.name)
+        print(f"storing tables in {options['output']}")
+    elif args.output:
+        raise ValueError(f"{args.name} stores no tables of its own; use --result")
     _deliver(report(spark, args.data_dir, **options), args.result)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     present = [name for name in SCHEMAS if exists(spark, table_path(args.data_dir, name))]
     if not present:
-        raise SystemExit(f"{args.data_dir} holds none of the raw tables")
+        raise ValueError(f"{args.data_dir} holds none of the raw tables")
     tables = {name: read_table(spark, args.data_dir, name) for name in present}
     _deliver(query_tables(args.text, tables), args.result)
 
@@ -81,11 +110,15 @@ def _upsert_orders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest_api(spark: SparkSession, args: argparse.Namespace) -> None:
     if TOKEN_VARIABLE not in os.environ:
-        raise SystemExit(f"set {TOKEN_VARIABLE} to the API's bearer token")
+        raise ValueError(f"set {TOKEN_VARIABLE} to the API's bearer token")
     feeds = spark.createDataFrame(pa.table({"feed": args.feed}))
     client = HttpClient(args.base_url, args.style)
     settings = ApiSettings(os.environ[TOKEN_VARIABLE])
     api.ingest_feeds(feeds, client, settings, args.output, args.run_time, args.connections)
+    # There is at most one error for each feed named on the command line.
+    errors = api.read_errors(spark, args.output, args.run_time).collect()
+    if errors:
+        raise SystemExit("\n".join(error.message for error in errors))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -104,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=find_reports(), metavar="name")
     report.add_argument("data_dir")
     report.add_argument("--output", help="folder for the tables that the report stores")
+    report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     sql = command("sql", _sql, "answer SQL over a folder of raw tables", "data_dir", "text")
     for sub in (report, sql):
         sub.add_argument("--result", help="write the result here instead of showing its first rows")
@@ -131,4 +165,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:26} {report.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.run(build_session(f"lakeworks {args.command}"), args)
+    try:
+        args.run(build_session(f"lakeworks {args.command}"), args)
+    except (AnalysisException, ValueError, facility_jobs.JobsFailed) as error:
+        raise SystemExit(f"lakeworks: {error}") from error

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from lakeworks.functions.numbers import nan_to_null
 
@@ -54,7 +55,9 @@ def fail_if_unreadable(raw: Column, parsed: Column, name: str) -> Column:
     return F.coalesce(parsed, F.when(raw.isNotNull(), F.raise_error(message)))
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False) -> DataFrame:
+def cast_columns(
+    df: DataFrame, types: Mapping[str, str | DataType], strict: bool = False
+) -> DataFrame:
     """Cast columns by name. A value that does not fit becomes null or, if strict, an error."""
     casts = {name: column(name).try_cast(data_type) for name, data_type in types.items()}
     if strict:
@@ -69,6 +72,12 @@ def fill_nulls(df: DataFrame, fallbacks: Mapping[str, Sequence[Column | object]]
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).where(F.lit(False)).select(*nulls)
+
+
 def append_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Concatenate batches by column name, keeping repeats. A column a batch lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)

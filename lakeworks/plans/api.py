@@ -64,12 +64,19 @@ def ingest_feeds(
     return land_json_lines(records, f"{root}/records", run_time.date(), run)
 
 
-def ingest_api_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run :func:`ingest_feeds` against the recorded responses, which need no real token."""
+def read_errors(spark: SparkSession, root: str, run_time: datetime) -> DataFrame:
+    """The feeds that failed in a run, each with a ``message``."""
+    return spark.read.parquet(f"{root}/errors/run={run_name(run_time)}")
+
+
+def ingest_api_records(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Replay the recorded API responses page by page, and land the feeds' clean records."""
     recorded = read_table(spark, data_dir, "api_responses")
     output = output or new_folder(spark, "api_landing")
-    settings = ApiSettings(token="replay")
-    return ingest_feeds(recorded.select("feed"), recorded, settings, output, EXTRACT_TIME)
+    feeds = recorded.select("feed")
+    return ingest_feeds(feeds, recorded, ApiSettings(token="replay"), output, run_time)
 
 
 _ANSWERS_SQL = """
@@ -119,10 +126,12 @@ def land_cursor_feeds(responses: DataFrame, root: str, run_time: datetime) -> Da
     return chains.feeds
 
 
-def follow_api_cursors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run :func:`land_cursor_feeds` over the recorded responses."""
+def follow_api_cursors(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Follow each recorded feed's cursor chain, land the complete ones, and say how each ends."""
     responses = read_table(spark, data_dir, "api_responses")
-    return land_cursor_feeds(responses, output or new_folder(spark, "api_landing"), EXTRACT_TIME)
+    return land_cursor_feeds(responses, output or new_folder(spark, "api_landing"), run_time)
 
 
 FOLLOW_API_CURSORS_SQL = f"""

@@ -44,6 +44,13 @@ def predict_costs(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     return with_features(unlabelled).select(*unlabelled.columns, predicted)
 
 
+def predict_energy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted cost of every unlabelled run, by a model trained on all labelled ones."""
+    labelled = read_table(spark, data_dir, "energy_train")
+    unlabelled = read_table(spark, data_dir, "energy_test_features")
+    return predict_costs(labelled, unlabelled).select("row_id", "predicted_cost_usd")
+
+
 def predict_from_csv(spark: SparkSession, labelled_path: str, unlabelled_path: str) -> DataFrame:
     """``row_id`` and ``predicted_cost_usd`` for runs that lie as CSV files."""
     labelled = read_csv(spark, labelled_path, SCHEMAS["energy_train"], multi_line=False)

@@ -31,10 +31,6 @@ class JobsFailed(ExceptionGroup):
     """Some jobs of a run failed or were blocked. The results of the others are stored."""
 
 
-def _flatten(payloads: DataFrame) -> DataFrame:
-    return work_orders.flatten_items(work_orders.work_order_items(payloads))
-
-
 def _predict(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     return energy.predict_costs(labelled, unlabelled).select("row_id", "predicted_cost_usd")
 
@@ -45,7 +41,7 @@ CLEANING_JOBS = (
         ["maintenance_logs_raw"],
         lambda raw: maintenance.clean_logs(raw).orderBy("log_id"),
     ),
-    Job("flatten_work_orders", ["work_order_payloads"], _flatten),
+    Job("flatten_work_orders", ["work_order_payloads"], work_orders.flatten_payloads),
 )
 FACILITY_JOBS = (
     *CLEANING_JOBS,

@@ -12,7 +12,7 @@ from lakeworks.functions.times import time_literal
 from lakeworks.ml.drift import bin_counts, population_stability
 from lakeworks.ml.features import ASSET_FEATURES
 from lakeworks.plans.maintenance import CLEAN_LOGS_SQL, clean_logs
-from lakeworks.plans.telemetry import READINGS_SQL, read_readings
+from lakeworks.plans.telemetry import READINGS_SQL, clean_readings
 from lakeworks.sinks.tables import store
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import materialize, new_folder
@@ -53,7 +53,7 @@ def measure_power_drift(
 ) -> DataFrame:
     """For each asset type, how far the distribution of power has shifted since ``current_from``."""
     is_base = F.col("reading_ts") < time_literal(current_from)
-    counts = bin_counts(read_readings(spark, data_dir), ["asset_id"], "power_kw", edges, is_base)
+    counts = bin_counts(clean_readings(spark, data_dir), ["asset_id"], "power_kw", edges, is_base)
     types = read_table(spark, data_dir, "assets").select("asset_id", "asset_type").dropna()
     return population_stability(counts.join(types, "asset_id"), ["asset_type"], len(edges) + 1)
 

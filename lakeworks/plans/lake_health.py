@@ -23,7 +23,7 @@ JOIN_KEYS = {"power_readings": "asset_id", "orders_raw": "customer_id", "access_
 
 
 def check_freshness(
-    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME, max_age_hours: float = 24
+    spark: SparkSession, data_dir: str, as_of: datetime = EXTRACT_TIME, max_age_hours: float = 24.0
 ) -> DataFrame:
     """Whether each facility has a recent enough reading. One without any reading fails."""
     rule = rules.fresh("reading_ts", as_of, max_age_hours)

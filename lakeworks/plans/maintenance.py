@@ -62,6 +62,11 @@ def clean_logs(
     return latest_per_key(revisions, ["log_id"], ["undated", "event_ts"]).drop("undated")
 
 
+def clean_maintenance_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The maintenance export as one typed, standardised row per log, sorted by ``log_id``."""
+    return clean_logs(read_table(spark, data_dir, "maintenance_logs_raw")).orderBy("log_id")
+
+
 _REVISIONS_SQL = r"""
 SELECT log_id, upper(asset_id) AS asset_id,
     CASE WHEN regexp_full_match(stated.event_ts,
@@ -160,6 +165,12 @@ def summarize_facilities(logs: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def facility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's maintenance events, their cost and labour, and the share that was offline."""
+    logs = clean_logs(read_table(spark, data_dir, "maintenance_logs_raw"))
+    return summarize_facilities(logs, read_table(spark, data_dir, "assets"))
+
+
 FACILITY_FIGURES_SQL = f"""
 SELECT facility, count(*) AS total_events,
     round(coalesce(sum(cost_usd::DECIMAL(24, 6)), 0), 2)::DOUBLE AS total_cost_usd,

@@ -98,14 +98,14 @@ def _describe(published: dict[str, DataFrame]) -> DataFrame:
 
 
 def medallion_maintenance(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Promote the maintenance export through the zones. See :func:`promote_export`."""
+    """Promote the maintenance export through gated zones, and describe what each zone holds."""
     return promote_export(
         read_checked_table(spark, data_dir, "maintenance_logs_raw"),
         read_checked_table(spark, data_dir, "assets"),
         output or new_folder(spark, "maintenance_zones"),
-        batch=run_name(EXTRACT_TIME),
+        batch=run_name(run_time),
     )
 
 

@@ -76,13 +76,12 @@ FROM metrics UNPIVOT INCLUDE NULLS (metric FOR rule_name IN (COLUMNS(*)))
 
 
 def promote_order_batches(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Promote each daily load that passes every rule, and quarantine each other one whole."""
     raw = read_table(spark, data_dir, "orders_raw")
     output = output or new_folder(spark, "order_promotion")
-    run = run_name(EXTRACT_TIME)
-    return promote_daily_batches(raw, "load_date", promotion_rules(), output, run)
+    return promote_daily_batches(raw, "load_date", promotion_rules(), output, run_name(run_time))
 
 
 PROMOTE_ORDER_BATCHES_SQL = f"""

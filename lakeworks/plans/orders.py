@@ -86,7 +86,7 @@ def publish_latest_orders(
 
 
 def curate_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Register the raw orders in the catalog and run :func:`publish_latest_orders` on them."""
+    """Register the raw orders in the catalog, and publish each customer's latest valid order."""
     table, path = unique_name("orders_raw"), table_path(data_dir, "orders_raw")
     register_folder(spark, table, path, "parquet", table_schema("orders_raw"))
     output = output or new_folder(spark, "curated_orders")
@@ -158,7 +158,7 @@ def update_delete_orders(
     output: str | None = None,
     stale_before: datetime = datetime(2025, 11, 1),
 ) -> DataFrame:
-    """Store the raw orders, apply :func:`close_stale_orders`, and return the new version."""
+    """Store the raw orders, then delete worthless and close stale ones in a new version."""
     table = VersionedTable(spark, output or new_folder(spark, "orders"))
     table.replace(read_table(spark, data_dir, "orders_raw"))
     return table.read(close_stale_orders(table, stale_before)).select(*_STATUS_COLUMNS)

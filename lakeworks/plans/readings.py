@@ -14,7 +14,7 @@ from lakeworks.operators.dedupe import dedupe_by_sequence
 from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.transforms import Lookback, transform_groups, transform_records
 from lakeworks.operators.windows import moving_average, with_neighbours
-from lakeworks.plans.telemetry import READINGS_SQL, asset_power_totals, read_readings
+from lakeworks.plans.telemetry import READINGS_SQL, asset_power_totals, clean_readings
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import materialize
 
@@ -58,7 +58,7 @@ def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its asset's facility, type and rating, and the load that it means."""
     details = ["facility", "asset_type", "rated_power_kw"]
     register = nans_as_nulls(read_table(spark, data_dir, "assets")).select("asset_id", *details)
-    readings = read_readings(spark, data_dir).select("reading_id", "asset_id", "power_kw")
+    readings = clean_readings(spark, data_dir).select("reading_id", "asset_id", "power_kw")
     enriched = lookup_join(readings, register, ["asset_id"])
     return enriched.withColumn("load_fraction", F.try_divide("power_kw", "rated_power_kw"))
 
@@ -82,7 +82,7 @@ def reading_share_of_asset(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("total_power_kw").alias("asset_total_kw"),
         F.col("avg_power_kw").alias("asset_avg_kw"),
     )
-    readings = read_readings(spark, data_dir).select("reading_id", "asset_id", "power_kw")
+    readings = clean_readings(spark, data_dir).select("reading_id", "asset_id", "power_kw")
     rows = lookup_join(readings, materialize(totals, "asset_totals"), ["asset_id"], null_safe=True)
     return rows.withColumn("power_share", F.try_divide("power_kw", "asset_total_kw"))
 
@@ -96,7 +96,7 @@ FROM ({READINGS_SQL}) WINDOW asset AS (PARTITION BY asset_id)
 
 
 def _power_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_readings(spark, data_dir).dropna(subset=["asset_id", "reading_ts"]).drop("temp_c")
+    return clean_readings(spark, data_dir).dropna(subset=["asset_id", "reading_ts"]).drop("temp_c")
 
 
 def reading_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +151,9 @@ def hold_last_power(series: pd.DataFrame) -> pd.DataFrame:
 
 
 def transform_asset_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings after two pandas transforms: :func:`to_fahrenheit`, :func:`hold_last_power`."""
+    """The readings in Fahrenheit and with missing power filled in, by two pandas transforms."""
     records = transform_records(
-        read_readings(spark, data_dir), to_fahrenheit, f"{_TIMED_READING}, power_kw double"
+        clean_readings(spark, data_dir), to_fahrenheit, f"{_TIMED_READING}, power_kw double"
     )
     return transform_groups(
         materialize(records, "transformed_readings"),

@@ -22,7 +22,7 @@ from lakeworks.streaming.telemetry import REPORTING_INTERVAL
 ASSET_TYPES = ("pump", "blower", "boiler", "crane", "rectifier")
 
 
-def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The power readings, with NaN read as null."""
     return nans_as_nulls(read_table(spark, data_dir, "power_readings"))
 
@@ -82,7 +82,7 @@ def rank_consumers(
 
 
 def top_power_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three heaviest consumers of each facility. See :func:`rank_consumers`."""
+    """The three heaviest consumers of each facility. Ties add rows."""
     readings = read_table(spark, data_dir, "power_readings")
     return rank_consumers(readings, read_table(spark, data_dir, "assets"))
 
@@ -124,7 +124,7 @@ def count_gaps(
 
 
 def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets whose three-hourly telemetry has five or more gaps. See :func:`count_gaps`."""
+    """The assets whose three-hourly telemetry has five or more gaps."""
     return count_gaps(read_table(spark, data_dir, "power_readings"))
 
 
@@ -142,7 +142,7 @@ SELECT asset_id, count(*) AS gap_count FROM ({READING_GAPS_SQL}) GROUP BY ALL HA
 
 def top_peak_readings(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The fleet's highest power readings, ties to the earliest arrival."""
-    measured = read_readings(spark, data_dir).dropna(subset=["power_kw"])
+    measured = clean_readings(spark, data_dir).dropna(subset=["power_kw"])
     peaks = top_rows(measured, [F.desc("power_kw"), F.asc("reading_id")], count, "peak_no")
     return peaks.select("peak_no", "reading_id", "asset_id", "reading_ts", "power_kw")
 
@@ -184,7 +184,7 @@ def profile_readings_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     asset = F.when(F.col("asset_id").isNotNull(), F.xxhash64("asset_id"))
     percents = (50, 95, 99)
     profile = (
-        read_readings(spark, data_dir)
+        clean_readings(spark, data_dir)
         .dropna(subset=["reading_ts"])
         .groupBy(day)
         .agg(

@@ -43,7 +43,7 @@ FROM (
 """
 
 
-def flatten_items(items: DataFrame) -> DataFrame:
+def _flatten(items: DataFrame) -> DataFrame:
     """One flat row per work order, with the number and the total cost of its parts."""
     opened = F.regexp_replace("work_order.opened_at", r"Z\z", "")
     return items.select(
@@ -58,6 +58,16 @@ def flatten_items(items: DataFrame) -> DataFrame:
     )
 
 
+def flatten_payloads(payloads: DataFrame) -> DataFrame:
+    """One flat row for each work order in the valid ``payload`` texts of a table."""
+    return _flatten(work_order_items(payloads))
+
+
+def flatten_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per work order of the stored response bodies, with its parts' count and cost."""
+    return flatten_payloads(read_table(spark, data_dir, "work_order_payloads"))
+
+
 FLAT_WORK_ORDERS_SQL = rf"""
 SELECT item->>'$.work_order.id' AS work_order_id, item->>'$.work_order.asset.id' AS asset_id,
     item->>'$.work_order.asset.facility' AS facility, item->>'$.work_order.priority' AS priority,
@@ -85,7 +95,7 @@ def load_work_orders(spark: SparkSession, json_folder: str, output: str) -> Data
         accepted=["file_name", "document"],
         quarantined=["file_name", "payload"],
     )
-    return flatten_items(_items(outcomes.accepted))
+    return _flatten(_items(outcomes.accepted))
 
 
 def explode_work_order_parts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,8 @@ class VersionedTable:
         base = self.spark.read.parquet(full)
         if not pending and not more:
             return base
-        changes = append_batches([self.spark.read.schema(base.schema).parquet(*pending), *more])
+        stored = [self.spark.read.schema(base.schema).parquet(*pending)] if pending else []
+        changes = append_batches([*stored, *more])
         changed = changes.select(*self.keys)
         if measured_bytes(changed) > MAX_BROADCAST_BYTES:
             return self.combine(base.unionByName(changes))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeworks.operators.columns import append_batches, column
+from lakeworks.operators.columns import append_batches, cast_columns, column, no_rows
 from lakeworks.operators.nested import flatten_structs
 from lakeworks.sources.paths import child_names
 
@@ -17,16 +17,18 @@ def conform(batch: DataFrame, schema: StructType, renames: Mapping[str, str]) ->
     """Present a batch in the newest ``schema``.
 
     ``renames`` maps former names, or dotted paths into structs, to current ones. Where a batch has
-    both, the current column wins unless it is null. Columns that the batch lacks are null.
+    both, the current column wins unless it is null. Columns that the batch lacks are null. An old
+    value that does not fit its new type fails the read.
     """
     flat = flatten_structs(batch, separator=".")
-    conformed = []
+    types, conformed = {}, []
     for field in schema:
         names = [field.name, *(old for old, new in renames.items() if new == field.name)]
-        values = [column(name) for name in names if name in flat.columns] or [F.lit(None)]
-        typed = [value.cast(field.dataType) for value in values]
-        conformed.append(F.coalesce(*typed).alias(field.name))
-    return flat.select(*conformed)
+        present = [name for name in names if name in flat.columns]
+        types |= dict.fromkeys(present, field.dataType)
+        absent = F.lit(None).cast(field.dataType)
+        conformed.append(F.coalesce(*map(column, present), absent).alias(field.name))
+    return cast_columns(flat, types, strict=True).select(*conformed)
 
 
 def read_evolved(
@@ -39,4 +41,4 @@ def read_evolved(
     newest = StructType.fromDDL(schema)
     layouts = [name for name in child_names(spark, root) if name.startswith("layout=")]
     batches = [conform(spark.read.parquet(f"{root}/{name}"), newest, renames) for name in layouts]
-    return append_batches(batches or [spark.createDataFrame([], newest)])
+    return append_batches(batches or [no_rows(spark, newest)])

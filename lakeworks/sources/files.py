@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeworks.functions.text import null_if_in
-from lakeworks.operators.columns import column
+from lakeworks.operators.columns import column, no_rows
 from lakeworks.sources.paths import day_folder, exists
 
 # What exports write where a value is missing.
@@ -101,8 +101,9 @@ def read_stored(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
     """Read a stored table with its columns in declared order. One never written has no rows."""
-    paths = [path] if exists(spark, path) else []
-    stored = spark.read.schema(schema).format(file_format).load(paths)
+    if not exists(spark, path):
+        return no_rows(spark, schema)
+    stored = spark.read.schema(schema).format(file_format).load(path)
     return stored.select(*map(column, schema.names))
 
 
@@ -115,9 +116,10 @@ def read_days(
     """
     folders = [day_folder(root, day_column, day) for day in days]
     present = [folder for folder in folders if exists(spark, folder)]
-    reader = spark.read.schema(schema)
-    stored = (reader.option("basePath", root) if present else reader).parquet(*present)
-    return stored.select(*schema.names)
+    if not present:
+        return no_rows(spark, schema)
+    stored = spark.read.schema(schema).option("basePath", root).parquet(*present)
+    return stored.select(*map(column, schema.names))
 
 
 def days_between(first: date, last: date) -> list[date]:

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from lakeworks import cli
 from lakeworks.operators.columns import MissingColumnsError
 from lakeworks.plans import facility_jobs, maintenance, telemetry, work_orders
+from lakeworks.sources.api_client import Answer
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import (
     assert_matches_sql,
@@ -133,6 +135,24 @@ def test_the_command_line_lists_and_runs_reports(spark, sample_data, folder, cap
     assert "true" in capsys.readouterr().out
 
 
+def test_the_command_line_passes_settings_and_reports_mistakes(spark, sample_data, folder):
+    cli.main(["report", "top_peak_readings", sample_data, "--set", "count=3", "--result", folder])
+    assert spark.read.parquet(folder).count() == 3
+    with pytest.raises(SystemExit, match="no setting size"):
+        cli.main(["report", "top_peak_readings", sample_data, "--set", "size=3"])
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        cli.main(["report", "top_peak_readings", f"{folder}/nowhere"])
+
+
+def test_the_command_line_fails_if_a_feed_does(spark, folder, monkeypatch):
+    refusing = SimpleNamespace(send=lambda request: Answer(403))
+    monkeypatch.setattr(cli, "HttpClient", lambda *arguments: refusing)
+    # The token is made up for the test.
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
+    with pytest.raises(SystemExit, match="feed a failed at page 1: status 403"):
+        cli.main(["ingest-api", "unused", folder, "--feed", "a", "--run-time", "2026-01-15"])
+
+
 def test_the_command_line_cleans_an_export(spark, folder):
     header = "technician,log_id,asset_id,event_ts,status,labor_hours,cost_usd\n"
     write_files(folder, {"in/a.csv": header + '"Kim, ""K""\nnights",1,a,,OFF,2 h,"$1,200"\n'})

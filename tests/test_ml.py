@@ -13,7 +13,7 @@ from lakeworks.ml.finetuning import export_conversations, read_examples
 from lakeworks.ml.regression import fit_linear_model, regression_metrics
 from lakeworks.ml.splits import DEFAULT_SHARES, split_name
 from lakeworks.plans import energy
-from lakeworks.sources.tables import SCHEMAS, read_table, table_path
+from lakeworks.sources.tables import SCHEMAS, table_path
 from tests.support import assert_rows, data_files, rows, table
 
 
@@ -35,10 +35,7 @@ def expected_predictions(data_dir):
 
 
 def test_predictions_are_those_of_least_squares(spark, data_dir):
-    labelled = read_table(spark, data_dir, "energy_train")
-    unlabelled = read_table(spark, data_dir, "energy_test_features")
-    predicted = energy.predict_costs(labelled, unlabelled).select("row_id", "predicted_cost_usd")
-    assert_rows(predicted, expected_predictions(data_dir))
+    assert_rows(energy.predict_energy_cost(spark, data_dir), expected_predictions(data_dir))
 
 
 def test_scores_come_from_held_out_runs(spark, data_dir):
