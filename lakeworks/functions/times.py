@@ -18,9 +18,11 @@ ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 MIXED_FORMATS = (SQL_FORMAT, ISO_FORMAT, "MM/dd/yyyy HH:mm", "dd-MMM-yyyy HH:mm")
 
 _UNIX_EPOCH = datetime(1970, 1, 1)
-_FIELD_SHAPES = {"yyyy": r"\d{4}", "MMM": "[A-Za-z]{3}"} | dict.fromkeys(
-    ("MM", "dd", "HH", "mm", "ss"), r"\d{2}"
-)
+
+# Spark would accept a year zero, which exports use as a placeholder and Python cannot hold.
+_YEAR = r"(?!0000)\d{4}"
+_TWO_DIGIT_FIELDS = ("MM", "dd", "HH", "mm", "ss")
+_FIELD_SHAPES = {"yyyy": _YEAR, "MMM": "[A-Za-z]{3}"} | dict.fromkeys(_TWO_DIGIT_FIELDS, r"\d\d")
 
 
 def time_literal(moment: datetime) -> Column:
@@ -72,7 +74,7 @@ def _shape(time_format: str) -> str:
 
 def leading_date(text: Column) -> Column:
     """The valid ``yyyy-MM-dd`` date with which the text starts, else null."""
-    return F.regexp_extract(text, r"\A\d{4}-\d{2}-\d{2}", 0).try_cast("date")
+    return F.regexp_extract(text, rf"\A{_YEAR}-\d\d-\d\d", 0).try_cast("date")
 
 
 def elapsed_hours(start: Column, end: Column) -> Column:

@@ -47,12 +47,3 @@ class FeatureSet:
         """The features as a model gets them, with ``feature_age_hours`` at the given moment."""
         age = elapsed_hours(F.col(FEATURE_TIME), moment)
         return rows.drop(self.sequence).withColumn("feature_age_hours", age)
-
-
-ASSET_FEATURES = FeatureSet(
-    entity="asset_id",
-    time="reading_ts",
-    sequence="reading_id",
-    values=("power_kw", "temp_c"),
-    required=("power_kw",),
-)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from lakeworks.operators.columns import column
-from lakeworks.operators.skew import PIECES, hot_keys, join_null_safe
+from lakeworks.operators.skew import PIECES, hot_keys
 from lakeworks.operators.windows import forward_fill
 
 LeftSidedJoin = Literal["inner", "left", "left_semi", "left_anti"]
@@ -79,6 +79,14 @@ def salted_join(
     return _join(salted_left, salted_right, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An inner or left-sided join on named columns in which null equals null."""
+    renamed = {key: f"_right_{key}" for key in on}
+    same = [column(key).eqNullSafe(column(other)) for key, other in renamed.items()]
+    joined = left.join(right.withColumnsRenamed(renamed), same, how)
+    return joined.drop(*renamed.values())
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.columns import column
-from lakeworks.operators.skew import SEGMENT, Segments
+from lakeworks.operators.segments import SEGMENT, Segments
 
 _RANK_FUNCTIONS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lakeworks.operators.skew import SEGMENT, Segments
+from lakeworks.operators.segments import SEGMENT, Segments
 
 Transform = Callable[[pd.DataFrame], pd.DataFrame]
 

@@ -2,7 +2,7 @@
 
 Each gives the result of the plain window. ``order`` is ascending with nulls first and must be
 unique within a key. With no keys, the whole table is one sequence. For ``sample_from``, see
-:class:`lakeworks.operators.skew.Segments`.
+:class:`lakeworks.operators.segments.Segments`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.numbers import exact_add, exact_sum
-from lakeworks.operators.skew import SEGMENT, Segments
+from lakeworks.operators.segments import SEGMENT, Segments
 
 Order = Sequence[str | Column]
 

@@ -26,8 +26,10 @@ PAGE_FIELDS = "results: array<struct<id: bigint, email: string, amount: string>>
 
 def page_records(pages: DataFrame) -> DataFrame:
     """The records of each page as they were sent, with ``feed``, ``page_no`` and ``position``."""
-    parsed = with_json_object(pages, PAGE_FIELDS)
-    records = explode_array(parsed, F.col("document.results"), "position", "record")
+    # These pages were accepted, so skipping one now would silently shorten its feed.
+    complaint = F.raise_error(F.format_string("cannot parse page %d of %s", "page_no", "feed"))
+    results = F.coalesce("document", complaint)["results"]
+    records = explode_array(with_json_object(pages, PAGE_FIELDS), results, "position", "record")
     return records.select("feed", "page_no", "position", "record.*")
 
 

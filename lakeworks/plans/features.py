@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.times import time_literal
 from lakeworks.ml.drift import bin_counts, population_stability
-from lakeworks.ml.features import ASSET_FEATURES
+from lakeworks.ml.features import FeatureSet
 from lakeworks.plans.maintenance import CLEAN_LOGS_SQL, clean_logs
 from lakeworks.plans.telemetry import READINGS_SQL, clean_readings
 from lakeworks.sinks.tables import store
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import materialize, new_folder
 
+ASSET_FEATURES = FeatureSet(
+    entity="asset_id",
+    time="reading_ts",
+    sequence="reading_id",
+    values=("power_kw", "temp_c"),
+    required=("power_kw",),
+)
 POWER_BIN_EDGES_KW = (10, 20, 40, 80, 160)
 
 

@@ -120,7 +120,7 @@ RECONCILE_ORDERS_SQL = """
 WITH counted AS (
     SELECT * REPLACE (nullif(order_total, 'NaN') AS order_total), count(*) AS copies
     FROM orders_raw GROUP BY ALL
-), priced AS (SELECT *, coalesce(order_total, 0)::DECIMAL(18, 6) AS dollars FROM counted)
+), priced AS (SELECT *, coalesce(order_total, 0)::DECIMAL(19, 6) AS dollars FROM counted)
 SELECT load_date, sum(copies)::BIGINT AS source_rows, count(*) AS expected_rows,
     count(*) FILTER (dollars >= 0) AS target_rows,
     round(sum(dollars * copies), 2)::DOUBLE AS source_total,

@@ -1,6 +1,6 @@
 """Checks of one table against another.
 
-The checked table is always reduced to counts per key first, so no hot key reaches a join.
+Rows are always added up per key before they are shuffled, so a hot key does no harm.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.numbers import money_sum
 from lakeworks.operators.columns import append_batches, nans_as_nulls, require_columns
-from lakeworks.operators.dedupe import dedupe_by_key
 
 # Floats match when they are at most this far apart, plus this share of the expected value.
 ABSOLUTE_TOLERANCE = 0.02
@@ -38,25 +37,32 @@ def count_orphans(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> D
 def measure_agreement(
     df: DataFrame, truth: DataFrame, keys: Sequence[str], value: str, by: Sequence[str]
 ) -> DataFrame:
-    """How often ``value`` equals that of the key's one row in ``truth``, by columns of ``truth``.
+    """How often ``value`` equals that of the key's one row in ``truth``.
 
-    Only rows whose key has a non-null true value are checked, and a null disagrees. Returns
-    ``checked_count``, ``matching_count`` and their ratio ``agreement``.
+    Only rows whose key has a non-null true value are checked, and a null disagrees. ``by`` may
+    name keys and the true value. Returns ``checked_count``, ``matching_count`` and their ratio
+    ``agreement``.
     """
-    stated = df.groupBy(*keys, F.col(value).alias("_stated")).agg(F.count("*").alias("_rows"))
-    # A hot key can state many different values, so only the true one is looked up.
-    checked = stated.groupBy(*keys).agg(F.sum("_rows").alias("_checked"))
-    counts = (
-        truth.dropna(subset=[value])
-        .join(checked, list(keys))
-        .join(stated.withColumnRenamed("_stated", value), [*keys, value], "left")
-        .groupBy(*by)
+    stated = df.select(*keys, value, F.lit(False).alias("_is_true"))
+    true = truth.select(*keys, value, F.lit(True).alias("_is_true")).dropna()
+    is_true = F.col("_is_true")
+    per_key = (
+        stated.unionByName(true)
+        .groupBy(*keys, value)
+        .agg(F.count_if(~is_true).alias("_rows"), F.some(is_true).alias("_is_true"))
+        .groupBy(*keys)
         .agg(
-            F.sum("_checked").alias("checked_count"),
-            F.coalesce(F.sum("_rows"), F.lit(0)).alias("matching_count"),
+            F.max(F.when(is_true, F.col(value))).alias(value),
+            F.sum("_rows").alias("_checked"),
+            F.sum(F.when(is_true, F.col("_rows"))).alias("_matching"),
         )
     )
-    return counts.withColumn("agreement", F.col("matching_count") / F.col("checked_count"))
+    return (
+        per_key.where(F.col(value).isNotNull())
+        .groupBy(*by)
+        .agg(F.sum("_checked").alias("checked_count"), F.sum("_matching").alias("matching_count"))
+        .withColumn("agreement", F.col("matching_count") / F.col("checked_count"))
+    )
 
 
 def control_totals(tables: Mapping[str, DataFrame], by: Sequence[str], amount: str) -> DataFrame:
@@ -98,10 +104,8 @@ def compare_tables(
     """
     require_columns(delivered, expected.columns, "the delivered table")
 
-    def keyed(df: DataFrame, side: str) -> DataFrame:
-        rows = nans_as_nulls(df.select(*expected.columns))
-        pairs = rows.select(F.struct(*keys).alias("key"), F.struct("*").alias(side))
-        return dedupe_by_key(pairs, ["key"], count_as=f"{side}_rows")
+    def as_side(df: DataFrame, side: str) -> DataFrame:
+        return nans_as_nulls(df).select(*keys, F.struct(*expected.columns).alias(side))
 
     def differs(name: str) -> Column:
         got, wanted = F.col("got")[name], F.col("wanted")[name]
@@ -114,7 +118,11 @@ def compare_tables(
     def surplus(more: str, fewer: str) -> Column:
         return F.coalesce(F.sum(F.greatest(F.col(more) - F.col(fewer), F.lit(0))), F.lit(0))
 
-    paired = keyed(delivered, "got").join(keyed(expected, "wanted"), "key", "full").fillna(0)
+    both = append_batches([as_side(delivered, "got"), as_side(expected, "wanted")])
+    paired = both.groupBy(*keys).agg(
+        *[F.max(side).alias(side) for side in ("got", "wanted")],
+        *[F.count(side).alias(f"{side}_rows") for side in ("got", "wanted")],
+    )
     counts = paired.agg(
         surplus("wanted_rows", "got_rows").alias("missing_rows"),
         surplus("got_rows", "wanted_rows").alias("extra_rows"),

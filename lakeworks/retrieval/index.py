@@ -17,6 +17,10 @@ from lakeworks.workspace import materialize
 _BOOKKEEPING = ("fingerprint", "embedded_in")
 
 
+def _one_row_per_document(index: DataFrame) -> DataFrame:
+    return index.where(F.col("chunk_no").isNull() | (F.col("chunk_no") == 0))
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """The passages of documents that have a unique ``key``, a ``text`` and any other columns.
@@ -57,7 +61,7 @@ class PassageIndex:
         if previous is None:
             return self._table.replace(self._embed(wanted, 0))
         stored = self._table.read(previous)
-        sides = [df.select("fingerprint").distinct() for df in (stored, wanted)]
+        sides = [df.select("fingerprint") for df in (_one_row_per_document(stored), wanted)]
         compared = join_with_indicator(*sides, ["fingerprint"])
         differing = compared.where(F.col("match_side") != "both").select("fingerprint")
         differing = materialize(differing, "index_changes")
@@ -79,7 +83,7 @@ class PassageIndex:
             F.count_if(is_passage).alias("chunk_count"),
             F.count_if(is_passage & (F.col("embedded_in") == version)).alias("embedded_count"),
         )
-        old = before.select(self.key, F.col("fingerprint").alias("old")).distinct()
+        old = _one_row_per_document(before).select(self.key, F.col("fingerprint").alias("old"))
         action = (
             F.when(F.col("old").isNull(), "added")
             .when(F.col("new").isNull(), "deleted")

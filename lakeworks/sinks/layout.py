@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeworks.functions.times import slot_number, time_literal
-from lakeworks.operators.joins import lookup_join
-from lakeworks.operators.skew import join_null_safe
+from lakeworks.operators.joins import join_null_safe, lookup_join
 from lakeworks.sinks.tables import folder_writer, write_table
 from lakeworks.sources.paths import qualified
 from lakeworks.workspace import materialize
@@ -53,7 +52,8 @@ def read_with_positions(spark: SparkSession, path: str, name: str = "row_positio
     # Spark names a file by its task and its place in that task. The window has one row per file.
     task = F.regexp_extract("_file", r"^part-(\d+)-", 1).cast("int")
     ahead = F.sum("count").over(Window.orderBy(task, F.length("_file"), "_file")) - F.col("count")
-    files = rows.groupBy("_file").count().select("_file", ahead.alias("_ahead"))
+    sizes = rows.groupBy("_file").count()
+    files = materialize(sizes.select("_file", ahead.alias("_ahead")), "file_offsets")
     placed = lookup_join(rows, files, ["_file"]).withColumn(name, F.col("_ahead") + F.col(name) + 1)
     return placed.drop("_file", "_ahead", SKIP_COLUMN)
 

@@ -65,7 +65,9 @@ def distinct_days(df: DataFrame, day_column: str) -> set[date | None]:
 
 def on_days(day_column: str, days: Collection[date | None]) -> Column:
     """Whether a row belongs to one of the days. ``None`` stands for rows without a day."""
-    listed = F.col(day_column).isin(sorted(day for day in days if day is not None))
+    # As text, because PySpark cannot pass on placeholder dates such as 0001-01-01.
+    dates = [F.lit(day.isoformat()).cast("date") for day in sorted(filter(None, days))]
+    listed = F.col(day_column).isin(dates)
     return listed | F.col(day_column).isNull() if None in days else listed
 
 

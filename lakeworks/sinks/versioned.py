@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.columns import append_batches
-from lakeworks.operators.joins import MAX_BROADCAST_BYTES, measured_bytes
-from lakeworks.operators.skew import join_null_safe
+from lakeworks.operators.joins import MAX_BROADCAST_BYTES, join_null_safe, measured_bytes
 from lakeworks.sinks.tables import write_table
 from lakeworks.sources.paths import child_names, is_complete
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import fnmatch
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,14 +100,14 @@ def crawl_json_lines(
 
 
 def _catalog_schema(fields: list[dict], partition: str) -> StructType:
-    """The catalog ignores case, so of names that differ only in case the commonest is kept."""
+    """The fields that a catalog can hold: plain names, and of case variants the commonest."""
     fixed = {"_corrupt_record": "string", partition: "date"}
     rarest_first = sorted(fields, key=lambda field: field["value_count"])
     by_name = {field["column_name"].lower(): field for field in rarest_first}
     found = {
         field["column_name"]: CATALOG_TYPES[field["inferred_type"]]
         for name, field in sorted(by_name.items())
-        if name not in fixed
+        if re.fullmatch(r"[\w .-]+", name) and name not in (*fixed, "_metadata")
     }
     schema = StructType()
     for name, data_type in (found | fixed).items():

@@ -163,14 +163,14 @@ class _Maker(Random):
             )
             return json.dumps(fields, indent=self.one(None, None, 1), ensure_ascii=False)
 
-        payloads = [payload() for _ in range(200)] + BROKEN_JSON
+        payloads = [payload() for _ in range(200)] + ['{"":1,"${x}":2,"dt":3}', *BROKEN_JSON]
         return self.with_repeats([(n, "A", self.moment(), text) for n, text in enumerate(payloads)])
 
     def orders_raw(self):
         def order_time():
             day = date(2025, 12, 24) + timedelta(days=self.randrange(12))
-            unreadable = self.one("2025-02-30", "", None)
-            return self.one(f"{day} 14:20:05", f"{day}", f"{day}x", unreadable)
+            odd = self.one("2025-02-30", "0001-01-01", "", None)
+            return self.one(f"{day} 14:20:05", f"{day}", f"{day}x", odd)
 
         rows = [
             (

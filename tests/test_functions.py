@@ -78,7 +78,8 @@ def test_slots_start_at_midnight_also_before_1970(check):
 
 def test_leading_dates(check):
     cases = {"2025-11-03T14:20": date(2025, 11, 3), "2025-11-03xyz": date(2025, 11, 3)}
-    check(times.leading_date, cases | dict.fromkeys(["2025-02-30", "2025-1-3", "2025", "", None]))
+    invalid = ["2025-02-30", "0000-01-01", "2025-1-3", "2025", "", None]
+    check(times.leading_date, cases | dict.fromkeys(invalid))
 
 
 def test_the_two_ways_of_stripping_an_email(check):

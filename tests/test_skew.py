@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators import calendar, joins, ranking, sessions, skew, windows
+from lakeworks.operators.segments import SEGMENT, Segments
 from tests.support import assert_rows, physical_plan, rows, table
 
 START = datetime(2026, 1, 1)
@@ -35,8 +36,8 @@ def keys(request):
 
 
 def test_no_segment_holds_much_of_the_table(series):
-    segments = skew.Segments(series, ["key"], ORDER)
-    largest = segments.rows.groupBy("key", skew.SEGMENT).count().agg(F.max("count")).first()[0]
+    segments = Segments(series, ["key"], ORDER)
+    largest = segments.rows.groupBy("key", SEGMENT).count().agg(F.max("count")).first()[0]
     assert largest < 0.05 * series.count()
 
 

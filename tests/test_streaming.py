@@ -7,13 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lakeworks.plans import customers, messages, orders
+from lakeworks.plans import customers, live_telemetry, messages, orders
 from lakeworks.sinks import tables, versioned
 from lakeworks.sources.tables import SCHEMAS
 from lakeworks.streaming import dedupe, delivery, upserts
 from lakeworks.streaming.files import drain, read_file_stream, rows_folder
 from lakeworks.streaming.ingest import append_stream, ingest_files, replay_stream
-from lakeworks.streaming.telemetry import FacilityPower, GapAlerts, LatestFeatures
 from lakeworks.streaming.watermarks import aggregate_windows, drop_redeliveries
 from tests.support import assert_rows, data_files, rows, table
 
@@ -112,7 +111,8 @@ def test_a_late_change_does_not_undo_a_delete(spark, deliver, root):
 
 
 def test_a_repeated_batch_is_not_counted_twice(spark, deliver, root, with_one_stop):
-    figures, register = FacilityPower(spark, root), table(spark, SCHEMAS["assets"], [("A", "MAIN")])
+    figures = live_telemetry.facility_power(spark, root)
+    register = table(spark, SCHEMAS["assets"], [("A", "MAIN")])
     first = [(1, "A", at(2.5), 1.0), (2, "A", at(900), None)]
     drain(figures.maintain(deliver("power_readings", first), register))
     job = figures.maintain(deliver("power_readings", [(3, "A", at(0), 4.0)]), register)
@@ -121,7 +121,7 @@ def test_a_repeated_batch_is_not_counted_twice(spark, deliver, root, with_one_st
 
 
 def test_late_readings_split_and_withdraw_alerts(spark, deliver, root, with_one_stop):
-    alerts = GapAlerts(spark, root)
+    alerts = live_telemetry.gap_alerts(spark, root)
 
     def job(*hours):
         return alerts.maintain(deliver("power_readings", [(0, "A", at(hour)) for hour in hours]))
@@ -139,7 +139,7 @@ def test_late_readings_split_and_withdraw_alerts(spark, deliver, root, with_one_
 
 
 def test_a_late_older_reading_never_replaces_newer_features(spark, deliver, root):
-    serving = LatestFeatures(spark, root)
+    serving = live_telemetry.serving_features(spark, root)
     first = [(2, "A", at(5), 2.0, None), (3, "A", at(6), None, 1.0)]
     for readings in (first, [(1, "A", at(5), 1.0), (8, "A", at(4), 8.0), (9, "A", at(11), 9.0)]):
         drain(serving.maintain(deliver("power_readings", readings), until=at(10)))
