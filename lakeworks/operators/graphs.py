@@ -47,8 +47,8 @@ def _walk_in_row(links: DataFrame, group: str, start: str) -> DataFrame:
     def visited_nodes(chains: pa.Array) -> pa.Array:
         return pa.array([walk(chain.as_py()) for chain in chains], pa.list_(pa.string()))
 
-    gathered = links.groupBy(group).agg(F.collect_list(F.struct("node", "next")).alias("chain"))
-    return gathered.select(group, F.explode(visited_nodes("chain")).alias("node"))
+    gathered = links.groupBy(group).agg(F.collect_list(F.struct("node", "next")).alias("_chain"))
+    return gathered.select(group, F.explode(visited_nodes("_chain")).alias("node"))
 
 
 def _double(links: DataFrame, starts: DataFrame, group: str) -> DataFrame:

@@ -58,7 +58,7 @@ def measure_agreement(
         )
     )
     return (
-        per_key.where(F.col(value).isNotNull())
+        per_key.where(F.col(value).isNotNull() & (F.col("_checked") > 0))
         .groupBy(*by)
         .agg(F.sum("_checked").alias("checked_count"), F.sum("_matching").alias("matching_count"))
         .withColumn("agreement", F.col("matching_count") / F.col("checked_count"))
