@@ -19,15 +19,18 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """The size of the rows in memory, measured in one pass. File sizes can be far smaller."""
+def fits_in_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows' size in memory, measured in one pass, is within the limit.
+
+    Spark's own estimate rests on file sizes, which compression can make far smaller.
+    """
     varying = [
         F.sum(F.octet_length(column(field.name).cast("string")))
         for field in df.schema
         if isinstance(field.dataType, (StringType, BinaryType, *_NESTED_TYPES))
     ]
     rows, *lengths = df.agg(F.count("*"), *varying).first()
-    return rows * 8 * (len(df.columns) + 1) + sum(length or 0 for length in lengths)
+    return rows * 8 * (len(df.columns) + 1) + sum(length or 0 for length in lengths) <= max_bytes
 
 
 def lookup_join(
@@ -43,7 +46,7 @@ def lookup_join(
     The lookup is broadcast if its measured size allows, and then the facts do not move at all.
     A lookup that has outgrown the limit is joined by :func:`salted_join`.
     """
-    if measured_bytes(lookup) <= max_broadcast_bytes:
+    if fits_in_broadcast(lookup, max_broadcast_bytes):
         return _join(facts, F.broadcast(lookup), on, how, null_safe)
     return salted_join(facts, lookup, on, how, null_safe)
 

@@ -136,7 +136,7 @@ def record_email_metrics(loads: DataFrame, history: VersionedTable) -> None:
     metrics = loads.groupBy("load_date").agg(
         F.count("*").alias("row_count"), share_where(F.col("email").isNull()).alias("null_rate")
     )
-    if history.version() is not None:
+    if history.next_version():
         metrics = metrics.unionByName(history.read().join(metrics, "load_date", "left_anti"))
     history.replace(metrics)
 

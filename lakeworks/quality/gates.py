@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.quality.monitoring import record_alerts
-from lakeworks.quality.rules import Rule, evaluate_rules, verdicts
+from lakeworks.quality.rules import Rule, decisions, evaluate_rules
 from lakeworks.sinks.tables import on_days, replace_days, store
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
@@ -27,8 +27,8 @@ def promote_if_valid(
     ``gate_folder`` receives the ``rule_results`` and ``alerts``. A failing candidate stays where
     it is, and the target stays as it was.
     """
-    judged = candidate if evidence is None else evidence
-    report = store(evaluate_rules(judged, rules), f"{gate_folder}/rule_results")
+    checked = candidate if evidence is None else evidence
+    report = store(evaluate_rules(checked, rules), f"{gate_folder}/rule_results")
     message = F.format_string("promotion blocked by rule %s", "rule_name")
     failures = record_alerts(report.where(~F.col("passed")), message, f"{gate_folder}/alerts")
     if not failures:
@@ -41,20 +41,20 @@ def promote_daily_batches(
 ) -> DataFrame:
     """Check each day's rows on their own, and store them under ``promoted`` or ``quarantined``.
 
-    Returns each day's verdict with its stored rows on either side. Days that ``df`` does not have
-    are left alone. A day that is checked again ends up on the side of its new verdict only. Rule
+    Returns each day's decision with its stored rows on either side. Days that ``df`` does not have
+    are left alone. A day that is checked again ends up on the side of its new decision only. Rule
     results and alerts are kept under the name of the ``run``.
     """
     report = store(evaluate_rules(df, rules, [day]), f"{root}/rule_results/run={run}")
-    judged = verdicts(report, rules, [day])
+    checked = decisions(report, rules, [day])
     message = F.format_string("load %s blocked by %s", F.col(day).cast("string"), "failed_rules")
-    record_alerts(judged.where(~F.col("passed")), message, f"{root}/alerts/run={run}")
+    record_alerts(checked.where(~F.col("passed")), message, f"{root}/alerts/run={run}")
 
-    # There is one verdict per calendar day.
-    passed = dict(judged.select(day, "passed").collect())
-    result = judged.withColumnRenamed("passed", "promoted")
+    # There is one decision per calendar day.
+    passed = dict(checked.select(day, "passed").collect())
+    result = checked.withColumnRenamed("passed", "promoted")
     for side, wanted in (("promoted", True), ("quarantined", False)):
-        days = [one for one, verdict in passed.items() if verdict == wanted]
+        days = [one for one, decision in passed.items() if decision == wanted]
         replace_days(df.where(on_days(day, days)), f"{root}/{side}", day, passed)
         stored = read_stored(df.sparkSession, f"{root}/{side}", df.schema)
         counts = stored.groupBy(day).agg(F.count("*").alias(f"{side}_rows"))

@@ -34,7 +34,7 @@ def quarantine_rows(
     Each side keeps only the columns named for it, and the quarantine also has ``reasons``. One job
     writes both, so the input is read and parsed once and the sides cannot disagree.
     """
-    judged = df.withColumn(REASONS, F.coalesce(reasons, F.lit("")))
+    checked = df.withColumn(REASONS, F.coalesce(reasons, F.lit("")))
     outcome = F.when(F.col(REASONS) == "", "accepted").otherwise("quarantined")
     sides = {"accepted": list(accepted), "quarantined": [*quarantined, REASONS]}
 
@@ -43,11 +43,11 @@ def quarantine_rows(
         return F.when(outcome.isin(shown_to), F.col(name)).alias(name)
 
     written = dict.fromkeys(name for names in sides.values() for name in names)
-    routed = judged.select(*map(visible, written), outcome.alias("outcome"))
+    routed = checked.select(*map(visible, written), outcome.alias("outcome"))
     folder_writer(routed, ["outcome"]).parquet(root, mode="overwrite")
     return Outcomes(
         *(
-            read_stored(df.sparkSession, f"{root}/outcome={side}", judged.select(*names).schema)
+            read_stored(df.sparkSession, f"{root}/outcome={side}", checked.select(*names).schema)
             for side, names in sides.items()
         )
     )

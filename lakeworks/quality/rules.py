@@ -107,7 +107,7 @@ def _evaluate_together(df: DataFrame, rules: Sequence[Rule], by: Sequence[str])
     return results.select(*by, F.inline("_results"))
 
 
-def verdicts(report: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+def decisions(report: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``failed_rules``, comma-separated in rule order, and whether all ``passed``."""
     failures = [
         F.when(F.some((F.col("rule_name") == rule.name) & ~F.col("passed")), rule.name)

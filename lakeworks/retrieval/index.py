@@ -41,7 +41,7 @@ class PassageIndex:
 
     def exists(self) -> bool:
         """Whether the index has been built."""
-        return self._table.version() is not None
+        return self._table.next_version() > 0
 
     def passages(self) -> DataFrame:
         """The current passages with their vectors."""
@@ -54,20 +54,20 @@ class PassageIndex:
         vectors. Just the fingerprints are compared, so while the changes are few, no text or
         vector is shuffled. Readers see the old index until the new one is complete.
         """
-        previous = self._table.version()
+        version = self._table.next_version()
         content = F.concat(F.to_json(F.struct(*documents.drop("text").columns)), "text")
         fingerprint = F.unhex(F.sha2(F.concat(F.lit(self.model.name), content), 256))
         wanted = documents.dropna(subset=["text"]).withColumn("fingerprint", fingerprint)
-        if previous is None:
-            return self._table.replace(self._embed(wanted, 0))
-        stored = self._table.read(previous)
+        if not version:
+            return self._table.replace(self._embed(wanted, version))
+        stored = self._table.read(version - 1)
         sides = [df.select("fingerprint") for df in (_one_row_per_document(stored), wanted)]
         compared = join_with_indicator(*sides, ["fingerprint"])
         differing = compared.where(F.col("match_side") != "both").select("fingerprint")
         differing = materialize(differing, "index_changes")
         kept = lookup_join(stored, differing, ["fingerprint"], "left_anti")
         new = lookup_join(wanted, differing, ["fingerprint"], "left_semi")
-        return self._table.replace(kept.unionByName(self._embed(new, previous + 1)))
+        return self._table.replace(kept.unionByName(self._embed(new, version)))
 
     def _embed(self, documents: DataFrame, version: int) -> DataFrame:
         passages = split_passages(redact(documents, "text"), keep_empty=True)

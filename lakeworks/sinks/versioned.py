@@ -5,22 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.columns import append_batches
-from lakeworks.operators.joins import MAX_BROADCAST_BYTES, join_null_safe, measured_bytes
+from lakeworks.operators.joins import fits_in_broadcast, join_null_safe
 from lakeworks.sinks.tables import write_table
 from lakeworks.sources.paths import child_names, is_complete
 
-_FOLDER_NAME = re.compile(r"v(\d+)\.(full|changes)")
-
-
-class _Folder(NamedTuple):
-    version: int
-    path: str
+_FULL, _CHANGES = "full", "changes"
 
 
 @dataclass(frozen=True)
@@ -28,7 +22,7 @@ class VersionedTable:
     """A table for a single writer, in which every write is a new numbered folder.
 
     A folder counts only once Spark has marked it complete, so readers never see half a write.
-    Nothing is ever removed; expiring old folders is left to the storage's lifecycle rules.
+    Nothing is ever removed. Folders before the newest full copy serve only earlier versions.
 
     ``combine`` folds rows into one per value of ``keys``, and must give the same result in any
     grouping of the rows. It lets :meth:`merge` write just the batch. Readers fold the pending
@@ -41,67 +35,65 @@ class VersionedTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     fold_every: int = 16
 
-    def version(self) -> int | None:
-        """The newest complete version, if there is one."""
-        folders = self._folders()
-        return folders[0].version if folders else None
+    def has(self, version: int) -> bool:
+        """Whether a version has been written completely."""
+        return any(is_complete(self.spark, self._path(version, kind)) for kind in (_CHANGES, _FULL))
+
+    def next_version(self) -> int:
+        """The number that the next write gets; 0 for a table that was never written."""
+        names = (re.match(r"v(\d+)\.", name) for name in child_names(self.spark, self.root))
+        newest_first = sorted((int(name[1]) for name in names if name), reverse=True)
+        return next(filter(self.has, newest_first), -1) + 1
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
-        folders = self._folders(version)
-        if not folders:
-            raise FileNotFoundError(f"{self.root} has no such version")
-        return self._fold(folders)
+        return self._fold(self._folders(self.next_version() - 1 if version is None else version))
 
     def replace(self, rows: DataFrame) -> int:
         """Write ``rows`` as the next version and return its number. They may read this table."""
-        version = self._next(self._folders())
-        write_table(rows, f"{self.root}/v{version:010d}.full")
+        version = self.next_version()
+        write_table(rows, self._path(version, _FULL))
         return version
 
     def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Fold a batch into the table. A version that is already there is left as it is."""
-        folders = self._folders()
-        version = self._next(folders) if version is None else version
-        if version < self._next(folders):
+        """Fold a batch into the table as the next version. One already there is left as it is."""
+        version = self.next_version() if version is None else version
+        if self.has(version):
             return version
-        kind = "changes" if 0 < len(folders) <= self.fold_every else "full"
+        folders = self._folders(version - 1) if version else []
         rows = self.combine(batch)
-        if folders and kind == "full":
-            rows = self._fold(folders, rows)
-        write_table(rows, f"{self.root}/v{version:010d}.{kind}")
+        if 0 < len(folders) <= self.fold_every:
+            write_table(rows, self._path(version, _CHANGES))
+        else:
+            write_table(self._fold(folders, rows) if folders else rows, self._path(version, _FULL))
         return version
 
-    def _folders(self, version: int | None = None) -> list[_Folder]:
-        """The complete folders that make up a version, from the newest back to a full copy."""
-        found = []
-        for name in reversed(child_names(self.spark, self.root)):
-            match, path = _FOLDER_NAME.fullmatch(name), f"{self.root}/{name}"
-            if not match or (version is not None and int(match[1]) > version):
-                continue
-            if is_complete(self.spark, path):
-                found.append(_Folder(int(match[1]), path))
-                if match[2] == "full":
-                    break
-        return found
-
-    def _fold(self, folders: list[_Folder], *more: DataFrame) -> DataFrame:
+    def _path(self, version: int, kind: str) -> str:
+        return f"{self.root}/v{version:010d}.{kind}"
+
+    def _folders(self, version: int) -> list[str]:
+        """The folders that make up a version, from the newest back to a full copy."""
+        pending = []
+        while is_complete(self.spark, self._path(version, _CHANGES)):
+            pending.append(self._path(version, _CHANGES))
+            version -= 1
+        if not is_complete(self.spark, self._path(version, _FULL)):
+            raise FileNotFoundError(f"{self.root} lacks a complete version {max(version, 0)}")
+        return [*pending, self._path(version, _FULL)]
+
+    def _fold(self, folders: list[str], *more: DataFrame) -> DataFrame:
         """While the changed keys are few, the rest of the full copy passes through unshuffled."""
-        *pending, full = (folder.path for folder in folders)
+        *pending, full = folders
         base = self.spark.read.parquet(full)
         if not pending and not more:
             return base
         stored = [self.spark.read.schema(base.schema).parquet(*pending)] if pending else []
         changes = append_batches([*stored, *more])
         changed = changes.select(*self.keys)
-        if measured_bytes(changed) > MAX_BROADCAST_BYTES:
+        if not fits_in_broadcast(changed):
             return self.combine(base.unionByName(changes))
         untouched, touched = (
             join_null_safe(base, F.broadcast(changed), self.keys, how)
             for how in ("left_anti", "left_semi")
         )
         return untouched.unionByName(self.combine(touched.unionByName(changes)))
-
-    @staticmethod
-    def _next(folders: list[_Folder]) -> int:
-        return folders[0].version + 1 if folders else 0

@@ -13,9 +13,10 @@ from pyspark.sql.types import DataType, StructType
 from lakeworks.functions.payloads import MISSING, json_kind
 from lakeworks.operators.nested import json_objects
 from lakeworks.sinks.catalog import register_folder
+from lakeworks.workspace import materialize
 
 MARKER_AND_TEMPORARY_FILES = ("_*", ".*", "*.tmp", "*.tmp.*", "*.done", "manifest*")
-MAX_COLUMNS = 10_000
+MAX_CATALOG_COLUMNS = 10_000
 
 # Catalog types by inferred type. Nested and mixed fields stay self-describing.
 CATALOG_TYPES = {
@@ -84,32 +85,25 @@ def crawl_json_lines(
     lines = spark.read.text(path).where(~F.col("_metadata.file_name").rlike(excluded))
     day = F.col(partition) if partition in lines.columns else F.lit(None)
     dated = lines.select(F.col("value").alias("line"), day.cast("date").alias(partition))
-    findings = discover_fields(dated, "line", partition)
-    found = findings.orderBy("column_name").limit(MAX_COLUMNS + 1).toArrow()
-    if found.num_rows > MAX_COLUMNS:
-        raise ValueError(f"{path} has over {MAX_COLUMNS} field names, too many for a table")
+    findings = materialize(discover_fields(dated, "line", partition), "crawled_fields")
 
-    schema = _catalog_schema(found.to_pylist(), partition)
+    schema = _catalog_schema(findings, partition)
     register_folder(spark, f"{name}_files", path, "json", schema, [partition])
     spark.sql(
         "CREATE OR REPLACE VIEW IDENTIFIER(:name) AS "
         "SELECT * FROM IDENTIFIER(:files) WHERE NOT _metadata.file_name RLIKE :excluded",
         {"name": name, "files": f"{name}_files", "excluded": excluded},
     )
-    return spark.createDataFrame(found, findings.schema)
-
-
-def _catalog_schema(fields: list[dict], partition: str) -> StructType:
-    """The fields that a catalog can hold: plain names, and of case variants the commonest."""
-    fixed = {"_corrupt_record": "string", partition: "date"}
-    rarest_first = sorted(fields, key=lambda field: field["value_count"])
-    by_name = {field["column_name"].lower(): field for field in rarest_first}
-    found = {
-        field["column_name"]: CATALOG_TYPES[field["inferred_type"]]
-        for name, field in sorted(by_name.items())
-        if re.fullmatch(r"[\w .-]+", name) and name not in (*fixed, "_metadata")
-    }
-    schema = StructType()
-    for name, data_type in (found | fixed).items():
-        schema.add(name, DataType.fromDDL(data_type))
-    return schema
+    return findings
+
+
+def _catalog_schema(findings: DataFrame, partition: str) -> StructType:
+    """The commonest fields that a catalog can hold: plain names, distinct apart from case."""
+    commonest = findings.orderBy(F.desc("value_count"), "column_name").take(MAX_CATALOG_COLUMNS)
+    schema, taken = StructType(), {"_corrupt_record", "_metadata", partition.lower()}
+    for field in commonest:
+        name = field.column_name
+        if re.fullmatch(r"[\w .-]+", name) and name.lower() not in taken:
+            taken.add(name.lower())
+            schema.add(name, DataType.fromDDL(CATALOG_TYPES[field.inferred_type]))
+    return schema.add("_corrupt_record", "string").add(partition, "date")

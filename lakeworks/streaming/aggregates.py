@@ -57,7 +57,7 @@ class WindowFigures:
         )
         groups = senders.select(self.sender, self.group).dropna()
 
-        def look_up(batch: DataFrame) -> DataFrame:
+        def look_up(batch: DataFrame, version: int) -> DataFrame:
             return _add_up(batch, self.sender).join(groups, self.sender)
 
         return merge_stream(figures, self._table, look_up)

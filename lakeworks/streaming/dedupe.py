@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeworks.operators.joins import MAX_BROADCAST_BYTES, measured_bytes
+from lakeworks.operators.joins import fits_in_broadcast
 from lakeworks.sinks.tables import distinct_days, overwrite_partitions
 from lakeworks.sources.files import read_days
-from lakeworks.streaming.files import checkpointed, rows_folder
+from lakeworks.streaming.files import for_each_batch, rows_folder
 
 
 def store_once(stream: DataFrame, root: str, keys: Sequence[str], time: str) -> DataStreamWriter:
@@ -29,9 +29,9 @@ def store_once(stream: DataFrame, root: str, keys: Sequence[str], time: str) ->
         # What a stopped attempt at this batch left behind does not count; it is replaced.
         earlier = stored.where(F.col("batch_id") < batch_id).select(*keys)
         arrived = rows.select(*keys)
-        if measured_bytes(arrived) <= MAX_BROADCAST_BYTES:
+        if fits_in_broadcast(arrived):
             earlier = earlier.join(F.broadcast(arrived), list(keys), "left_semi")
         new = rows.dropDuplicates(list(keys)).join(earlier, list(keys), "left_anti")
         overwrite_partitions(new, table, ["dt", "batch_id"])
 
-    return checkpointed(stream, root).foreachBatch(append_new)
+    return for_each_batch(stream, root, append_new)

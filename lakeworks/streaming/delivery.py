@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeworks.sinks.tables import overwrite_partitions
-from lakeworks.streaming.files import checkpointed, duration, read_file_stream
+from lakeworks.streaming.files import duration, for_each_batch, read_file_stream
 
 
 class Buffer(NamedTuple):
@@ -40,19 +40,14 @@ def deliver_stream(
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        rejected = F.when(F.isnull("record"), F.struct(*batch.columns)).alias("rejected")
-        outcomes = transform(batch).select("record", rejected).persist()
-
         def side(name: str) -> DataFrame:
-            rows = outcomes.where(F.isnotnull(name))
+            rows = batch.where(F.isnotnull(name))
             return rows.select(f"{name}.*", F.lit(batch_id).alias("batch_id"))
 
-        try:
-            overwrite_partitions(side("record"), f"{root}/delivered", ["dt", "batch_id"])
-            overwrite_partitions(side("rejected"), f"{root}/dead_letters", ["batch_id"])
-        finally:
-            outcomes.unpersist()
+        overwrite_partitions(side("record"), f"{root}/delivered", ["dt", "batch_id"])
+        overwrite_partitions(side("rejected"), f"{root}/dead_letters", ["batch_id"])
 
     stream = read_file_stream(spark, source, schema, max_bytes=buffer.max_bytes)
-    job = checkpointed(stream, root).foreachBatch(deliver)
+    rejected = F.when(F.isnull("record"), F.struct(*stream.columns)).alias("rejected")
+    job = for_each_batch(transform(stream).select("record", rejected), root, deliver)
     return job.trigger(processingTime=duration(buffer.interval))

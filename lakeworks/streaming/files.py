@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,20 @@ def checkpointed(stream: DataFrame, root: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{root}/_progress")
 
 
+def for_each_batch(
+    stream: DataFrame, root: str, handle: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A job that hands each batch and its number to a step that reads the batch several times."""
+
+    def handle_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return checkpointed(stream, root).foreachBatch(handle_cached)
+
+
 def rows_folder(root: str) -> str:
     """Where a job with a plain Parquet table keeps it."""
     return f"{root}/rows"

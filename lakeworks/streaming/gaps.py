@@ -13,7 +13,7 @@ from lakeworks.functions.times import elapsed_hours
 from lakeworks.operators.changes import ChangeFeed
 from lakeworks.operators.sessions import active_spans, merge_spans
 from lakeworks.sinks.versioned import VersionedTable
-from lakeworks.streaming.files import checkpointed
+from lakeworks.streaming.upserts import merge_stream
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class GapAlerts:
 
     @property
     def _feed(self) -> ChangeFeed:
-        return ChangeFeed((self.key, "span_start"), sequence="batch_id", operation="change")
+        return ChangeFeed((self.key, "span_start"), sequence="version", operation="change")
 
     @property
     def _table(self) -> VersionedTable:
@@ -42,21 +42,21 @@ class GapAlerts:
     def maintain(self, stream: DataFrame) -> DataStreamWriter:
         """The job that keeps the alerts up to date. Rows without a key or a time are ignored."""
         times = stream.select(self.key, self.time).dropna()
-        return checkpointed(times, self.root).foreachBatch(self._apply)
+        return merge_stream(times, self._table, self._changes)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _changes(self, batch: DataFrame, version: int) -> DataFrame:
         arrived = active_spans(batch, [self.key], self.time, self.max_pause)
         arrived = arrived.withColumn("gap_end", F.lit(None).cast("timestamp_ntz"))
         columns = [self.key, "span_start", "span_end", "gap_end"]
         before = arrived.select(*columns).where(F.lit(False))
-        if batch_id:
-            stored = self._table.read(batch_id - 1).where(self._feed.is_live).select(*columns)
+        if version:
+            stored = self._table.read(version - 1).where(self._feed.is_live).select(*columns)
             before = stored.join(batch.select(self.key).distinct(), self.key, "left_semi")
 
         spans = arrived.unionByName(before, allowMissingColumns=True)
         next_start = F.lead("span_start").over(Window.partitionBy(self.key).orderBy("span_no"))
         after = merge_spans(spans, [self.key], self.max_pause).withColumn("gap_end", next_start)
-        self._table.merge(self._feed.between(before, after.select(*columns), batch_id), batch_id)
+        return self._feed.between(before, after.select(*columns), version)
 
     def read(self) -> DataFrame:
         """The alerts that stand: the key, ``gap_start``, ``gap_end`` and ``gap_hours``."""

@@ -11,31 +11,40 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeworks.sinks.tables import distinct_days, on_days, replace_days, write_table
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
-from lakeworks.sources.paths import is_complete
-from lakeworks.streaming.files import checkpointed, rows_folder
-
-Step = Callable[[DataFrame], DataFrame]
+from lakeworks.sources.paths import child_names, is_complete
+from lakeworks.streaming.files import checkpointed, for_each_batch, rows_folder
 
 _PLAN_SCHEMA = "batch_id bigint, days array<date>"
+_STREAM_FOLDER = "_stream_from_version_"
 
 
 def merge_stream(
-    stream: DataFrame, table: VersionedTable, prepare: Step | None = None
+    stream: DataFrame,
+    table: VersionedTable,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, version: batch,
 ) -> DataStreamWriter:
     """Merge each batch, after ``prepare``, into the table as one version.
 
-    The version is the batch's number, so a batch is applied all or nothing, and a batch that is
-    repeated after a stop changes nothing.
+    The version follows from the batch's number, so a batch is applied all or nothing, and a batch
+    that is repeated after a stop changes nothing. The table may be filled before the stream first
+    starts; from then on, the stream must be its only writer.
     """
+    begun = [n for n in child_names(table.spark, table.root) if n.startswith(_STREAM_FOLDER)]
+    first_version = int(begun[0].removeprefix(_STREAM_FOLDER)) if begun else table.next_version()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(prepare(batch) if prepare else batch, batch_id)
+        version = first_version + batch_id
+        table.merge(prepare(batch, version), version)
 
-    return checkpointed(stream, table.root).foreachBatch(merge)
+    return checkpointed(stream, f"{table.root}/{_STREAM_FOLDER}{first_version}").foreachBatch(merge)
 
 
 def upsert_into_days(
-    stream: DataFrame, root: str, keys: Sequence[str], day_column: str, combine: Step
+    stream: DataFrame,
+    root: str,
+    keys: Sequence[str],
+    day_column: str,
+    combine: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
     """Upsert a stream into a table of daily folders, rewriting only the days that it touches.
 
@@ -63,4 +72,4 @@ def upsert_into_days(
         days = stage_days(batch, batch_id)
         replace_days(read_stored(batch.sparkSession, stage, batch.schema), table, day_column, days)
 
-    return checkpointed(stream, root).foreachBatch(upsert)
+    return for_each_batch(stream, root, upsert)

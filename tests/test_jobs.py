@@ -48,11 +48,11 @@ def test_strict_cleaning_accepts_what_is_merely_missing(spark):
 
 
 def test_a_broken_response_body_is_quarantined_whole(spark, folder):
-    good = '{"results": [\n  {"work_order": {"id": "W1"}, "parts": null}\n]}'
+    good = '{"results": [\n  {"work_order": {"id": "WO-1"}, "parts": null}\n]}'
     # The second body is cut off on purpose.
     write_files(folder, {"in/good.json": good, "in/cut.json": good[:-2]})
     loaded = work_orders.load_work_orders(spark, f"{folder}/in", f"{folder}/out")
-    assert rows(loaded) == [("W1", None, None, None, None, None, 0, 0.0)]
+    assert rows(loaded) == [("WO-1", None, None, None, None, None, 0, 0.0)]
     quarantined = spark.read.parquet(f"{folder}/out/outcome=quarantined")
     assert rows(quarantined.select("file_name", "payload")) == [("cut.json", good[:-2])]
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeworks import workspace
 from lakeworks.functions.times import time_literal
-from lakeworks.sinks import catalog, layout, tables
+from lakeworks.sinks import catalog, layout, tables, versioned
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
 from tests.support import assert_rows, data_files, rows, table
@@ -117,7 +117,9 @@ def add_up(df):
     return df.groupBy("k").agg(F.sum("n").alias("n"))
 
 
-def test_versions_stay_readable_and_batches_are_folded(spark, folder):
+@pytest.mark.parametrize("few_changes", [True, False])
+def test_versions_stay_readable_and_batches_are_folded(spark, folder, monkeypatch, few_changes):
+    monkeypatch.setattr(versioned, "fits_in_broadcast", lambda df: few_changes)
     counter = VersionedTable(spark, folder, ["k"], add_up, fold_every=2)
     one = table(spark, "k string, n bigint", [("a", 1)])
     for version in (0, 1, 1, 2, 3, 2, 4):
@@ -135,7 +137,7 @@ def test_a_half_written_version_is_invisible_and_is_redone(spark, folder):
     counter.replace(one)
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
     tables.write_table(one, f"{folder}/v0000000001.changes", **unmarked)
-    assert counter.version() == 0 and rows(counter.read()) == [("a", 1)]
+    assert counter.next_version() == 1 and rows(counter.read()) == [("a", 1)]
     assert counter.merge(one) == 1 and rows(counter.read()) == [("a", 2)]
 
 

@@ -81,7 +81,7 @@ def database(spark):
     """An embedded, in-memory database: no server and no port."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = f"jdbc:derby:memory:{unique_name('test')};create=true"
-    register = [(f"A{n}", "pump", n or None) for n in range(40)] + [("A1 ", "Pump", 1)]
+    register = [(f"A-{n}", "pump", n or None) for n in range(40)] + [("A-1 ", "Pump", 1)]
     table(spark, "ASSET_ID string, ASSET_TYPE string, N int", register).write.jdbc(url, "register")
     return Database(url)
 
@@ -91,11 +91,11 @@ def test_database_slices_read_every_row_once(spark, database):
     assert whole.rdd.getNumPartitions() == 4
     assert whole.count() == whole.distinct().count() == 41
     query = "(SELECT * FROM register WHERE N IS NULL) unnumbered"
-    assert rows(read_database(spark, database, query, "N", slices=4)) == [("A0", "pump", None)]
+    assert rows(read_database(spark, database, query, "N", slices=4)) == [("A-0", "pump", None)]
 
 
 def test_database_rows_match_lake_rows_by_exact_text(spark, database):
-    readings = table(spark, "asset_id string, power_kw double", [("A1", 2.0), ("a1", 9.0)])
+    readings = table(spark, "asset_id string, power_kw double", [("A-1", 2.0), ("a-1", 9.0)])
     result = assets.power_by_asset_type(readings, database, "register", "N", slices=3)
     assert_rows(result, [("pump", 40, 1, 2.0), ("Pump", 1, 0, None)])
 

@@ -103,11 +103,12 @@ def test_a_copy_is_recognised_however_late(spark, deliver, root, with_one_stop):
 
 def test_a_late_change_does_not_undo_a_delete(spark, deliver, root):
     stored = customers.customer_table(spark, root)
+    stored.replace(table(spark, SCHEMAS["customers_raw"], [(3, 1, "I"), (4, 4, "I")]))
     first = [(5, 1, "D"), (6, 2, "D"), (7, 3, "U")]
     for changes in (first, [(1, 1, "I"), (8, 2, "I"), (2, 3, "I")]):
         drain(upserts.merge_stream(deliver("customers_raw", changes), stored))
-    live = stored.read().where(customers.CUSTOMER_FEED.is_live)
-    assert_rows(live.select("customer_id", "change_id"), [(2, 8), (3, 7)])
+    live = customers.contact_list(stored)
+    assert_rows(live.select("customer_id", "change_id"), [(2, 8), (3, 7), (4, 4)])
 
 
 def test_a_repeated_batch_is_not_counted_twice(spark, deliver, root, with_one_stop):
