@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,28 +27,29 @@ def active_spans(df: DataFrame, keys: Sequence[str], time: str, max_pause: timed
     joined up, so a steady series yields one span per block. Spans of different blocks may still
     belong together; see :func:`merge_spans`.
     """
-    slots = []
-    for place in range(SLOTS_PER_BLOCK):
-        inside = F.when(F.col("_slot") % SLOTS_PER_BLOCK == place, F.col(time))
-        slots.append(_span(F.min(inside), F.max(inside), F.count(inside)))
-
-    def add(spans: Column, slot: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        both = _span(last.span_start, slot.span_end, last.event_count + slot.event_count)
-        continued = F.array_append(F.slice(spans, 1, F.size(spans) - 1), both)
-        return (
-            F.when(slot.event_count == 0, spans)
-            .when(slot.span_start - last.span_end <= interval_literal(max_pause), continued)
-            .otherwise(F.array_append(spans, slot))
-        )
-
-    return (
+    slots = [f"_slot_{place}" for place in range(SLOTS_PER_BLOCK)]
+    times = [F.when(F.col("_place") == place, F.col(time)) for place in range(SLOTS_PER_BLOCK)]
+    blocks = (
         df.where(F.col(time).isNotNull())
         .withColumn("_slot", slot_number(F.col(time), max_pause))
-        .groupBy(*keys, F.floor(F.col("_slot") / SLOTS_PER_BLOCK))
-        .agg(F.array(*slots).alias("_slots"))
-        .select(*keys, F.inline(F.aggregate("_slots", F.slice("_slots", 1, 0), add)))
+        .withColumn("_place", F.col("_slot") % SLOTS_PER_BLOCK)
+        .groupBy(*keys, F.col("_slot") - F.col("_place"))
+        .agg(*[_span(F.min(t), F.max(t), F.count(t)).alias(name) for name, t in zip(slots, times)])
     )
+    # Each slot hands its span on to the next unless a long pause parts them. As plain columns,
+    # unlike as a fold over an array, this stays in generated code.
+    for earlier, later in pairwise(slots):
+        span, following = F.col(earlier), F.col(later)
+        parted = following.span_start - span.span_end > interval_literal(max_pause)
+        joined = _span(
+            F.coalesce(span.span_start, following.span_start),
+            F.coalesce(following.span_end, span.span_end),
+            span.event_count + following.event_count,
+        )
+        blocks = blocks.withColumns(
+            {earlier: F.when(parted, span), later: F.when(parted, following).otherwise(joined)}
+        )
+    return blocks.select(*keys, F.inline(F.array(*slots))).where(F.col("span_start").isNotNull())
 
 
 def _span(start: Column, end: Column, count: Column) -> Column:

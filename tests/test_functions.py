@@ -109,6 +109,9 @@ def test_rounding_of_halves(check):
         ([0.1, 0.2, -0.3], 0.0, 0.0),
         ([0.1, 0.2, None], 0.3, 0.15),
         ([1e30, 1e30], 2e30, 1e30),
+        ([1e-15, 1e-15], 2e-15, 1e-15),
+        ([1e305, 1e305], 2e305, 1e305),
+        ([4e9 + 0.01, -4e9, 0.02, 0.01], 0.04, 0.01),
         ([INFINITY, 1.0], INFINITY, INFINITY),
         ([None], None, None),
     ],
