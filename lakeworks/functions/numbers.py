@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from lakeworks.functions.text import empty_to_null
 PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 SCIENTIFIC_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-_MILLION = 1e6
+EXACT_TYPE = "decimal(28,12)"
+EXACT_LIMIT = 1e16
 
 
 def nan_to_null(value: Column) -> Column:
@@ -42,44 +44,52 @@ def assign_tier(value: Column, floors: Mapping[str, float], default: str) -> Col
     return F.coalesce(*reached, F.lit(default))
 
 
-def _split(value: Column) -> list[Column]:
-    """A double as whole units, whole millionths and a rest, which is 0 up to six decimal places.
+def _totals(value: Column, over: WindowSpec | None = None) -> tuple[Column, Column]:
+    """The sum as a decimal, null if some value is too large for that, and the sum as floats.
 
-    Doubles add whole numbers without error, several times faster than Spark adds wide decimals.
+    Turning a double into a decimal is slow. A value that is exactly a modest number of millionths
+    is therefore added as whole units and whole millionths, which doubles do without error.
     """
-    units = F.rint(value)
-    millionths = F.rint((value - units) * _MILLION)
-    return [units, millionths, value - (units * _MILLION + millionths) / _MILLION]
 
+    def aggregate(function: Column) -> Column:
+        return function.over(over) if over else function
 
-def _assemble(sums: Iterable[Column], count: Column | int = 1) -> Column:
-    units, millionths, rest = sums
-    exact = (units * _MILLION + millionths) / (count * _MILLION) + rest / count
-    # An infinite value has no fraction to speak of.
-    return F.nanvl(exact, units / count)
+    def add_up(part: Column, where: Column) -> Column:
+        return F.coalesce(aggregate(F.sum(F.when(where, part))), F.lit(0))
+
+    units, millionths = F.rint(value), F.rint(value * 1e6)
+    is_plain = (millionths / 1e6 == value) & (F.abs(value) < 1e9)
+    whole = add_up(units, is_plain).cast("decimal(20,0)")
+    fraction = add_up(millionths - units * 1e6, is_plain).cast("decimal(20,0)") * Decimal("1e-6")
+    others = add_up(value.try_cast(EXACT_TYPE), ~is_plain).cast("decimal(37,12)")
+    fits = aggregate(F.max(F.abs(value))) < EXACT_LIMIT
+    return F.when(fits, whole + fraction + others), aggregate(F.sum(value))
 
 
 def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
-    """Add doubles as the decimals they stand for, so that 0.1 + 0.2 is 0.3 in any row order.
+    """Add doubles as the decimals they stand for, so that row order cannot change the total.
 
-    Whatever lies beyond the sixth decimal place is added as ordinary floats.
+    Values count to twelve places. A group with a value too large for that is added as floats.
     """
-    sums = map(F.sum, _split(value))
-    return _assemble(total.over(over) if over else total for total in sums)
+    decimal_sum, float_sum = _totals(value, over)
+    return F.coalesce(decimal_sum.cast("double"), float_sum)
 
 
 def exact_add(one: Column, other: Column) -> Column:
     """Add two doubles as the decimals they stand for. See :func:`exact_sum`."""
-    return _assemble(left + right for left, right in zip(_split(one), _split(other)))
+    decimal_sum = one.try_cast(EXACT_TYPE) + other.try_cast(EXACT_TYPE)
+    return F.coalesce(decimal_sum.cast("double"), one + other)
 
 
 def exact_mean(value: Column, count: Column | None = None) -> Column:
-    """The mean of the decimals that the doubles stand for, so that equal means tie.
+    """The mean of the decimals that the doubles stand for. See :func:`exact_sum`.
 
     If the values are subtotals, ``count`` is the aggregate that counts the items in them.
     """
     count = F.count(value) if count is None else count
-    return _assemble(map(F.sum, _split(value)), F.when(count > 0, count))
+    decimal_sum, float_sum = _totals(value)
+    mean = F.try_divide(decimal_sum.try_cast("decimal(38,18)"), count).cast("double")
+    return F.coalesce(mean, F.try_divide(float_sum, count))
 
 
 def money_sum(value: Column, if_none: float | None = None) -> Column:
@@ -100,14 +110,17 @@ def array_length(items: Column) -> Column:
 def array_cost(items: Column, quantity: str, price: str) -> Column:
     """The sum of quantity times price over an array of structs, rounded to whole cents.
 
-    An entry that lacks either value adds nothing. Prices count as the decimals they stand for, so
-    3 x 0.335 gives 1.01.
+    An entry that lacks either value adds nothing. The sum is taken in decimals, so that
+    3 x 0.335 gives 1.01; floats step in only where decimals would overflow.
     """
 
-    def add(so_far: Column, item: Column) -> Column:
-        scaled = item[price] * _MILLION
-        is_decimal = F.rint(scaled) / _MILLION == item[price]
-        millionths = F.when(is_decimal, F.rint(scaled)).otherwise(scaled)
-        return so_far + F.coalesce(item[quantity] * millionths, F.lit(0.0))
+    def total(sum_type: str, price_type: str) -> Column:
+        def add(so_far: Column, item: Column) -> Column:
+            units, unit_price = (F.coalesce(item[name], F.lit(0)) for name in (quantity, price))
+            line = F.try_multiply(units, unit_price.try_cast(price_type)).try_cast(sum_type)
+            return F.try_add(so_far, line).try_cast(sum_type)
+
+        return F.round(F.aggregate(items, F.lit(0).cast(sum_type), add), 2).cast("double")
 
-    return F.coalesce(F.round(F.aggregate(items, F.lit(0.0), add) / _MILLION, 2), F.lit(0.0))
+    exact, floating = total("decimal(30,8)", "decimal(17,8)"), total("double", "double")
+    return F.coalesce(exact, floating, F.lit(0.0))

@@ -109,8 +109,13 @@ def test_rounding_of_halves(check):
         ([0.1, 0.2, -0.3], 0.0, 0.0),
         ([0.1, 0.2, None], 0.3, 0.15),
         ([1e30, 1e30], 2e30, 1e30),
-        ([1e-15, 1e-15], 2e-15, 1e-15),
+        ([1e-12, 1e-12], 2e-12, 1e-12),
+        ([1e302, 1e302], 2e302, 1e302),
         ([1e305, 1e305], 2e305, 1e305),
+        ([3 * 0.075], 0.225, 0.225),
+        ([6.5388036, 19.9779384], 26.516742, 13.258371),
+        ([20000000000.01, -2e10], 0.01, 0.005),
+        ([2153541862774.0, 5736776576850.0], 7890318439624.0, 3945159219812.0),
         ([4e9 + 0.01, -4e9, 0.02, 0.01], 0.04, 0.01),
         ([INFINITY, 1.0], INFINITY, INFINITY),
         ([None], None, None),
@@ -124,10 +129,11 @@ def test_exact_sums_and_means(spark, values, total, mean):
 
 def test_cost_of_parts(spark):
     arrays = [[(3, 0.335)], [(2, None), (None, 1.0), None, (1, 2.5)], [(2, 1e12)], [], None]
+    arrays.append([(50_000, 0.0000021)])
     df = table(spark, "parts array<struct<qty: bigint, price: double>>", [(a,) for a in arrays])
     parts = F.col("parts")
     result = df.select(numbers.array_length(parts), numbers.array_cost(parts, "qty", "price"))
-    assert rows(result) == [(1, 1.01), (4, 2.5), (1, 2e12), (0, 0.0), (0, 0.0)]
+    assert rows(result) == [(1, 1.01), (4, 2.5), (1, 2e12), (0, 0.0), (0, 0.0), (1, 0.11)]
 
 
 @pytest.mark.parametrize("fields", [None, "a: int", "a: string", "other: int"])

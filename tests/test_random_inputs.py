@@ -2,11 +2,13 @@
 
 import json
 from datetime import datetime, timedelta
+from decimal import Decimal
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakeworks.functions.numbers import exact_sum
 from lakeworks.functions.times import parse_timestamp
 from lakeworks.operators.nested import with_json_object
 from lakeworks.operators.sessions import sessionize
@@ -84,3 +86,15 @@ def test_sessions(spark, seconds):
         expected += [(user, n, run[0], run[-1], len(run)) for n, run in enumerate(sessions, 1)]
     df = table(spark, "user int, at timestamp_ntz", random.sample(events, len(events)))
     assert_rows(sessionize(df, ["user"], "at", pause), expected)
+
+
+def test_exact_sums(spark):
+    random = Random(5)
+
+    def amount():
+        return Decimal(random.randrange(-(10**14), 10**14) // 10 ** random.randrange(14))
+
+    groups = [[amount().scaleb(-random.randrange(13)) for _ in range(9)] for _ in range(500)]
+    values = [(number, float(value)) for number, group in enumerate(groups) for value in group]
+    totals = table(spark, "g int, x double", values).groupBy("g").agg(exact_sum(F.col("x")))
+    assert dict(totals.collect()) == {number: float(sum(g)) for number, g in enumerate(groups)}
