@@ -99,24 +99,27 @@ def compare_tables(
 ) -> DataFrame:
     """Count the differences between two tables: missing rows, extra rows, and each column's.
 
-    Rows are paired by key, nulls equal; a surplus copy of a key is a missing or an extra row. Two
-    nulls match. Extra columns are ignored, and a missing one raises ``MissingColumnsError``.
+    Rows are paired by key, nulls equal. Keys should be unique: further rows of a key cannot be
+    paired and count as missing or extra. Two nulls match. Extra columns are ignored, and a missing
+    one raises ``MissingColumnsError``.
     """
     require_columns(delivered, expected.columns, "the delivered table")
 
     def as_side(df: DataFrame, side: str) -> DataFrame:
         return nans_as_nulls(df).select(*keys, F.struct(*expected.columns).alias(side))
 
+    is_pair = F.col("got").isNotNull() & F.col("wanted").isNotNull()
+
     def differs(name: str) -> Column:
         got, wanted = F.col("got")[name], F.col("wanted")[name]
         same = got.eqNullSafe(wanted)
         if name in float_columns:
             excess = F.abs(got - wanted) - tolerance - RELATIVE_TOLERANCE * F.abs(wanted)
             same = same | (excess < _FLOAT_NOISE).eqNullSafe(True)
-        return F.col("got").isNotNull() & F.col("wanted").isNotNull() & ~same
+        return is_pair & ~same
 
-    def surplus(more: str, fewer: str) -> Column:
-        return F.coalesce(F.sum(F.greatest(F.col(more) - F.col(fewer), F.lit(0))), F.lit(0))
+    def unpaired(rows: str) -> Column:
+        return F.coalesce(F.sum(F.col(rows) - is_pair.cast("int")), F.lit(0))
 
     both = append_batches([as_side(delivered, "got"), as_side(expected, "wanted")])
     paired = both.groupBy(*keys).agg(
@@ -124,8 +127,8 @@ def compare_tables(
         *[F.count(side).alias(f"{side}_rows") for side in ("got", "wanted")],
     )
     counts = paired.agg(
-        surplus("wanted_rows", "got_rows").alias("missing_rows"),
-        surplus("got_rows", "wanted_rows").alias("extra_rows"),
+        unpaired("wanted_rows").alias("missing_rows"),
+        unpaired("got_rows").alias("extra_rows"),
         *[F.count_if(differs(name)).alias(name) for name in expected.columns if name not in keys],
     )
     report = counts.unpivot([], None, "check_name", "mismatch_count")

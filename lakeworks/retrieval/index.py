@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.governance.sensitive import redact
+from lakeworks.operators.columns import append_batches
 from lakeworks.operators.joins import join_with_indicator, lookup_join
 from lakeworks.retrieval.corpus import split_passages
 from lakeworks.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, embed_passages
@@ -66,8 +67,8 @@ class PassageIndex:
         differing = compared.where(F.col("match_side") != "both").select("fingerprint")
         differing = materialize(differing, "index_changes")
         kept = lookup_join(stored, differing, ["fingerprint"], "left_anti")
-        new = lookup_join(wanted, differing, ["fingerprint"], "left_semi")
-        return self._table.replace(kept.unionByName(self._embed(new, version)))
+        new = self._embed(lookup_join(wanted, differing, ["fingerprint"], "left_semi"), version)
+        return self._table.replace(append_batches([new, kept]).select(*new.columns))
 
     def _embed(self, documents: DataFrame, version: int) -> DataFrame:
         passages = split_passages(redact(documents, "text"), keep_empty=True)

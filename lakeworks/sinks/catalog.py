@@ -27,12 +27,13 @@ def register_folder(
             raise ValueError(f"{name} is not an external table; replacing it would lose its data")
         spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     options["path"] = qualified(spark, path)
-    settings = ", ".join(f"{option} = :{option}" for option in options)
-    partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    values = {f"option_{number}": value for number, value in enumerate(options.values())}
+    settings = ", ".join(f"`{option}` = :{value}" for option, value in zip(options, values))
+    folders = ", ".join(f"`{column}`" for column in partition_by)
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) "
-        f"USING {file_format} OPTIONS ({settings}) {partitioning}",
-        {"name": name} | options,
+        f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING {file_format} "
+        f"OPTIONS ({settings}) " + (f"PARTITIONED BY ({folders})" if folders else ""),
+        {"name": name} | values,
     )
     if partition_by:
         spark.catalog.recoverPartitions(name)

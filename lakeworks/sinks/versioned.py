@@ -62,6 +62,9 @@ class VersionedTable:
             return version
         folders = self._folders(version - 1) if version else []
         rows = self.combine(batch)
+        stored = self.spark.read.parquet(folders[-1]) if folders else rows
+        if misfits := set(rows.dtypes) ^ set(stored.dtypes):
+            raise ValueError(f"the batch and {self.root} differ in the columns {sorted(misfits)}")
         if 0 < len(folders) <= self.fold_every:
             write_table(rows, self._path(version, _CHANGES))
         else:

@@ -83,12 +83,13 @@ def crawl_json_lines(
     """
     excluded = "^(?:" + "|".join(map(fnmatch.translate, exclude)) + ")$"
     lines = spark.read.text(path).where(~F.col("_metadata.file_name").rlike(excluded))
-    day = F.col(partition) if partition in lines.columns else F.lit(None)
-    dated = lines.select(F.col("value").alias("line"), day.cast("date").alias(partition))
+    day = (F.col(partition) if partition in lines.columns else F.lit(None)).cast("date")
+    dated = lines.select(F.col("value").alias("line"), day.alias(partition))
     findings = materialize(discover_fields(dated, "line", partition), "crawled_fields")
 
-    schema = _catalog_schema(findings, partition)
-    register_folder(spark, f"{name}_files", path, "json", schema, [partition])
+    folders = lines.drop("value").withColumn(partition, day).schema
+    schema = _catalog_schema(findings, folders)
+    register_folder(spark, f"{name}_files", path, "json", schema, folders.names)
     spark.sql(
         "CREATE OR REPLACE VIEW IDENTIFIER(:name) AS "
         "SELECT * FROM IDENTIFIER(:files) WHERE NOT _metadata.file_name RLIKE :excluded",
@@ -97,13 +98,13 @@ def crawl_json_lines(
     return findings
 
 
-def _catalog_schema(findings: DataFrame, partition: str) -> StructType:
+def _catalog_schema(findings: DataFrame, folders: StructType) -> StructType:
     """The commonest fields that a catalog can hold: plain names, distinct apart from case."""
     commonest = findings.orderBy(F.desc("value_count"), "column_name").take(MAX_CATALOG_COLUMNS)
-    schema, taken = StructType(), {"_corrupt_record", "_metadata", partition.lower()}
+    schema, taken = StructType(), {"_corrupt_record", "_metadata", *map(str.lower, folders.names)}
     for field in commonest:
         name = field.column_name
         if re.fullmatch(r"[\w .-]+", name) and name.lower() not in taken:
             taken.add(name.lower())
             schema.add(name, DataType.fromDDL(CATALOG_TYPES[field.inferred_type]))
-    return schema.add("_corrupt_record", "string").add(partition, "date")
+    return StructType([*schema.add("_corrupt_record", "string"), *folders])

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from lakeworks.operators.columns import append_batches, cast_columns, column, no_rows
-from lakeworks.operators.nested import flatten_structs
+from lakeworks.operators.columns import append_batches, fail_if_unreadable, no_rows
 from lakeworks.sources.paths import child_names
 
 
@@ -20,15 +19,29 @@ def conform(batch: DataFrame, schema: StructType, renames: Mapping[str, str]) ->
     both, the current column wins unless it is null. Columns that the batch lacks are null. An old
     value that does not fit its new type fails the read.
     """
-    flat = flatten_structs(batch, separator=".")
-    types, conformed = {}, []
+    conformed = []
     for field in schema:
-        names = [field.name, *(old for old, new in renames.items() if new == field.name)]
-        present = [name for name in names if name in flat.columns]
-        types |= dict.fromkeys(present, field.dataType)
-        absent = F.lit(None).cast(field.dataType)
-        conformed.append(F.coalesce(*map(column, present), absent).alias(field.name))
-    return cast_columns(flat, types, strict=True).select(*conformed)
+        former = [old.split(".") for old, new in renames.items() if new == field.name]
+        values = [
+            _value_at(F.struct("*"), batch.schema, path, field.dataType)
+            for path in ([field.name], *former)
+        ]
+        conformed.append(F.coalesce(*values).alias(field.name))
+    return batch.select(*conformed)
+
+
+def _value_at(parent: Column, layout: DataType, path: list[str], wanted: DataType) -> Column:
+    """The value at a path in the wanted type, or null if the layout has no such path."""
+    name, *rest = path
+    if not isinstance(layout, StructType) or name not in layout.names:
+        return F.lit(None).cast(wanted)
+    value, found = parent[name], layout[name].dataType
+    if rest:
+        return _value_at(value, found, rest, wanted)
+    if isinstance(found, StructType) and isinstance(wanted, StructType):
+        fields = [_value_at(value, found, [f.name], f.dataType).alias(f.name) for f in wanted]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value if found == wanted else fail_if_unreadable(value, value.try_cast(wanted), name)
 
 
 def read_evolved(

@@ -32,7 +32,7 @@ _NOT_TEXT = "\uffff\ufffe"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = True
+    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = True
 ) -> DataFrame:
     """Read CSV files into typed columns. A wrong header or an ill-typed value fails the job.
 
@@ -64,7 +64,10 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) ->
 
 
 def read_text_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """One row per UTF-8 file under a folder: ``file_name``, ``text`` and ``byte_count``."""
+    """One row per UTF-8 file under a folder: ``file_name``, ``text`` and ``byte_count``.
+
+    Spark passes over empty files, and those whose name starts with a dot or an underscore.
+    """
     files = spark.read.format("binaryFile").load(
         path, pathGlobFilter=name_pattern, recursiveFileLookup=True
     )
@@ -103,7 +106,10 @@ def read_stored(
     """Read a stored table with its columns in declared order. One never written has no rows."""
     if not exists(spark, path):
         return no_rows(spark, schema)
-    stored = spark.read.schema(schema).format(file_format).load(path)
+    if file_format == "csv":
+        stored = read_csv(spark, path, schema)
+    else:
+        stored = spark.read.schema(schema).format(file_format).load(path)
     return stored.select(*map(column, schema.names))
 
 

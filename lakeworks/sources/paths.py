@@ -1,4 +1,4 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -33,6 +33,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, with its parents, unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system."""
     file_system, location = _resolve(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeworks.operators.joins import fits_in_broadcast
+from lakeworks.operators.joins import fits_in_broadcast, join_null_safe
 from lakeworks.sinks.tables import distinct_days, overwrite_partitions
 from lakeworks.sources.files import read_days
 from lakeworks.streaming.files import for_each_batch, rows_folder
@@ -30,8 +30,8 @@ def store_once(stream: DataFrame, root: str, keys: Sequence[str], time: str) ->
         earlier = stored.where(F.col("batch_id") < batch_id).select(*keys)
         arrived = rows.select(*keys)
         if fits_in_broadcast(arrived):
-            earlier = earlier.join(F.broadcast(arrived), list(keys), "left_semi")
-        new = rows.dropDuplicates(list(keys)).join(earlier, list(keys), "left_anti")
+            earlier = join_null_safe(earlier, F.broadcast(arrived), keys, "left_semi")
+        new = join_null_safe(rows.dropDuplicates(list(keys)), earlier, keys, "left_anti")
         overwrite_partitions(new, table, ["dt", "batch_id"])
 
     return for_each_batch(stream, root, append_new)

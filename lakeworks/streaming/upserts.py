@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -11,11 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeworks.sinks.tables import distinct_days, on_days, replace_days, write_table
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
-from lakeworks.sources.paths import child_names, is_complete
+from lakeworks.sources.paths import child_names, is_complete, make_folder
 from lakeworks.streaming.files import checkpointed, for_each_batch, rows_folder
 
 _PLAN_SCHEMA = "batch_id bigint, days array<date>"
-_STREAM_FOLDER = "_stream_from_version_"
+_START_MARK = "_stream_from_version_"
 
 
 def merge_stream(
@@ -29,14 +30,25 @@ def merge_stream(
     that is repeated after a stop changes nothing. The table may be filled before the stream first
     starts; from then on, the stream must be its only writer.
     """
-    begun = [n for n in child_names(table.spark, table.root) if n.startswith(_STREAM_FOLDER)]
-    first_version = int(begun[0].removeprefix(_STREAM_FOLDER)) if begun else table.next_version()
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        version = first_version + batch_id
-        table.merge(prepare(batch, version), version)
+    @functools.cache
+    def first_version() -> int:
+        for name in child_names(table.spark, table.root):
+            if name.startswith(_START_MARK):
+                return int(name.removeprefix(_START_MARK))
+        version = table.next_version()
+        make_folder(table.spark, f"{table.root}/{_START_MARK}{version}")
+        return version
 
-    return checkpointed(stream, f"{table.root}/{_STREAM_FOLDER}{first_version}").foreachBatch(merge)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        version = first_version() + batch_id
+        if table.has(version):
+            # Stateful steps upstream commit their state only if the batch is read.
+            batch.write.save(format="noop", mode="overwrite")
+        else:
+            table.merge(prepare(batch, version), version)
+
+    return checkpointed(stream, table.root).foreachBatch(merge)
 
 
 def upsert_into_days(

@@ -84,6 +84,11 @@ def test_table_comparison(spark):
         compare_tables(delivered.drop("name"), expected, ["id"])
 
 
+def test_repeated_keys_cannot_hide_a_difference(spark):
+    delivered, expected = (table(spark, "id int, v string", [(1, v), (1, "z")]) for v in "ab")
+    assert not compare_tables(delivered, expected, ["id"]).where("NOT passed").isEmpty()
+
+
 def test_quarantined_messages_keep_their_payload_and_all_reasons(spark, folder):
     # The faulty payloads are made up for the test.
     payloads = ['{"asset_id":"A","ts":"2026-01-02T07:05:09","kw":0}', '{"power_kw":"-1"}', "{"]

@@ -87,6 +87,15 @@ def test_a_refresh_embeds_only_what_changed(spark, folder):
     assert refresh(current, ConstantModel(4, name="newer"))[0] == {1: 4, 2: 4, 5: 4}
 
 
+def test_documents_can_gain_and_lose_columns(spark, folder):
+    index = PassageIndex(spark, folder)
+    sourced = table(spark, "doc_id int, text string, source string", [(1, "a", "web"), (2, "b")])
+    for version in (sourced.drop("source"), sourced, sourced.drop("source")):
+        index.refresh(version)
+        origins = index.passages().drop("chunk_no", "chunk_text", "embedding")
+        assert_rows(origins, version.drop("text"))
+
+
 def vector_table(spark, matrix, key="vec_id"):
     return table(spark, f"{key} bigint, embedding array<float>", list(enumerate(matrix.tolist())))
 

@@ -60,6 +60,13 @@ def test_a_named_table_can_be_created_again(spark, daily, folder):
     assert all(name.endswith(".snappy.parquet") for name in data_files(folder))
 
 
+def test_folders_with_unusual_names_can_be_registered(spark, daily, folder):
+    df, name = daily.withColumnRenamed("day", "load-day"), workspace.unique_name("loads")
+    df.write.partitionBy("load-day").parquet(folder, mode="overwrite")
+    registered = catalog.register_folder(spark, name, folder, "parquet", df.schema, ["load-day"])
+    assert_rows(registered, df)
+
+
 def test_registering_never_replaces_a_managed_table(spark, daily, folder):
     name = workspace.unique_name("managed")
     daily.write.saveAsTable(name)
@@ -141,6 +148,14 @@ def test_a_half_written_version_is_invisible_and_is_redone(spark, folder):
     assert counter.merge(one) == 1 and rows(counter.read()) == [("a", 2)]
 
 
+def test_a_batch_with_other_columns_is_refused(spark, folder):
+    counter = VersionedTable(spark, folder, ["k"], add_up)
+    counter.merge(table(spark, "k string, n bigint", [("a", 1)]))
+    with pytest.raises(ValueError, match="differ in the columns"):
+        counter.merge(table(spark, "k string, n double", [("a", 0.5)]))
+    assert rows(counter.read()) == [("a", 1)]
+
+
 def test_work_is_kept_in_the_folder_that_the_cluster_names(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

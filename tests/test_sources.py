@@ -4,13 +4,15 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeworks.operators.columns import MissingColumnsError
 from lakeworks.plans import assets, documents, messages
-from lakeworks.sinks.tables import write_table
+from lakeworks.sinks.tables import land_json_lines, store, write_table
 from lakeworks.sources import files
 from lakeworks.sources.crawler import crawl_json_lines
 from lakeworks.sources.database import Database, read_database
+from lakeworks.sources.evolution import conform
 from lakeworks.sources.tables import query_tables, read_checked_table
 from lakeworks.workspace import unique_name
 from tests.support import assert_rows, data_files, rows, table, write_files
@@ -21,7 +23,7 @@ def test_csv_keeps_every_value(spark, folder):
     moment = datetime(2025, 3, 9, 2, 30, 0, 123_456)
     schema = "text string, n double, at timestamp_ntz, day date"
     df = table(spark, schema, [(text, 0.1, moment, date(2026, 1, 1)) for text in texts] + [()])
-    write_table(df, folder, file_format="csv")
+    assert_rows(store(df, folder, file_format="csv"), df)
     assert_rows(files.read_csv(spark, folder, schema), df)
 
 
@@ -83,7 +85,7 @@ def database(spark):
     url = f"jdbc:derby:memory:{unique_name('test')};create=true"
     register = [(f"A-{n}", "pump", n or None) for n in range(40)] + [("A-1 ", "Pump", 1)]
     table(spark, "ASSET_ID string, ASSET_TYPE string, N int", register).write.jdbc(url, "register")
-    return Database(url)
+    return Database(url, {"fetchsize": "7"})
 
 
 def test_database_slices_read_every_row_once(spark, database):
@@ -158,3 +160,17 @@ def test_layouts_are_read_as_one_table_without_rewriting(spark, folder):
             (2, None, None, 1.5, None, "3.10"),
         ],
     )
+
+
+def test_structs_evolve_field_by_field(spark):
+    batch = table(spark, "id int, s struct<b: int, gone: int>", [(1, (2, 3)), (4, None)])
+    newest = StructType.fromDDL("s struct<added: int, b: double>, key bigint, moved int")
+    conformed = conform(batch, newest, {"id": "key", "s.gone": "moved", "id.x": "moved"})
+    assert rows(conformed) == [((None, 2.0), 1, 3), (None, 4, None)]
+
+
+def test_a_crawl_reaches_batch_folders_below_the_days(spark, folder):
+    land_json_lines(spark.range(2), folder, date(2026, 1, 1), "first")
+    name = unique_name("landed")
+    crawl_json_lines(spark, folder, name)
+    assert_rows(spark.table(name).select("id", "batch"), [(0, "first"), (1, "first")])

@@ -93,10 +93,10 @@ def test_delivery_bounds_batches_and_loses_nothing(spark, deliver, folder, root,
 
 
 def test_a_copy_is_recognised_however_late(spark, deliver, root, with_one_stop):
-    old, new, late = (1, "A", at(0), "x"), (2, "A", at(9000), "x"), (3, "A", at(1), None)
+    old, new, late = (None, "A", at(0), "x"), (2, "A", at(9000), "x"), (3, "A", at(1), None)
     keys = ["message_id"]
     drain(dedupe.store_once(deliver("sensor_messages", [old, old, new]), root, keys, "arrived_at"))
-    job = dedupe.store_once(deliver("sensor_messages", [old, late]), root, keys, "arrived_at")
+    job = dedupe.store_once(deliver("sensor_messages", [old, new, late]), root, keys, "arrived_at")
     with_one_stop(lambda: drain(job), dedupe, "overwrite_partitions")
     assert_rows(spark.read.parquet(rows_folder(root)).drop("dt", "batch_id"), [old, new, late])
 
@@ -191,3 +191,15 @@ def test_redeliveries_within_the_promised_delay_are_dropped(spark, deliver, root
         once = drop_redeliveries(stream, ["message_id"], "arrived_at", timedelta(hours=5))
         drain(append_stream(once, root))
     assert_rows(spark.read.parquet(rows_folder(root)).select("message_id"), [(1,), (2,)])
+
+
+def test_a_stateful_stream_resumes_on_a_table_loaded_at_the_last_moment(
+    spark, deliver, root, with_one_stop
+):
+    stored = customers.customer_table(spark, root)
+    changes = deliver("customers_raw", [(2, 2, "I", at(0))] * 2)
+    once = drop_redeliveries(changes, ["change_id"], "updated_at", timedelta(hours=1))
+    job = upserts.merge_stream(once, stored)
+    stored.replace(table(spark, SCHEMAS["customers_raw"], [(1, 1, "I")]))
+    with_one_stop(lambda: drain(job), versioned, "write_table")
+    assert_rows(customers.contact_list(stored).select("customer_id"), [(1,), (2,)])
