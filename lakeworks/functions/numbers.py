@@ -114,10 +114,12 @@ def array_cost(items: Column, quantity: str, price: str) -> Column:
     3 x 0.335 gives 1.01; floats step in only where decimals would overflow.
     """
 
-    def total(sum_type: str, price_type: str) -> Column:
+    def total(sum_type: str, factor_type: str) -> Column:
+        def factor(value: Column) -> Column:
+            return F.coalesce(value.try_cast("double"), F.lit(0)).try_cast(factor_type)
+
         def add(so_far: Column, item: Column) -> Column:
-            units, unit_price = (F.coalesce(item[name], F.lit(0)) for name in (quantity, price))
-            line = F.try_multiply(units, unit_price.try_cast(price_type)).try_cast(sum_type)
+            line = (factor(item[quantity]) * factor(item[price])).try_cast(sum_type)
             return F.try_add(so_far, line).try_cast(sum_type)
 
         return F.round(F.aggregate(items, F.lit(0).cast(sum_type), add), 2).cast("double")

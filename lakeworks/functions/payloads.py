@@ -41,9 +41,9 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse_json_object(text: Column, fields: str | None = None) -> Column:
     """The text as a struct of ``fields`` if it is exactly one valid JSON object, else null.
 
-    Names are case-sensitive and other fields are ignored. A value that does not fit its declared
-    type is null and spoils nothing else; declare it ``variant`` to keep it as it came. Without
-    ``fields``, the whole object is returned as a variant.
+    Names are case-sensitive and other fields are ignored. A value of another type than declared
+    is converted as by ``try_cast`` and spoils nothing else; declare it ``variant`` or ``string`` to
+    keep it as it came. Without ``fields``, the whole object is returned as a variant.
     """
     pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Directions in which the standardised features vary less than this are treated as collinear.
 _COLLINEAR = 1e-12
 
+# A spread below this share of the mean is rounding noise from merging partitions, not variation.
+_CONSTANT = 1e-12
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -62,6 +65,8 @@ def fit_linear_models(
     upper = np.zeros((len(names), len(names)))
     upper[np.triu_indices(len(names))] = covariances
     covariance = upper + np.triu(upper, 1).T
+    varies = np.sqrt(np.diag(covariance)) > _CONSTANT * np.abs(means)
+    covariance *= np.outer(varies, varies)
 
     def fit(features: Sequence[str]) -> LinearModel:
         chosen = [names.index(name) for name in features]

@@ -51,13 +51,15 @@ class Segments:
         """Each hot key's sorted ``_cuts`` and ``_first`` segment; and the most cuts of any key."""
         sample = planning_sample(df.select(self._group.alias("_group"), self.position.alias("at")))
         in_order = Window.partitionBy("_group").orderBy("at")
-        cuts = (
+        chosen = (
             sample.withColumn("place", F.row_number().over(in_order))
             .where(F.col("place") % SAMPLES_PER_PIECE == 0)
             .groupBy("_group")
             .agg(F.sort_array(F.collect_set("at")).alias("_cuts"))
-            .toArrow()
         )
+        # Arrow refuses a null struct whose fields are declared never to be null.
+        nullable = chosen.schema["_cuts"].dataType.toNullable()
+        cuts = chosen.withColumn("_cuts", F.col("_cuts").cast(nullable)).toArrow()
         sizes = [len(key_cuts) for key_cuts in cuts["_cuts"]]
         firsts = [0, *accumulate(size + 1 for size in sizes)][:-1]
         cuts = cuts.append_column("_first", pa.array(firsts, pa.int32()))

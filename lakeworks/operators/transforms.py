@@ -132,8 +132,15 @@ def _fitted(results: list[pd.DataFrame], declared: pa.Schema) -> pa.Table:
     if not filled:
         return declared.empty_table()
     frame = pd.concat(filled, ignore_index=True)
+    return pa.Table.from_arrays([_as_array(frame[f.name], f) for f in declared], schema=declared)
+
+
+def _as_array(values: pd.Series, field: pa.Field) -> pa.Array:
+    complaint = f"the values of {field.name} do not fit the schema"
+    # Arrow would take numbers for times since 1970.
+    if pa.types.is_temporal(field.type) and values.dtype.kind in "iuf" and values.notna().any():
+        raise ValueError(complaint)
     try:
-        arrays = [pa.array(frame[field.name], field.type, safe=True) for field in declared]
+        return pa.array(values, field.type, safe=True)
     except pa.ArrowException as error:
-        raise ValueError(f"the values do not fit the schema: {error}") from error
-    return pa.Table.from_arrays(arrays, schema=declared)
+        raise ValueError(f"{complaint}: {error}") from error

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeworks.functions.numbers import spelled_number
 from lakeworks.functions.text import empty_to_null, normalize_email, strip_white_space
 from lakeworks.functions.times import time_literal
+from lakeworks.operators.columns import cast_columns
 from lakeworks.operators.dedupe import dedupe_by_key
 from lakeworks.operators.nested import explode_array, with_json_object
 from lakeworks.plans import EXTRACT_TIME, run_name
@@ -21,7 +22,7 @@ from lakeworks.sources.api_pages import pull_feeds
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import new_folder
 
-PAGE_FIELDS = "results: array<struct<id: bigint, email: string, amount: string>>"
+PAGE_FIELDS = "results: array<struct<id: string, email: string, amount: string>>"
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     complaint = F.raise_error(F.format_string("cannot parse page %d of %s", "page_no", "feed"))
     results = F.coalesce("document", complaint)["results"]
     records = explode_array(with_json_object(pages, PAGE_FIELDS), results, "position", "record")
-    return records.select("feed", "page_no", "position", "record.*")
+    return cast_columns(records.select("feed", "page_no", "position", "record.*"), {"id": "bigint"})
 
 
 def clean_records(records: DataFrame, ingested_at: datetime) -> DataFrame:

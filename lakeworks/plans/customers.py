@@ -59,15 +59,17 @@ def merge_customer_changes(
     output: str | None = None,
     batch_from: date = date(2025, 12, 1),
 ) -> DataFrame:
-    """Store the customers as loaded before ``batch_from``, then merge the later changes in.
+    """Merge the changes loaded since ``batch_from`` into the stored customer table.
 
-    Returns the customers afterwards, each with what the merge did to it.
+    A table that does not exist yet is first made from the earlier changes. Returns the customers
+    afterwards, each with what the merge did to it.
     """
     changes = read_table(spark, data_dir, "customers_raw")
     table = customer_table(spark, output or new_folder(spark, "customers"))
-    before = table.replace(CUSTOMER_FEED.deciding(changes.where(F.col("load_date") < batch_from)))
-    after = table.merge(changes.where(F.col("load_date") >= batch_from))
-    merged = CUSTOMER_FEED.with_merge_action(table.read(before), table.read(after))
+    if not table.next_version():
+        table.merge(changes.where(F.col("load_date") < batch_from))
+    version = table.merge(changes.where(F.col("load_date") >= batch_from))
+    merged = CUSTOMER_FEED.with_merge_action(table.read(version - 1), table.read(version))
     return merged.select("customer_id", "change_id", "updated_at", *CONTACT_DETAILS, "merge_action")
 
 

@@ -38,10 +38,6 @@ def _typed_values(time_formats: Sequence[str] = MIXED_FORMATS) -> dict[str, Colu
     }
 
 
-def _unless_blank(name: str) -> Column:
-    return F.when(F.col(name).rlike(r"\S"), F.col(name))
-
-
 def clean_logs(
     raw: DataFrame, strict: bool = False, time_formats: Sequence[str] = MIXED_FORMATS
 ) -> DataFrame:
@@ -52,7 +48,7 @@ def clean_logs(
     """
     typed = _typed_values(time_formats)
     if strict:
-        typed = {name: fail_if_unreadable(_unless_blank(name), typed[name], name) for name in typed}
+        typed = {name: fail_if_unreadable(F.col(name), typed[name], name) for name in typed}
     standardised = {
         "asset_id": F.upper("asset_id"),
         "status": normalize_status(F.col("status")),
@@ -103,8 +99,8 @@ def audit_maintenance_export(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(value).alias("readable_count"),
-            F.count_if(_unless_blank(name).isNull()).alias("missing_count"),
-            (F.count(_unless_blank(name)) - F.count(value)).alias("unreadable_count"),
+            F.count_if(F.col(name).isNull()).alias("missing_count"),
+            (F.count(name) - F.count(value)).alias("unreadable_count"),
         )
         for name, value in _typed_values().items()
     ]
@@ -113,9 +109,9 @@ def audit_maintenance_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUDIT_MAINTENANCE_EXPORT_SQL = " UNION ALL ".join(
-    rf"""
+    f"""
 SELECT '{name}' AS column_name, count({name}) AS readable_count,
-    count(*) FILTER (regexp_matches(stated.{name}, '\S') IS NOT TRUE) AS missing_count,
+    count(*) FILTER (stated.{name} IS NULL) AS missing_count,
     count(*) - readable_count - missing_count AS unreadable_count
 FROM ({_REVISIONS_SQL})
 """

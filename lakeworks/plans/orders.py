@@ -158,9 +158,10 @@ def update_delete_orders(
     output: str | None = None,
     stale_before: datetime = datetime(2025, 11, 1),
 ) -> DataFrame:
-    """Store the raw orders, then delete worthless and close stale ones in a new version."""
+    """Delete worthless orders and close stale ones in a table that starts as the raw orders."""
     table = VersionedTable(spark, output or new_folder(spark, "orders"))
-    table.replace(read_table(spark, data_dir, "orders_raw"))
+    if not table.next_version():
+        table.replace(read_table(spark, data_dir, "orders_raw"))
     return table.read(close_stale_orders(table, stale_before)).select(*_STATUS_COLUMNS)
 
 

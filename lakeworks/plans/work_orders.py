@@ -13,6 +13,7 @@ from lakeworks.quality.quarantine import quarantine_rows
 from lakeworks.sources.files import read_json_documents
 from lakeworks.sources.tables import read_table
 
+# The quantity is read as text and cast later; as an integer, a stray fraction would be cut off.
 RESPONSE_FIELDS = """results: array<struct<
     work_order: struct<
         id: string,
@@ -20,7 +21,7 @@ RESPONSE_FIELDS = """results: array<struct<
         priority: string,
         opened_at: string,
         assigned_to: struct<user: string, team: string>>,
-    parts: array<struct<sku: string, qty: bigint, unit_cost: double>>>>"""
+    parts: array<struct<sku: string, qty: string, unit_cost: double>>>>"""
 
 
 def _items(responses: DataFrame) -> DataFrame:
@@ -106,8 +107,10 @@ def explode_work_order_parts(spark: SparkSession, data_dir: str) -> DataFrame:
         "item_pos",
         "part_pos",
         F.col("work_order.id").alias("work_order_id"),
-        "part.*",
-        (F.col("part.qty") * F.col("part.unit_cost")).alias("line_cost"),
+        "part.sku",
+        F.col("part.qty").try_cast("bigint").alias("qty"),
+        "part.unit_cost",
+        (F.col("part.qty").try_cast("double") * F.col("part.unit_cost")).alias("line_cost"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from lakeworks import cli
 from lakeworks.operators.columns import MissingColumnsError
-from lakeworks.plans import facility_jobs, maintenance, telemetry, work_orders
+from lakeworks.plans import customers, facility_jobs, maintenance, orders, telemetry, work_orders
 from lakeworks.sources.api_client import Answer
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import (
@@ -36,14 +36,16 @@ def test_an_undated_revision_wins_and_an_unreadable_one_loses(spark):
     assert_rows(winners.select("log_id", "asset_id"), [("1", "UNDATED"), ("2", "TIMED")])
 
 
-@pytest.mark.parametrize("log", [("1", "a", "soon"), ("1", "a", TIME, "op", "2.5 hrs.")])
+@pytest.mark.parametrize(
+    "log", [("1", "a", "soon"), ("1", "a", " "), ("1", "a", TIME, "op", "2.5 hrs.")]
+)
 def test_strict_cleaning_fails_on_what_it_cannot_read(spark, log):
     with pytest.raises(PySparkException, match="unreadable"):
         maintenance.clean_logs(raw_logs(spark, log), strict=True).collect()
 
 
 def test_strict_cleaning_accepts_what_is_merely_missing(spark):
-    cleaned = maintenance.clean_logs(raw_logs(spark, ("1", "a", "NA", "op", " ", "")), strict=True)
+    cleaned = maintenance.clean_logs(raw_logs(spark, ("1", "a", "NA", "op", None, "")), strict=True)
     assert rows(cleaned) == [("1", "A", None, "operational", None, None, None)]
 
 
@@ -57,6 +59,12 @@ def test_a_broken_response_body_is_quarantined_whole(spark, folder):
     assert rows(quarantined.select("file_name", "payload")) == [("cut.json", good[:-2])]
 
 
+def test_a_fractional_quantity_is_not_cut_off(spark):
+    body = '{"results":[{"parts":[{"qty":2.5,"unit_cost":10}]}]}'
+    flat = work_orders.flatten_payloads(table(spark, "payload string", [(body,)]))
+    assert flat.first().parts_total_cost == 25
+
+
 def test_consumers_rank_by_their_exact_unrounded_mean(spark):
     powers = {"A": [5.004], "B": [5.001], "C": [0.1, 0.2], "D": [0.15], "E": [0.1]}
     measured = [(asset, power) for asset, values in powers.items() for power in values]
@@ -126,6 +134,15 @@ def test_a_failed_job_blocks_its_dependants_and_fails_the_run(spark, sample_data
     assert data_files(f"{folder}/out/telemetry_gaps")
 
 
+@pytest.mark.parametrize("job", [customers.merge_customer_changes, orders.update_delete_orders])
+def test_a_rerun_never_shows_readers_an_older_state(spark, sample_data, folder, job):
+    for _ in range(2):
+        job(spark, sample_data, folder)
+    stored = customers.customer_table(spark, folder)
+    assert stored.next_version() == 3
+    assert_rows(stored.read(2), stored.read(1))
+
+
 def test_the_command_line_lists_and_runs_reports(spark, sample_data, folder, capsys):
     cli.main(["list"])
     assert "telemetry_gaps" in capsys.readouterr().out

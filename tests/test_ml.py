@@ -70,6 +70,13 @@ def test_constant_and_collinear_features_still_fit(spark):
     assert df.select(fit_linear_model(df.limit(0), ["x"], "y").prediction).first()[0] is None
 
 
+@pytest.mark.parametrize(("constant", "partitions"), [(0.83, 7), (0.35, 8), (0.1, 13)])
+def test_a_constant_gets_no_weight_in_any_partitioning(spark, constant, partitions):
+    noisy = F.col("id") + F.pmod(F.hash("id"), F.lit(50))
+    df = spark.range(0, 1001, 1, partitions).withColumns({"same": F.lit(constant), "y": noisy})
+    assert fit_linear_model(df, ["id", "same"], "y").weights["same"] == 0
+
+
 def test_a_label_without_a_prediction_fails_the_scoring(spark):
     labels = table(spark, "id int, y double", [(1, 1.0), (2, 2.0)])
     predictions = table(spark, "id int, p double", [(1, 1.0)])

@@ -146,6 +146,11 @@ def test_a_transform_must_fit_its_schema(spark, transform):
         transform_records(spark.range(1), transform, "id bigint").collect()
 
 
+def test_a_transform_cannot_pass_numbers_for_times(spark):
+    with pytest.raises(PySparkException, match="not fit the schema"):
+        transform_records(spark.range(1), lambda batch: batch, "id timestamp_ntz").collect()
+
+
 def test_whole_groups_are_sorted_and_limited_in_size(spark):
     df = table(spark, "k string, n bigint", [("a", 3), ("a", 1), ("a", 2), ("b", 9)])
     arguments = (df, ["k"], ["n"], lambda group: group.tail(1), "k string, n bigint")

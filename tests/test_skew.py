@@ -135,6 +135,13 @@ def test_as_of_join_against_brute_force(spark, series):
     assert_rows(joined, [expected(*event) for event in asked])
 
 
+def test_as_of_join_on_columns_that_cannot_be_null(spark):
+    history = spark.range(0, 4000, 2).select(F.lit(1).alias("key"), F.col("id").alias("at"))
+    events = spark.range(1, 4000, 80).select(F.lit(1).alias("key"), "id")
+    joined = joins.as_of_join(events, history, ["key"], "id", "at")
+    assert_rows(joined, [(1, n, n - 1) for n in range(1, 4000, 80)])
+
+
 def test_gaps_are_strictly_longer_than_the_limit(spark):
     steps = [0, 3 * 3600, 6 * 3600 + 1, 6 * 3600 + 1, 18 * 3600 + 1]
     df = table(spark, "key int, at timestamp_ntz", [(1, START + timedelta(0, s)) for s in steps])
