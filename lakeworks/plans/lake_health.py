@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.text import empty_to_null, normalize_email
 from lakeworks.operators.columns import append_batches
-from lakeworks.operators.skew import frequent_values
+from lakeworks.operators.skew import frequent_values, spread_small_scan
 from lakeworks.plans import EXTRACT_TIME
 from lakeworks.plans.customers import CURRENT_CUSTOMERS_SQL, read_customers
 from lakeworks.plans.work_orders import FLAT_WORK_ORDERS_SQL, work_order_items
@@ -106,7 +106,8 @@ WHERE trim(o.email, ' ') <> '' AND trim(c.email, ' ') <> '' GROUP BY customer_id
 
 def check_facility_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each facility, how often work orders place its assets where the register does."""
-    stated = work_order_items(read_table(spark, data_dir, "work_order_payloads")).select(
+    payloads = spread_small_scan(read_table(spark, data_dir, "work_order_payloads"))
+    stated = work_order_items(payloads).select(
         F.upper("work_order.asset.id").alias("asset_id"), "work_order.asset.facility"
     )
     register = read_table(spark, data_dir, "assets").select("asset_id", "facility")

@@ -31,7 +31,7 @@ def _items(responses: DataFrame) -> DataFrame:
 
 def work_order_items(payloads: DataFrame) -> DataFrame:
     """One row per element of each valid ``payload``: ``item_pos``, ``work_order`` and ``parts``."""
-    return _items(json_objects(spread_small_scan(payloads), RESPONSE_FIELDS))
+    return _items(json_objects(payloads, RESPONSE_FIELDS))
 
 
 WORK_ORDER_ITEMS_SQL = """
@@ -66,7 +66,7 @@ def flatten_payloads(payloads: DataFrame) -> DataFrame:
 
 def flatten_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per work order of the stored response bodies, with its parts' count and cost."""
-    return flatten_payloads(read_table(spark, data_dir, "work_order_payloads"))
+    return flatten_payloads(spread_small_scan(read_table(spark, data_dir, "work_order_payloads")))
 
 
 FLAT_WORK_ORDERS_SQL = rf"""
@@ -101,7 +101,7 @@ def load_work_orders(spark: SparkSession, json_folder: str, output: str) -> Data
 
 def explode_work_order_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every part that a work order used, with its place in the payload and its cost."""
-    items = work_order_items(read_table(spark, data_dir, "work_order_payloads"))
+    items = work_order_items(spread_small_scan(read_table(spark, data_dir, "work_order_payloads")))
     return explode_array(items, F.col("parts"), "part_pos", "part").select(
         "payload_id",
         "item_pos",
