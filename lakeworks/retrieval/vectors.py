@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 MAX_SCORES_AT_ONCE = 4_000_000
 
-# Single-precision scores only shortlist. This margin covers their error many times over.
-_SHORTLIST_MARGIN = 1e-4
+# A matrix product rounds differently from place to place, so it only shortlists. The margin covers
+# that error, and is narrow enough to tell near copies apart.
+_SHORTLIST_MARGIN = 1e-13
 
 
 def is_usable(embedding: Column, dimensions: int) -> Column:
@@ -36,11 +37,10 @@ def best_matches(questions: pa.Table, vectors: pa.Table, count: int) -> pa.Table
     """
     vectors = vectors.sort_by("vec_id")
     asked, stored = unit_rows(questions["embedding"]), unit_rows(vectors["embedding"])
-    rough_stored = stored.T.astype(np.float32)
     step, last = max(1, MAX_SCORES_AT_ONCE // len(stored)), min(count, len(stored))
     found = []
     for start in range(0, len(asked), step):
-        rough = asked[start : start + step].astype(np.float32) @ rough_stored
+        rough = asked[start : start + step] @ stored.T
         floor = np.partition(rough, -last, axis=1)[:, -last, None] - _SHORTLIST_MARGIN
         question, vector = np.nonzero(rough >= floor)
         question += start
