@@ -31,7 +31,7 @@ def export_conversations(
         _write_gathered(complete, path)
     else:
         _write_gathered(lookup_join(complete, long, ["conv_id"], "left_anti"), path)
-        _write_streamed(lookup_join(complete, long, ["conv_id"], "left_semi"), f"{path}/long")
+        _write_streamed(lookup_join(complete, long, ["conv_id"], "left_semi"), f"{path}/size=long")
 
 
 def read_examples(spark: SparkSession, path: str) -> DataFrame:

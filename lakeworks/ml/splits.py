@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.sinks.tables import folder_writer, write_table
+from lakeworks.sinks.tables import replacing_writer, write_table
 from lakeworks.sources.files import read_stored
 
 DEFAULT_SHARES = {"train": 0.8, "validation": 0.1, "test": 0.1}
@@ -41,7 +41,7 @@ def write_splits(
 ) -> DataFrame:
     """Store each split in its own folder under ``rows``, and how it was made under ``lineage``."""
     assigned = df.withColumn("split_name", split_name(by, shares, seed))
-    folder_writer(assigned, ["split_name"]).parquet(f"{root}/rows", mode="overwrite")
+    replacing_writer(assigned, f"{root}/rows", ["split_name"]).save(format="parquet")
     stored = read_stored(df.sparkSession, f"{root}/rows", assigned.schema)
     counts = [F.count_if(F.col("split_name") == name).alias(name) for name in shares]
     lineage = stored.agg(F.struct(*counts).alias("row_counts")).select(

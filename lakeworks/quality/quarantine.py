@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.sinks.tables import folder_writer
+from lakeworks.sinks.tables import replacing_writer
 from lakeworks.sources.files import read_stored
 
 REASONS = "reasons"
@@ -44,7 +44,7 @@ def quarantine_rows(
 
     written = dict.fromkeys(name for names in sides.values() for name in names)
     routed = checked.select(*map(visible, written), outcome.alias("outcome"))
-    folder_writer(routed, ["outcome"]).parquet(root, mode="overwrite")
+    replacing_writer(routed, root, ["outcome"]).save(format="parquet")
     return Outcomes(
         *(
             read_stored(df.sparkSession, f"{root}/outcome={side}", checked.select(*names).schema)

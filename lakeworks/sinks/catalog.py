@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeworks.sinks.tables import gathered_writer
+from lakeworks.sinks.tables import gathered, replacing_writer
 from lakeworks.sources.paths import qualified
 
 
@@ -44,10 +44,9 @@ def create_table_as(
     df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (), codec: str = "snappy"
 ) -> DataFrame:
     """Store ``df`` as a named table of compressed Parquet, replacing an earlier one."""
-    spark = df.sparkSession
-    writer = gathered_writer(df, partition_by)
-    writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path), compression=codec)
-    return spark.table(name)
+    writer = replacing_writer(gathered(df, partition_by), path, partition_by)
+    writer.saveAsTable(name, "parquet", compression=codec)
+    return df.sparkSession.table(name)
 
 
 def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
@@ -56,9 +55,7 @@ def write_bucketed(df: DataFrame, name: str, path: str, key: str, buckets: int)
     Tables with the same number of buckets are joined and aggregated on the key without a shuffle.
     A bucket is normally one file; an outsized one is written by several tasks.
     """
-    spark = df.sparkSession
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    gathered = df.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
-    writer = gathered.write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path))
-    return spark.table(name)
+    numbered = df.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    rows = gathered(numbered, ["_bucket"]).drop("_bucket")
+    replacing_writer(rows, path).bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet")
+    return df.sparkSession.table(name)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from lakeworks.functions.times import slot_number, time_literal
 from lakeworks.operators.joins import join_null_safe, lookup_join
-from lakeworks.sinks.tables import folder_writer, write_table
+from lakeworks.sinks.tables import replacing_writer, write_table
 from lakeworks.sources.paths import qualified
 from lakeworks.workspace import materialize
 
@@ -77,7 +77,7 @@ def compact_files(
     rows = spark.read.schema(schema).parquet(source)
     plan = materialize(_plan_files(rows, day_column, target_bytes), "compaction_plan")
     gathered = _one_task_per_file(rows, plan, day_column)
-    folder_writer(gathered, [day_column]).parquet(destination, mode="overwrite")
+    replacing_writer(gathered, destination, [day_column]).save(format="parquet")
 
     after = _folder_sizes(spark.read.schema(schema).parquet(destination), day_column)
     report = join_null_safe(

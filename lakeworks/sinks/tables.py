@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from lakeworks.sources.files import CSV_DIALECT, read_stored
-from lakeworks.sources.paths import day_folder, exists
+from lakeworks.sources.paths import child_names, day_folder, exists, qualified
 
 # Spark's text formats would otherwise cut times to milliseconds.
 _MICROSECOND_TIMES = {
@@ -18,15 +19,25 @@ _MICROSECOND_TIMES = {
 }
 _FORMAT_OPTIONS = {"csv": CSV_DIALECT | _MICROSECOND_TIMES, "json": _MICROSECOND_TIMES}
 
+# What Spark leaves in a table's folder: data, partitions, markers, checksums and unfinished work.
+_TABLE_ENTRY = re.compile(r"part-.*|.+=.*|_SUCCESS|_temporary|\..+\.crc|\.spark-staging-.*")
 
-def folder_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer whose overwrite replaces the whole table. Each task writes into every folder."""
-    return df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
 
+def replacing_writer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces the whole table at ``path``. Each task writes into every folder.
 
-def gathered_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives each folder few files, yet shares a huge folder among several tasks."""
-    return folder_writer(df.hint("rebalance", *partition_by) if partition_by else df, partition_by)
+    A path that holds anything but a table's files is refused, in case it was named by mistake.
+    """
+    for name in child_names(df.sparkSession, path):
+        if not _TABLE_ENTRY.fullmatch(name):
+            raise ValueError(f"{path} holds {name}, which is not part of a table")
+    writer = df.write.partitionBy(*partition_by).mode("overwrite")
+    return writer.options(path=qualified(df.sparkSession, path), partitionOverwriteMode="static")
+
+
+def gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows placed so that each folder gets few files, yet several tasks share a huge one."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def write_table(
@@ -42,7 +53,11 @@ def write_table(
     ``options`` go to Spark's writer, for example ``compression="gzip"``.
     """
     options = _FORMAT_OPTIONS.get(file_format, {}) | options
-    gathered_writer(df, partition_by).save(path, file_format, mode, **options)
+    rows = gathered(df, partition_by)
+    if mode == "overwrite":
+        replacing_writer(rows, path, partition_by).save(format=file_format, **options)
+    else:
+        rows.write.save(path, file_format, mode, list(partition_by), **options)
 
 
 def store(
@@ -55,7 +70,8 @@ def store(
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the folders for which ``df`` has rows, and leave all others untouched."""
-    write_table(df, path, partition_by, partitionOverwriteMode="dynamic")
+    writer = gathered(df, partition_by).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, "overwrite", list(partition_by))
 
 
 def distinct_days(df: DataFrame, day_column: str) -> set[date | None]:

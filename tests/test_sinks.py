@@ -12,7 +12,7 @@ from lakeworks.functions.times import time_literal
 from lakeworks.sinks import catalog, layout, tables, versioned
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
-from tests.support import assert_rows, data_files, rows, table
+from tests.support import assert_rows, data_files, rows, table, write_files
 
 DAYS = [date(2026, 1, n) for n in (1, 2, 3)]
 
@@ -28,6 +28,14 @@ def test_a_rerun_replaces_the_whole_table_whatever_the_session_says(daily, folde
     assert rows(tables.store(daily.where("n = 1"), folder, ["day"])) == [(1, DAYS[1])]
 
 
+def test_a_folder_with_other_files_is_never_replaced(daily, folder):
+    write_files(folder, {"notes.txt": "keep"})
+    for path in (folder, f"{folder}/notes.txt"):
+        with pytest.raises(ValueError, match="not part of a table"):
+            tables.write_table(daily, path)
+    assert Path(folder, "notes.txt").read_text() == "keep"
+
+
 def test_tables_can_be_appended_to_and_compressed(spark, daily, folder):
     for _ in range(2):
         tables.write_table(daily, folder, ["day"], mode="append", compression="gzip")
