@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 MAX_SCORES_AT_ONCE = 4_000_000
 
-# A matrix product rounds differently from place to place, so it only shortlists. The margin covers
+# A matrix product errs differently from place to place, so it only shortlists. The margin covers
 # that error, and is narrow enough to tell near copies apart.
 _SHORTLIST_MARGIN = 1e-13
 
