@@ -39,6 +39,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that a job has just written the extension of what they really hold."""
+    for name in child_names(spark, folder):
+        if name.endswith(old):
+            file_system, source = _resolve(spark, f"{folder}/{name}")
+            _, target = _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")
+            if not file_system.rename(source, target):
+                raise OSError(f"could not rename {source} to {target}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system."""
     file_system, location = _resolve(spark, path)
