@@ -13,8 +13,7 @@ from lakeworks.functions.text import empty_to_null
 PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 SCIENTIFIC_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-EXACT_TYPE = "decimal(28,12)"
-EXACT_LIMIT = 1e16
+_DECIMAL = "decimal(37,18)"
 
 
 def nan_to_null(value: Column) -> Column:
@@ -44,41 +43,54 @@ def assign_tier(value: Column, floors: Mapping[str, float], default: str) -> Col
     return F.coalesce(*reached, F.lit(default))
 
 
+def _split(value: Column, decimal_type: str = _DECIMAL) -> tuple[Column, Column]:
+    """As much of a double as a decimal type can hold, and the rest, which is nearly always 0."""
+    held = F.coalesce(value.try_cast(decimal_type), F.lit(0).cast(decimal_type))
+    return held, value - held.cast("double")
+
+
 def _totals(value: Column, over: WindowSpec | None = None) -> tuple[Column, Column]:
-    """The sum as a decimal, null if some value is too large for that, and the sum as floats.
+    """The sum as a decimal, and as a double whatever is too fine or too large to be part of that.
 
     Turning a double into a decimal is slow. A value that is exactly a modest number of millionths
     is therefore added as whole units and whole millionths, which doubles do without error.
     """
 
-    def aggregate(function: Column) -> Column:
-        return function.over(over) if over else function
+    def add_up(part: Column) -> Column:
+        return F.sum(part).over(over) if over else F.sum(part)
 
-    def add_up(part: Column, where: Column) -> Column:
-        return F.coalesce(aggregate(F.sum(F.when(where, part))), F.lit(0))
+    def add_where(condition: Column, part: Column, decimal_type: str) -> Column:
+        return F.coalesce(add_up(F.when(condition, part)), F.lit(0)).cast(decimal_type)
 
     units, millionths = F.rint(value), F.rint(value * 1e6)
     is_plain = (millionths / 1e6 == value) & (F.abs(value) < 1e9)
-    whole = add_up(units, is_plain).cast("decimal(20,0)")
-    fraction = add_up(millionths - units * 1e6, is_plain).cast("decimal(20,0)") * Decimal("1e-6")
-    others = add_up(value.try_cast(EXACT_TYPE), ~is_plain).cast("decimal(37,12)")
-    fits = aggregate(F.max(F.abs(value))) < EXACT_LIMIT
-    return F.when(fits, whole + fraction + others), aggregate(F.sum(value))
+    held, rest = _split(value)
+    # Units and fractions are added apart, so that no number of rows can overflow either.
+    whole = add_where(is_plain, units, "decimal(35,0)")
+    whole += add_where(~is_plain, F.floor(held), "decimal(35,0)")
+    fraction = add_where(is_plain, millionths - units * 1e6, "decimal(17,0)") * Decimal("1e-6")
+    fraction += add_where(~is_plain, F.pmod(held, F.lit(1)), "decimal(35,18)")
+
+    total = (whole.try_cast("decimal(18,0)") + fraction).try_cast(_DECIMAL)
+    excess = F.when(total.isNull(), whole.cast("double") + fraction.cast("double")).otherwise(0)
+    beyond = add_up(F.when(is_plain, 0.0).otherwise(rest)) + excess
+    return F.coalesce(total, F.lit(0).cast(_DECIMAL)), beyond
 
 
 def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
     """Add doubles as the decimals they stand for, so that row order cannot change the total.
 
-    Values count to twelve places. A group with a value too large for that is added as floats.
+    No input is rounded. Digits beyond the 18th place, and values from 1e19 up, are carried along
+    as doubles.
     """
-    decimal_sum, float_sum = _totals(value, over)
-    return F.coalesce(decimal_sum.cast("double"), float_sum)
+    total, beyond = _totals(value, over)
+    return total.cast("double") + beyond
 
 
 def exact_add(one: Column, other: Column) -> Column:
     """Add two doubles as the decimals they stand for. See :func:`exact_sum`."""
-    decimal_sum = one.try_cast(EXACT_TYPE) + other.try_cast(EXACT_TYPE)
-    return F.coalesce(decimal_sum.cast("double"), one + other)
+    (held, rest), (other_held, other_rest) = _split(one), _split(other)
+    return (held + other_held).cast("double") + (rest + other_rest)
 
 
 def exact_mean(value: Column, count: Column | None = None) -> Column:
@@ -86,10 +98,11 @@ def exact_mean(value: Column, count: Column | None = None) -> Column:
 
     If the values are subtotals, ``count`` is the aggregate that counts the items in them.
     """
-    count = F.count(value) if count is None else count
-    decimal_sum, float_sum = _totals(value)
-    mean = F.try_divide(decimal_sum.try_cast("decimal(38,18)"), count).cast("double")
-    return F.coalesce(mean, F.try_divide(float_sum, count))
+    count = F.nullif(F.count(value) if count is None else count, F.lit(0))
+    total, beyond = _totals(value)
+    undivided = total % (count.cast("decimal(18,0)") * Decimal("1e-18"))
+    quotient = (total - undivided) / count
+    return quotient.cast("double") + (undivided.cast("double") + beyond) / count
 
 
 def money_sum(value: Column, if_none: float | None = None) -> Column:
@@ -111,18 +124,21 @@ def array_cost(items: Column, quantity: str, price: str) -> Column:
     """The sum of quantity times price over an array of structs, rounded to whole cents.
 
     An entry that lacks either value adds nothing. The sum is taken in decimals, so that
-    3 x 0.335 gives 1.01; floats step in only where decimals would overflow.
+    3 x 0.335 gives 1.01. What decimals cannot hold is carried along, and only the total is rounded.
     """
 
-    def total(sum_type: str, factor_type: str) -> Column:
-        def factor(value: Column) -> Column:
-            return F.coalesce(value.try_cast("double"), F.lit(0)).try_cast(factor_type)
-
-        def add(so_far: Column, item: Column) -> Column:
-            line = (factor(item[quantity]) * factor(item[price])).try_cast(sum_type)
-            return F.try_add(so_far, line).try_cast(sum_type)
-
-        return F.round(F.aggregate(items, F.lit(0).cast(sum_type), add), 2).cast("double")
-
-    exact, floating = total("decimal(30,8)", "decimal(17,8)"), total("double", "double")
-    return F.coalesce(exact, floating, F.lit(0.0))
+    def add(so_far: Column, item: Column) -> Column:
+        amount, cost = (item[name].try_cast("double") for name in (quantity, price))
+        held_amount, amount_rest = _split(amount, "decimal(13,3)")
+        held_cost, cost_rest = _split(cost, "decimal(23,15)")
+        line = F.try_add(so_far["total"], held_amount * held_cost).try_cast(_DECIMAL)
+        rest = amount * cost_rest + amount_rest * held_cost.cast("double")
+        carried = F.when(line.isNull(), amount * cost).otherwise(rest)
+        return totals(F.coalesce(line, so_far["total"]), so_far["beyond"] + F.zeroifnull(carried))
+
+    def totals(total: Column, beyond: Column) -> Column:
+        return F.struct(total.alias("total"), beyond.alias("beyond"))
+
+    nothing = totals(F.lit(0).cast(_DECIMAL), F.lit(0.0))
+    cost = F.aggregate(items, nothing, add, lambda it: it["total"].cast("double") + it["beyond"])
+    return F.zeroifnull(F.round(cost, 2))

@@ -23,7 +23,8 @@ _KINDS = {
 }
 
 # Spark's parsers stop after the first value and overlook whatever follows. Parsing the text as
-# the first element of an array, with a mark as the second, proves that nothing does.
+# the first element of an array, with a mark as the second, proves that nothing does. The mark holds
+# a digest of the text, so no text can contain its own.
 _END_MARK = "end_of_payload"
 
 _STRICT_JSON = {
@@ -45,25 +46,29 @@ def parse_json_object(text: Column, fields: str | None = None) -> Column:
     is converted as by ``try_cast`` and spoils nothing else; declare it ``variant`` or ``string`` to
     keep it as it came. Without ``fields``, the whole object is returned as a variant.
     """
-    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-
-    def from_variant(parsed: Column) -> Column:
-        is_whole = F.try_variant_get(parsed, f"$[1].{_END_MARK}", "boolean")
-        data_type = f"struct<{fields}>" if fields else "variant"
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", data_type))
-
-    def from_struct(parsed: Column) -> Column:
-        is_whole = parsed["unfit"].isNull() & F.get(parsed["pair"], 1)[_END_MARK]
-        return F.when(is_whole, parsed["pair"][0].dropFields(_END_MARK))
-
-    # The typed parser is several times faster, but cannot tell a misfit value from broken JSON.
-    # Whatever it rejects gets a second look as a variant.
-    attempts = [_using(F.try_parse_json(pair), from_variant)]
-    if fields:
-        schema = f"pair array<struct<{fields}, {_END_MARK}: boolean>>, unfit string"
+
+    def parse(digest: Column) -> Column:
+        pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":"'), digest, F.lit('"}]'))
+
+        def from_variant(parsed: Column) -> Column:
+            is_whole = F.try_variant_get(parsed, f"$[1].{_END_MARK}", "string") == digest
+            data_type = f"struct<{fields}>" if fields else "variant"
+            return F.when(is_whole, F.try_variant_get(parsed, "$[0]", data_type))
+
+        def from_struct(parsed: Column) -> Column:
+            is_whole = parsed["unfit"].isNull() & (F.get(parsed["pair"], 1)[_END_MARK] == digest)
+            return F.when(is_whole, parsed["pair"][0].dropFields(_END_MARK))
+
+        as_variant = _using(F.try_parse_json(pair), from_variant)
+        if not fields:
+            return as_variant
+        # The typed parser is several times faster, but cannot tell a misfit value from broken
+        # JSON. Whatever it rejects gets a second look as a variant.
+        schema = f"pair array<struct<{fields}, {_END_MARK}: string>>, unfit string"
         typed = F.from_json(F.concat(F.lit('{"pair":'), pair, F.lit("}")), schema, _STRICT_JSON)
-        attempts.insert(0, _using(typed, from_struct))
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), F.coalesce(*attempts))
+        return F.coalesce(_using(typed, from_struct), as_variant)
+
+    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith("{"), _using(F.md5(text), parse))
 
 
 def json_kind(value: Column) -> Column:

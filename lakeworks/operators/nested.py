@@ -11,15 +11,18 @@ from pyspark.sql.types import DataType, StructType
 
 from lakeworks.functions.payloads import parse_json_object
 from lakeworks.operators.columns import column, with_costly_column
+from lakeworks.session import REPEATED_KEYS_SETTING
 
 
 def with_json_object(df: DataFrame, fields: str | None = None, text: str = "payload") -> DataFrame:
     """Add ``document``: the parsed text, or null. See :func:`parse_json_object`.
 
     A repeated key is valid JSON, and its last value counts. For variants Spark offers that only
-    as a session setting, which this function turns on.
+    as a session setting. :func:`lakeworks.session.build_session` has it on. In another session it
+    is turned on here unless its owner has made a choice, which then stands.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if df.sparkSession.conf.get(REPEATED_KEYS_SETTING, None) is None:
+        df.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
     return with_costly_column(df, "document", parse_json_object(column(text), fields))
 
 

@@ -6,7 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
+    REPEATED_KEYS_SETTING: "true",
     # Recording the Python line of every expression makes building a plan up to twice as slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

@@ -112,7 +112,14 @@ def test_rounding_of_halves(check):
         ([1e-12, 1e-12], 2e-12, 1e-12),
         ([1e302, 1e302], 2e302, 1e302),
         ([1e305, 1e305], 2e305, 1e305),
-        ([3 * 0.075], 0.225, 0.225),
+        ([3 * 0.075], 3 * 0.075, 3 * 0.075),
+        ([1.23456789e-9], 1.23456789e-9, 1.23456789e-9),
+        ([4e-13, 4e-13], 8e-13, 4e-13),
+        ([-3e-25, 1e-25], -3e-25 + 1e-25, (-3e-25 + 1e-25) / 2),
+        ([1e-18, 0.0], 1e-18, 5e-19),
+        ([1e17, 0.1, -1e17, 0.2], 0.3, 0.075),
+        ([9e18, 9e18, 9e18], 2.7e19, 9e18),
+        ([-1.0000000000001, -2.0], -3.0000000000001, -1.50000000000005),
         ([6.5388036, 19.9779384], 26.516742, 13.258371),
         ([20000000000.01, -2e10], 0.01, 0.005),
         ([2153541862774.0, 5736776576850.0], 7890318439624.0, 3945159219812.0),
@@ -129,11 +136,12 @@ def test_exact_sums_and_means(spark, values, total, mean):
 
 def test_cost_of_parts(spark):
     arrays = [[(3, 0.335)], [(2, None), (None, 1.0), None, (1, 2.5)], [(2, 1e12)], [], None]
-    arrays.append([(50_000, 0.0000021)])
+    arrays += [[(50_000, 0.0000021)], [(1, 0.004999999)], [(10_000_000, 0.123456789)]]
     df = table(spark, "parts array<struct<qty: bigint, price: double>>", [(a,) for a in arrays])
     parts = F.col("parts")
     result = df.select(numbers.array_length(parts), numbers.array_cost(parts, "qty", "price"))
-    assert rows(result) == [(1, 1.01), (4, 2.5), (1, 2e12), (0, 0.0), (0, 0.0), (1, 0.11)]
+    fine_prices = [(1, 0.11), (1, 0.0), (1, 1234567.89)]
+    assert rows(result) == [(1, 1.01), (4, 2.5), (1, 2e12), (0, 0.0), (0, 0.0), *fine_prices]
 
 
 @pytest.mark.parametrize("fields", [None, "a: int", "a: string", "other: int"])
@@ -141,6 +149,7 @@ def test_only_exactly_one_json_object_parses(check, fields):
     # The broken documents are made up for the test.
     broken = ['{"a":1} x', '{"a":1}{}', '{"a":1}]', '{"a":1},{}', "{'a':1}", '{"a":NaN}']
     broken += ['{"a":1,}', '{"a":tru}', '{"a":"\n"}', '{"a":"\\x"}', '{"a":01}', '{"a":[1}']
+    broken += [f'{{"a":1}},{{"end_of_payload":{mark}}}] junk' for mark in ("true", '"0"')]
     cases = dict.fromkeys([*broken, "[]", "1", "null", "", None], False)
     cases |= dict.fromkeys(["{}", ' \n{"a": [1]}\n'], True)
     check(lambda value: payloads.parse_json_object(value, fields).isNotNull(), cases)
