@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 from lakeworks.operators.segments import SEGMENT, Segments
 
 Transform = Callable[[pd.DataFrame], pd.DataFrame]
+StreamTransform = Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]]
 
-MAX_WHOLE_GROUP_ROWS = 5_000_000
+_RESULT_BATCH_ROWS = 10_000
 _IS_COPY = "_is_copy"
 _OPENS_GROUP = "_opens_group"
 
@@ -60,24 +61,20 @@ def transform_groups(
     transform: Transform,
     schema: str,
     lookback: Lookback | None = None,
-    max_group_rows: int = MAX_WHOLE_GROUP_ROWS,
 ) -> DataFrame:
     """Apply ``transform`` to the rows of each key, sorted by ``order``.
 
     With a ``lookback``, the transform must return one row per row, in order. A hot key is then cut
     into segments, each led in by the earlier rows it needs, so groups of any size work.
 
-    Without one, the transform sees whole groups and may return anything. Group sizes are checked
-    first, and the job is refused if one exceeds ``max_group_rows``.
+    Without one, the transform gets each whole group as one frame and may return anything. For
+    groups that may not fit in memory, see :func:`transform_group_streams`.
     """
     declared = to_arrow_schema(StructType.fromDDL(schema))
-    columns, row_for_row = df.columns, lookback is not None
+    rows, columns, row_for_row = df, df.columns, lookback is not None
     if row_for_row:
         rows = Segments(df, keys, order).with_lead_in(lookback.rows, _IS_COPY, lookback.where)
         keys = [*keys, SEGMENT]
-    else:
-        _require_small_groups(df, keys, max_group_rows)
-        rows = df
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
@@ -92,10 +89,51 @@ def transform_groups(
             wanted = result.filter(pc.invert(table[_IS_COPY])) if row_for_row else result
             yield from wanted.to_batches()
 
-    # Sending many groups per batch costs a fraction of what applyInPandas does for small groups.
+    return _in_groups(rows, keys, order).mapInArrow(run, schema)
+
+
+def transform_group_streams(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    transform: StreamTransform,
+    schema: str,
+) -> DataFrame:
+    """Call ``transform`` once per key, with an iterator over batches of its rows in ``order``.
+
+    It yields frames, and may carry any state from batch to batch, such as a running total. Spark
+    sorts on disk, so memory does not grow with the group. A group is one task's work, though; where
+    a :class:`Lookback` can state the transform, :func:`transform_groups` spreads a hot key.
+    """
+    declared, columns = to_arrow_schema(StructType.fromDDL(schema)), df.columns
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pd.DataFrame]]:
+        group = 0
+        for batch in batches:
+            frame = _to_pandas(batch.select(columns))
+            opens = batch[_OPENS_GROUP].to_numpy(zero_copy_only=False)
+            for start, end in pairwise(np.union1d(np.flatnonzero(opens), [0, len(opens)])):
+                group += opens[start]
+                yield group, frame.iloc[start:end].reset_index(drop=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, size = [], 0
+        for _, own in groupby(pieces(batches), lambda piece: piece[0]):
+            for result in transform(frame for _, frame in own):
+                results.append(result)
+                size += len(result) + 1
+                if size >= _RESULT_BATCH_ROWS:
+                    yield from _fitted(results, declared).to_batches()
+                    results, size = [], 0
+        yield from _fitted(results, declared).to_batches()
+
+    return _in_groups(df, keys, order).mapInArrow(run, schema)
+
+
+def _in_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sending many groups per batch costs a fraction of what applyInPandas does for small ones."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    marked = rows.withColumn(_OPENS_GROUP, place == 1)
-    return marked.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return rows.withColumn(_OPENS_GROUP, place == 1).sortWithinPartitions(*keys, *order)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -112,14 +150,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _require_small_groups(df: DataFrame, keys: Sequence[str], limit: int) -> None:
-    largest = df.groupBy(*keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest > limit:
-        raise ValueError(
-            f"a group of {largest} rows is too large for one task; declare a Lookback to split it"
-        )
-
-
 def _to_pandas(rows: pa.Table | pa.RecordBatch) -> pd.DataFrame:
     return rows.to_pandas(types_mapper=_NULLABLE_INTEGERS.get)
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from lakeworks.operators import columns, graphs, joins, nested, ranking
 from lakeworks.operators.changes import ChangeFeed, delete_rows, update_rows
 from lakeworks.operators.dedupe import dedupe_by_key
-from lakeworks.operators.transforms import Lookback, transform_groups, transform_records
+from lakeworks.operators.transforms import (
+    Lookback,
+    transform_group_streams,
+    transform_groups,
+    transform_records,
+)
 from tests.support import assert_rows, rows, table
 
 
@@ -151,12 +156,24 @@ def test_a_transform_cannot_pass_numbers_for_times(spark):
         transform_records(spark.range(1), lambda batch: batch, "id timestamp_ntz").collect()
 
 
-def test_whole_groups_are_sorted_and_limited_in_size(spark):
+def test_whole_groups_are_sorted(spark):
     df = table(spark, "k string, n bigint", [("a", 3), ("a", 1), ("a", 2), ("b", 9)])
     arguments = (df, ["k"], ["n"], lambda group: group.tail(1), "k string, n bigint")
     assert_rows(transform_groups(*arguments), [("a", 3), ("b", 9)])
-    with pytest.raises(ValueError, match="Lookback"):
-        transform_groups(*arguments, max_group_rows=2)
+
+
+def test_a_group_of_any_size_is_transformed_as_a_stream(spark):
+    def running_total(batches):
+        carried = 0
+        for batch in batches:
+            yield batch.assign(total=batch["id"].cumsum() + carried, seen=len(batch))
+            carried += batch["id"].sum()
+
+    df = spark.range(-50, 5_000_001).withColumn("k", F.least("id", F.lit(0)))
+    schema = "id bigint, k bigint, total bigint, seen bigint"
+    result = transform_group_streams(df, ["k"], ["id"], running_total, schema)
+    is_right = F.expr("total = if(id < 0, id, id * (id + 1) div 2)")
+    assert rows(result.agg(F.count_if(is_right), F.max("seen"))) == [(5_000_051, 10_000)]
 
 
 def test_a_lookback_lets_a_hot_group_be_transformed_in_pieces(spark):
