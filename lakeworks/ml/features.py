@@ -40,7 +40,7 @@ class FeatureSet:
 
     def at_events(self, events: DataFrame, rows: DataFrame, time: str) -> DataFrame:
         """For training: each event with its entity's features as known then, never later."""
-        paired = as_of_join(events, rows, [self.entity], time, FEATURE_TIME)
+        paired = as_of_join(events, rows, [self.entity], time, FEATURE_TIME, self.sequence)
         return self.with_age(paired, F.col(time))
 
     def with_age(self, rows: DataFrame, moment: Column) -> DataFrame:

@@ -7,31 +7,14 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType, VariantType
 
 from lakeworks.operators.columns import column
+from lakeworks.operators.sizes import MAX_BROADCAST_BYTES, NESTED_TYPES, fits_in_broadcast
 from lakeworks.operators.skew import PIECES, hot_keys
 from lakeworks.operators.windows import forward_fill
 
 LeftSidedJoin = Literal["inner", "left", "left_semi", "left_anti"]
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
-
-
-def fits_in_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether the rows' size in memory, measured in one pass, is within the limit.
-
-    Spark's own estimate rests on file sizes, which compression can make far smaller.
-    """
-    varying = [
-        F.sum(F.octet_length(column(field.name).cast("string")))
-        for field in df.schema
-        if isinstance(field.dataType, (StringType, BinaryType, *_NESTED_TYPES))
-    ]
-    rows, *lengths = df.agg(F.count("*"), *varying).first()
-    return rows * 8 * (len(df.columns) + 1) + sum(length or 0 for length in lengths) <= max_bytes
-
 
 def lookup_join(
     facts: DataFrame,
@@ -72,7 +55,7 @@ def salted_join(
         return _join(left, right, on, how, null_safe)
 
     # The salt is the same when a lost task is redone. The partition number spreads exact copies.
-    scalars = [column(f.name) for f in left.schema if not isinstance(f.dataType, _NESTED_TYPES)]
+    scalars = [column(f.name) for f in left.schema if not isinstance(f.dataType, NESTED_TYPES)]
     salt = F.pmod(F.hash(*scalars, F.spark_partition_id()), F.col(PIECES))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(PIECES) - 1, F.lit(0))))
     salted_left, salted_right = (
@@ -122,22 +105,36 @@ def join_with_indicator(
 
 
 def as_of_join(
-    events: DataFrame, history: DataFrame, on: Sequence[str], event_time: str, history_time: str
+    events: DataFrame,
+    history: DataFrame,
+    on: Sequence[str],
+    event_time: str,
+    history_time: str,
+    sequence: str | None = None,
 ) -> DataFrame:
     """Give each event the columns of its key's latest history row at or before the event's time.
 
-    Among history rows of equal time, the greatest other columns in table order win. Events with a
-    null key or time, or with no earlier history, get nulls.
+    Among history rows of equal time, the greatest integer ``sequence`` wins, and then the greatest
+    other columns in table order. Events with a null key or time, or no earlier history, get nulls.
 
     Both tables are merged into one timeline along which the history is carried forward, so the
     cost is one shuffle, and no event is ever paired with more than one row.
     """
     values = [name for name in history.columns if name not in on]
     known = history.dropna(subset=[*on, history_time]).select(
-        *on, F.col(history_time).alias("_time"), F.struct(*values).alias("_known")
+        *on,
+        F.col(history_time).alias("_time"),
+        (column(sequence) if sequence else F.lit(0)).cast("bigint").alias("_id"),
+        F.struct(*values).alias("_known"),
+    )
+    scalars = [column(f.name) for f in events.schema if not isinstance(f.dataType, NESTED_TYPES)]
+    asked = events.select(
+        *on,
+        F.col(event_time).alias("_time"),
+        F.xxhash64(*scalars).alias("_id"),
+        F.struct("*").alias("_event"),
     )
-    asked = events.select(*on, F.col(event_time).alias("_time"), F.struct("*").alias("_event"))
     timeline = asked.unionByName(known, allowMissingColumns=True)
-    # History has a null event, so it comes first among equal times.
-    filled = forward_fill(timeline, on, ["_time", "_event", "_known"], "_known", "_latest")
+    order = ["_time", F.isnotnull("_event"), "_id"]
+    filled = forward_fill(timeline, on, order, "_known", "_latest", ties=["_known"])
     return filled.where(F.col("_event").isNotNull()).select("_event.*", "_latest.*")

@@ -1,7 +1,7 @@
 """Cutting the ordered rows of hot keys into segments that different tasks can work on.
 
 The cuts come from :func:`lakeworks.operators.skew.planning_sample`, which bounds their number and
-with it every table that is broadcast here.
+their bytes. Summaries have one row per cut, and are measured unless their rows have a fixed width.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeworks.operators.columns import column, with_costly_column
+from lakeworks.operators.sizes import fits_in_broadcast, has_fixed_width
 from lakeworks.operators.skew import SAMPLES_PER_PIECE, planning_sample
+from lakeworks.workspace import materialize
 
 SEGMENT = "_segment"
 
@@ -104,8 +106,12 @@ class Segments:
     def attach(rows: DataFrame, summary: DataFrame, **values: Column) -> DataFrame:
         """Add values computed on the summary to the segment's rows; null for uncut keys."""
         named = [value.alias(name) for name, value in values.items()]
-        joined = rows.join(F.broadcast(summary.select(SEGMENT, *named)), SEGMENT, "left")
-        return joined.drop(SEGMENT)
+        carried = summary.select(SEGMENT, *named)
+        if not has_fixed_width(carried.schema):
+            carried = materialize(carried, "segment_summaries")
+        if has_fixed_width(carried.schema) or fits_in_broadcast(carried):
+            carried = F.broadcast(carried)
+        return rows.join(carried, SEGMENT, "left").drop(SEGMENT)
 
     def with_lead_in(self, count: int, flag: str, where: Column | None = None) -> DataFrame:
         """``rows``, plus in each segment copies of the ``count`` rows that come just before it.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeworks.operators.columns import column
+from lakeworks.operators.sizes import MAX_BROADCAST_BYTES, row_bytes
 
 PIECES_PER_PARTITION = 8
 ROWS_PER_PIECE = 1_000_000
@@ -24,11 +25,15 @@ PIECES = "_pieces"
 
 
 def planning_sample(df: DataFrame) -> DataFrame:
-    """About ``SAMPLES_PER_PIECE`` random rows for each piece of the table."""
+    """About ``SAMPLES_PER_PIECE`` random rows for each piece of the table.
+
+    Only rows so small that one per piece fits in a broadcast can be drawn.
+    """
     rows = df.count()
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = min(max(partitions * PIECES_PER_PARTITION, rows // ROWS_PER_PIECE), MAX_PIECES)
-    return df.sample(fraction=min(1.0, pieces * SAMPLES_PER_PIECE / max(rows, 1)), seed=0)
+    drawn = df.sample(fraction=min(1.0, pieces * SAMPLES_PER_PIECE / max(rows, 1)), seed=0)
+    return drawn.where(row_bytes(df) <= MAX_BROADCAST_BYTES // pieces)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:

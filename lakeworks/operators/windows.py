@@ -53,13 +53,17 @@ def with_neighbours(
 
 
 def forward_fill(
-    df: DataFrame, keys: Sequence[str], order: Order, value: str, name: str
+    df: DataFrame, keys: Sequence[str], order: Order, value: str, name: str, ties: Order = ()
 ) -> DataFrame:
-    """Add the row's own ``value`` or, if that is null, the nearest earlier one."""
+    """Add the row's own ``value`` or, if that is null, the nearest earlier one.
+
+    ``ties`` orders the few rows that ``order`` does not. It may be wide, as no cut holds it.
+    """
     segments = Segments(df, keys, order)
-    if_present = F.when(F.col(value).isNotNull(), segments.position)
+    so_far = segments.so_far.orderBy(*segments.order, *ties)
+    if_present = F.when(F.col(value).isNotNull(), F.struct(segments.position, *ties))
     tails = segments.summarize(F.max_by(value, if_present).alias("tail"))
-    inside = segments.rows.withColumn(name, F.last(value, ignorenulls=True).over(segments.so_far))
+    inside = segments.rows.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
     carried = F.last("tail", ignorenulls=True).over(segments.earlier)
     rows = segments.attach(inside, tails, _carried=carried)
     return rows.withColumn(name, F.coalesce(name, "_carried")).drop("_carried")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeworks.operators.joins import fits_in_broadcast, join_null_safe
+from lakeworks.operators.joins import join_null_safe
+from lakeworks.operators.sizes import fits_in_broadcast
 from lakeworks.sinks.tables import distinct_days, overwrite_partitions
 from lakeworks.sources.files import read_days
 from lakeworks.streaming.files import for_each_batch, rows_folder
