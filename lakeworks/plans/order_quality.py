@@ -56,7 +56,7 @@ def check_order_rules(
 ) -> DataFrame:
     """How the raw orders fare against each rule, by default those of :func:`report_rules`."""
     raw = nans_as_nulls(read_table(spark, data_dir, "orders_raw"))
-    return rules.evaluate_rules(raw, rule_set or report_rules())
+    return rules.evaluate_rules(raw, report_rules() if rule_set is None else rule_set)
 
 
 CHECK_ORDER_RULES_SQL = f"""

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.operators.columns import append_batches
 from lakeworks.quality.monitoring import record_alerts
 from lakeworks.quality.rules import Rule, decisions, evaluate_rules
-from lakeworks.sinks.tables import on_days, replace_days, store
+from lakeworks.sinks.tables import distinct_days, on_days, replace_days, store
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
+from lakeworks.workspace import materialize
+
+# The SQLSTATE codes of bad values, of mismatched types and of errors raised by an expression.
+_DATA_ERRORS = ("22", "42K09", "P0001")
 
 
 def promote_if_valid(
@@ -43,9 +51,18 @@ def promote_daily_batches(
 
     Returns each day's decision with its stored rows on either side. Days that ``df`` does not have
     are left alone. A day that is checked again ends up on the side of its new decision only. Rule
-    results and alerts are kept under the name of the ``run``.
+    results and alerts are kept under the name of the ``run``. A rule whose expression raises an
+    error on some value blocks the day of that value, and no other.
     """
-    report = store(evaluate_rules(df, rules, [day]), f"{root}/rule_results/run={run}")
+    results = f"{root}/rule_results/run={run}"
+    try:
+        report = store(evaluate_rules(df, rules, [day]), results)
+    except PySparkException as error:
+        days = list(distinct_days(df, day)) if _is_data_error(error) else []
+        if not days:
+            raise
+        parts = (part for rule in rules for part in _evaluate_apart(df, day, rule, days))
+        report = store(append_batches(parts), results)
     checked = decisions(report, rules, [day])
     message = F.format_string("load %s blocked by %s", F.col(day).cast("string"), "failed_rules")
     record_alerts(checked.where(~F.col("passed")), message, f"{root}/alerts/run={run}")
@@ -60,3 +77,24 @@ def promote_daily_batches(
         counts = stored.groupBy(day).agg(F.count("*").alias(f"{side}_rows"))
         result = result.join(counts, day, "left")
     return result.fillna(0)
+
+
+def _is_data_error(error: PySparkException) -> bool:
+    return (error.getSqlState() or "").startswith(_DATA_ERRORS)
+
+
+def _evaluate_apart(
+    df: DataFrame, day: str, rule: Rule, days: Sequence[date | None]
+) -> Iterator[DataFrame]:
+    """Halve the days until those on which the rule raises stand alone. They get a null metric."""
+    loads = df.where(on_days(day, days))
+    try:
+        yield materialize(evaluate_rules(loads, [rule], [day]), "rule_results")
+    except PySparkException as error:
+        if not _is_data_error(error):
+            raise
+        if len(days) == 1:
+            yield evaluate_rules(loads, [replace(rule, metric=F.max(F.lit(None)))], [day])
+        else:
+            for half in (days[0::2], days[1::2]):
+                yield from _evaluate_apart(df, day, rule, half)

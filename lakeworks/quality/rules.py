@@ -55,8 +55,9 @@ def allowed(column: str, values: Collection[object]) -> Rule:
 def in_range(
     name: str, column: str, lowest: float = float("-inf"), highest: float = float("inf")
 ) -> Rule:
-    """Every non-null value lies between the bounds, both included."""
-    return _holds_for_values(name, column, F.col(column).between(lowest, highest))
+    """Every non-null value is a number between the bounds, both included."""
+    number = F.col(column).try_cast("double")
+    return _holds_for_values(name, column, number.between(lowest, highest))
 
 
 def matches(column: str, pattern: str) -> Rule:

@@ -71,6 +71,24 @@ def test_a_corrected_batch_moves_from_quarantine_to_promoted(spark, folder):
     assert_rows(spark.read.parquet(f"{folder}/promoted"), [(1, FIRST), (2, SECOND)])
 
 
+def test_a_value_that_breaks_a_rule_blocks_only_its_own_load(spark, folder):
+    loads = table(spark, "total string, day date", [("5", FIRST), ("five", SECOND)])
+    rule_set = [
+        rules.in_range("small", "total", highest=9),
+        rules.never("negative", ["total"], F.col("total").cast("int") < 0),
+    ]
+    assert_rows(
+        promote_daily_batches(loads.checkpoint(), "day", rule_set, folder, "only"),
+        [(FIRST, True, "", 1, 0), (SECOND, False, "small,negative", 0, 1)],
+    )
+    assert rows(spark.read.parquet(f"{folder}/alerts").select("day")) == [(SECOND,)]
+
+
+def test_an_empty_rule_set_is_not_mistaken_for_the_default_one(spark, sample_data):
+    with pytest.raises(ValueError, match="at least one rule"):
+        order_quality.check_order_rules(spark, sample_data, rule_set=[])
+
+
 def test_table_comparison(spark):
     schema = "id int, total double, name string"
     shared = [(None, None, None), (1, 100.0, "a")]
