@@ -17,8 +17,9 @@ from lakeworks.plans import EXTRACT_TIME, run_name
 from lakeworks.quality.monitoring import record_alerts
 from lakeworks.sinks.tables import land_json_lines
 from lakeworks.sources.api_client import ApiClient, ApiSettings
+from lakeworks.sources.api_cursor_pulls import pull_cursor_feeds
 from lakeworks.sources.api_cursors import COMPLETE, follow_cursors
-from lakeworks.sources.api_pages import pull_feeds
+from lakeworks.sources.api_pages import Pull, pull_feeds
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import new_folder
 
@@ -26,15 +27,16 @@ PAGE_FIELDS = "results: array<struct<id: string, email: string, amount: string>>
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """The records of each page as they were sent, with ``feed``, ``page_no`` and ``position``."""
+    """The records of each page as they were sent, with the page's columns and a ``position``."""
     # These pages were accepted, so skipping one now would silently shorten its feed.
     complaint = F.raise_error(F.format_string("cannot parse page %d of %s", "page_no", "feed"))
     results = F.coalesce("document", complaint)["results"]
     records = explode_array(with_json_object(pages, PAGE_FIELDS), results, "position", "record")
-    return cast_columns(records.select("feed", "page_no", "position", "record.*"), {"id": "bigint"})
+    flat = records.select(*pages.drop("payload").columns, "position", "record.*")
+    return cast_columns(flat, {"id": "bigint"})
 
 
-def clean_records(records: DataFrame, ingested_at: datetime) -> DataFrame:
+def clean_records(records: DataFrame, ingested_at: datetime, *carried: str) -> DataFrame:
     """The first record of each feed and id, with a tidy email and a numeric amount."""
     named = records.dropna(subset=["id"])
     return dedupe_by_key(named, ["feed", "id"], ["page_no", "position"], keep="first").select(
@@ -43,6 +45,7 @@ def clean_records(records: DataFrame, ingested_at: datetime) -> DataFrame:
         empty_to_null(normalize_email(F.col("email"), strip="white_space")).alias("email"),
         spelled_number(strip_white_space(F.col("amount"))).alias("amount"),
         time_literal(ingested_at).alias("ingested_at"),
+        *carried,
     )
 
 
@@ -59,11 +62,34 @@ def ingest_feeds(
     A feed that fails gives an entry under ``errors`` and no records, never a short result.
     ``run_time`` names the run: calling again with the same time resumes it and adds no duplicates.
     """
+    pull = pull_feeds(feeds, api, settings, f"{root}/pages/run={run_name(run_time)}", connections)
+    return _land(pull, root, run_time)
+
+
+def ingest_feeds_by_cursor(
+    feeds: DataFrame,
+    api: ApiClient | DataFrame,
+    settings: ApiSettings,
+    root: str,
+    run_time: datetime,
+    connections: int | None = None,
+    run_no: int | None = None,
+) -> DataFrame:
+    """Like :func:`ingest_feeds`, for feeds in which each page names the next.
+
+    Each call with the same ``run_time`` is a further run, which resumes the feeds that stopped.
+    Records say in ``run_no`` which run fetched them.
+    """
+    folder = f"{root}/pages/run={run_name(run_time)}"
+    pull = pull_cursor_feeds(feeds, api, settings, folder, run_no, connections)
+    return _land(pull, root, run_time, "run_no")
+
+
+def _land(pull: Pull, root: str, run_time: datetime, *carried: str) -> DataFrame:
     run = run_name(run_time)
-    pull = pull_feeds(feeds, api, settings, f"{root}/pages/run={run}", connections)
     message = F.format_string("feed %s failed at page %d: %s", "feed", "page_no", "error")
     record_alerts(pull.errors, message, f"{root}/errors/run={run}")
-    records = clean_records(page_records(pull.pages), run_time)
+    records = clean_records(page_records(pull.pages), run_time, *carried)
     return land_json_lines(records, f"{root}/records", run_time.date(), run)
 
 
@@ -88,7 +114,19 @@ SELECT *, CASE WHEN http_status = 200 AND json_valid(payload) THEN
 FROM api_responses
 """
 
-INGEST_API_RECORDS_SQL = rf"""
+_CLEAN_RECORDS_SQL = r"""
+SELECT *, (item->>'id')::BIGINT AS id,
+    nullif(lower(regexp_replace(item->>'email', padding, '', 'g')), '') AS email,
+    try_cast(regexp_extract(regexp_replace(item->>'amount', padding, '', 'g'),
+        '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS amount
+FROM (
+    SELECT * EXCLUDE (records), generate_subscripts(records, 1) AS place, unnest(records) AS item,
+        '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$' AS padding
+    FROM pages
+) WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY feed, id ORDER BY page_no, place) = 1
+"""
+
+INGEST_API_RECORDS_SQL = f"""
 WITH settled AS (
     SELECT feed, page_no, json_extract(body, '$.results[*]') AS records FROM ({_ANSWERS_SQL})
     WHERE page_no >= 1 AND attempt BETWEEN 1 AND 3
@@ -100,18 +138,48 @@ WITH settled AS (
 ), pages AS (
     SELECT * FROM unbroken
     QUALIFY page_no < min(page_no) FILTER (len(records) = 0) OVER (PARTITION BY feed)
-), listed AS (
-    SELECT feed, page_no, generate_subscripts(records, 1) AS place, unnest(records) AS item,
-        '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$' AS padding
-    FROM pages
 )
-SELECT feed, (item->>'id')::BIGINT AS id,
-    nullif(lower(regexp_replace(item->>'email', padding, '', 'g')), '') AS email,
-    try_cast(regexp_extract(regexp_replace(item->>'amount', padding, '', 'g'),
-        '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') AS DOUBLE) AS amount,
-    TIMESTAMP '2026-01-15' AS ingested_at
-FROM listed WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY feed, id ORDER BY page_no, place) = 1
+SELECT feed, id, email, amount, TIMESTAMP '2026-01-15' AS ingested_at FROM ({_CLEAN_RECORDS_SQL})
+"""
+
+
+def ingest_cursor_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = EXTRACT_TIME,
+    runs: int = 2,
+) -> DataFrame:
+    """Replay the recorded feeds by cursor, resume those that stopped, and land their records."""
+    recorded = read_table(spark, data_dir, "api_responses")
+    output = output or new_folder(spark, "api_landing")
+    arguments = (recorded.select("feed"), recorded, ApiSettings(token="replay"), output, run_time)
+    landed = [ingest_feeds_by_cursor(*arguments, run_no=number + 1) for number in range(runs)]
+    return landed[-1].drop("ingested_at")
+
+
+INGEST_CURSOR_FEEDS_SQL = f"""
+WITH RECURSIVE answers AS (
+    SELECT *, http_status IS NULL OR http_status = 429 OR http_status BETWEEN 500 AND 599 AS retry
+    FROM ({_ANSWERS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY feed, page_cursor, attempt ORDER BY page_no) = 1
+), requests AS (
+    SELECT DISTINCT feed, [NULL::VARCHAR] AS chain, 1 AS attempt, 1 AS try_no, 1 AS run_no
+    FROM api_responses
+    UNION ALL
+    SELECT r.feed, if(body IS NULL, chain, list_append(chain, body->>'next_cursor')),
+        if(body IS NULL, r.attempt + 1, 1), if(retry AND try_no < 3, try_no + 1, 1),
+        if(body IS NOT NULL OR retry AND try_no < 3, run_no, run_no + 1) AS next_run
+    FROM requests r LEFT JOIN answers a ON a.feed = r.feed AND a.attempt = r.attempt
+        AND page_cursor IS NOT DISTINCT FROM chain[-1]
+    WHERE next_run <= 2 AND (body IS NULL OR NOT list_contains(chain, body->>'next_cursor'))
+), pages AS (
+    SELECT r.feed, len(chain) AS page_no, json_extract(body, '$.results[*]') AS records, run_no
+    FROM requests r JOIN answers a ON a.feed = r.feed AND a.attempt = r.attempt
+        AND page_cursor IS NOT DISTINCT FROM chain[-1] AND body IS NOT NULL
+    QUALIFY bool_or((body->>'next_cursor') IS NULL) OVER (PARTITION BY r.feed)
+)
+SELECT feed, id, email, amount, run_no FROM ({_CLEAN_RECORDS_SQL})
 """
 
 

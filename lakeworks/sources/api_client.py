@@ -14,17 +14,22 @@ from urllib.parse import quote
 
 OK = 200
 TOO_MANY_REQUESTS = 429
+MAX_SLOWDOWN = 32
 
 
 @dataclass(frozen=True)
 class ApiSettings:
-    """How pages are asked for. The token is kept out of every printed form."""
+    """How pages are asked for. The token is kept out of every printed form.
+
+    ``requests_per_s`` holds for the whole job, whatever the size of the cluster.
+    """
 
     token: str = field(repr=False)
     page_size: int = 100
     timeout_s: float = 30
     attempts: int = 3
     backoff_s: float = 1
+    requests_per_s: float = 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,11 @@ class Answer(NamedTuple):
 
 
 class PageError(Exception):
-    """A page could not be had."""
+    """A page could not be had, after so many ``attempts`` at it in all."""
+
+    def __init__(self, message: str, attempts: int):
+        super().__init__(message)
+        self.attempts = attempts
 
 
 class ApiClient(Protocol):
@@ -68,7 +77,12 @@ class ApiClient(Protocol):
 
 
 def fetch_page(
-    client: ApiClient, settings: ApiSettings, feed: str, page_no: int, cursor: str | None = None
+    client: ApiClient,
+    settings: ApiSettings,
+    feed: str,
+    page_no: int,
+    cursor: str | None = None,
+    earlier_attempts: int = 0,
 ) -> tuple[str, dict]:
     """A page as text and as a parsed object, or :class:`PageError` once the attempts are spent.
 
@@ -76,33 +90,54 @@ def fetch_page(
     the last time, with jitter so that tasks do not retry in step.
     """
     headers = {"Authorization": f"Bearer {settings.token}"}
-    for attempt in range(1, settings.attempts + 1):
+    for retries in range(settings.attempts):
+        attempt = earlier_attempts + retries + 1
         answer = client.send(
             PageRequest(
                 feed, page_no, attempt, settings.page_size, settings.timeout_s, headers, cursor
             )
         )
-        if not answer.is_transient or attempt == settings.attempts:
+        if not answer.is_transient or retries + 1 == settings.attempts:
             break
-        backoff = settings.backoff_s * 2 ** (attempt - 1) * random.uniform(1, 1.5)
+        backoff = settings.backoff_s * 2**retries * random.uniform(1, 1.5)
         client.wait(backoff if answer.retry_after_s is None else answer.retry_after_s)
     if answer.http_status != OK:
         outcome = "no answer" if answer.http_status is None else f"status {answer.http_status}"
-        raise PageError(f"{outcome} at attempt {attempt}")
-    return answer.payload, _json_object(answer.payload)
+        raise PageError(f"{outcome} at attempt {attempt}", attempt)
+    if not isinstance(document := _parse_json(answer.payload), dict):
+        raise PageError("the body is not a JSON object", attempt)
+    return answer.payload, document
 
 
-def _json_object(text: str | None) -> dict:
+def _parse_json(text: str | None) -> object:
     def reject(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
     try:
-        document = json.loads(text or "", parse_constant=reject)
+        return json.loads(text or "", parse_constant=reject)
     except ValueError:
-        document = None
-    if not isinstance(document, dict):
-        raise PageError("the body is not a JSON object")
-    return document
+        return None
+
+
+class PacedClient:
+    """Leaves ``interval_s`` between a client's requests, and for a while more after each 429."""
+
+    def __init__(self, client: ApiClient, interval_s: float):
+        self._client, self._least_interval_s = client, interval_s
+        self._interval_s, self._next_at = interval_s, None
+
+    def send(self, request: PageRequest) -> Answer:
+        if self._next_at is not None:
+            self._client.wait(max(0.0, self._next_at - time.monotonic()))
+        sent_at, answer = time.monotonic(), self._client.send(request)
+        factor = 2 if answer.http_status == TOO_MANY_REQUESTS else 0.9
+        slowest = self._least_interval_s * MAX_SLOWDOWN
+        self._interval_s = min(max(self._interval_s * factor, self._least_interval_s), slowest)
+        self._next_at = sent_at + self._interval_s
+        return answer
+
+    def wait(self, seconds: float) -> None:
+        self._client.wait(seconds)
 
 
 class HttpClient:
@@ -166,7 +201,7 @@ class ReplayClient:
     def send(self, request: PageRequest) -> Answer:
         answer = self._answers.get((request.page_no, request.attempt))
         if answer is None:
-            raise PageError(f"nothing is recorded for attempt {request.attempt}")
+            raise PageError(f"nothing is recorded for attempt {request.attempt}", request.attempt)
         return answer
 
     def wait(self, seconds: float) -> None:

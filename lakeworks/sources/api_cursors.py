@@ -1,23 +1,18 @@
-"""Feeds that are paged by cursor: each page names the next."""
+"""Stored responses of feeds that are paged by cursor: each page names the next."""
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeworks.functions.numbers import array_length
 from lakeworks.operators.dedupe import dedupe_by_key
 from lakeworks.operators.graphs import follow_links
 from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.nested import json_objects
-from lakeworks.sources.api_client import OK, ApiClient, ApiSettings, PageError, fetch_page
-from lakeworks.sources.tables import table_schema
+from lakeworks.sources.api_client import OK
 from lakeworks.workspace import materialize
 
 COMPLETE = "complete"
@@ -77,37 +72,3 @@ def _page_links(responses: DataFrame) -> DataFrame:
         "attempt",
     )
     return dedupe_by_key(links, ["feed", "node"], ["page_no", "attempt"], keep="first")
-
-
-def record_cursor_feeds(
-    feeds: DataFrame, client: ApiClient, settings: ApiSettings, connections: int
-) -> DataFrame:
-    """Request each ``feed``'s chain from a live API, as responses for :func:`follow_cursors`.
-
-    A server reveals one cursor at a time, so only different feeds can be read in parallel. Pages
-    are passed on as they come. Store the result before using it, or each use asks again.
-    """
-    schema = table_schema("api_responses")
-    layout = to_arrow_schema(schema)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for feed in itertools.chain.from_iterable(batch["feed"].to_pylist() for batch in batches):
-            for response in _walk(client, settings, feed):
-                yield pa.RecordBatch.from_pylist([response], layout)
-
-    return feeds.select("feed").distinct().repartition(connections, "feed").mapInArrow(read, schema)
-
-
-def _walk(client: ApiClient, settings: ApiSettings, feed: str) -> Iterator[dict]:
-    asked, cursor = set(), None
-    while cursor not in asked:
-        asked.add(cursor)
-        request = {"feed": feed, "page_no": len(asked), "attempt": 1, "page_cursor": cursor}
-        try:
-            payload, document = fetch_page(client, settings, feed, len(asked), cursor)
-        except PageError:
-            yield request
-            return
-        yield request | {"http_status": OK, "payload": payload}
-        following = document.get("next_cursor")
-        cursor = None if following is None else str(following)

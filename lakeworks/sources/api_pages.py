@@ -13,16 +13,24 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeworks.operators.joins import lookup_join
 from lakeworks.sinks.tables import write_table
-from lakeworks.sources.api_client import ApiClient, ApiSettings, PageError, ReplayClient, fetch_page
+from lakeworks.sources.api_client import (
+    ApiClient,
+    ApiSettings,
+    PacedClient,
+    PageError,
+    ReplayClient,
+    fetch_page,
+)
 from lakeworks.sources.files import read_stored
 from lakeworks.sources.paths import is_complete
 
+CONNECTIONS = 4
 PAGES_PER_RANGE = 32
 WAVE_GROWTH = 8
 
@@ -54,8 +62,8 @@ def pull_feeds(
     """
     spark = feeds.sparkSession
     schema = from_arrow_schema(_FETCHED)
-    tasks = connections or spark.sparkContext.defaultParallelism
-    read = _range_reader(api, settings, pages_per_range)
+    client, tasks = share_out(spark, api, settings, connections)
+    read = _range_reader(client, settings, pages_per_range)
     open_feeds, numbers = feeds.select("feed").distinct(), range(1)
     for wave in itertools.count():
         path = f"{folder}/wave={wave}"
@@ -73,6 +81,19 @@ def pull_feeds(
         numbers = range(numbers.stop, numbers.stop * WAVE_GROWTH)
 
 
+def share_out(
+    spark: SparkSession, api: ApiClient | DataFrame, settings: ApiSettings, connections: int | None
+) -> tuple[ApiClient | None, int]:
+    """The client with one task's share of the request rate, and the number of tasks.
+
+    A replay has no client, and may use every core.
+    """
+    if isinstance(api, DataFrame):
+        return None, connections or spark.sparkContext.defaultParallelism
+    tasks = connections or CONNECTIONS
+    return PacedClient(api, tasks / settings.requests_per_s), tasks
+
+
 def _ranges(feeds: DataFrame, numbers: range) -> DataFrame:
     every = F.sequence(F.lit(numbers.start), F.lit(numbers.stop - 1))
     return feeds.withColumn("range_no", F.explode(every))
@@ -89,9 +110,7 @@ def _recorded(responses: DataFrame, settings: ApiSettings, numbers: range, size:
     )
 
 
-def _range_reader(api: ApiClient | DataFrame, settings: ApiSettings, size: int):
-    live = None if isinstance(api, DataFrame) else api
-
+def _range_reader(live: ApiClient | None, settings: ApiSettings, size: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for work in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
             client = live or ReplayClient(work["recorded"])

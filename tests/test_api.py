@@ -18,9 +18,9 @@ from lakeworks.sources.api_client import (
     fetch_page,
     retry_after_seconds,
 )
-from lakeworks.sources.api_cursors import record_cursor_feeds
-from lakeworks.sources.api_pages import pull_feeds
-from lakeworks.workspace import materialize
+from lakeworks.sources.api_cursor_pulls import pull_cursor_feeds
+from lakeworks.sources.api_pages import pull_feeds, share_out
+from lakeworks.sources.tables import SCHEMAS
 from tests.support import assert_rows, rows, table
 
 SETTINGS = ApiSettings(token="made-up-token")
@@ -137,20 +137,48 @@ def test_a_repeated_run_asks_for_nothing_and_adds_nothing(feeds, folder):
     assert b"made-up-token" not in stored
 
 
-def test_cursor_feeds_from_a_live_client(spark, folder):
-    chains = {"ends": {None: "a", "a": None}, "loops": {None: "a", "a": "a"}, "breaks": {None: "a"}}
-
+def cursor_api(chains):
     def send(request):
         if request.cursor not in chains[request.feed]:
             return Answer(404)
+        records = [{"id": 1}, {"id": len(request.cursor or "")}]
         following = chains[request.feed][request.cursor]
-        return Answer(200, json.dumps({"results": [{"id": 1}], "next_cursor": following}))
-
-    feeds = table(spark, "feed string", [(name,) for name in chains])
-    responses = materialize(record_cursor_feeds(feeds, client_that(send), SETTINGS, 2), "responses")
-    assert_rows(
-        api.land_cursor_feeds(responses, folder, RUN_TIME),
-        [("ends", "complete", 2, 2), ("loops", "loop", 2, 2), ("breaks", "broken", 1, 1)],
-    )
-    assert_rows(spark.read.json(f"{folder}/records").select("feed", "id"), [("ends", 1)] * 2)
-    assert_rows(spark.read.parquet(f"{folder}/errors").select("feed"), [("loops",), ("breaks",)])
+        return Answer(200, json.dumps({"results": records, "next_cursor": following}))
+
+    return client_that(send)
+
+
+def test_cursor_feeds_resume_without_asking_for_a_stored_page(spark, folder):
+    def run(chains):
+        landed = api.ingest_feeds_by_cursor(feeds, cursor_api(chains), SETTINGS, folder, RUN_TIME)
+        errors = api.read_errors(spark, folder, RUN_TIME).select("feed", "page_no")
+        return set(rows(landed.select("feed", "id", "run_no"))), set(rows(errors))
+
+    first = {"ends": {None: "a", "a": None}, "loops": {None: "a", "a": "a"}, "breaks": {None: "bb"}}
+    feeds = table(spark, "feed string", [(name,) for name in first])
+    ended = {("ends", 0, 1), ("ends", 1, 1)}
+    assert run(first) == (ended, {("loops", 3), ("breaks", 2)})
+    resumed = {("breaks", 0, 1), ("breaks", 1, 1), ("breaks", 2, 2)}
+    assert run({"breaks": {"bb": None}}) == (ended | resumed, {("loops", 3)})
+    assert spark.read.json(f"{folder}/records").count() == 5
+
+
+def test_replayed_attempts_count_across_runs(spark, folder):
+    responses = [("f", 1, attempt, None, 500) for attempt in (1, 2, 3)]
+    responses += [("f", 7, 4, None, 200, None, '{"next_cursor":"c"}'), ("f", 8, 4, None, 403)]
+    responses += [("f", 2, 1, "c", 200, None, "{}")]
+    recorded = table(spark, SCHEMAS["api_responses"], responses)
+    for run_no, pages in ((1, []), (2, [(1, 2), (2, 2)]), (1, [])):
+        pull = pull_cursor_feeds(recorded, recorded, SETTINGS, folder, run_no)
+        assert_rows(pull.pages.select("page_no", "run_no"), pages)
+
+
+@pytest.mark.parametrize("connections", [2, 500])
+def test_the_request_rate_is_shared_among_the_tasks(spark, connections):
+    limited = ScriptedClient(Answer(429, retry_after_s=0), GOOD)
+    settings = ApiSettings("made-up-token", requests_per_s=0.1)
+    for inner, slowdown in ((ScriptedClient(GOOD), 1), (limited, 2)):
+        client, tasks = share_out(spark, inner, settings, connections)
+        while len(inner.requests) < 2:
+            fetch_page(client, settings, "feed", 1)
+        assert tasks / sum(inner.waits) == pytest.approx(0.1 / slowdown, rel=0.05)
