@@ -92,7 +92,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _clean_logs(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_table(maintenance.clean_export(spark, args.csv_path, args.strict), args.output)
+    multi_line = not args.single_line
+    logs = maintenance.clean_export(spark, args.csv_path, args.strict, args.staging, multi_line)
+    write_table(logs, args.output)
 
 
 def _facility_jobs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,8 +115,9 @@ def _ingest_api(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ValueError(f"set {TOKEN_VARIABLE} to the API's bearer token")
     feeds = spark.createDataFrame(pa.table({"feed": args.feed}))
     client = HttpClient(args.base_url, args.style)
-    settings = ApiSettings(os.environ[TOKEN_VARIABLE])
-    api.ingest_feeds(feeds, client, settings, args.output, args.run_time, args.connections)
+    settings = ApiSettings(os.environ[TOKEN_VARIABLE], requests_per_s=args.requests_per_second)
+    ingest = api.ingest_feeds_by_cursor if args.style == "cursor" else api.ingest_feeds
+    ingest(feeds, client, settings, args.output, args.run_time, args.connections)
     # There is at most one error for each feed named on the command line.
     errors = api.read_errors(spark, args.output, args.run_time).collect()
     if errors:
@@ -143,7 +146,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--result", help="write the result here instead of showing its first rows")
 
     clean = command("clean-logs", _clean_logs, "clean a maintenance export", "csv_path", "output")
-    clean.add_argument("--strict", action="store_true", help="fail on an unreadable time or number")
+    clean.add_argument("--strict", action="store_true", help="fail on what cannot be read")
+    clean.add_argument("--staging", help="folder for the parsed and the quarantined records")
+    clean.add_argument("--single-line", action="store_true", help="no value has a line break")
     command("facility-jobs", _facility_jobs, "run or resume the six jobs", "data_dir", "output")
     arguments = ("job_name", "source_table", "destination")
     command("curate-orders", _curate_orders, "publish each customer's latest order", *arguments)
@@ -152,8 +157,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest-api", _ingest_api, "land the records of feeds", "base_url", "output")
     ingest.add_argument("--feed", action="append", required=True)
     ingest.add_argument("--run-time", type=datetime.fromisoformat, required=True)
-    ingest.add_argument("--style", choices=("page", "offset"), default="page")
-    ingest.add_argument("--connections", type=int, default=4)
+    ingest.add_argument("--style", choices=("page", "offset", "cursor"), default="page")
+    ingest.add_argument("--connections", type=int)
+    ingest.add_argument("--requests-per-second", type=float, default=ApiSettings.requests_per_s)
     return parser
 
 

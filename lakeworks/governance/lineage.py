@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.times import time_literal
@@ -48,3 +48,15 @@ def upstream_datasets(feeds: DataFrame) -> DataFrame:
         "hops",
         F.col("_fed").isNull().alias("is_origin"),
     )
+
+
+def rows_digest(df: DataFrame) -> str:
+    """A name that changes with the rows of a table, but not with their order."""
+    row = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    return df.agg(F.md5(F.concat_ws(" ", F.count("*"), F.sum(row)))).first()[0]
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A name that changes with the paths, sizes or times of the files there. None is opened."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return rows_digest(files.select("path", "length", F.unix_micros("modificationTime")))

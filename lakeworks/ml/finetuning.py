@@ -2,62 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import lookup_join
 from lakeworks.sinks.tables import write_table
+from lakeworks.sources.files import read_json_lines
 
 EXAMPLE_SCHEMA = "conv_id bigint, messages array<struct<role: string, content: string>>"
-MAX_COLLECTED_BYTES = 8 * 2**20
 
 _TURN_ORDER = ("turn", "role", "text")
-_BYTES_AROUND_A_MESSAGE = 32
 
 
-def export_conversations(
-    turns: DataFrame, path: str, max_collected_bytes: int = MAX_COLLECTED_BYTES
-) -> None:
+def export_conversations(turns: DataFrame, path: str) -> None:
     """Replace the export at ``path``. Incomplete turns are left out and repeats count once.
 
-    A conversation is gathered into one row only if its measured size is small. A longer one is
-    never held in memory: its messages are sorted on disk and written out one after another.
+    Repeats are dropped before the shuffle. A conversation is one line, so the task that writes it
+    holds its distinct turns at once, just as any reader of that line must.
     """
-    complete = turns.select("conv_id", *_TURN_ORDER).dropna()
-    size = F.sum(F.octet_length("text") + F.octet_length("role") + _BYTES_AROUND_A_MESSAGE)
-    sizes = complete.groupBy("conv_id").agg(size.alias("bytes"))
-    long = sizes.where(F.col("bytes") > max_collected_bytes).select("conv_id")
-    if long.isEmpty():
-        _write_gathered(complete, path)
-    else:
-        _write_gathered(lookup_join(complete, long, ["conv_id"], "left_anti"), path)
-        _write_streamed(lookup_join(complete, long, ["conv_id"], "left_semi"), f"{path}/size=long")
-
-
-def read_examples(spark: SparkSession, path: str) -> DataFrame:
-    """The ``conv_id`` and ``messages`` of each line of an export."""
-    return spark.read.schema(EXAMPLE_SCHEMA).json(path, mode="FAILFAST", recursiveFileLookup=True)
 
+    def message(turn: Column) -> Column:
+        return F.struct(turn["role"].alias("role"), turn["text"].alias("content"))
 
-def _message(turn: Column) -> Column:
-    return F.struct(turn["role"].alias("role"), turn["text"].alias("content"))
-
-
-def _write_gathered(turns: DataFrame, path: str) -> None:
+    complete = turns.select("conv_id", *_TURN_ORDER).dropna()
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER)))
-    examples = turns.groupBy("conv_id").agg(F.transform(in_order, _message).alias("messages"))
+    examples = complete.groupBy("conv_id").agg(F.transform(in_order, message).alias("messages"))
     write_table(examples, path, file_format="json")
 
 
-def _write_streamed(turns: DataFrame, path: str) -> None:
-    """Give each conversation a file in which spaces, not line breaks, separate the pieces."""
-    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
-    opening = F.format_string('{"conv_id":%d,"messages":[', "conv_id")
-    piece = F.concat(
-        F.when(F.lag("turn").over(in_order).isNull(), opening).otherwise(","),
-        F.to_json(_message(F.struct("role", "text"))),
-        F.when(F.lead("turn").over(in_order).isNull(), "]}").otherwise(""),
-    )
-    pieces = turns.distinct().withColumn("piece", piece)
-    ordered = pieces.sortWithinPartitions("conv_id", *_TURN_ORDER).select("piece", "conv_id")
-    ordered.write.partitionBy("conv_id").text(path, lineSep=" ")
+def read_examples(spark: SparkSession, path: str) -> DataFrame:
+    """The ``conv_id`` and ``messages`` of each line of an export."""
+    return read_json_lines(spark, path, EXAMPLE_SCHEMA)

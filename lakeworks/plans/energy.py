@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.governance.lineage import rows_digest
 from lakeworks.ml.regression import (
+    LinearModel,
     acceptance_band,
     add_interaction,
     fit_linear_model,
     fit_linear_models,
     regression_metrics,
 )
+from lakeworks.ml.releases import Candidate, ModelRegistry
 from lakeworks.ml.splits import write_splits
 from lakeworks.operators.columns import append_batches, nans_as_nulls
-from lakeworks.sources.files import read_csv
+from lakeworks.sinks.tables import store
+from lakeworks.sources.csv_files import read_csv
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path
 from lakeworks.workspace import new_folder
 
@@ -65,21 +69,70 @@ def evaluate_energy_models(spark: SparkSession, data_dir: str, folds: int = 5) -
     """
     runs = with_features(read_table(spark, data_dir, "energy_train")).dropna()
     is_held_out = F.col("row_id") % folds == 0
-    held_out = runs.where(is_held_out)
     models = fit_linear_models(runs.where(~is_held_out), list(MODEL_FEATURES.values()), LABEL)
     scores = []
     for name, model in zip(MODEL_FEATURES, models):
-        if model.train_rows:
-            predictions = held_out.select("row_id", model.prediction.alias("predicted"))
-            metrics = regression_metrics(held_out, predictions, "row_id", LABEL, "predicted")
-        else:
-            unknown = dict.fromkeys(("mae", "rmse"), F.lit(None).cast("double"))
-            metrics = held_out.agg(F.count("*").alias("test_rows")).withColumns(unknown)
+        metrics = _held_out_errors(model, runs.where(is_held_out))
         train_rows = F.lit(model.train_rows).cast("bigint").alias("train_rows")
         scores.append(metrics.select(F.lit(name).alias("model_name"), train_rows, "*"))
     return append_batches(scores).withColumn("band", acceptance_band(F.col("rmse"), RMSE_CEILINGS))
 
 
+def _held_out_errors(model: LinearModel, held_out: DataFrame) -> DataFrame:
+    if not model.train_rows:
+        unknown = dict.fromkeys(("mae", "rmse"), F.lit(None).cast("double"))
+        return held_out.agg(F.count("*").alias("test_rows")).withColumns(unknown)
+    predictions = held_out.select("row_id", model.prediction.alias("predicted"))
+    return regression_metrics(held_out, predictions, "row_id", LABEL, "predicted")
+
+
+def release_models(
+    labelled: DataFrame, registry: ModelRegistry, source: str, folds: int = 5
+) -> None:
+    """Store the distinct complete runs, fit a model with and one without kWh, and submit both.
+
+    Runs whose lowest ``row_id`` is divisible by ``folds`` are held out to measure the models.
+    """
+    complete = nans_as_nulls(labelled).dropna(subset=[*RAW_FEATURES, LABEL])
+    runs = complete.groupBy(*RAW_FEATURES, LABEL).agg(F.min("row_id").alias("row_id"))
+    split = F.when(F.col("row_id") % folds == 0, "held_out").otherwise("train")
+    prepared = runs.withColumn("split", split)
+    data = f"{registry.root}/data/{rows_digest(prepared)}"
+    stored = with_features(store(prepared, data, ["split"]))
+
+    names, train = ("with_kwh", "raw"), stored.where("split = 'train'")
+    models = fit_linear_models(train, [MODEL_FEATURES[name] for name in names], LABEL)
+    for name, model in zip(names, models):
+        errors = _held_out_errors(model, stored.where("split = 'held_out'")).first()
+        registry.submit(Candidate(name, model, *errors, source, data), RMSE_CEILINGS["pass"])
+
+
+def score_with_live_model(unlabelled: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Each run's cost by the stored live model, and which that is. No rows if there is none."""
+    live = registry.live()
+    return (
+        with_features(unlabelled)
+        .where(F.lit(live is not None))
+        .select(
+            "row_id",
+            F.lit(live and live.name).cast("string").alias("model_name"),
+            F.lit(live and live.model.train_rows).cast("bigint").alias("train_rows"),
+            F.lit(live and live.rmse).cast("double").alias("rmse"),
+            F.lit(live and live.model.prediction).cast("double").alias("predicted_cost_usd"),
+        )
+    )
+
+
+def release_energy_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Release the cost model if it passes its gate, and score the unlabelled runs with it."""
+    registry = ModelRegistry(spark, output or new_folder(spark, "energy_models"))
+    labelled = read_table(spark, data_dir, "energy_train")
+    release_models(labelled, registry, source=table_path(data_dir, "energy_train"))
+    return score_with_live_model(read_table(spark, data_dir, "energy_test_features"), registry)
+
+
 def split_energy_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

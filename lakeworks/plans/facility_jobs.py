@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -9,22 +11,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.governance.lineage import files_digest
 from lakeworks.operators.columns import append_batches
 from lakeworks.plans import energy, maintenance, telemetry, work_orders
-from lakeworks.sinks.tables import write_table
-from lakeworks.sources.paths import is_complete
-from lakeworks.sources.tables import SCHEMAS, read_checked_table
+from lakeworks.sinks.tables import ORIGIN_MARK, write_table
+from lakeworks.sources.paths import exists, make_folder
+from lakeworks.sources.tables import SCHEMAS, read_checked_table, table_path
 from lakeworks.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
 
 class Job(NamedTuple):
-    """A result and how it is computed. Each input is a raw table or an earlier job's result."""
+    """A result and how it is computed. Each input is a raw table or an earlier job's result.
+
+    A job that ``quarantines`` also gets a folder for that, after its inputs.
+    """
 
     name: str
     inputs: Sequence[str]
     compute: Callable[..., DataFrame]
+    quarantines: bool = False
 
 
 class JobsFailed(ExceptionGroup):
@@ -41,7 +48,12 @@ CLEANING_JOBS = (
         ["maintenance_logs_raw"],
         lambda raw: maintenance.clean_logs(raw).orderBy("log_id"),
     ),
-    Job("flatten_work_orders", ["work_order_payloads"], work_orders.flatten_payloads),
+    Job(
+        "flatten_work_orders",
+        ["work_order_payloads"],
+        work_orders.validate_and_flatten,
+        quarantines=True,
+    ),
 )
 FACILITY_JOBS = (
     *CLEANING_JOBS,
@@ -57,28 +69,43 @@ def run_jobs(
 ) -> list[str]:
     """Store each job's result in its own folder of ``output``, and name the jobs that had to run.
 
-    A job whose result is complete is skipped, and a half-written one is redone. A failure blocks
-    the jobs that need its result; the others still run before :class:`JobsFailed` is raised.
+    Each result is marked with a digest of the input files behind it. A job is skipped if its result
+    was made from the files that are there now; a half-written or outdated one is redone. A failure
+    blocks the jobs that need its result; the others still run before :class:`JobsFailed` is raised.
     """
+    inputs_of = {job.name: job.inputs for job in (*FACILITY_JOBS, *jobs)}
+
+    @functools.cache
+    def origin(name: str) -> str:
+        if name in SCHEMAS:
+            return files_digest(spark, table_path(data_dir, name))
+        return hashlib.sha256(" ".join(map(origin, inputs_of[name])).encode()).hexdigest()
+
+    def mark(name: str) -> str:
+        return f"{output}/{name}/{ORIGIN_MARK}{origin(name)}"
 
     def read_input(name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_checked_table(spark, data_dir, name)
-        if not is_complete(spark, f"{output}/{name}"):
+        if not exists(spark, mark(name)):
             raise RuntimeError(f"blocked, because {name} has not finished")
         return spark.read.parquet(f"{output}/{name}")
 
-    pending = [job for job in jobs if not is_complete(spark, f"{output}/{job.name}")]
-    failures = {}
-    for job in pending:
+    ran, failures = [], {}
+    for job in jobs:
         try:
-            write_table(job.compute(*map(read_input, job.inputs)), f"{output}/{job.name}")
+            if not exists(spark, mark(job.name)):
+                quarantine = [f"{output}/quarantine/{job.name}"] if job.quarantines else []
+                result = job.compute(*map(read_input, job.inputs), *quarantine)
+                write_table(result, f"{output}/{job.name}")
+                make_folder(spark, mark(job.name))
+                ran.append(job.name)
         except Exception as error:
             logger.error("%s failed: %s", job.name, error)
             failures[job.name] = error
     if failures:
         raise JobsFailed(f"unfinished jobs: {', '.join(failures)}", list(failures.values()))
-    return [job.name for job in pending]
+    return ran
 
 
 def run_facility_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +15,34 @@ from lakeworks.functions.numbers import (
     parse_number,
     round_measure,
 )
-from lakeworks.functions.text import normalize_status, null_if_in
+from lakeworks.functions.text import normalize_status, null_if_in, strip_white_space
 from lakeworks.functions.times import MIXED_FORMATS, parse_timestamp
 from lakeworks.operators.columns import fail_if_unreadable, require_columns
 from lakeworks.operators.dedupe import latest_per_key
 from lakeworks.operators.joins import join_with_indicator
-from lakeworks.sources.files import MISSING_MARKERS, read_csv, read_csv_as_text
+from lakeworks.operators.skew import spread_small_scan
+from lakeworks.quality.quarantine import REASONS, Outcomes, quarantine_rows
+from lakeworks.sources.csv_files import (
+    MISSING_MARKERS,
+    RAGGED_RECORD,
+    read_csv,
+    read_csv_as_text,
+    why_ragged,
+)
 from lakeworks.sources.tables import SCHEMAS, read_table, table_schema
+from lakeworks.workspace import new_folder
+
+logger = logging.getLogger(__name__)
 
 
 def _stated(raw: DataFrame) -> DataFrame:
-    """The export's columns in their usual order, with the markers for missing values as null."""
+    """The export's columns in their usual order, with missing values and blank numbers as null."""
     columns = table_schema("maintenance_logs_raw").names
     require_columns(raw, columns, "the maintenance export")
-    return raw.select(*[null_if_in(F.col(name), MISSING_MARKERS).alias(name) for name in columns])
+    stated = {name: null_if_in(F.col(name), MISSING_MARKERS) for name in columns}
+    for name in ("labor_hours", "cost_usd"):
+        stated[name] = F.when(strip_white_space(F.col(name)) != "", stated[name])
+    return raw.select(*[value.alias(name) for name, value in stated.items()])
 
 
 def _typed_values(time_formats: Sequence[str] = MIXED_FORMATS) -> dict[str, Column]:
@@ -108,20 +123,57 @@ def audit_maintenance_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return stated.agg(F.array(*counts).alias("columns")).select(F.inline("columns"))
 
 
+_BLANK = r"[\s\pZ\x0B\x1C-\x1F\x85]+"
+
 AUDIT_MAINTENANCE_EXPORT_SQL = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS column_name, count({name}) AS readable_count,
-    count(*) FILTER (stated.{name} IS NULL) AS missing_count,
+    count(*) FILTER (coalesce(regexp_full_match(stated.{name}, '{blank}'), true)) AS missing_count,
     count(*) - readable_count - missing_count AS unreadable_count
 FROM ({_REVISIONS_SQL})
 """
-    for name in ("event_ts", "labor_hours", "cost_usd")
+    for name, blank in {"event_ts": "", "labor_hours": _BLANK, "cost_usd": _BLANK}.items()
 )
 
 
-def clean_export(spark: SparkSession, csv_path: str, strict: bool = False) -> DataFrame:
-    """The clean logs of an export that lies as CSV files, sorted by ``log_id``."""
-    return clean_logs(read_csv_as_text(spark, csv_path), strict).orderBy("log_id")
+def load_export(
+    spark: SparkSession, csv_path: str, output: str, multi_line: bool = True
+) -> Outcomes:
+    """Store the records of an export's CSV files, as text, and quarantine the ragged ones raw."""
+    records = read_csv_as_text(spark, csv_path, missing=[""], multi_line=multi_line)
+    columns = table_schema("maintenance_logs_raw").names
+    require_columns(records, columns, "the maintenance export")
+    return quarantine_rows(records, why_ragged(records), output, columns, ["log_id", RAGGED_RECORD])
+
+
+def list_export_records(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
+    """Load an export and say, from the stored tables, which records were ``accepted`` or why not."""
+    good, bad = load_export(spark, csv_path, output)
+    passed = good.withColumns({"accepted": F.lit(True), "reason": F.lit("")})
+    failed = bad.select("log_id", F.lit(False).alias("accepted"), F.col(REASONS).alias("reason"))
+    return passed.unionByName(failed, allowMissingColumns=True)
+
+
+def clean_export(
+    spark: SparkSession,
+    csv_path: str,
+    strict: bool = False,
+    staging: str | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The clean logs of an export that lies as CSV files, sorted by ``log_id``.
+
+    The files are parsed once, into ``staging``, so that all cores clean even a single large file.
+    Ragged records are quarantined there or, if ``strict``, fail the job.
+    """
+    staging = staging or new_folder(spark, "maintenance_export")
+    records, ragged = load_export(spark, csv_path, staging, multi_line)
+    if not ragged.isEmpty():
+        complaint = f"{ragged.count()} ragged record(s) of {csv_path} are quarantined in {staging}"
+        if strict:
+            raise ValueError(complaint)
+        logger.warning(complaint)
+    return clean_logs(spread_small_scan(records), strict).orderBy("log_id")
 
 
 def read_register(spark: SparkSession, csv_path: str) -> DataFrame:

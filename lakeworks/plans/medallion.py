@@ -19,7 +19,7 @@ from lakeworks.quality import rules
 from lakeworks.quality.gates import promote_if_valid
 from lakeworks.sinks.tables import store
 from lakeworks.sinks.versioned import VersionedTable
-from lakeworks.sources.files import MISSING_MARKERS
+from lakeworks.sources.csv_files import MISSING_MARKERS
 from lakeworks.sources.tables import read_checked_table, table_schema
 from lakeworks.workspace import new_folder
 

@@ -83,22 +83,24 @@ FROM ({WORK_ORDER_ITEMS_SQL})
 """
 
 
-def load_work_orders(spark: SparkSession, json_folder: str, output: str) -> DataFrame:
-    """Flatten a folder of response bodies, one per file.
+def validate_and_flatten(responses: DataFrame, output: str) -> DataFrame:
+    """Flatten a table of ``payload`` texts and other columns that say where each came from.
 
-    The typed responses are stored under ``output``. A file that is not one valid JSON object is
+    The typed responses are stored under ``output``. A payload that is not one valid JSON object is
     quarantined there whole, and none of its work orders is taken.
     """
-    outcomes = quarantine_rows(
-        with_json_object(read_json_documents(spark, json_folder), RESPONSE_FIELDS),
-        F.when(F.col("document").isNull(), "malformed"),
-        output,
-        accepted=["file_name", "document"],
-        quarantined=["file_name", "payload"],
-    )
+    origin = responses.drop("payload").columns
+    reason = F.when(F.isnull("payload"), "not_read").when(F.isnull("document"), "malformed")
+    parsed = with_json_object(responses, RESPONSE_FIELDS)
+    outcomes = quarantine_rows(parsed, reason, output, [*origin, "document"], responses.columns)
     return _flatten(_items(outcomes.accepted))
 
 
+def load_work_orders(spark: SparkSession, json_folder: str, output: str) -> DataFrame:
+    """Flatten a folder of response bodies. Every ``.json`` file is accepted or quarantined."""
+    return validate_and_flatten(read_json_documents(spark, json_folder), output)
+
+
 def explode_work_order_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for every part that a work order used, with its place in the payload and its cost."""
     items = work_order_items(spread_small_scan(read_table(spark, data_dir, "work_order_payloads")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,11 @@ from lakeworks.sinks.tables import gathered, replacing_writer
 from lakeworks.sources.paths import qualified
 
 
+def quoted(name: str) -> str:
+    """Any column name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def register_folder(
     spark: SparkSession,
     name: str,
@@ -29,7 +34,7 @@ def register_folder(
     options["path"] = qualified(spark, path)
     values = {f"option_{number}": value for number, value in enumerate(options.values())}
     settings = ", ".join(f"`{option}` = :{value}" for option, value in zip(options, values))
-    folders = ", ".join(f"`{column}`" for column in partition_by)
+    folders = ", ".join(map(quoted, partition_by))
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}) USING {file_format} "
         f"OPTIONS ({settings}) " + (f"PARTITIONED BY ({folders})" if folders else ""),
@@ -40,6 +45,23 @@ def register_folder(
     return spark.table(name)
 
 
+def register_view(
+    spark: SparkSession, name: str, files: str, columns: Mapping[str, str], excluded: str
+) -> DataFrame:
+    """Define or update a view of a registered folder, with the SQL given for each column.
+
+    A table cannot skip files, but a view can: it never opens those whose name matches the regular
+    expression ``excluded``.
+    """
+    selected = ", ".join(f"{sql} AS {quoted(column)}" for column, sql in columns.items())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS SELECT {selected} "
+        "FROM IDENTIFIER(:files) WHERE NOT _metadata.file_name RLIKE :excluded",
+        {"name": name, "files": files, "excluded": excluded},
+    )
+    return spark.table(name)
+
+
 def create_table_as(
     df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (), codec: str = "snappy"
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from lakeworks.sources.files import CSV_DIALECT, read_stored
+from lakeworks.sources.csv_files import CSV_DIALECT
+from lakeworks.sources.files import read_stored
 from lakeworks.sources.paths import child_names, day_folder, exists, qualified
 
 # Spark's text formats would otherwise cut times to milliseconds.
@@ -22,6 +23,9 @@ _FORMAT_OPTIONS = {"csv": CSV_DIALECT | _MICROSECOND_TIMES, "json": _MICROSECOND
 # What Spark leaves in a table's folder: data, partitions, markers, checksums and unfinished work.
 _TABLE_ENTRY = re.compile(r"part-.*|.+=.*|_SUCCESS|_temporary|\..+\.crc|\.spark-staging-.*")
 
+# Starts the name of an empty folder that says what a table was made from, and goes with the table.
+ORIGIN_MARK = "_made_from_"
+
 
 def replacing_writer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces the whole table at ``path``. Each task writes into every folder.
@@ -29,7 +33,7 @@ def replacing_writer(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     A path that holds anything but a table's files is refused, in case it was named by mistake.
     """
     for name in child_names(df.sparkSession, path):
-        if not _TABLE_ENTRY.fullmatch(name):
+        if not (_TABLE_ENTRY.fullmatch(name) or name.startswith(ORIGIN_MARK)):
             raise ValueError(f"{path} holds {name}, which is not part of a table")
     writer = df.write.partitionBy(*partition_by).mode("overwrite")
     return writer.options(path=qualified(df.sparkSession, path), partitionOverwriteMode="static")

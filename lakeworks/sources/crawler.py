@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import fnmatch
-import re
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from lakeworks.functions.payloads import MISSING, json_kind
 from lakeworks.operators.nested import json_objects
-from lakeworks.sinks.catalog import register_folder
+from lakeworks.sinks.catalog import quoted, register_folder, register_view
 from lakeworks.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 MARKER_AND_TEMPORARY_FILES = ("_*", ".*", "*.tmp", "*.tmp.*", "*.done", "manifest*")
-MAX_CATALOG_COLUMNS = 10_000
+WHOLE_RECORD = "_record"
 
 # Catalog types by inferred type. Nested and mixed fields stay self-describing.
 CATALOG_TYPES = {
@@ -37,7 +38,9 @@ def discover_fields(lines: DataFrame, text: str, partition: str) -> DataFrame:
     kinds is a ``choice``, except that whole and fractional numbers together are ``double``.
     """
     objects = json_objects(lines, text=text)
-    fields = objects.select(partition, F.explode(F.col("document").cast("map<string,variant>")))
+    pairs = F.explode(F.col("document").cast("map<string,variant>"))
+    fields = objects.select(partition, F.col(text).alias("_line"), pairs)
+    spelling = F.from_json("_line", "map<string,string>")[F.col("key")]
     types = F.col("types")
     inferred = (
         F.when(F.size(types) == 1, types[0])
@@ -46,7 +49,8 @@ def discover_fields(lines: DataFrame, text: str, partition: str) -> DataFrame:
     )
     first, last = f"first_{partition}", f"last_{partition}"
     return (
-        fields.groupBy(F.col("key").alias("column_name"), _type_of(F.col("value")).alias("type"))
+        fields.withColumn("type", _type_of(F.col("value"), spelling))
+        .groupBy(F.col("key").alias("column_name"), "type")
         .agg(F.count("*").alias("n"), F.min(partition).alias(first), F.max(partition).alias(last))
         .where(F.col("type") != MISSING)
         .groupBy("column_name")
@@ -60,14 +64,20 @@ def discover_fields(lines: DataFrame, text: str, partition: str) -> DataFrame:
     )
 
 
-def _type_of(value: Column) -> Column:
-    # Integers too long for 64 bits are held as decimals without a fraction.
-    is_whole = F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
+def _type_of(value: Column, spelling: Column) -> Column:
+    # Integers too long for 64 bits are held like fractions; only their spelling tells them apart.
+    is_huge = (json_kind(value) == "number") & (F.abs(value.try_cast("double")) >= 2.0**63)
+    is_whole = (F.schema_of_variant(value) == "BIGINT") | is_huge & spelling.rlike(r"^-?\d+$")
     renamed = F.create_map(*map(F.lit, ("number", "double", "object", "struct")))
     kind = json_kind(value)
     return F.when(is_whole, "long").otherwise(F.coalesce(F.try_element_at(renamed, kind), kind))
 
 
+def name_pattern(patterns: Sequence[str]) -> str:
+    """A regular expression for the file names that match one of some shell patterns."""
+    return "^(?:" + "|".join(map(fnmatch.translate, patterns)) + ")$"
+
+
 def crawl_json_lines(
     spark: SparkSession,
     path: str,
@@ -77,34 +87,42 @@ def crawl_json_lines(
 ) -> DataFrame:
     """Find the fields of JSON lines in daily folders, register them, and return the findings.
 
-    The folders become the partitions of the table ``<name>_files``. A table cannot skip files, so
-    ``name`` itself is a view of it without those that match an ``exclude`` pattern. Crawling again
-    updates both.
+    The folders become the partitions of the table ``<name>_files``, and ``<name>_lines`` is that
+    without the files that match an ``exclude`` pattern. ``name`` has a typed column for each
+    field, and the whole line as the variant ``_record``. That is the way to the few fields whose
+    name, apart from case, is taken by a commoner field or a folder. Crawling again updates all.
     """
-    excluded = "^(?:" + "|".join(map(fnmatch.translate, exclude)) + ")$"
+    excluded = name_pattern(exclude)
     lines = spark.read.text(path).where(~F.col("_metadata.file_name").rlike(excluded))
     day = (F.col(partition) if partition in lines.columns else F.lit(None)).cast("date")
-    dated = lines.select(F.col("value").alias("line"), day.alias(partition))
-    findings = materialize(discover_fields(dated, "line", partition), "crawled_fields")
+    dated = lines.withColumn(partition, day).withColumnRenamed("value", "_text")
+    findings = materialize(discover_fields(dated, "_text", partition), "crawled_fields")
+
+    folders = dated.drop("_text").columns
+    register_folder(spark, f"{name}_files", path, "text", dated.schema, folders)
+    unchanged = {column: quoted(column) for column in dated.columns}
+    register_view(spark, f"{name}_lines", f"{name}_files", unchanged, excluded)
 
-    folders = lines.drop("value").withColumn(partition, day).schema
-    schema = _catalog_schema(findings, folders)
-    register_folder(spark, f"{name}_files", path, "json", schema, folders.names)
+    fields = _typed_fields(findings, [WHOLE_RECORD, *folders])
+    parsed = "from_json(_text, :fields)" if fields else "struct()"
     spark.sql(
-        "CREATE OR REPLACE VIEW IDENTIFIER(:name) AS "
-        "SELECT * FROM IDENTIFIER(:files) WHERE NOT _metadata.file_name RLIKE :excluded",
-        {"name": name, "files": f"{name}_files", "excluded": excluded},
+        f"CREATE OR REPLACE VIEW IDENTIFIER(:name) AS "
+        f"SELECT fields.*, try_parse_json(_text) AS {WHOLE_RECORD}, "
+        f"{', '.join(map(quoted, folders))} "
+        f"FROM (SELECT *, {parsed} AS fields FROM IDENTIFIER(:lines))",
+        {"name": name, "lines": f"{name}_lines", "fields": fields},
     )
     return findings
 
 
-def _catalog_schema(findings: DataFrame, folders: StructType) -> StructType:
-    """The commonest fields that a catalog can hold: plain names, distinct apart from case."""
-    commonest = findings.orderBy(F.desc("value_count"), "column_name").take(MAX_CATALOG_COLUMNS)
-    schema, taken = StructType(), {"_corrupt_record", "_metadata", *map(str.lower, folders.names)}
-    for field in commonest:
+def _typed_fields(findings: DataFrame, reserved: Sequence[str]) -> str:
+    """The fields that can be columns, commonest first, as a schema."""
+    fields, taken = [], {"", "_corrupt_record", *map(str.lower, reserved)}
+    for field in findings.orderBy(F.desc("value_count"), "column_name").collect():
         name = field.column_name
-        if re.fullmatch(r"[\w .-]+", name) and name.lower() not in taken:
+        if name.lower() in taken:
+            logger.warning("the field %r is no column; read it from %s", name, WHOLE_RECORD)
+        else:
             taken.add(name.lower())
-            schema.add(name, DataType.fromDDL(CATALOG_TYPES[field.inferred_type]))
-    return StructType([*schema.add("_corrupt_record", "string"), *folders])
+            fields.append(f"{quoted(name)} {CATALOG_TYPES[field.inferred_type]}")
+    return ", ".join(fields)

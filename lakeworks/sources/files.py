@@ -1,62 +1,22 @@
-"""Readers for CSV, JSON, XML, text and columnar files."""
+"""Readers for JSON, XML, text and columnar files."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeworks.functions.text import null_if_in
 from lakeworks.operators.columns import column, no_rows
-from lakeworks.sources.paths import day_folder, exists
-
-# What exports write where a value is missing.
-MISSING_MARKERS = ("", "NA", "N/A", "null")
-
-# RFC 4180: a header, doubled quotes, and white space as part of the value.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from lakeworks.sources.csv_files import read_csv
+from lakeworks.sources.paths import day_folder, exists, hidden_files
 
 MALFORMED_RECORD = "malformed_record"
 
-# Spark turns an empty field into its null marker and then nulls whatever equals the marker. With
-# a marker made of Unicode noncharacters, a quoted empty field stays empty text.
-_NOT_TEXT = "\uffff\ufffe"
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: str | StructType | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Read CSV files into typed columns. A wrong header or an ill-typed value fails the job.
-
-    An empty field is null and ``""`` is empty text. Without a schema, types are inferred in an
-    extra pass. Files whose values hold no line breaks can set ``multi_line=False``, which lets
-    several tasks share one large file.
-    """
-    reader = spark.read.options(
-        **CSV_DIALECT,
-        multiLine=multi_line,
-        nullValue=_NOT_TEXT,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
-
-
-def read_csv_as_text(
-    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_MARKERS
-) -> DataFrame:
-    """Read CSV files with every column as text and the markers for missing values as null."""
-    df = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    return df.withColumns({name: null_if_in(column(name), missing) for name in df.columns})
-
 
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read one JSON record per line against a declared schema. A broken line fails the job."""
@@ -68,20 +28,37 @@ def read_text_files(spark: SparkSession, path: str, name_pattern: str = "*") ->
 
     Spark passes over empty files, and those whose name starts with a dot or an underscore.
     """
-    files = spark.read.format("binaryFile").load(
-        path, pathGlobFilter=name_pattern, recursiveFileLookup=True
-    )
-    return files.select(
+    return _whole_files(spark, path, name_pattern).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("text"),
         F.col("length").alias("byte_count"),
     )
 
 
+def _whole_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+    reader = spark.read.format("binaryFile")
+    return reader.load(path, pathGlobFilter=name_pattern, recursiveFileLookup=True)
+
+
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``.json`` file: its ``file_name`` and its whole content as ``payload``."""
-    files = read_text_files(spark, path, "*.json")
-    return files.select("file_name", F.col("text").alias("payload"))
+    """One row per ``.json`` file: its ``file_name`` and its whole content as ``payload``.
+
+    The files that Spark passes over are there too. An empty one has an empty payload, and one
+    whose name starts with a dot or an underscore has a null one.
+    """
+
+    def by_name(paths: list[str], payload: str | None) -> DataFrame:
+        names = pa.array([path.rpartition("/")[2] for path in paths], pa.string())
+        listed = spark.createDataFrame(pa.table({"file_name": names}))
+        return listed.withColumn("payload", F.lit(payload).cast("string"))
+
+    files = _whole_files(spark, path, "*.json")
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    listed = by_name(list(map(unquote, files.inputFiles())), "")
+    empty = listed.exceptAll(files.select(name, F.lit("")))
+    hidden = by_name(hidden_files(spark, path, "*.json"), None)
+    read = files.select(name, F.col("content").cast("string").alias("payload"))
+    return read.union(empty).union(hidden)
 
 
 def read_xml(spark: SparkSession, path: str, row_tag: str, schema: str) -> DataFrame:

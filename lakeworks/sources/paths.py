@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from datetime import date
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +13,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,7 +33,59 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    children = _paths_of(spark, file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in children)
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a Java array of file statuses, fetched from the JVM in one piece."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def without_wildcards(path: str) -> str:
+    """A path as a pattern that matches nothing else."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def hidden_files(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
+    """The files, at any depth, that Spark overlooks because their name starts with . or _."""
+    file_system, _ = _resolve(spark, folder)
+    level, found = without_wildcards(folder), []
+    while file_system.globStatus(_resolve(spark, f"{level}/*")[1]):
+        found += _paths_of(spark, file_system.globStatus(_resolve(spark, f"{level}/[._]*")[1]))
+        level += "/*"
+    named = (path for path in found if fnmatchcase(path.rpartition("/")[2], name_pattern))
+    return [path for path in named if not is_folder(spark, path)]
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at the path is a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file without starting a Spark job."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_start(spark: SparkSession, path: str, max_bytes: int = 2**26) -> bytes:
+    """The first bytes of a file, decompressed if its name says so; by default all of a note."""
+    file_system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec, stored = codecs(file_system.getConf()).getCodec(location), file_system.open(location)
+    with closing(codec.createInputStream(stored) if codec else stored) as file:
+        return bytes(file.readNBytes(max_bytes))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -39,14 +94,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files that a job has just written the extension of what they really hold."""
     for name in child_names(spark, folder):
         if name.endswith(old):
-            file_system, source = _resolve(spark, f"{folder}/{name}")
-            _, target = _resolve(spark, f"{folder}/{name.removesuffix(old)}{new}")
-            if not file_system.rename(source, target):
-                raise OSError(f"could not rename {source} to {target}")
+            move(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeworks.operators.columns import require_columns
+from lakeworks.workspace import unique_name
 
 _ENERGY_FEATURES = (
     "row_id bigint, rated_power_kw double, avg_load_pct double, runtime_hours double, "
@@ -28,6 +29,7 @@ SCHEMAS = {
         "asset_id string, facility string, asset_type string, commissioned_year int, "
         "rated_power_kw double"
     ),
+    "benchmark": "item_id bigint, text string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "customers_raw": (
         "change_id bigint, customer_id bigint, change_op string, updated_at timestamp_ntz, "
@@ -91,8 +93,17 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 def query_tables(sql: str, tables: Mapping[str, DataFrame], **parameters: object) -> DataFrame:
     """Answer SQL text over named tables. ``:name`` in the text stands for a parameter.
 
-    The tables become temporary views of the session under those names.
+    The names hold within this one query. The session's own tables and views stay as they are.
     """
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return next(iter(tables.values())).sparkSession.sql(sql, args=parameters)
+    spark = next(iter(tables.values())).sparkSession
+    views = {name: unique_name("table") for name in tables}
+    named = ", ".join(f"`{name}` AS (SELECT * FROM {view})" for name, view in views.items())
+    query = sql.strip().removesuffix(";")
+    try:
+        for name, table in tables.items():
+            # Dropping a view uncaches its plan, so the view is not of the caller's very plan.
+            table.where("true").createTempView(views[name])
+        return spark.sql(f"WITH {named} ({query}\n)", args=parameters)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)

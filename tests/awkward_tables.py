@@ -271,6 +271,9 @@ class _Maker(Random):
         texts += ["\ufeffmarked", "é", "e\u0301", *["copied text"] * 12]
         return [(n - 3, text, "en", self.one("web", None)) for n, text in enumerate(texts)]
 
+    def benchmark(self):
+        return list(enumerate([self.prose(), "copied text", " ", None]))
+
     def embeddings(self):
         vectors = [[self.gauss(0, 1) for _ in range(64)] for _ in range(40)]
         unusable = [None, [], [0.0] * 64, vectors[0][:63]]

@@ -10,12 +10,15 @@ from pyspark.errors import PySparkException
 from lakeworks import cli
 from lakeworks.operators.columns import MissingColumnsError
 from lakeworks.plans import customers, facility_jobs, maintenance, orders, telemetry, work_orders
+from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.api_client import Answer
+from lakeworks.sources.csv_files import read_csv_as_text
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path
 from tests.support import (
     assert_matches_sql,
     assert_rows,
     data_files,
+    physical_plan,
     rows,
     run_sql,
     table,
@@ -23,6 +26,7 @@ from tests.support import (
 )
 
 TIME = "2026-01-02 07:05:09"
+EXPORT_HEADER = "log_id,asset_id,event_ts,status,labor_hours,cost_usd,technician"
 
 
 def raw_logs(spark, *logs):
@@ -45,10 +49,57 @@ def test_strict_cleaning_fails_on_what_it_cannot_read(spark, log):
 
 
 def test_strict_cleaning_accepts_what_is_merely_missing(spark):
-    cleaned = maintenance.clean_logs(raw_logs(spark, ("1", "a", "NA", "op", None, "")), strict=True)
+    raw = raw_logs(spark, ("1", "a", "NA", "op", None, ""), ("1", "a", "", "op", " \t", "\u2003"))
+    cleaned = maintenance.clean_logs(raw, strict=True)
     assert rows(cleaned) == [("1", "A", None, "operational", None, None, None)]
 
 
+def test_ragged_records_are_quarantined_and_fail_strict_cleaning(spark, folder):
+    # The damage is made up for the test.
+    cut, split = 'L4,"a,\r\nb,c,d,e,f,g"', "L5,a,,op,1,$1,204.50,Kim"
+    records = [EXPORT_HEADER, f"L4,a,{TIME},op,1,2,Kim", cut, split, ""]
+    write_files(folder, {"in/a.csv": "\r\n".join(records)})
+    cleaned = maintenance.clean_export(spark, f"{folder}/in", staging=f"{folder}/out")
+    assert rows(cleaned.select("log_id", "cost_usd")) == [("L4", 2.0)]
+    quarantined = spark.read.parquet(f"{folder}/out/outcome=quarantined")
+    assert_rows(
+        quarantined.select("log_id", "ragged_record", "reasons"),
+        [("L4", cut, "too_few_fields"), ("L5", split, "too_many_fields")],
+    )
+    with pytest.raises(ValueError, match="2 ragged"):
+        maintenance.clean_export(spark, f"{folder}/in", strict=True)
+
+
+def test_one_export_file_is_cleaned_by_many_tasks(spark, folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "8k"})
+    records = [EXPORT_HEADER, *[f"L{n},a,{TIME},op,1,2,Kim" for n in range(1000)]]
+    write_files(folder, {"a.csv": "\r\n".join(records)})
+    assert read_csv_as_text(spark, folder, multi_line=False).rdd.getNumPartitions() > 3
+    assert maintenance.clean_export(spark, folder, multi_line=False).count() == 1000
+    assert "RoundRobinPartitioning" in physical_plan(maintenance.clean_export(spark, folder))
+
+
+def test_every_response_file_is_accepted_or_quarantined(spark, folder):
+    bodies = {"1.json": "", "a b/2.json": "{}", "a b/_3.json": "{}", "_SUCCESS": ""}
+    write_files(f"{folder}/in", bodies)
+    work_orders.load_work_orders(spark, f"{folder}/in", f"{folder}/out")
+    assert_rows(
+        spark.read.parquet(f"{folder}/out").select("file_name", "reasons"),
+        [("1.json", "malformed"), ("2.json", None), ("_3.json", "not_read")],
+    )
+
+
+def test_a_run_quarantines_bad_payloads_and_notices_other_inputs(spark, data_with, folder):
+    job = facility_jobs.CLEANING_JOBS[1]
+    for results in ("{}", "{},{}"):
+        fetched, body = datetime(2026, 1, 1), f'{{"results":[{results}]}}'
+        data_dir = data_with(work_order_payloads=[(1, fetched, body), (2, fetched, body[:-1])])
+        assert facility_jobs.run_jobs(spark, data_dir, folder, [job]) == [job.name]
+    assert spark.read.parquet(f"{folder}/{job.name}").count() == 2
+    quarantined = spark.read.parquet(f"{folder}/quarantine/{job.name}/outcome=quarantined")
+    assert rows(quarantined.select("payload_id", "payload")) == [(2, body[:-1])]
+
+
 def test_a_broken_response_body_is_quarantined_whole(spark, folder):
     good = '{"results": [\n  {"work_order": {"id": "WO-1"}, "parts": null}\n]}'
     # The second body is cut off on purpose.
@@ -76,6 +127,37 @@ def test_consumers_rank_by_their_exact_unrounded_mean(spark):
     assert rows(ranked.drop("facility")) == expected
 
 
+def test_means_that_differ_in_the_thirteenth_place_do_not_tie(spark):
+    measured = [("A", 1.0000000000001), ("B", 1.0000000000002)]
+    ranked = telemetry.rank_consumers(
+        table(spark, "asset_id string, power_kw double", measured),
+        table(spark, "asset_id string, facility string", [("A", "F"), ("B", "F")]),
+    )
+    assert rows(ranked) == [("F", "B", 1.0, 1), ("F", "A", 1.0, 2)]
+
+
+def test_ordinary_sql_over_the_raw_tables_gives_the_default_answers(spark, sample_data):
+    readings, assets = (read_table(spark, sample_data, n) for n in ("power_readings", "assets"))
+    heaviest = """
+        SELECT facility, asset_id, round(mean, 2), bigint(place) FROM (
+            SELECT *, rank() OVER (PARTITION BY facility ORDER BY mean DESC) AS place
+            FROM assets NATURAL JOIN (
+                SELECT asset_id, double(avg(power_kw::DECIMAL(18, 6))) AS mean
+                FROM power_readings GROUP BY asset_id))
+        WHERE place <= :places ORDER BY 1, 4, 2
+    """
+    silent = """
+        SELECT asset_id, count_if(next_ts - reading_ts > INTERVAL 3 HOURS) AS gaps FROM (
+            SELECT *, lead(reading_ts) OVER (PARTITION BY asset_id ORDER BY reading_ts) AS next_ts
+            FROM power_readings)
+        GROUP BY asset_id HAVING gaps >= :min_gaps ORDER BY gaps DESC, asset_id
+    """
+    consumers = rows(telemetry.rank_consumers(readings, assets))
+    assert rows(telemetry.rank_consumers(readings, assets, question=heaviest)) == consumers != []
+    gaps = rows(telemetry.count_gaps(readings))
+    assert rows(telemetry.count_gaps(readings, question=silent)) == gaps != []
+
+
 def test_gap_counts_start_at_five_and_come_worst_first(spark):
     times = [
         (asset, datetime(2026, 1, 1) + timedelta(hours=4 * step))
@@ -134,11 +216,17 @@ def test_a_failed_job_blocks_its_dependants_and_fails_the_run(spark, sample_data
     assert data_files(f"{folder}/out/telemetry_gaps")
 
 
-@pytest.mark.parametrize("job", [customers.merge_customer_changes, orders.update_delete_orders])
-def test_a_rerun_never_shows_readers_an_older_state(spark, sample_data, folder, job):
+@pytest.mark.parametrize(
+    ("job", "open_table"),
+    [
+        (customers.merge_customer_changes, customers.customer_table),
+        (orders.update_delete_orders, VersionedTable),
+    ],
+)
+def test_a_rerun_never_shows_readers_an_older_state(spark, sample_data, folder, job, open_table):
     for _ in range(2):
         job(spark, sample_data, folder)
-    stored = customers.customer_table(spark, folder)
+    stored = open_table(spark, folder)
     assert stored.next_version() == 3
     assert_rows(stored.read(2), stored.read(1))
 
@@ -161,13 +249,15 @@ def test_the_command_line_passes_settings_and_reports_mistakes(spark, sample_dat
         cli.main(["report", "top_peak_readings", f"{folder}/nowhere"])
 
 
-def test_the_command_line_fails_if_a_feed_does(spark, folder, monkeypatch):
+@pytest.mark.parametrize("style", ["page", "cursor"])
+def test_the_command_line_fails_if_a_feed_does(spark, folder, monkeypatch, style):
     refusing = SimpleNamespace(send=lambda request: Answer(403))
     monkeypatch.setattr(cli, "HttpClient", lambda *arguments: refusing)
     # The token is made up for the test.
     monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
     with pytest.raises(SystemExit, match="feed a failed at page 1: status 403"):
-        cli.main(["ingest-api", "unused", folder, "--feed", "a", "--run-time", "2026-01-15"])
+        options = ["--feed", "a", "--run-time", "2026-01-15", "--style", style]
+        cli.main(["ingest-api", "unused", folder, *options])
 
 
 def test_the_command_line_cleans_an_export(spark, folder):

@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakeworks.ml.finetuning import export_conversations, read_examples
-from lakeworks.ml.regression import fit_linear_model, regression_metrics
+from lakeworks.ml.regression import LinearModel, fit_linear_model, regression_metrics
+from lakeworks.ml.releases import Candidate, ModelRegistry
 from lakeworks.ml.splits import DEFAULT_SHARES, split_name
 from lakeworks.plans import energy
 from lakeworks.sources.tables import SCHEMAS, table_path
@@ -107,14 +108,13 @@ def test_repeated_runs_share_a_split_and_lineage_is_recorded(spark, data_dir, fo
     assert lineage.row_counts.asDict() == Counter(assigned.split_name)
 
 
-@pytest.mark.parametrize("max_collected_bytes", [0, 200, 1_000_000])
-def test_each_conversation_is_one_json_line(spark, folder, max_collected_bytes):
+def test_each_conversation_is_one_json_line(spark, folder):
     # The chat turns are made up for the test.
     short = [(1, 10, "assistant", 'ü\n"b"'), (1, 9, "user", ""), (1, 9, "user", ""), (2, 0, None)]
     long = [(3, turn * 7 % 500, "user", f"{turn * 7 % 500}") for turn in range(600)]
     turns = table(spark, SCHEMAS["conversations"], short + long)
-    export_conversations(turns, folder, max_collected_bytes=100)
-    export_conversations(turns, folder, max_collected_bytes)
+    for _ in range(2):
+        export_conversations(turns, folder)
     files = [Path(folder, name).read_bytes() for name in data_files(folder)]
     examples = [json.loads(line) for content in files for line in content.splitlines()]
     first = [{"role": "user", "content": ""}, {"role": "assistant", "content": 'ü\n"b"'}]
@@ -123,3 +123,37 @@ def test_each_conversation_is_one_json_line(spark, folder, max_collected_bytes):
         {"conv_id": 3, "messages": [{"role": "user", "content": f"{n}"} for n in range(500)]},
     ]
     assert read_examples(spark, folder).count() == 2
+
+
+def test_a_plain_reader_finds_short_and_very_long_conversations(spark, folder):
+    # The chat turns are made up for the test.
+    turns = [(1, 0, "user", "hi"), *[(2, turn, "user", "x" * 2**20) for turn in range(10)]]
+    export_conversations(table(spark, SCHEMAS["conversations"], turns), folder)
+    assert_rows(spark.read.json(folder).select("conv_id", F.size("messages")), [(1, 1), (2, 10)])
+    assert all(Path(folder, name).read_bytes()[-1:] in b"\n" for name in data_files(folder))
+
+
+def test_the_released_model_is_the_one_that_passed_its_gate(spark, sample_data, folder):
+    features, test = energy.MODEL_FEATURES["with_kwh"], runs(sample_data, "energy_test_features")
+    labelled = runs(sample_data, "energy_train").dropna().sort_values("row_id")
+    distinct = labelled.drop_duplicates([*energy.RAW_FEATURES, energy.LABEL])
+    train, held_out = distinct[distinct.row_id % 5 != 0], distinct[distinct.row_id % 5 == 0]
+    errors = least_squares(train, held_out, features) - held_out[energy.LABEL]
+    about = ("with_kwh", len(train), math.sqrt((errors**2).mean()))
+    values = [None if math.isnan(v) else v for v in least_squares(train, test, features).tolist()]
+
+    for _ in range(2):
+        scored = energy.release_energy_model(spark, sample_data, folder)
+    assert_rows(scored, [(n, *about, value) for n, value in zip(test.row_id, values)])
+    assert spark.read.parquet(f"{folder}/candidates").count() == 2
+    assert rows(spark.read.parquet(f"{folder}/alerts").select("name")) == [("raw",)]
+    assert len(list(Path(folder, "live").iterdir())) == 1
+    assert spark.read.parquet(ModelRegistry(spark, folder).live().data).count() == len(distinct)
+
+
+def test_a_candidate_without_a_measured_error_never_goes_live(spark, sample_data, folder):
+    registry = ModelRegistry(spark, folder)
+    untested = Candidate("untested", LinearModel(1.0, {}, 1), 0, None, None, "raw", "prepared")
+    assert not registry.submit(untested, max_rmse=12) and registry.live() is None
+    unlabelled = spark.read.parquet(table_path(sample_data, "energy_test_features"))
+    assert energy.score_with_live_model(unlabelled, registry).isEmpty()

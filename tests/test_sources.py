@@ -1,3 +1,4 @@
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,10 +10,11 @@ from pyspark.sql.types import StructType
 from lakeworks.operators.columns import MissingColumnsError
 from lakeworks.plans import assets, documents, messages
 from lakeworks.sinks.tables import land_json_lines, store, write_table
-from lakeworks.sources import files
+from lakeworks.sources import csv_files, files
 from lakeworks.sources.crawler import crawl_json_lines
 from lakeworks.sources.database import Database, read_database
 from lakeworks.sources.evolution import conform
+from lakeworks.sources.lake_crawler import crawl_lake
 from lakeworks.sources.tables import query_tables, read_checked_table
 from lakeworks.workspace import unique_name
 from tests.support import assert_rows, data_files, rows, table, write_files
@@ -24,27 +26,36 @@ def test_csv_keeps_every_value(spark, folder):
     schema = "text string, n double, at timestamp_ntz, day date"
     df = table(spark, schema, [(text, 0.1, moment, date(2026, 1, 1)) for text in texts] + [()])
     assert_rows(store(df, folder, file_format="csv"), df)
-    assert_rows(files.read_csv(spark, folder, schema), df)
+    assert_rows(csv_files.read_csv(spark, folder, schema), df)
 
 
 def test_csv_as_text_nulls_only_the_exact_markers(spark, folder):
     write_files(folder, {"a.csv": 'id,note\r\n007,NA\r\nN/A,null\r\n"", na\r\n'})
-    df = files.read_csv_as_text(spark, folder)
-    assert rows(df) == [("007", None), (None, None), (None, " na")]
+    df = csv_files.read_csv_as_text(spark, folder)
+    assert rows(df.select("id", "note")) == [("007", None), (None, None), (None, " na")]
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
+def test_quoted_line_breaks_survive_either_line_end(spark, folder, line_end):
+    records = ["a,b", '"x\r\ny","\r"', '"p\nq","z\r\n"', "plain,last", "none,"]
+    write_files(folder, {"a.csv": line_end.join([*records, ""])})
+    expected = [("x\r\ny", "\r"), ("p\nq", "z\r\n"), ("plain", "last"), ("none", None)]
+    assert rows(csv_files.read_csv(spark, folder, "a string, b string")) == expected
+    assert rows(csv_files.read_csv_as_text(spark, folder).select("a", "b")) == expected
 
 
 def test_csv_types_can_be_inferred(spark, folder):
     write_files(folder, {"a.csv": "id,kw,name\n1,2.5,pump\n2,,\n"})
-    df = files.read_csv(spark, folder)
+    df = csv_files.read_csv(spark, folder)
     assert df.dtypes == [("id", "int"), ("kw", "double"), ("name", "string")]
     assert rows(df) == [(1, 2.5, "pump"), (2, None, None)]
 
 
-@pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n"], ids=["header", "value"])
+@pytest.mark.parametrize("content", ["b,a\n1,2\n", "a,b\n1,x\n", "a,b\n1\n", "a,b\n1,2,3\n"])
 def test_csv_that_breaks_its_schema_fails(spark, folder, content):
     write_files(folder, {"a.csv": content})
     with pytest.raises(Py4JJavaError):
-        files.read_csv(spark, folder, "a int, b int").collect()
+        csv_files.read_csv(spark, folder, "a int, b int").collect()
 
 
 def test_a_raw_table_without_a_required_column_is_refused(spark, folder):
@@ -58,6 +69,15 @@ def test_sql_over_named_tables(spark):
     assert rows(query_tables(sql, {"numbers": spark.range(5)}, floor=3)) == [(7,)]
 
 
+def test_named_tables_leave_the_sessions_views_and_caches_alone(spark):
+    spark.range(1).createOrReplaceTempView("numbers")
+    cached, views = spark.range(7).cache(), spark.sql("SHOW VIEWS").collect()
+    counted = query_tables("SELECT count(*) FROM numbers -- all", {"numbers": cached, "b": cached})
+    assert rows(counted) == [(7,)] and spark.table("numbers").count() == 1
+    assert spark.sql("SHOW VIEWS").collect() == views and cached.storageLevel.useMemory
+    cached.unpersist()
+
+
 def test_documents_are_read_whole_from_subfolders(spark, folder):
     write_files(folder, {"1.txt": "\ufeff a\r\n", "x=1/deep/-2.txt": "é", "notes.md": "other"})
     assert_rows(
@@ -174,3 +194,49 @@ def test_a_crawl_reaches_batch_folders_below_the_days(spark, folder):
     name = unique_name("landed")
     crawl_json_lines(spark, folder, name)
     assert_rows(spark.table(name).select("id", "batch"), [(0, "first"), (1, "first")])
+
+
+def test_every_crawled_field_is_reachable(spark, folder):
+    odd = '{"@timestamp":"t","kw/h":2,"kw":3,"KW":4,"dt":5,"big":1000000000000000000.0}'
+    many = json.dumps({f"f{n}": n for n in range(10_001)} | {"kw": 6, "huge": 10**40})
+    write_files(folder, {"dt=2026-01-01/a.json": f"{odd}\n{many}"})
+    name = unique_name("wide")
+    types = dict(rows(crawl_json_lines(spark, folder, name).select("column_name", "inferred_type")))
+    assert len(types) == 10_008 and (types["big"], types["huge"]) == ("double", "long")
+    fields = ["`@timestamp`", "`kw/h`", "kw", "_record:KW::int", "_record:dt::int", "f9999"]
+    assert_rows(
+        spark.table(name).selectExpr(*fields),
+        [("t", 2, 3, 4, 5, None), (None, None, 6, None, None, 9999)],
+    )
+
+
+def test_a_lake_is_crawled_and_a_second_crawl_finds_new_partitions_and_columns(spark, folder):
+    def crawl():
+        return crawl_lake(spark, folder, prefix)
+
+    prefix, first, second = unique_name("lake"), date(2026, 1, 1), date(2026, 1, 2)
+    spark.range(2).write.parquet(f"{folder}/meters/site=7")
+    sales = "id,price,at,odd\n1,2,2026-01-01 00:00:00.000000,2026-02-30\n2,1e3,, 5\n"
+    junk = dict.fromkeys(["meters/site=7/half.tmp", "_scratch/a.csv", "manifest.csv"], "x\n1")
+    write_files(folder, {f"sales/day={first}/a.csv": sales} | junk)
+    assert_rows(
+        crawl(),
+        [
+            ("meters", "id", "parquet", "long", False, 2),
+            ("meters", "site", "parquet", "long", True, 2),
+            ("sales", "id", "csv", "long", False, 2),
+            ("sales", "price", "csv", "double", False, 2),
+            ("sales", "at", "csv", "timestamp", False, 1),
+            ("sales", "odd", "csv", "string", False, 2),
+            ("sales", "day", "csv", "date", True, 2),
+        ],
+    )
+
+    spark.range(1).withColumn("kw", F.lit(0.5)).write.parquet(f"{folder}/meters/site=x")
+    write_files(folder, {f"sales/day={second}/a.csv": "note,id\nnew,3\n"})
+    assert crawl().count() == 9
+    assert_rows(spark.table(f"{prefix}meters"), [(0, None, "7"), (1, None, "7"), (0, 0.5, "x")])
+    assert_rows(
+        spark.table(f"{prefix}sales").select("id", "price", "note", "day"),
+        [(1, 2.0, None, first), (2, 1000.0, None, first), (3, None, "new", second)],
+    )
