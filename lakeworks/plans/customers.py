@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeworks.operators.changes import ChangeFeed, snapshots_as_of
 from lakeworks.operators.dedupe import latest_per_key
 from lakeworks.sinks.tables import store
-from lakeworks.sinks.versioned import VersionedTable
+from lakeworks.sinks.merged import MergedTable
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import new_folder
 
@@ -42,12 +42,12 @@ QUALIFY change_id = max(change_id) OVER (PARTITION BY customer_id) AND change_op
 CURRENT_CUSTOMERS_SQL = customers_sql()
 
 
-def customer_table(spark: SparkSession, root: str) -> VersionedTable:
+def customer_table(spark: SparkSession, root: str) -> MergedTable:
     """The stored customer table, into which batches or streams of changes are merged."""
-    return VersionedTable(spark, root, CUSTOMER_FEED.keys, CUSTOMER_FEED.deciding)
+    return MergedTable(spark, root, CUSTOMER_FEED.keys, CUSTOMER_FEED.deciding)
 
 
-def contact_list(table: VersionedTable) -> DataFrame:
+def contact_list(table: MergedTable) -> DataFrame:
     """The contact details of the customers in a stored table, without its tombstones."""
     live = table.read().where(CUSTOMER_FEED.is_live)
     return live.select("customer_id", "change_id", "updated_at", *CONTACT_DETAILS)

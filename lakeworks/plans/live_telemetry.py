@@ -1,18 +1,30 @@
-"""The live tables over the stream of power readings.
+"""The live tables over the streams of power readings.
 
-Meters deliver rows days late and every one must count, so none of these uses a watermark.
+Meters deliver rows days late. Only the closed windows use a watermark; in the other tables every
+row counts, however late.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from lakeworks.operators.sizes import fits_in_broadcast
 from lakeworks.plans.features import ASSET_FEATURES
+from lakeworks.plans.messages import DELIVERED_SCHEMA
 from lakeworks.plans.telemetry import REPORTING_INTERVAL
 from lakeworks.streaming.aggregates import WindowFigures
+from lakeworks.streaming.closed_windows import ClosedWindows
 from lakeworks.streaming.features import LatestFeatures
 from lakeworks.streaming.gaps import GapAlerts
 
+ALLOWED_DELAY = timedelta(hours=6)
+
+_POWER_NAMES = {"row_count": "reading_count", "mean": "avg_power_kw", "peak": "max_power_kw"}
+
 
 def facility_power(spark: SparkSession, root: str) -> WindowFigures:
     """Three-hourly power figures per facility. Maintain them with the readings and the register."""
@@ -29,8 +41,29 @@ def facility_power(spark: SparkSession, root: str) -> WindowFigures:
 
 def read_facility_power(spark: SparkSession, root: str) -> DataFrame:
     """The figures of :func:`facility_power` as they stand."""
-    names = {"row_count": "reading_count", "mean": "avg_power_kw", "peak": "max_power_kw"}
-    return facility_power(spark, root).read().withColumnsRenamed(names)
+    return facility_power(spark, root).read().withColumnsRenamed(_POWER_NAMES)
+
+
+def _closed_power(spark: SparkSession, root: str, delay: timedelta) -> ClosedWindows:
+    schema, columns = f"{DELIVERED_SCHEMA}, facility string", ("facility", "reading_ts", "power_kw")
+    return ClosedWindows(spark, root, schema, *columns, REPORTING_INTERVAL, delay)
+
+
+def close_power_windows(
+    delivered: DataFrame, assets: DataFrame, root: str, delay: timedelta = ALLOWED_DELAY
+) -> DataStreamWriter:
+    """The job that emits each facility's three-hour figures once, from the delivered messages."""
+    sites = assets.select("asset_id", "facility").dropna()
+    placed = delivered.join(F.broadcast(sites) if fits_in_broadcast(sites) else sites, "asset_id")
+    return _closed_power(delivered.sparkSession, root, delay).maintain(placed)
+
+
+def read_closed_power(spark: SparkSession, root: str) -> DataFrame:
+    """What :func:`close_power_windows` has emitted, with how many rows came too late to count."""
+    windows, keys = _closed_power(spark, root, ALLOWED_DELAY), ["facility", "window_start"]
+    late = windows.late_rows().groupBy(keys).agg(F.count("*").alias("late_count"))
+    figures = windows.closed().withColumnsRenamed(_POWER_NAMES)
+    return figures.join(late, keys, "full").fillna(0, ["reading_count", "late_count"])
 
 
 def gap_alerts(spark: SparkSession, root: str) -> GapAlerts:

@@ -17,12 +17,16 @@ from lakeworks.plans.customers import CURRENT_CUSTOMERS_SQL, read_customers
 from lakeworks.sinks.catalog import create_table_as, register_folder
 from lakeworks.sinks.tables import store, write_table
 from lakeworks.sinks.versioned import VersionedTable
-from lakeworks.sources.files import days_between, read_csv, read_days, read_stored
+from lakeworks.sources.csv_files import read_csv
+from lakeworks.sources.files import days_between, read_days, read_stored
 from lakeworks.sources.tables import SCHEMAS, read_table, table_path, table_schema
 from lakeworks.streaming.files import drain, read_file_stream, rows_folder
 from lakeworks.streaming.upserts import upsert_into_days
 from lakeworks.workspace import new_folder, unique_name
 
+# Ids are given out in sequence, so a day's load falls into few ranges of them.
+ORDERS_PER_RANGE = 10_000_000
+
 _STATUS_COLUMNS = ("order_id", "customer_id", "order_total", "updated_at", "status", "load_date")
 
 
@@ -107,7 +111,8 @@ def upsert_new_loads(spark: SparkSession, landing: str, root: str) -> None:
     arrives late cannot revive a cancelled order. Read it with :func:`read_clean_orders`.
     """
     loads = with_order_date(read_file_stream(spark, landing, SCHEMAS["orders_raw"]))
-    drain(upsert_into_days(loads, root, ["order_id"], "order_date", latest_versions))
+    id_range = F.floor(F.col("order_id") / ORDERS_PER_RANGE)
+    drain(upsert_into_days(loads, root, ["order_id"], "order_date", latest_versions, id_range))
 
 
 def read_clean_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +123,11 @@ def read_clean_orders(spark: SparkSession, root: str) -> DataFrame:
     return orders.select("order_id", "customer_id", "order_total", *details)
 
 
-def convert_csv_table(spark: SparkSession, csv_path: str, table: str, output: str) -> DataFrame:
+def convert_csv_table(
+    spark: SparkSession, csv_path: str, table: str, output: str, multi_line: bool = True
+) -> DataFrame:
     """Turn raw CSV orders into a named table of compressed Parquet, stored by order date."""
-    rows = with_order_date(read_csv(spark, csv_path, SCHEMAS["orders_raw"]))
+    rows = with_order_date(read_csv(spark, csv_path, SCHEMAS["orders_raw"], multi_line))
     return create_table_as(rows, table, output, ["order_date"])
 
 

@@ -1,43 +1,31 @@
-"""Parquet tables that change all at once and keep their earlier versions readable."""
+"""Parquet tables that are replaced all at once and keep their earlier versions readable."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeworks.operators.columns import append_batches
-from lakeworks.operators.joins import fits_in_broadcast, join_null_safe
 from lakeworks.sinks.tables import write_table
 from lakeworks.sources.paths import child_names, is_complete
 
-_FULL, _CHANGES = "full", "changes"
-
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table for a single writer, in which every write is a new numbered folder.
+    """A table for a single writer, in which every write is a full copy in a new numbered folder.
 
     A folder counts only once Spark has marked it complete, so readers never see half a write.
-    Nothing is ever removed. Folders before the newest full copy serve only earlier versions.
-
-    ``combine`` folds rows into one per value of ``keys``, and must give the same result in any
-    grouping of the rows. It lets :meth:`merge` write just the batch. Readers fold the pending
-    batches into the last full copy, and after ``fold_every`` batches a new full copy is written.
+    Nothing is ever removed. For tables that change a little at a time, see
+    :class:`lakeworks.sinks.merged.MergedTable`.
     """
 
     spark: SparkSession
     root: str
-    keys: Sequence[str] = ()
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    fold_every: int = 16
 
     def has(self, version: int) -> bool:
         """Whether a version has been written completely."""
-        return any(is_complete(self.spark, self._path(version, kind)) for kind in (_CHANGES, _FULL))
+        return is_complete(self.spark, self._path(version))
 
     def next_version(self) -> int:
         """The number that the next write gets; 0 for a table that was never written."""
@@ -47,56 +35,16 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
-        return self._fold(self._folders(self.next_version() - 1 if version is None else version))
+        version = max(self.next_version() - 1, 0) if version is None else version
+        if not self.has(version):
+            raise FileNotFoundError(f"{self.root} lacks a complete version {version}")
+        return self.spark.read.parquet(self._path(version))
 
     def replace(self, rows: DataFrame) -> int:
         """Write ``rows`` as the next version and return its number. They may read this table."""
         version = self.next_version()
-        write_table(rows, self._path(version, _FULL))
-        return version
-
-    def merge(self, batch: DataFrame, version: int | None = None) -> int:
-        """Fold a batch into the table as the next version. One already there is left as it is."""
-        version = self.next_version() if version is None else version
-        if self.has(version):
-            return version
-        folders = self._folders(version - 1) if version else []
-        rows = self.combine(batch)
-        stored = self.spark.read.parquet(folders[-1]) if folders else rows
-        if misfits := set(rows.dtypes) ^ set(stored.dtypes):
-            raise ValueError(f"the batch and {self.root} differ in the columns {sorted(misfits)}")
-        if 0 < len(folders) <= self.fold_every:
-            write_table(rows, self._path(version, _CHANGES))
-        else:
-            write_table(self._fold(folders, rows) if folders else rows, self._path(version, _FULL))
+        write_table(rows, self._path(version))
         return version
 
-    def _path(self, version: int, kind: str) -> str:
-        return f"{self.root}/v{version:010d}.{kind}"
-
-    def _folders(self, version: int) -> list[str]:
-        """The folders that make up a version, from the newest back to a full copy."""
-        pending = []
-        while is_complete(self.spark, self._path(version, _CHANGES)):
-            pending.append(self._path(version, _CHANGES))
-            version -= 1
-        if not is_complete(self.spark, self._path(version, _FULL)):
-            raise FileNotFoundError(f"{self.root} lacks a complete version {max(version, 0)}")
-        return [*pending, self._path(version, _FULL)]
-
-    def _fold(self, folders: list[str], *more: DataFrame) -> DataFrame:
-        """While the changed keys are few, the rest of the full copy passes through unshuffled."""
-        *pending, full = folders
-        base = self.spark.read.parquet(full)
-        if not pending and not more:
-            return base
-        stored = [self.spark.read.schema(base.schema).parquet(*pending)] if pending else []
-        changes = append_batches([*stored, *more])
-        changed = changes.select(*self.keys)
-        if not fits_in_broadcast(changed):
-            return self.combine(base.unionByName(changes))
-        untouched, touched = (
-            join_null_safe(base, F.broadcast(changed), self.keys, how)
-            for how in ("left_anti", "left_semi")
-        )
-        return untouched.unionByName(self.combine(touched.unionByName(changes)))
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v{version:010d}.full"

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeworks.functions.numbers import nan_to_null
-from lakeworks.functions.times import slot_start
-from lakeworks.sinks.versioned import VersionedTable
+from lakeworks.functions.times import slot_number, slot_start
+from lakeworks.sinks.merged import MergedTable
 from lakeworks.streaming.upserts import merge_stream
 
 
@@ -25,7 +26,7 @@ class WindowFigures:
     """The count, mean and peak of ``value`` for each ``group`` of senders and window of ``time``.
 
     No watermark or state store is needed: each batch is reduced to counts and sums, which merge
-    with the stored ones in any order.
+    with the stored ones in any order. The table has one partition per ``period``.
     """
 
     spark: SparkSession
@@ -35,11 +36,12 @@ class WindowFigures:
     time: str
     value: str
     width: timedelta
+    period: timedelta = timedelta(weeks=1)
 
     @property
-    def _table(self) -> VersionedTable:
-        keys = [self.group, "window_start"]
-        return VersionedTable(self.spark, self.root, keys, lambda rows: _add_up(rows, self.group))
+    def _table(self) -> MergedTable:
+        keys, period = [self.group, "window_start"], slot_number(F.col("window_start"), self.period)
+        return MergedTable(self.spark, self.root, keys, partial(_add_up, key=self.group), period)
 
     def maintain(self, stream: DataFrame, senders: DataFrame) -> DataStreamWriter:
         """The job that keeps the table up to date. ``senders`` gives each sender's group.
@@ -57,7 +59,7 @@ class WindowFigures:
         )
         groups = senders.select(self.sender, self.group).dropna()
 
-        def look_up(batch: DataFrame, version: int) -> DataFrame:
+        def look_up(batch: DataFrame) -> DataFrame:
             return _add_up(batch, self.sender).join(groups, self.sender)
 
         return merge_stream(figures, self._table, look_up)

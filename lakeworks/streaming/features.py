@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakeworks.functions.times import time_literal
 from lakeworks.ml.features import FEATURE_TIME, FeatureSet
-from lakeworks.sinks.versioned import VersionedTable
+from lakeworks.sinks.merged import MergedTable
 from lakeworks.streaming.upserts import merge_stream
 
 
@@ -24,8 +24,8 @@ class LatestFeatures:
     features: FeatureSet
 
     @property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, [self.features.entity], self.features.latest)
+    def _table(self) -> MergedTable:
+        return MergedTable(self.spark, self.root, [self.features.entity], self.features.latest)
 
     def maintain(self, stream: DataFrame, until: datetime | None = None) -> DataStreamWriter:
         """The job that keeps the table up to date. Rows timed after ``until`` are ignored."""

@@ -5,24 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeworks.functions.times import elapsed_hours
-from lakeworks.operators.changes import ChangeFeed
-from lakeworks.operators.sessions import active_spans, merge_spans
-from lakeworks.sinks.versioned import VersionedTable
-from lakeworks.streaming.upserts import merge_stream
+from lakeworks.functions.times import elapsed_hours, interval_literal, slot_number
+from lakeworks.operators.dedupe import dedupe_by_sequence
+from lakeworks.operators.sessions import merge_spans
+from lakeworks.sinks.merged import MergedTable
+from lakeworks.streaming.upserts import for_each_version
 
 
 @dataclass(frozen=True)
 class GapAlerts:
     """An alert for every pause of over ``max_pause`` between two times of a ``key``.
 
-    The table holds each key's unbroken spans, each with the end of the gap that follows it. That
-    is all one needs to place a late row, so old rows are never read again, and a batch writes only
-    the spans and alerts that it adds, changes or withdraws.
+    The table has one partition per ``period``, and in it a row per key with that key's unbroken
+    spans and the alerts that start there. A directory of one row per key lists its periods. A batch
+    thus reads just the periods that it has rows for and their neighbours, however long the history.
     """
 
     spark: SparkSession
@@ -30,36 +30,91 @@ class GapAlerts:
     key: str
     time: str
     max_pause: timedelta
-
-    @property
-    def _feed(self) -> ChangeFeed:
-        return ChangeFeed((self.key, "span_start"), sequence="version", operation="change")
-
-    @property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.root, self._feed.keys, self._feed.deciding)
+    period: timedelta = timedelta(weeks=1)
 
     def maintain(self, stream: DataFrame) -> DataStreamWriter:
         """The job that keeps the alerts up to date. Rows without a key or a time are ignored."""
         times = stream.select(self.key, self.time).dropna()
-        return merge_stream(times, self._table, self._changes)
-
-    def _changes(self, batch: DataFrame, version: int) -> DataFrame:
-        arrived = active_spans(batch, [self.key], self.time, self.max_pause)
-        arrived = arrived.withColumn("gap_end", F.lit(None).cast("timestamp_ntz"))
-        columns = [self.key, "span_start", "span_end", "gap_end"]
-        before = arrived.select(*columns).where(F.lit(False))
-        if version:
-            stored = self._table.read(version - 1).where(self._feed.is_live).select(*columns)
-            before = stored.join(batch.select(self.key).distinct(), self.key, "left_semi")
-
-        spans = arrived.unionByName(before, allowMissingColumns=True)
-        next_start = F.lead("span_start").over(Window.partitionBy(self.key).orderBy("span_no"))
-        after = merge_spans(spans, [self.key], self.max_pause).withColumn("gap_end", next_start)
-        return self._feed.between(before, after.select(*columns), version)
+        return for_each_version(times, self._table, self._apply)
 
     def read(self) -> DataFrame:
         """The alerts that stand: the key, ``gap_start``, ``gap_end`` and ``gap_hours``."""
-        spans = self._table.read().where(self._feed.is_live & F.col("gap_end").isNotNull())
-        hours = elapsed_hours(F.col("span_end"), F.col("gap_end")).alias("gap_hours")
-        return spans.select(self.key, F.col("span_end").alias("gap_start"), "gap_end", hours)
+        return self._table.read().select(self.key, F.inline("alerts"))
+
+    @property
+    def _row_key(self) -> list[str]:
+        return [self.key, "period"]
+
+    @property
+    def _table(self) -> MergedTable:
+        def newest(rows: DataFrame) -> DataFrame:
+            return dedupe_by_sequence(rows, self._row_key, "version")
+
+        return MergedTable(self.spark, self.root, self._row_key, newest, F.col("period"))
+
+    @property
+    def _directory(self) -> MergedTable:
+        def united(rows: DataFrame) -> DataFrame:
+            periods = F.sort_array(F.array_distinct(F.flatten(F.collect_set("periods"))))
+            return rows.groupBy(self.key).agg(periods.alias("periods"))
+
+        return MergedTable(self.spark, f"{self.root}/directory", [self.key], united)
+
+    def _period_of(self, time: str) -> Column:
+        return slot_number(F.col(time), self.period).alias("period")
+
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        # No gap fits inside a slot as wide as the longest pause, so each slot is one span.
+        slot = slot_number(F.col(self.time), self.max_pause).alias("slot")
+        arrived = batch.groupBy(self.key, self._period_of(self.time), slot).agg(
+            F.min(self.time).alias("span_start"), F.max(self.time).alias("span_end")
+        )
+        known = arrived = arrived.drop("slot").withColumn("is_context", F.lit(False)).persist()
+        try:
+            touched = arrived.select(self._row_key).distinct()
+            if version:
+                known = arrived.unionByName(self._stored_around(touched, version - 1))
+            self._directory.merge(touched.withColumn("periods", F.array("period")), version)
+            self._table.merge(self._rows(known, version), version)
+        finally:
+            arrived.unpersist()
+
+    def _stored_around(self, touched: DataFrame, version: int) -> DataFrame:
+        """The spans of the touched periods, and of each key's periods before and after them.
+
+        A period that only comes after one ``is_context``: it ends a gap, but cannot change.
+        """
+        period = F.col("period")
+        before = F.array_max(F.filter("periods", lambda other: other < period))
+        after = F.array_min(F.filter("periods", lambda other: other > period))
+        wanted = (
+            touched.join(self._directory.read(version), self.key, "left")
+            .select(self.key, F.posexplode(F.array(after, period, before)).alias("role", "period"))
+            .dropna()
+            .groupBy(self._row_key)
+            .agg((F.max("role") == 0).alias("is_context"))
+        )
+        periods = [number for (number,) in wanted.select("period").distinct().collect()]
+        stored = self._table.read(version, periods).join(wanted, self._row_key)
+        return stored.select(*self._row_key, F.inline("spans"), "is_context")
+
+    def _rows(self, known: DataFrame, version: int) -> DataFrame:
+        """The table's new rows, from all spans of their periods and of the periods after them."""
+        by_key = known.withColumn("event_count", F.lit(0)).repartition(self.key)
+        spans = merge_spans(by_key, [*self._row_key, "is_context"], self.max_pause)
+
+        start, end = F.col("span_end"), F.col("gap_end")
+        hours = elapsed_hours(start, end).alias("gap_hours")
+        alert = F.struct(start.alias("gap_start"), end, hours)
+        next_start = F.lead("span_start").over(Window.partitionBy(self.key).orderBy("span_start"))
+        is_gap = end - start > interval_literal(self.max_pause)
+        return (
+            spans.withColumn("gap_end", next_start)
+            .where(~F.col("is_context"))
+            .groupBy(self._row_key)
+            .agg(
+                F.collect_list(F.struct("span_start", "span_end")).alias("spans"),
+                F.collect_list(F.when(is_gap, alert)).alias("alerts"),
+            )
+            .withColumn("version", F.lit(version))
+        )

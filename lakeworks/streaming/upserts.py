@@ -6,12 +6,13 @@ import functools
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from lakeworks.sinks.tables import distinct_days, on_days, replace_days, write_table
-from lakeworks.sinks.versioned import VersionedTable
-from lakeworks.sources.files import read_stored
+from lakeworks.operators.joins import lookup_join
+from lakeworks.sinks.merged import MergedTable
+from lakeworks.sinks.tables import distinct_days, replace_days, write_table
+from lakeworks.sources.files import read_days, read_stored
 from lakeworks.sources.paths import child_names, is_complete, make_folder
 from lakeworks.streaming.files import checkpointed, for_each_batch, rows_folder
 
@@ -19,12 +20,10 @@ _PLAN_SCHEMA = "batch_id bigint, days array<date>"
 _START_MARK = "_stream_from_version_"
 
 
-def merge_stream(
-    stream: DataFrame,
-    table: VersionedTable,
-    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, version: batch,
+def for_each_version(
+    stream: DataFrame, table: MergedTable, apply: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Merge each batch, after ``prepare``, into the table as one version.
+    """A job that has ``apply`` turn each batch into the given version of the table.
 
     The version follows from the batch's number, so a batch is applied all or nothing, and a batch
     that is repeated after a stop changes nothing. The table may be filled before the stream first
@@ -40,15 +39,24 @@ def merge_stream(
         make_folder(table.spark, f"{table.root}/{_START_MARK}{version}")
         return version
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         version = first_version() + batch_id
-        if table.has(version):
+        if version < table.next_version():
             # Stateful steps upstream commit their state only if the batch is read.
             batch.write.save(format="noop", mode="overwrite")
         else:
-            table.merge(prepare(batch, version), version)
+            apply(batch, version)
+
+    return checkpointed(stream, table.root).foreachBatch(handle)
+
 
-    return checkpointed(stream, table.root).foreachBatch(merge)
+def merge_stream(
+    stream: DataFrame,
+    table: MergedTable,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataStreamWriter:
+    """Merge each batch, after ``prepare``, into the table. See :func:`for_each_version`."""
+    return for_each_version(stream, table, lambda rows, number: table.merge(prepare(rows), number))
 
 
 def upsert_into_days(
@@ -57,31 +65,43 @@ def upsert_into_days(
     keys: Sequence[str],
     day_column: str,
     combine: Callable[[DataFrame], DataFrame],
+    key_range: Column | None = None,
 ) -> DataStreamWriter:
-    """Upsert a stream into a table of daily folders, rewriting only the days that it touches.
+    """Upsert a stream into a table of daily folders, reading only the days that it touches.
 
-    ``combine`` picks each key's row, which may lie in another day than its predecessor. The new
-    content of the touched days is staged before any folder is replaced, so a batch that stopped
-    halfway is finished from the stage and loses nothing.
+    ``combine`` picks each key's row, which may lie in another day than its predecessor. An index,
+    partitioned by ``key_range`` or else by hash, says in which days a key has been. Only the rows
+    of the batch's keys are combined. The new content of the touched days is staged before any
+    folder is replaced, so a batch that stopped halfway is finished from the stage.
     """
+    spark, schema = stream.sparkSession, stream.schema
     table, stage, plan = rows_folder(root), f"{root}/_stage/rows", f"{root}/_stage/plan"
+    index = MergedTable(spark, f"{root}/key_days", keys, lambda rows: rows.distinct(), key_range)
+
+    def with_keys_of(batch: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, batch.select(*keys), keys, how, null_safe=True)
 
     def stage_days(batch: DataFrame, batch_id: int) -> list:
-        spark = batch.sparkSession
         if is_complete(spark, plan):
             staged = spark.read.schema(_PLAN_SCHEMA).parquet(plan).first()
             if staged.batch_id == batch_id:
                 return staged.days
-        stored = read_stored(spark, table, batch.schema)
-        replaced = stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
-        days = list(distinct_days(batch.unionByName(replaced), day_column))
-        write_table(combine(stored.where(on_days(day_column, days)).unionByName(batch)), stage)
+        if not index.next_version():
+            index.replace(read_stored(spark, table, schema).select(*keys, day_column))
+        known = with_keys_of(batch, index.read(parts=index.parts_of(batch)), "left_semi")
+        candidates = read_days(spark, table, schema, day_column, distinct_days(known, day_column))
+        versions = with_keys_of(batch, candidates, "left_semi").unionByName(batch)
+        days = list(distinct_days(versions, day_column))
+        others = with_keys_of(batch, read_days(spark, table, schema, day_column, days), "left_anti")
+
+        write_table(others.unionByName(combine(versions)), stage)
+        index.merge(batch.select(*keys, day_column))
         note = pa.table({"batch_id": [batch_id], "days": pa.array([days], pa.list_(pa.date32()))})
         write_table(spark.createDataFrame(note), plan)
         return days
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         days = stage_days(batch, batch_id)
-        replace_days(read_stored(batch.sparkSession, stage, batch.schema), table, day_column, days)
+        replace_days(read_stored(spark, stage, schema), table, day_column, days)
 
     return for_each_batch(stream, root, upsert)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lakeworks import workspace
 from lakeworks.functions.times import time_literal
-from lakeworks.sinks import catalog, layout, tables, versioned
+from lakeworks.sinks import catalog, layout, merged, tables
+from lakeworks.sinks.merged import MergedTable
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
 from tests.support import assert_rows, data_files, rows, table, write_files
@@ -134,30 +135,53 @@ def add_up(df):
 
 @pytest.mark.parametrize("few_changes", [True, False])
 def test_versions_stay_readable_and_batches_are_folded(spark, folder, monkeypatch, few_changes):
-    monkeypatch.setattr(versioned, "fits_in_broadcast", lambda df: few_changes)
-    counter = VersionedTable(spark, folder, ["k"], add_up, fold_every=2)
+    monkeypatch.setattr(merged, "fits_in_broadcast", lambda df: few_changes)
+    counter = MergedTable(spark, folder, ["k"], add_up, max_folders=2)
     one = table(spark, "k string, n bigint", [("a", 1)])
     for version in (0, 1, 1, 2, 3, 2, 4):
         counter.merge(one, version)
     assert [rows(counter.read(n)) for n in range(5)] == [[("a", n + 1)] for n in range(5)]
-    kinds = [path.suffix for path in sorted(Path(folder).iterdir())]
-    assert kinds == [".full", ".changes", ".changes", ".full", ".changes"]
+    assert [len(counter.read(n).inputFiles()) for n in range(5)] == [1, 2, 1, 2, 1]
 
 
-def test_a_half_written_version_is_invisible_and_is_redone(spark, folder):
-    counter = VersionedTable(spark, folder, ["k"], add_up)
-    one = table(spark, "k string, n bigint", [("a", 1)])
+def test_small_batches_rewrite_neither_a_large_partition_nor_other_ones(spark, folder):
+    counter = MergedTable(spark, folder, ["k"], add_up, F.col("k") % 2, max_folders=3)
+    counter.merge(spark.range(100_000).selectExpr("id AS k", "id AS n"))
+    before = data_files(folder)
+    for _ in range(12):
+        counter.merge(table(spark, "k bigint, n bigint", [(1, 1)]))
+    written = [name for name in data_files(folder) if name not in before]
+    assert all(name.startswith("_part=1/") for name in written)
+    assert sum(pq.read_metadata(Path(folder, name)).num_rows for name in written) == 12
+    odd_keys = counter.read(parts=[1])
+    assert rows(odd_keys.where("k < 3")) == [(1, 13)] and len(odd_keys.inputFiles()) <= 3
+
+
+def test_a_batch_without_its_commit_mark_never_counts(spark, folder, monkeypatch):
+    counter = MergedTable(spark, folder, ["k"], add_up)
     with pytest.raises(FileNotFoundError):
         counter.read()
-    counter.replace(one)
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    tables.write_table(one, f"{folder}/v0000000001.changes", **unmarked)
+    counter.merge(table(spark, "k string, n bigint", [("a", 1)]))
+    with monkeypatch.context() as patch:
+        patch.setattr(merged, "make_folder", lambda *arguments: None)
+        counter.merge(table(spark, "k string, n bigint", [("a", 5), ("b", 5)]))
     assert counter.next_version() == 1 and rows(counter.read()) == [("a", 1)]
-    assert counter.merge(one) == 1 and rows(counter.read()) == [("a", 2)]
+    assert counter.merge(counter.read()) == 1 and rows(counter.read()) == [("a", 2)]
+
+
+def test_a_half_written_version_is_invisible_and_is_redone(spark, folder):
+    stored, two = VersionedTable(spark, folder), spark.range(2)
+    with pytest.raises(FileNotFoundError):
+        stored.read()
+    stored.replace(spark.range(1))
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    tables.write_table(two, f"{folder}/v0000000001.full", **unmarked)
+    assert stored.next_version() == 1 and stored.read().count() == 1
+    assert stored.replace(two) == 1 and stored.read().count() == 2
 
 
 def test_a_batch_with_other_columns_is_refused(spark, folder):
-    counter = VersionedTable(spark, folder, ["k"], add_up)
+    counter = MergedTable(spark, folder, ["k"], add_up)
     counter.merge(table(spark, "k string, n bigint", [("a", 1)]))
     with pytest.raises(ValueError, match="differ in the columns"):
         counter.merge(table(spark, "k string, n double", [("a", 0.5)]))

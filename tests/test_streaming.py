@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result across deliveries, late rows and repeated batches."""
 
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -8,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeworks.plans import customers, live_telemetry, messages, orders
-from lakeworks.sinks import tables, versioned
+from lakeworks.sinks import merged, tables
 from lakeworks.sources.tables import SCHEMAS
-from lakeworks.streaming import dedupe, delivery, upserts
+from lakeworks.streaming import closed_windows, dedupe, delivery, upserts
 from lakeworks.streaming.files import drain, read_file_stream, rows_folder
 from lakeworks.streaming.ingest import append_stream, ingest_files, replay_stream
 from lakeworks.streaming.watermarks import aggregate_windows, drop_redeliveries
@@ -111,13 +112,14 @@ def test_a_late_change_does_not_undo_a_delete(spark, deliver, root):
     assert_rows(live.select("customer_id", "change_id"), [(2, 8), (3, 7), (4, 4)])
 
 
-def test_a_repeated_batch_is_not_counted_twice(spark, deliver, root, with_one_stop):
+@pytest.mark.parametrize("last_step", ["write_table", "make_folder"])
+def test_a_repeated_batch_is_not_counted_twice(spark, deliver, root, with_one_stop, last_step):
     figures = live_telemetry.facility_power(spark, root)
     register = table(spark, SCHEMAS["assets"], [("A", "MAIN")])
     first = [(1, "A", at(2.5), 1.0), (2, "A", at(900), None)]
     drain(figures.maintain(deliver("power_readings", first), register))
     job = figures.maintain(deliver("power_readings", [(3, "A", at(0), 4.0)]), register)
-    with_one_stop(lambda: drain(job), versioned, "write_table")
+    with_one_stop(lambda: drain(job), merged, last_step)
     assert_rows(figures.read(), [("MAIN", at(0), 2, 2.5, 4.0), ("MAIN", at(900), 1, None, None)])
 
 
@@ -133,7 +135,7 @@ def test_late_readings_split_and_withdraw_alerts(spark, deliver, root, with_one_
     drain(job(0, 6, 20))
     assert_rows(alerts.read(), gaps((0, 6), (6, 20)))
     late = job(3, 12, 24)
-    with_one_stop(lambda: drain(late), versioned, "write_table")
+    with_one_stop(lambda: drain(late), merged, "make_folder")
     assert_rows(alerts.read(), gaps((6, 12), (12, 20), (20, 24)))
     drain(job(-4, 1, 11, 22))
     assert_rows(alerts.read(), gaps((-4, 0), (6, 11), (12, 20)))
@@ -201,5 +203,65 @@ def test_a_stateful_stream_resumes_on_a_table_loaded_at_the_last_moment(
     once = drop_redeliveries(changes, ["change_id"], "updated_at", timedelta(hours=1))
     job = upserts.merge_stream(once, stored)
     stored.replace(table(spark, SCHEMAS["customers_raw"], [(1, 1, "I")]))
-    with_one_stop(lambda: drain(job), versioned, "write_table")
+    with_one_stop(lambda: drain(job), merged, "make_folder")
     assert_rows(customers.contact_list(stored).select("customer_id"), [(1,), (2,)])
+
+
+@contextmanager
+def unreadable(folders):
+    """Spoil the data files of some folders for a while, so that reading one fails."""
+    contents = {file: file.read_bytes() for folder in folders for file in folder.rglob("part-*")}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"spoiled for the test")
+    yield
+    assert set(contents) == {file for folder in folders for file in folder.rglob("part-*")}
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def test_a_batch_of_alerts_touches_only_its_own_weeks(spark, deliver, root):
+    alerts, week = live_telemetry.gap_alerts(spark, root), 7 * 24
+    drain(alerts.maintain(deliver("power_readings", [(0, "A", at(n * week)) for n in range(40)])))
+    weeks = sorted(Path(root).glob("_part=*"))
+    with unreadable(weeks[:19] + weeks[22:]):
+        late = [(0, "A", at(20 * week - 5)), (0, "new", at(20 * week))]
+        drain(alerts.maintain(deliver("power_readings", late)))
+    lengths = alerts.read().groupBy("gap_hours").count()
+    assert_rows(lengths, [(168.0, 38), (163.0, 1), (5.0, 1)])
+
+
+def test_an_upsert_reads_only_the_days_that_it_touches(spark, deliver, folder, root):
+    def load(*versions):
+        deliver("orders_raw", [(n, 1, 1.0, f"{at(24 * day)}", at(day)) for n, day in versions])
+        orders.upsert_new_loads(spark, f"{folder}/in", root)
+
+    load(*[(n, n) for n in range(40)])
+    days = sorted(Path(rows_folder(root)).glob("order_date=*"))
+    with unreadable(days[:7] + days[8:]):
+        load((7, 50), (99, 50))
+    clean = orders.read_clean_orders(spark, root)
+    assert clean.count() == 41 and clean.where("order_id = 7").first().updated_at == at(50)
+
+
+def test_closed_windows_never_change_and_late_rows_are_kept(spark, deliver, root, with_one_stop):
+    width, delay = timedelta(hours=3), timedelta(hours=2)
+    columns = (SCHEMAS["power_readings"], "asset_id", "reading_ts", "power_kw")
+    windows = closed_windows.ClosedWindows(spark, root, *columns, width, delay)
+
+    def job(*readings):
+        return windows.maintain(deliver("power_readings", [(0, *r) for r in readings]))
+
+    drain(job(("A", at(0), 1.0), ("A", at(4.9), None), (None, at(99), 1.0)))
+    assert windows.closed().isEmpty()
+    second = job(("A", at(2), 3.0), ("B", at(5), 7.0))
+    with_one_stop(lambda: drain(second), closed_windows, "overwrite_partitions")
+    emitted = data_files(f"{root}/table=closed")
+    drain(job(("A", at(1), 9.0), ("B", at(3), 1.0), ("B", at(8), 0.0)))
+
+    assert emitted.items() < data_files(f"{root}/table=closed").items()
+    assert_rows(
+        windows.closed(),
+        [("A", at(0), 2, 2.0, 3.0), ("A", at(3), 1, None, None), ("B", at(3), 2, 4.0, 7.0)],
+    )
+    assert rows(windows.late_rows()) == [(0, "A", at(1), 9.0, None, at(0))]
