@@ -7,18 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.governance.access import grants_of_kind
 from lakeworks.ml.finetuning import export_conversations, read_examples
+from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.nested import explode_array
 from lakeworks.operators.skew import spread_small_scan
 from lakeworks.plans.customers import CURRENT_CUSTOMERS_SQL, current_customers, customers_sql
 from lakeworks.plans.privacy import redacted_sql
 from lakeworks.retrieval.corpus import dedupe_documents, split_passages
-from lakeworks.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, embed_passages
+from lakeworks.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, WordCounts, embed_passages
 from lakeworks.retrieval.index import PassageIndex
 from lakeworks.sinks.tables import store
 from lakeworks.sources.files import read_text_files
 from lakeworks.sources.tables import read_table
-from lakeworks.workspace import new_folder
+from lakeworks.workspace import materialize, new_folder
+
+SEARCH_MODEL = WordCounts()
 
 
 def _corpus(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -86,9 +90,10 @@ def build_knowledge_base(
     model: EmbeddingModel = DEFAULT_MODEL,
 ) -> DataFrame:
     """Deduplicate, scrub, split and embed the documents into a stored index that keeps sources."""
-    distinct = dedupe_documents(_corpus(spark, data_dir, "source"), ["source", "text"])
+    corpus = _corpus(spark, data_dir, "source")
+    distinct = materialize(dedupe_documents(corpus, []).select("doc_id"), "distinct_documents")
     index = PassageIndex(spark, output or new_folder(spark, "knowledge_base"), model=model)
-    index.refresh(distinct.drop("copy_count"))
+    index.refresh(lookup_join(corpus, distinct, ["doc_id"], "left_semi"))
     return index.passages().select("doc_id", "chunk_no", "source", "chunk_text", "embedding")
 
 
@@ -100,6 +105,25 @@ FROM ({passages_sql(redacted_sql(_DISTINCT_DOCUMENTS_SQL))})
 """
 
 
+def search_knowledge_base(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: EmbeddingModel = SEARCH_MODEL,
+    hits: int = 5,
+) -> DataFrame:
+    """Answer each benchmark question, for every role, from the passages of its granted sources."""
+    output = output or new_folder(spark, "knowledge_base")
+    build_knowledge_base(spark, data_dir, output, model)
+    questions = read_table(spark, data_dir, "benchmark").withColumnRenamed("item_id", "question_id")
+    grants = grants_of_kind(read_table(spark, data_dir, "access_grants"), "collection", "source")
+    permits = grants.withColumn("source", F.concat(F.lit("src"), "source"))
+    found = PassageIndex(spark, output, model=model).search(questions, permits, "source", hits)
+    passage = ["doc_id", "chunk_no", "source", "chunk_text"]
+    item_id = F.col("question_id").alias("item_id")
+    return found.select("principal", item_id, "hit_no", *passage, "similarity")
+
+
 def refresh_embeddings(
     spark: SparkSession,
     data_dir: str,

@@ -1,33 +1,40 @@
 """Approximate similarity search for batches in which every stored vector is also a question.
 
-Some vectors are drawn as pivots, each the centre of a cell. Every vector joins the cells of its
-nearest few pivots, and only vectors that share a cell are compared. How few is measured, not
-guessed: a handful of questions is answered exactly, and the search uses the least number of cells
-per vector that finds the wanted share of their true neighbours. Clustered data needs very few.
+Each vector lies in one *cell*, and each cell in one *region*. A question picks its nearest
+regions, then the nearest cells in them, and is compared only with the vectors there. How many it
+picks is measured, not guessed: a handful of questions is answered exactly, and the search probes
+just widely enough to find the wanted share of their true neighbours. Clustered data needs little.
+
+Every level is a distributed join in tiles, so neither vectors nor centres have to fit one machine.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import MAX_BROADCAST_BYTES, salted_join
+from lakeworks.operators.joins import lookup_join, salted_join
 from lakeworks.operators.ranking import top_n_per_group
-from lakeworks.operators.skew import spread_small_scan
 from lakeworks.retrieval.search import TILE_ROWS, match_in_tiles, nearest_vectors, rank_hits
-from lakeworks.retrieval.vectors import MAX_SCORES_AT_ONCE, unit_rows
+from lakeworks.retrieval.vectors import is_usable
 from lakeworks.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 TRIAL_QUESTIONS = 256
 
-# With this many pivots per root of the vector count, placing the vectors costs about as much as
-# comparing them within their cells.
-PIVOTS_PER_ROOT = 4
+
+class _Index(NamedTuple):
+    """Three levels of rows with ``vec_id`` and ``embedding``. The lower two name a ``parent``."""
+
+    regions: DataFrame
+    cells: DataFrame
+    members: DataFrame
+    tile_rows: int
 
 
 def approximate_neighbours(
@@ -36,8 +43,8 @@ def approximate_neighbours(
     """For every ``vec_id``, as ``question_id``, ``count`` similar other vectors.
 
     About ``recall`` of the hits are true nearest neighbours, and every ``similarity`` is exact. A
-    question that finds too few in its cells is answered by exact search. Copies of one vector are
-    searched once, however many there are.
+    question that finds too few probes ever more widely. Copies of one vector are searched once,
+    however many there are.
     """
     digests = [F.lpad(F.hex(F.xxhash64(F.lit(seed), "embedding")), 16, "0") for seed in (1, 2)]
     named = vectors.select("vec_id", "embedding", F.unhex(F.concat(*digests)).alias("question_id"))
@@ -65,76 +72,118 @@ def approximate_neighbours(
 def _search(stored: DataFrame, count: int, recall: float, tile_rows: int) -> DataFrame:
     """The hits of each distinct vector, itself included."""
     questions = stored.where(F.col("copy_no") == 1)
-    distinct, dimensions = questions.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
-    if distinct <= TRIAL_QUESTIONS:
-        return nearest_vectors(questions, stored, count)
-
-    cells = min(PIVOTS_PER_ROOT * math.isqrt(distinct), MAX_BROADCAST_BYTES // (4 * dimensions))
-    pivots = unit_rows(_draw(questions, cells / distinct, seed=1)["embedding"]).astype(np.float32)
-    trial = _draw(questions, TRIAL_QUESTIONS / distinct, seed=2)
-    cells_per_vector = _cells_needed(trial, stored, pivots, count, recall)
-    placed = materialize(_place(spread_small_scan(stored), pivots, cells_per_vector), "cells")
-    candidates = _match_within_cells(placed, count, tile_rows)
-    hits = materialize(rank_hits(candidates, ["question_id"], count), "hits")
-
-    served = hits.where(F.col("hit_no") == count).select("question_id")
-    unserved = questions.join(served, "question_id", "left_anti")
-    if unserved.isEmpty():
-        return hits
-    exact = nearest_vectors(unserved, stored, count)
-    return hits.join(served, "question_id", "left_semi").unionByName(exact)
-
-
-def _draw(questions: DataFrame, share: float, seed: int) -> pa.Table:
-    """About the given share of the distinct vectors; the same ones in any row order."""
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "question_id"), F.lit(2**52)) < share * 2**52
-    chosen = questions.where(drawn).select("question_id", "embedding")
-    return chosen.toArrow().sort_by("question_id")
-
-
-def _cells_needed(
-    trial: pa.Table, stored: DataFrame, pivots: np.ndarray, count: int, recall: float
-) -> int:
-    """The least number of cells per vector at which ``recall`` of the trial's true pairs meet."""
-    truth = nearest_vectors(stored.sparkSession.createDataFrame(trial), stored, count)
-    # The broadcast has at most ``count`` rows for each trial question.
-    wanted = F.broadcast(truth.select(F.col("question_id").alias("asked"), "vec_id"))
-    pairs = stored.join(wanted, "vec_id").where(F.col("asked") != F.col("question_id")).toArrow()
-    if not pairs.num_rows:
-        return 1
-    asked = trial["embedding"].take(pc.index_in(pairs["asked"], trial["question_id"]))
-    needed = []
-    for pair in zip(unit_rows(asked), unit_rows(pairs["embedding"])):
-        ranks = [np.argsort(np.argsort(-(pivots @ vector.astype(np.float32)))) for vector in pair]
-        needed.append(np.maximum(*ranks).min() + 1)
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _place(stored: DataFrame, pivots: np.ndarray, cell_count: int) -> DataFrame:
-    """Add ``cells``, the numbers of each vector's nearest pivots."""
-    shared = stored.sparkSession.sparkContext.broadcast(pivots)
-
-    def nearest(vectors: np.ndarray) -> np.ndarray:
-        ranked = np.argpartition(vectors @ shared.value.T, -cell_count)
-        return ranked[:, -cell_count:].astype(np.int32)
-
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(embeddings: pa.Array) -> pa.Array:
-        matrix = unit_rows(embeddings).astype(np.float32)
-        parts = math.ceil(len(matrix) * len(shared.value) / MAX_SCORES_AT_ONCE)
-        cells = np.concatenate([nearest(part) for part in np.array_split(matrix, parts)])
-        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * cell_count
-        return pa.ListArray.from_arrays(offsets, cells.ravel())
-
-    return stored.withColumn("cells", nearest_pivots("embedding"))
-
-
-def _match_within_cells(placed: DataFrame, count: int, tile_rows: int) -> DataFrame:
-    members = placed.withColumn("cell", F.explode("cells")).drop("cells")
-    # There is one size per pivot, which bounds the broadcast.
-    sizes = members.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    members = members.join(F.broadcast(sizes), "cell")
-    tiles = F.col("tiles")
-    found = match_in_tiles(members.where("copy_no = 1"), members, ["cell"], tiles, tiles, count)
-    # Two vectors may share several cells. This shuffle serves the ranking that follows as well.
-    return found.repartition("question_id").distinct()
+    index = _build_index(stored, questions, tile_rows)
+    regions, cells = _probes_needed(index, questions, count, recall)
+    wanted, answers = min(count, stored.count()), None
+    while True:
+        visited = _nearest_cells(index, questions, regions, cells)
+        hits = materialize(_descend(questions, visited, index.members, count, tile_rows), "hits")
+        served = hits.where(F.col("hit_no") == wanted).select("question_id")
+        complete = hits.join(served, "question_id", "left_semi")
+        answers = complete if answers is None else answers.unionByName(complete)
+        questions = questions.join(served, "question_id", "left_anti")
+        if questions.isEmpty():
+            return answers
+        regions, cells = 2 * regions, max(2 * cells, wanted)
+
+
+def _build_index(stored: DataFrame, distinct: DataFrame, tile_rows: int) -> _Index:
+    """Draw about n^(1/3) vectors as the pivots of regions, and n^(2/3) as those of cells."""
+    draw = F.shiftrightunsigned(F.xxhash64("question_id"), 11) / 2.0**53
+    size, dimensions, lowest = distinct.agg(
+        F.count("*"), F.max(F.array_size("embedding")), F.min(draw)
+    ).first()
+
+    def is_drawn(power: float) -> Column:
+        return (F.col("copy_no") == 1) & (draw <= max(max(size, 1) ** (power - 1), lowest or 0))
+
+    def placed(hits: DataFrame, name: str) -> DataFrame:
+        return hits.select("question_id", F.col("vec_id").alias(name))
+
+    regions = materialize(stored.where(is_drawn(1 / 3)).select("vec_id", "embedding"), "regions")
+    homes = placed(_nearest_regions(distinct, regions, 1, tile_rows), "parent")
+    # Rounding must not move a pivot into the region of its twin and leave its own without cells.
+    own = F.when(is_drawn(1 / 3), F.col("vec_id")).otherwise(F.col("parent"))
+    settled = materialize(distinct.join(homes, "question_id").withColumn("parent", own), "homes")
+
+    pivots = settled.where(is_drawn(2 / 3))
+    cell_of = placed(_match_by_parent(settled, pivots, 1, tile_rows), "parent")
+    members = materialize(stored.join(cell_of, "question_id"), "cell_members")
+    cells = _centres(members, dimensions or 1).join(pivots, "vec_id")
+    cells = cells.select("vec_id", "parent", F.coalesce("centre", "embedding").alias("embedding"))
+    return _Index(regions, materialize(cells, "cells"), members, tile_rows)
+
+
+def _centres(members: DataFrame, dimensions: int) -> DataFrame:
+    """The mean direction of each cell, which guides questions better than its pivot does."""
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    scaled = members.select("parent", length.alias("length"), F.posexplode("embedding"))
+    # Whole numbers add up alike in any order.
+    steps = F.round(F.col("col") / F.col("length") * 2**20).cast("bigint")
+    sums = scaled.groupBy("parent", "pos").agg(F.sum(steps).cast("float").alias("total"))
+    centre = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
+    centres = sums.groupBy(F.col("parent").alias("vec_id")).agg(centre.alias("centre"))
+    usable = F.when(is_usable(F.col("centre"), dimensions), F.col("centre"))
+    return centres.withColumn("centre", usable)
+
+
+def _probes_needed(
+    index: _Index, questions: DataFrame, count: int, recall: float
+) -> tuple[int, int]:
+    """How many regions, and cells in them, hold ``recall`` of the trial's true neighbours."""
+    trial = questions.orderBy(F.xxhash64(F.lit(1), "question_id")).limit(TRIAL_QUESTIONS)
+    trial = materialize(trial, "trial_questions")
+    found = materialize(nearest_vectors(trial, index.members, count), "trial_hits")
+    homes = index.members.select("vec_id", F.col("question_id").alias("own"), "parent")
+    cells = lookup_join(homes, found, ["vec_id"], "inner").where("own != question_id")
+    cells = cells.select("question_id", F.col("parent").alias("vec_id"))
+    regions = cells.join(index.cells, "vec_id").selectExpr("question_id", "parent AS vec_id")
+
+    def depth(wanted: DataFrame, ranked: DataFrame, share: float, everything: int) -> int:
+        ranks = wanted.join(ranked, ["question_id", "vec_id"], "left").select("hit_no").collect()
+        needed = sorted(rank or everything for (rank,) in ranks) or [1]
+        return needed[math.ceil(share * len(needed)) - 1]
+
+    n_regions, n_cells = index.regions.count(), index.cells.count()
+    all_regions = _nearest_regions(trial, index.regions, n_regions, index.tile_rows)
+    region_probes = depth(regions, all_regions, (2 + recall) / 3, n_regions)
+    all_cells = _nearest_cells(index, trial, region_probes, n_cells)
+    cell_probes = depth(cells, all_cells, recall, n_cells)
+    figures = (region_probes, n_regions, cell_probes, n_cells)
+    logger.info("probing %d of %d regions and %d of %d cells", *figures)
+    return region_probes, cell_probes
+
+
+def _nearest_regions(
+    questions: DataFrame, regions: DataFrame, count: int, tile_rows: int
+) -> DataFrame:
+    tiles = [F.lit(rows.count() // tile_rows + 1) for rows in (questions, regions)]
+    return rank_hits(match_in_tiles(questions, regions, [], *tiles, count), ["question_id"], count)
+
+
+def _nearest_cells(index: _Index, questions: DataFrame, regions: int, cells: int) -> DataFrame:
+    visited = _nearest_regions(questions, index.regions, regions, index.tile_rows)
+    return _descend(questions, visited, index.cells, cells, index.tile_rows)
+
+
+def _descend(
+    questions: DataFrame, visited: DataFrame, children: DataFrame, count: int, tile_rows: int
+) -> DataFrame:
+    """Each question's nearest ``count`` among the children of the nodes that it has visited."""
+    parents = materialize(visited.select("question_id", F.col("vec_id").alias("parent")), "visits")
+    visits = parents.join(questions.select("question_id", "embedding"), "question_id")
+    return _match_by_parent(visits, children, count, tile_rows)
+
+
+def _match_by_parent(
+    visits: DataFrame, children: DataFrame, count: int, tile_rows: int
+) -> DataFrame:
+    """A parent with many visits or many children is shared among tasks, tile by tile."""
+    sizes = [
+        rows.groupBy("parent").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        for rows, name in ((visits, "visit_tiles"), (children, "child_tiles"))
+    ]
+    tiles = materialize(sizes[0].join(sizes[1], "parent"), "tiles")
+    sides = [lookup_join(rows, tiles, ["parent"], "inner") for rows in (visits, children)]
+    found = match_in_tiles(*sides, ["parent"], F.col("visit_tiles"), F.col("child_tiles"), count)
+    return rank_hits(found, ["question_id"], count)

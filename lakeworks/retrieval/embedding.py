@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
@@ -48,13 +49,40 @@ class HashedWords:
         words = pc.utf8_trim(pc.utf8_lower(coded.dictionary), ".,;:!?\"'()")
         hashes = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
         slots, signs = (hashes % self.dimensions).astype(int), np.where(hashes >> 63, -1.0, 1.0)
-        word, row = coded.indices.to_numpy(), pc.list_parent_indices(tokens).to_numpy()
-        cells = len(texts) * self.dimensions
-        counts = np.bincount(row * self.dimensions + slots[word], signs[word], cells)
-        vectors = counts.reshape(len(texts), self.dimensions)
+        vectors = _add_up_words(tokens, coded, slots, signs, self.dimensions)
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
+@dataclass(frozen=True)
+class WordCounts:
+    """Plain counts of the lower-cased words by their CRC-32, which any system can reproduce."""
+
+    dimensions: int = 256
+
+    @property
+    def name(self) -> str:
+        return f"word-counts-{self.dimensions}"
+
+    def load(self) -> Encoder:
+        return self._encode
+
+    def _encode(self, texts: list[str]) -> np.ndarray:
+        tokens = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        coded = pc.list_flatten(tokens).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        slots = np.array([zlib.crc32(word.lower().encode()) for word in words]) % self.dimensions
+        is_word = np.array([word != "" for word in words])
+        return _add_up_words(tokens, coded, slots, is_word, self.dimensions)
+
+
+def _add_up_words(
+    tokens: pa.ListArray, coded: pa.DictionaryArray, slots: np.ndarray, gains: np.ndarray, size: int
+) -> np.ndarray:
+    """One vector per list of tokens, to which each adds its word's gain at its word's slot."""
+    word, row = coded.indices.to_numpy(), pc.list_parent_indices(tokens).to_numpy()
+    return np.bincount(row * size + slots[word], gains[word], len(tokens) * size).reshape(-1, size)
+
+
 DEFAULT_MODEL = HashedWords()
 
 

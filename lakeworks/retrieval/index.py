@@ -4,41 +4,39 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeworks.functions.text import split_words
 from lakeworks.governance.sensitive import redact
 from lakeworks.operators.columns import append_batches
-from lakeworks.operators.joins import join_with_indicator, lookup_join
+from lakeworks.operators.dedupe import latest_per_key
+from lakeworks.operators.joins import lookup_join
 from lakeworks.retrieval.corpus import split_passages
 from lakeworks.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, embed_passages
-from lakeworks.sinks.versioned import VersionedTable
+from lakeworks.retrieval.search import nearest_permitted_vectors
+from lakeworks.retrieval.vectors import is_usable
+from lakeworks.sinks.merged import MergedTable
 from lakeworks.workspace import materialize
 
-_BOOKKEEPING = ("fingerprint", "embedded_in")
-
-
-def _one_row_per_document(index: DataFrame) -> DataFrame:
-    return index.where(F.col("chunk_no").isNull() | (F.col("chunk_no") == 0))
-
 
 @dataclass(frozen=True)
 class PassageIndex:
     """The passages of documents that have a unique ``key``, a ``text`` and any other columns.
 
-    The other columns, such as a source for access control, stay with each passage. Every row has a
-    fingerprint of its whole document and the model. A document without words is remembered by a
-    row without a passage.
+    The other columns, such as a source for access control, stay with each passage. A document
+    without words, like a deleted one, is remembered by a row without a passage.
+
+    Changes are found by digests of the unscrubbed documents, which would let a reader confirm a
+    guess at a redacted value. They are therefore kept outside the index, in the folder ``ledger``,
+    by default ``<root>.restricted``. Guard it like the raw documents; searching does not need it.
     """
 
     spark: SparkSession
     root: str
     key: str = "doc_id"
     model: EmbeddingModel = DEFAULT_MODEL
-
-    @property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.root)
+    ledger: str | None = None
 
     def exists(self) -> bool:
         """Whether the index has been built."""
@@ -46,51 +44,106 @@ class PassageIndex:
 
     def passages(self) -> DataFrame:
         """The current passages with their vectors."""
-        return self._table.read().where(F.col("chunk_no").isNotNull()).drop(*_BOOKKEEPING)
+        return self._table.read().where(F.isnotnull("chunk_no")).drop("embedded_in", "is_deleted")
 
-    def refresh(self, documents: DataFrame) -> int:
-        """Make the index hold exactly these documents, and return its new version.
+    def search(
+        self, questions: DataFrame, permits: DataFrame, scope: str, count: int, places: int = 6
+    ) -> DataFrame:
+        """For each principal and question, the most similar passages among those it may see.
 
-        Only new and changed documents are scrubbed, split and embedded. The others keep their
-        vectors. Just the fingerprints are compared, so while the changes are few, no text or
-        vector is shuffled. Readers see the old index until the new one is complete.
+        Questions have a ``question_id`` and a ``text``, which is embedded whole with the index's
+        model. ``permits`` lists distinct pairs of ``principal`` and a value of the passages' column
+        ``scope``. Hits rank by ``similarity``, rounded to ``places``, then by key and ``chunk_no``.
         """
-        version = self._table.next_version()
-        content = F.concat(F.to_json(F.struct(*documents.drop("text").columns)), "text")
-        fingerprint = F.unhex(F.sha2(F.concat(F.lit(self.model.name), content), 256))
-        wanted = documents.dropna(subset=["text"]).withColumn("fingerprint", fingerprint)
-        if not version:
-            return self._table.replace(self._embed(wanted, version))
-        stored = self._table.read(version - 1)
-        sides = [df.select("fingerprint") for df in (_one_row_per_document(stored), wanted)]
-        compared = join_with_indicator(*sides, ["fingerprint"])
-        differing = compared.where(F.col("match_side") != "both").select("fingerprint")
-        differing = materialize(differing, "index_changes")
-        kept = lookup_join(stored, differing, ["fingerprint"], "left_anti")
-        new = self._embed(lookup_join(wanted, differing, ["fingerprint"], "left_semi"), version)
-        return self._table.replace(append_batches([new, kept]).select(*new.columns))
+        passage = [self.key, "chunk_no"]
+        usable = is_usable(F.col("embedding"), self.model.dimensions)
+        worded = questions.where(split_words(F.col("text")).isNotNull())
+        asked = materialize(embed_passages(worded, self.model, "text"), "questions").where(usable)
+        stored = self.passages()
+        vectors = stored.where(usable).select(
+            F.struct(*passage).alias("vec_id"), F.col(scope).alias("collection"), "embedding"
+        )
+        granted = permits.withColumnRenamed(scope, "collection")
+        hits = nearest_permitted_vectors(asked, vectors, granted, count, places)
+        hits = materialize(hits.select("*", "vec_id.*").drop("vec_id"), "hits")
+        return lookup_join(stored.drop("embedding"), hits, passage, "inner")
 
-    def _embed(self, documents: DataFrame, version: int) -> DataFrame:
-        passages = split_passages(redact(documents, "text"), keep_empty=True)
-        embedded = embed_passages(passages.drop("redaction_count", "word_count"), self.model)
-        return embedded.withColumn("embedded_in", F.lit(version))
-
-    def changes(self, version: int) -> DataFrame:
-        """What the refresh to ``version`` did with each document, read from the stored index."""
-        after = self._table.read(version)
-        before = self._table.read(version - 1) if version else after.where(F.lit(False))
-        is_passage = F.col("chunk_no").isNotNull()
-        new = after.groupBy(self.key, F.col("fingerprint").alias("new")).agg(
+    def refresh(self, documents: DataFrame) -> int | None:
+        """Make the index hold exactly these documents. Returns its new version, if it needed one.
+
+        Only new and changed documents are scrubbed, split, embedded and written. Readers see the
+        old index until the new one is complete.
+        """
+        version, wanted = self._table.next_version(), documents.dropna(subset=["text"])
+        content = F.concat(F.to_json(F.struct(*wanted.drop("text").columns)), "text")
+        digest = F.unhex(F.sha2(F.concat(F.lit(self.model.name), content), 256))
+        digests = wanted.select(self.key, digest.alias("digest"))
+        everything = self._embed(wanted, version)
+        is_first = not (version and self._ledger.next_version())
+        if is_first or everything.dtypes != self._table.read(parts=[]).dtypes:
+            self._note(digests, version)
+            return self._table.replace(everything)
+
+        # A digest counts only for the version that it was noted for, so a refresh that stopped
+        # between its two writes misleads no later one.
+        indexed = self._documents(version - 1)
+        known = indexed.join(self._ledger.read(), [self.key, "embedded_in"], "left")
+        compared = known.withColumnRenamed("digest", "known").join(digests, self.key, "full")
+        differing = compared.where(~(F.col("known") == F.col("digest")).eqNullSafe(True))
+        changes = self._note(differing.select(self.key, "digest"), version)
+        if changes.isEmpty():
+            return None
+        changed = lookup_join(wanted, changes.select(self.key), [self.key], "left_semi")
+        deleted = changes.where(F.isnull("digest")).select(self.key, "embedded_in")
+        rows = [self._embed(changed, version), deleted.withColumn("is_deleted", F.lit(True))]
+        return self._table.merge(append_batches(rows))
+
+    def changes(self, version: int | None) -> DataFrame:
+        """What the refresh that returned ``version`` did with each document, as it is stored."""
+        after = self._table.next_version() - 1 if version is None else version
+        before = after if version is None else version - 1
+        is_new, is_passage = F.col("embedded_in") > before, F.isnotnull("chunk_no")
+        current = self._table.read(after).where("NOT is_deleted")
+        new = current.groupBy(self.key, is_new.alias("is_new")).agg(
             F.count_if(is_passage).alias("chunk_count"),
-            F.count_if(is_passage & (F.col("embedded_in") == version)).alias("embedded_count"),
+            F.count_if(is_passage & is_new).alias("embedded_count"),
         )
-        old = _one_row_per_document(before).select(self.key, F.col("fingerprint").alias("old"))
+        old = self._documents(max(before, 0)).where(F.lit(before >= 0))
         action = (
-            F.when(F.col("old").isNull(), "added")
-            .when(F.col("new").isNull(), "deleted")
-            .when(F.col("old") == F.col("new"), "unchanged")
-            .otherwise("changed")
+            F.when(F.isnull("embedded_in"), "added")
+            .when(F.isnull("is_new"), "deleted")
+            .when(F.col("is_new"), "changed")
+            .otherwise("unchanged")
         )
         counts = ["chunk_count", "embedded_count"]
         report = old.join(new, self.key, "full").fillna(0, counts)
         return report.select(self.key, action.alias("refresh_action"), *counts)
+
+    @property
+    def _table(self) -> MergedTable:
+        def newest(rows: DataFrame) -> DataFrame:
+            rank = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("embedded_in")))
+            return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+        return MergedTable(self.spark, self.root, [self.key], newest)
+
+    @property
+    def _ledger(self) -> MergedTable:
+        folder, keys = self.ledger or f"{self.root.rstrip('/')}.restricted", [self.key]
+        return MergedTable(self.spark, folder, keys, lambda df: latest_per_key(df, keys, ["entry"]))
+
+    def _documents(self, version: int) -> DataFrame:
+        firsts = self._table.read(version).where("NOT is_deleted AND coalesce(chunk_no, 0) = 0")
+        return firsts.select(self.key, "embedded_in")
+
+    def _note(self, digests: DataFrame, version: int) -> DataFrame:
+        """Enter digests in the ledger, and return them as stored. Null marks a deletion."""
+        entry = self._ledger.next_version()
+        stamps = {"embedded_in": F.lit(version), "entry": F.lit(entry)}
+        self._ledger.merge(digests.withColumns(stamps))
+        return self._ledger.read().where(F.col("entry") == entry)
+
+    def _embed(self, documents: DataFrame, version: int) -> DataFrame:
+        passages = split_passages(redact(documents, "text"), keep_empty=True)
+        embedded = embed_passages(passages.drop("redaction_count", "word_count"), self.model)
+        return embedded.withColumns({"embedded_in": F.lit(version), "is_deleted": F.lit(False)})

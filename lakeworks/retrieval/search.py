@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeworks.operators.joins import MAX_BROADCAST_BYTES, lookup_join
+from lakeworks.operators.joins import lookup_join
 from lakeworks.operators.ranking import top_n_per_group
+from lakeworks.operators.sizes import MAX_BROADCAST_BYTES
 from lakeworks.retrieval.vectors import best_matches
 
 TILE_ROWS = 16_384
@@ -36,18 +37,24 @@ def nearest_vectors(questions: DataFrame, vectors: DataFrame, count: int) -> Dat
 
 
 def nearest_permitted_vectors(
-    questions: DataFrame, vectors: DataFrame, permits: DataFrame, count: int
+    questions: DataFrame,
+    vectors: DataFrame,
+    permits: DataFrame,
+    count: int,
+    places: int | None = None,
 ) -> DataFrame:
     """For each principal and question, the most similar vectors among those it may see.
 
     Vectors belong to a ``collection``, and ``permits`` lists distinct pairs of ``principal`` and
     ``collection``. The best are kept per collection, so a forbidden vector never takes a place, and
-    a vector is scored once however many principals may see it.
+    a vector is scored once however many principals may see it. With ``places``, similarities are
+    rounded before they are ranked.
     """
     granted = permits.select("collection").distinct()
     stored = vectors.select("vec_id", "collection", "embedding")
     visible = lookup_join(stored, granted, ["collection"], "left_semi")
-    best = rank_hits(shortlist(questions, visible, count), ["question_id", "collection"], count)
+    candidates = shortlist(questions, visible, count, places=places)
+    best = rank_hits(candidates, ["question_id", "collection"], count)
     offered = lookup_join(best.drop("hit_no"), permits, ["collection"], "inner")
     return rank_hits(offered.drop("collection"), ["principal", "question_id"], count)
 
@@ -58,6 +65,7 @@ def shortlist(
     count: int,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
     tile_rows: int = TILE_ROWS,
+    places: int | None = None,
 ) -> DataFrame:
     """Candidates that include each question's best ``count``, per collection if there are any.
 
@@ -68,12 +76,12 @@ def shortlist(
     asked, values = questions.agg(F.count("*"), F.sum(F.array_size("embedding"))).first()
     if 8 * (values or 0) > max_broadcast_bytes:
         tiles = [F.lit(max(1, math.ceil(rows / tile_rows))) for rows in (asked, vectors.count())]
-        return match_in_tiles(questions, vectors, [], *tiles, count)
+        return match_in_tiles(questions, vectors, [], *tiles, count, places)
     shared = vectors.sparkSession.sparkContext.broadcast(questions.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _match(shared.value, pa.table(batch), count).to_batches()
+            yield from _match(shared.value, pa.table(batch), count, places).to_batches()
 
     return vectors.mapInArrow(scan, _hit_schema(questions, vectors))
 
@@ -85,6 +93,7 @@ def match_in_tiles(
     question_tiles: Column,
     vector_tiles: Column,
     count: int,
+    places: int | None = None,
 ) -> DataFrame:
     """Match the questions and vectors that share the ``within`` columns, in tiles of bounded size.
 
@@ -113,23 +122,23 @@ def match_in_tiles(
     )
 
     def match(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        return _match(asked, stored.select(carried), count)
+        return _match(asked, stored.select(carried), count, places)
 
     pairs = asking.groupBy(*tile).cogroup(answering.groupBy(*tile))
     return pairs.applyInArrow(match, _hit_schema(questions, vectors.select(*carried)))
 
 
-def _match(questions: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
+def _match(questions: pa.Table, vectors: pa.Table, count: int, places: int | None) -> pa.Table:
     if not questions.num_rows or not vectors.num_rows:
         fields = [questions.field("question_id"), *vectors.drop_columns("embedding").schema]
         return pa.schema([*fields, ("similarity", pa.float64())]).empty_table()
     if "collection" not in vectors.column_names:
-        return best_matches(questions, vectors, count)
+        return best_matches(questions, vectors, count, places)
     vectors = vectors.sort_by("collection")
     names = vectors["collection"].to_numpy()
     _, starts, sizes = np.unique(names, return_index=True, return_counts=True)
     parts = (vectors.slice(start, size) for start, size in zip(starts, sizes))
-    return pa.concat_tables(best_matches(questions, part, count) for part in parts)
+    return pa.concat_tables(best_matches(questions, part, count, places) for part in parts)
 
 
 def _hit_schema(questions: DataFrame, vectors: DataFrame) -> StructType:

@@ -29,22 +29,27 @@ def unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))
 
 
-def best_matches(questions: pa.Table, vectors: pa.Table, count: int) -> pa.Table:
+def best_matches(
+    questions: pa.Table, vectors: pa.Table, count: int, places: int | None = None
+) -> pa.Table:
     """Each question's ``count`` most similar vectors, ties to the lowest ``vec_id``.
 
     The result has ``question_id``, the vectors' other columns and the cosine ``similarity``. That
     is recomputed pair by pair, so equal pairs score exactly alike in whichever tile they meet.
+    With ``places``, it is rounded before it is ranked.
     """
     vectors = vectors.sort_by("vec_id")
     asked, stored = unit_rows(questions["embedding"]), unit_rows(vectors["embedding"])
     step, last = max(1, MAX_SCORES_AT_ONCE // len(stored)), min(count, len(stored))
-    found = []
+    found, margin = [], _SHORTLIST_MARGIN + (0 if places is None else 10.0**-places)
     for start in range(0, len(asked), step):
         rough = asked[start : start + step] @ stored.T
-        floor = np.partition(rough, -last, axis=1)[:, -last, None] - _SHORTLIST_MARGIN
+        floor = np.partition(rough, -last, axis=1)[:, -last, None] - margin
         question, vector = np.nonzero(rough >= floor)
         question += start
         similarity = _pair_scores(asked, stored, question, vector)
+        if places is not None:
+            similarity = np.floor(similarity * 10**places + 0.5) / 10**places
         order = np.lexsort((vector, -similarity, question))
         best = order[np.arange(len(order)) - np.searchsorted(question, question) < count]
         found.append((question[best], vector[best], similarity[best]))

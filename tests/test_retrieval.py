@@ -1,3 +1,4 @@
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +13,7 @@ from lakeworks.retrieval.embedding import HashedWords, embed_passages
 from lakeworks.retrieval.index import PassageIndex
 from lakeworks.retrieval.search import nearest_permitted_vectors, rank_hits, shortlist
 from lakeworks.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, rows, table
+from tests.support import assert_matches_sql, assert_rows, data_files, rows, run_sql, table
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,59 @@ def test_documents_can_gain_and_lose_columns(spark, folder):
         assert_rows(origins, version.drop("text"))
 
 
+def test_a_refresh_writes_only_the_changed_documents(spark, folder):
+    index, corpus = PassageIndex(spark, folder), spark.range(50).selectExpr("id doc_id", "'a' text")
+    index.refresh(corpus)
+    built = data_files(folder)
+    assert index.refresh(corpus) is None and data_files(folder) == built
+    index.refresh(corpus.withColumn("text", F.expr("if(doc_id = 7, 'b', text)")))
+    [(added, _)] = data_files(folder).items() - built.items()
+    assert spark.read.parquet(f"{folder}/{added}").first().doc_id == 7
+    assert built.items() < data_files(folder).items() and index.passages().count() == 50
+
+
+def test_nothing_in_the_index_depends_on_a_redacted_value(spark, folder):
+    # The numbers are made up for the test.
+    for ssn in ("123-45-6789", "321-54-9876"):
+        note = table(spark, "doc_id int, text string", [(1, f"my ssn is {ssn} thanks")])
+        PassageIndex(spark, f"{folder}/{ssn}").refresh(note)
+    one, other = (spark.read.parquet(f"{folder}/{ssn}") for ssn in ("123-45-6789", "321-54-9876"))
+    assert rows(one.drop("_run")) == rows(other.drop("_run"))
+
+
+def test_a_refresh_that_stopped_after_its_ledger_misleads_no_later_one(spark, folder):
+    def refresh(text, value):
+        index = PassageIndex(spark, folder, model=ConstantModel(value))
+        index.refresh(table(spark, "doc_id int, text string", [(1, text)]))
+        return index.passages().first().chunk_text
+
+    refresh("old", 1)
+    with pytest.raises(PySparkException):
+        refresh("new", float("nan"))
+    assert refresh("new", 1) == "new"
+
+
+def test_text_questions_against_brute_force(spark, sample_data, folder):
+    def counts(text):
+        slots = [zlib.crc32(word.decode().lower().encode()) % 256 for word in text.encode().split()]
+        return np.bincount(slots, minlength=256)
+
+    found = documents.search_knowledge_base(spark, sample_data, folder)
+    passages = sorted(run_sql(documents.KNOWLEDGE_BASE_PASSAGES_SQL, sample_data)[1])
+    questions = run_sql("FROM benchmark", sample_data)[1]
+    scores = cosines([counts(q[1]) for q in questions], [counts(p[3]) for p in passages]).round(6)
+    granted = "SELECT principal, list('src' || grant_value) FROM access_grants"
+    granted += " WHERE grant_kind = 'collection' GROUP BY 1"
+    expected = []
+    for role, sources in run_sql(granted, sample_data)[1]:
+        for (item_id, _), own in zip(questions, scores):
+            visible = [at for at in np.argsort(-own, kind="stable") if passages[at][2] in sources]
+            best = enumerate(visible[:5], 1)
+            expected += [(role, item_id, n, *passages[at], float(own[at])) for n, at in best]
+    assert len({row[5] for row in expected}) < len({passage[2] for passage in passages})
+    assert_rows(found, expected)
+
+
 def vector_table(spark, matrix, key="vec_id"):
     return table(spark, f"{key} bigint, embedding array<float>", list(enumerate(matrix.tolist())))
 
@@ -160,3 +214,9 @@ def test_approximate_search_with_clusters_copies_and_outliers(spark):
     matrix[::3], matrix[1:20:3] = matrix[0], random.normal(size=(7, 16))
     vectors = vector_table(spark, matrix)
     assert measured_recall(approximate_neighbours(vectors, 5, tile_rows=25), vectors) >= 0.85
+
+
+@pytest.mark.parametrize("matrix", [[[1, 0], [-1, 0]], [[1, 1], [2, 2], [3, 3], [0, 1]]])
+def test_approximate_search_with_fewer_vectors_than_hits(spark, matrix):
+    vectors = vector_table(spark, np.array(matrix, float))
+    assert measured_recall(approximate_neighbours(vectors, 5), vectors) == 1
