@@ -43,7 +43,7 @@ def rows(df: DataFrame) -> list[tuple]:
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)
-        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-14)
     return got == wanted and isinstance(got, type(wanted))
 
 
