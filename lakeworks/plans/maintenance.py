@@ -147,7 +147,7 @@ def load_export(
 
 
 def list_export_records(spark: SparkSession, csv_path: str, output: str) -> DataFrame:
-    """Load an export and say, from the stored tables, which records were ``accepted`` or why not."""
+    """Load an export and say, from the stored tables, which records were accepted, or why not."""
     good, bad = load_export(spark, csv_path, output)
     passed = good.withColumns({"accepted": F.lit(True), "reason": F.lit("")})
     failed = bad.select("log_id", F.lit(False).alias("accepted"), F.col(REASONS).alias("reason"))

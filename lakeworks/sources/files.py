@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, timedelta
 from urllib.parse import unquote
 
@@ -44,7 +44,8 @@ def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``.json`` file: its ``file_name`` and its whole content as ``payload``.
 
     The files that Spark passes over are there too. An empty one has an empty payload, and one
-    whose name starts with a dot or an underscore has a null one.
+    whose name starts with a dot or an underscore has a null one. Folders with such a name hold
+    unfinished work by convention, and are left out.
     """
 
     def by_name(paths: list[str], payload: str | None) -> DataFrame:
