@@ -5,14 +5,15 @@ hash is its minimiser, or *seed*. The seed depends on the window's content alone
 have it in the same place, and neighbouring windows mostly share it. Only the suffixes that start at
 a seed are kept: one in 18 at the default lengths. The steps are:
 
-1. List the seeds, and drop those that occur only once. No text moves for these.
-2. Sort the remaining suffixes across the cluster, each cut off where its last window ends.
+1. Sort the suffixes by their seed alone, and drop those whose neighbours have other seeds.
+2. Sort the remaining suffixes by their words, each cut off where its last window ends.
 3. Compare neighbours, and extend their matches right and left of the seed to whole windows.
 4. Cut the windows that have an earlier twin out of their texts.
 
 The array is partitioned by range and compared in blocks, so a passage that a third of all documents
-share is spread over many tasks. Where a match may go on in the next block, one row per block settles
-it. Words are compared by hash: 64 bits for the seed, and 32 for each word around it.
+share is spread over many tasks. Where a match may go on in the next block, one row per block
+settles it. The texts are shuffled once, for steps 2 and 4 together, and nothing is broadcast. Words
+are compared by hash: 64 bits for the seed, and 32 for each word around it.
 """
 
 from __future__ import annotations
@@ -29,9 +30,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from lakeworks.llm.arrays import number_groups, offsets, run_bounds, scramble, window_hashes
-from lakeworks.llm.documents import KEY, attach, key_columns, key_order, keyed_rows
+from lakeworks.llm.documents import KEY, key_columns, key_order
 from lakeworks.llm.words import SPANS, Words, chunks, merge_ranges, utf8
 from lakeworks.operators.columns import with_costly_column
+from lakeworks.operators.joins import join_null_safe
 from lakeworks.workspace import materialize
 
 _KEY_TYPES = "doc_id bigint, text_hash bigint"
@@ -75,9 +77,9 @@ def find_repeats(documents: DataFrame, passages: Passages = Passages()) -> DataF
     Null and short texts come back as they are. Repeated rows are one document and so do not repeat
     each other.
     """
-    return _outcomes(documents.select("doc_id", "text"), passages).select(
+    return _outcomes(documents.select(*key_columns(), "text"), passages).select(
         "doc_id",
-        F.coalesce("outcome.new_text", "row.text").alias("text"),
+        F.coalesce("outcome.new_text", "text").alias("text"),
         "outcome.n_words",
         "outcome.n_repeated_words",
         "outcome.n_removed_words",
@@ -85,32 +87,45 @@ def find_repeats(documents: DataFrame, passages: Passages = Passages()) -> DataF
     )
 
 
-def remove_repeats(documents: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """The rows with the texts of :func:`find_repeats`, except those that lost all their words."""
+def remove_repeats(
+    documents: DataFrame, passages: Passages = Passages(), length_column: str | None = None
+) -> DataFrame:
+    """The rows with the texts of :func:`find_repeats`, except those that lost all their words.
+
+    In a row that was cut, ``length_column`` becomes the new number of characters.
+    """
+    rest = F.struct("*").withField("text", F.lit("")).alias("rest")
+    outcomes = _outcomes(documents.select(*key_columns(), "text", rest), passages)
     removed = F.col("outcome.n_removed_words")
-    row = F.col("row").withField("text", F.coalesce("outcome.new_text", "row.text"))
-    outcomes = _outcomes(documents, passages)
     kept = outcomes.where((removed == 0) | (removed < F.col("outcome.n_words")))
+    row = F.col("rest").withField("text", F.coalesce("outcome.new_text", "text"))
+    if length_column:
+        length = F.length("outcome.new_text").cast(documents.schema[length_column].dataType)
+        row = row.withField(length_column, F.coalesce(length, F.col("rest")[length_column]))
     return kept.select(row.alias("row")).select("row.*")
 
 
-def _outcomes(documents: DataFrame, passages: Passages) -> DataFrame:
-    texts = documents.select(*key_columns(), utf8("text").alias("text"))
-    suffix_order = ["seed", "words_after", *KEY, "position"]
-    matches = (
-        attach(texts, _shared_seeds(texts, passages), KEY, "inner")
-        .mapInArrow(lambda batches: _list_suffixes(batches, passages), _SUFFIXES)
-        .repartitionByRange(*suffix_order)
-        .sortWithinPartitions(*suffix_order)
-        .mapInArrow(lambda blocks: _compare_blocks(blocks, passages), _MATCHES)
-    )
-    ranges = (
-        _settle_open_matches(materialize(matches, "suffix_matches"))
-        .groupBy(KEY)
-        .agg(F.collect_set(F.struct("first_word", "end_word", "is_copy")).alias("ranges"))
+def _outcomes(rows: DataFrame, passages: Passages) -> DataFrame:
+    """Both joins take the same whole rows, so Spark shuffles those once and reads them twice."""
+
+    def rows_with(findings: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(rows, findings.hint("shuffle_hash"), KEY, how)
+
+    seeded = rows_with(_shared_seeds(rows, passages), "inner").withColumn("text", utf8("text"))
+    suffixes = seeded.mapInArrow(lambda batches: _list_suffixes(batches, passages), _SUFFIXES)
+    matches = _sorted(suffixes, "seed", "words_after").mapInArrow(
+        lambda blocks: _compare_blocks(blocks, passages), _MATCHES
     )
-    rows = attach(keyed_rows(documents), materialize(ranges, "repeated_ranges"), KEY)
-    return with_costly_column(rows, "outcome", _cut_copies(utf8("row.text"), F.col("ranges")))
+    ranges = F.collect_set(F.struct("first_word", "end_word", "is_copy")).alias("ranges")
+    marked = rows_with(_settle_open_matches(matches).groupBy(KEY).agg(ranges), "left")
+    return with_costly_column(marked, "outcome", _cut_copies(utf8("text"), F.col("ranges")))
+
+
+def _sorted(suffixes: DataFrame, *leading: str) -> DataFrame:
+    """In order across the cluster. Tasks get equally many rows, however well those compress."""
+    order = [*leading, *KEY, "position"]
+    tasks = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
 
 def _choose_seeds(
@@ -139,8 +154,8 @@ def _rows_for(batch: pa.RecordBatch, rows: np.ndarray, **columns: object) -> pa.
     return pa.record_batch({name: batch[name].take(rows) for name in KEY} | columns)
 
 
-def _shared_seeds(texts: DataFrame, passages: Passages) -> DataFrame:
-    """For each document that has any, the ``positions`` of the seeds that occur more than once."""
+def _shared_seeds(rows: DataFrame, passages: Passages) -> DataFrame:
+    """For each document that has any, the ``positions`` of the seeds that may occur again."""
 
     def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,10 +166,16 @@ def _shared_seeds(texts: DataFrame, passages: Passages) -> DataFrame:
                 positions = (at - words.bounds[text]).astype(np.int32)
                 yield _rows_for(batch, first_row + text, position=positions, seed=seeds)
 
+    def drop_lone_seeds(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            # The first and the last row may have their twins in the blocks next to this one.
+            is_joined = np.pad(np.diff(block["seed"].to_numpy()) == 0, 1, constant_values=True)
+            yield block.filter(is_joined[:-1] | is_joined[1:])
+
+    texts = rows.select(*KEY, utf8("text").alias("text"))
     seeds = materialize(texts.mapInArrow(list_seeds, _SEEDS), "seeds")
-    shared = materialize(seeds.groupBy("seed").count().where("count > 1").drop("count"), "shared")
-    per_document = attach(seeds, shared, ["seed"], "left_semi").groupBy(KEY)
-    return materialize(per_document.agg(F.collect_set("position").alias("positions")), "positions")
+    shared = _sorted(seeds, "seed").mapInArrow(drop_lone_seeds, _SEEDS)
+    return shared.groupBy(KEY).agg(F.collect_set("position").alias("positions"))
 
 
 def _word_runs(codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int) -> pa.Array:
@@ -221,8 +242,10 @@ def _corpus_ranks(block: pa.RecordBatch) -> np.ndarray:
     """Each suffix's place in the order of the corpus. Repeated rows share theirs."""
     ids = block["doc_id"]
     columns = [ids.is_null(), ids.fill_null(0), block["text_hash"], block["position"]]
-    places = np.column_stack([np.asarray(column, np.int64) for column in columns])
-    return np.unique(places, axis=0, return_inverse=True)[1]
+    places = np.array([np.asarray(column, np.int64) for column in columns])
+    order, ranks = np.lexsort(places[::-1]), np.zeros(len(block), np.int64)
+    ranks[order[1:]] = np.cumsum(np.diff(places[:, order]).any(axis=0))
+    return ranks
 
 
 def _compare_blocks(
@@ -283,16 +306,18 @@ def _compare_block(block: pa.RecordBatch, passages: Passages) -> Iterator[pa.Rec
 
 
 def _settle_open_matches(matches: DataFrame) -> DataFrame:
-    """Compare the windows whose matches reached the edge of a block. Each block sent its earliest."""
-    twins, place = Window.partitionBy("seed", "open"), F.col("place")
-    settled = (
-        matches.where(F.col("open").isNotNull())
-        .withColumn("place", F.struct(key_order(), "first_word"))
-        .withColumns({"earliest": F.min(place).over(twins), "latest": F.max(place).over(twins)})
-        .where("earliest < latest")
-        .withColumn("is_copy", place > F.col("earliest"))
-    )
-    return matches.where(F.col("open").isNull()).unionByName(settled.select(matches.columns))
+    """Compare the windows whose matches reached the edge of a block; each block sent its earliest.
+
+    The other rows just pass through, each in a group of its own.
+    """
+    is_open, place = F.col("open").isNotNull(), F.struct(key_order(), "first_word")
+    twins = Window.partitionBy("seed", F.coalesce("open", F.xxhash64(*KEY, "first_word")))
+    earliest, latest = F.min(place).over(twins), F.max(place).over(twins)
+    settled = {
+        "is_repeated": ~is_open | (earliest < latest),
+        "is_copy": F.col("is_copy") | is_open & (place > earliest),
+    }
+    return matches.withColumns(settled).where("is_repeated")
 
 
 def _cut_copies(text: Column, ranges: Column) -> Column:

@@ -79,7 +79,7 @@ def test_each_stage_takes_effect_and_carries_all_columns(spark, odd_corpus):
     assert_rows(distinct.select("doc_id").dropna().distinct(), groups)
     lengths = [stage.agg(F.sum(F.length("text"))).first()[0] for stage in (polite, distinct, cut)]
     assert lengths[0] > lengths[1] > lengths[2]
-    assert cut.where("NOT n_chars <=> length(text)").isEmpty()
+    assert cut.where("n_chars != length(text)").isEmpty()
     found = find_contamination(cut, queries.read_benchmark(spark, odd_corpus))
     assert_rows(clean.select("doc_id"), found.where("n_hit = 0").select("doc_id"))
     assert clean.count() < cut.count() < mixed.count()

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from lakeworks.llm.queries import repeated_passages
 from lakeworks.llm.suffix_dedup import Passages, find_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split, stored_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def brute_force(rows, min_words):
@@ -40,7 +41,7 @@ def assert_matches_brute_force(result, rows, min_words):
 
 
 @pytest.mark.parametrize(
-    ("passages", "block_rows"), [(Passages(8, 3), 10_000), (Passages(8, 1), 7), (Passages(5, 4), 50)]
+    ("passages", "block_rows"), [(Passages(8, 3), 9999), (Passages(8, 1), 7), (Passages(5, 4), 50)]
 )
 def test_dense_overlaps_match_brute_force_in_any_blocks(spark, settings, passages, block_rows):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": str(block_rows)})
@@ -76,3 +77,11 @@ def test_cuts_keep_the_layout_and_drop_only_emptied_documents(spark):
 def test_seeds_must_be_shorter_than_passages():
     with pytest.raises(ValueError, match="shorter"):
         Passages(min_words=10, seed_words=10)
+
+
+@pytest.mark.parametrize("operator", [find_repeats, remove_repeats])
+def test_the_texts_are_shuffled_once(spark, sample_data, settings, operator):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = operator(spark.read.parquet(f"{sample_data}/documents.parquet"))
+    result.collect()
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text_hash#\d+L, ", physical_plan(result))
