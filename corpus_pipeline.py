@@ -13,7 +13,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeworks.llm import queries
 from lakeworks.llm.decontamination import drop_contaminated
@@ -36,11 +35,8 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that came before, drop what loses all its words, and recount ``n_chars``."""
-    cut = remove_repeats(docs)
-    if "n_chars" not in docs.columns:
-        return cut
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut out passages that came before, recount ``n_chars``, and drop what loses every word."""
+    return remove_repeats(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
