@@ -50,7 +50,7 @@ def find_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     """One row per document: ``doc_id``, ``fingerprint``, and ``component_id``.
 
     That is the least id which links lead to from the document, itself included; null if none of
-    those documents has an id. Null and empty texts have fingerprint 0 and are linked like any other.
+    those documents has an id. Null and empty texts have fingerprint 0 and link like any other.
     """
     return _grouped(documents, settings).select("doc_id", "fingerprint", "component_id")
 

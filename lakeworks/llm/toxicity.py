@@ -46,7 +46,7 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic.
 
-        A null or empty text gets the lowest score there is: that of any text without weighted terms.
+        A null or empty text gets the lowest score there is: that of a text without weighted terms.
         """
         context, bias = SparkSession.active().sparkContext, self.bias
         shared = context.broadcast((self.character_model, self.terms, self.weights))

@@ -10,7 +10,7 @@ BLANK_LINE = b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
 _CHUNK_LINE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n")
 _STATUS_LINE = re.compile(rb"HTTP/\S+ +(\d{3})")
-_CHUNKED = re.compile(rb"^transfer-encoding:[^\r\n]*chunked[ \t]*\r?$", re.IGNORECASE | re.MULTILINE)
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:[^\r\n]*chunked[ \t]*\r?$")
 
 # The fields by lower-case name, the block, and what is wrong with the record, if anything.
 Record = tuple[dict[str, str], bytes, str | None]

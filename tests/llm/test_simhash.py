@@ -90,7 +90,8 @@ def test_odd_and_nearly_equal_texts_match_brute_force(spark):
 
 def test_one_row_of_each_group_stays(spark):
     corpus = [(2, "a b c", "s"), (1, "A b c", "t"), (1, "A b c", "t"), (1, "A b c", "u")]
-    corpus += [(None, "a b c"), (None, "other"), (None, "other"), (1, "same id"), (9, ""), (8, None)]
+    corpus += [(None, "a b c"), (None, "other"), (None, "other")]
+    corpus += [(1, "same id"), (9, ""), (8, None)]
     assert_rows(
         drop_near_duplicates(documents(spark, corpus)),
         [(1, "A b c", "t"), (None, "other", None), (1, "same id", None), (8, None, None)],

@@ -27,7 +27,8 @@ def segments(name, block=BLOCK, total=None):
     first = HTTP | {"WARC-Record-ID": name, "WARC-Segment-Number": 1}
     later = {"WARC-Type": "continuation", "WARC-Segment-Origin-ID": name}
     last = {"WARC-Segment-Number": 3, "WARC-Segment-Total-Length": total or len(block)}
-    return list(map(format_record, [first, later | {"WARC-Segment-Number": 2}, later | last], parts))
+    fields = [first, later | {"WARC-Segment-Number": 2}, later | last]
+    return list(map(format_record, fields, parts))
 
 
 def test_segments_are_reassembled_across_files_and_damage_is_named(spark, tmp_path):
