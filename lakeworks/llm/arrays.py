@@ -50,9 +50,24 @@ def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[bounds[:-1]], np.diff(bounds)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The positions of non-negative 64-bit keys in ascending order.
+
+    NumPy sorts values about three times as fast as positions. So each position rides below the
+    leading bits of its key, and only keys that tie in those bits are sorted again.
+    """
+    position_bits = len(keys).bit_length()
+    excess = max(int(keys.max(initial=0)).bit_length() + position_bits - 64, 0)
+    tagged = keys.view(np.uint64) >> excess << position_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & 2**position_bits - 1).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")] if excess else order
+
+
 def number_groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position for each distinct key, by ascending key, and each position's group number."""
-    order = np.argsort(keys)
+    order = sort_order(keys)
     bounds = run_bounds(keys[order])
     groups = np.empty(len(keys), np.int64)
     groups[order] = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

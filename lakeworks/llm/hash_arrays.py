@@ -25,7 +25,7 @@ class _Shard(NamedTuple):
 
 
 def _row_mask(n_rows: int) -> np.uint64:
-    return np.uint64(2 ** max(n_rows - 1, 0).bit_length() - 1)
+    return np.uint64(2 ** n_rows.bit_length() - 1)
 
 
 def encode_table(keys: np.ndarray, values: np.ndarray) -> bytes:
@@ -34,34 +34,58 @@ def encode_table(keys: np.ndarray, values: np.ndarray) -> bytes:
     for field in values:
         signatures = scramble(signatures + GOLDEN) + field
     distinct, numbers = number_groups(signatures)
-    rows = values[:, distinct].T.astype(np.min_scalar_type(values.max(initial=0)))
+    # The last row is all zeros and answers for absent keys.
+    rows = np.zeros((len(distinct) + 1, len(values)), np.min_scalar_type(values.max(initial=0)))
+    rows[:-1] = values[:, distinct].T
     entries = np.sort(keys & ~_row_mask(len(rows)) | numbers.view(np.uint64))
     header = np.array([len(entries), *rows.shape, rows.itemsize], np.uint64)
     return b"".join([header, entries, rows.tobytes()])
 
 
+def _first_at_least(entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """For each key the least entry that is not below it, or else the last entry.
+
+    Hashes are evenly spread, so a few interpolations land within eight entries of the place, and
+    touch far fewer pages than a bisection. The rare key for which they do not is bisected.
+    """
+
+    def entry(at: np.ndarray) -> np.ndarray:
+        return entries.take(at, mode="clip")
+
+    density = len(entries) / 2**64
+    at = (keys * density).astype(np.int64)
+    for _ in range(3):
+        at += np.rint((keys - entry(at)).view(np.int64) * density).astype(np.int64)
+    at -= 8
+    for step in (8, 4, 2, 1):
+        at += step * (entry(at + step - 1) < keys)
+    astray = np.flatnonzero((entry(at) < keys) | (entry(at - 1) >= keys))
+    at[astray] = np.searchsorted(entries, keys[astray])
+    return entry(at)
+
+
 class MappedTable:
     """A table whose shards lie in ``folder/shard=<number>``. Each is mapped when first needed."""
 
-    def __init__(self, folder: Path, n_fields: int):
-        self._folder, self._n_fields = folder, n_fields
+    def __init__(self, folder: Path, n_fields: int, n_shards: int):
+        self._folder, self._n_fields, self._n_shards = folder, n_fields, n_shards
         self._shards: dict[int, _Shard | None] = {}
 
-    def lookup(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
-        """The values of keys that lie in the given shards, a row per field; zeros where absent."""
-        distinct, groups = number_groups(keys)
-        keys = keys[distinct]
-        values = np.zeros((self._n_fields, len(keys)), np.uint64)
-        for number, own in positions_by_label(shards[distinct]):
+    def lookup(self, keys: np.ndarray, shards: np.ndarray | None = None) -> np.ndarray:
+        """A row of values for each key; zeros if it is absent. By default keys give the shards."""
+        shards = keys % self._n_shards if shards is None else shards
+        by_shard = np.zeros((len(keys), self._n_fields), np.uint64)
+        places, done = np.empty(len(keys), np.int64), 0
+        for number, own in positions_by_label(shards):
             if number not in self._shards:
                 self._shards[number] = self._map(number)
             if shard := self._shards[number]:
                 wanted = keys[own] & ~shard.row_mask
-                nearest = shard.entries.take(np.searchsorted(shard.entries, wanted), mode="clip")
-                rows = nearest ^ wanted
-                found = rows <= shard.row_mask
-                values[:, own[found]] = shard.rows[rows[found].view(np.int64)].T
-        return values.take(groups, axis=1)
+                rows = np.minimum(_first_at_least(shard.entries, wanted) ^ wanted, shard.row_mask)
+                by_shard[done : done + len(own)] = shard.rows.take(rows.view(int), 0, mode="clip")
+            places[own] = np.arange(done, done + len(own))
+            done += len(own)
+        return by_shard.take(places, axis=0)
 
     def _map(self, number: int) -> _Shard | None:
         """A shard to which no key fell has no folder, or no entries."""

@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import GOLDEN, offsets, scramble
+from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, scramble
 from lakeworks.llm.hash_arrays import MappedTable
 from lakeworks.llm.words import Words, map_texts
 from lakeworks.sources.paths import qualified
@@ -48,7 +48,7 @@ def preceding(values: np.ndarray, text_starts: np.ndarray, at_start: object) ->
 
 
 class NGrams:
-    """Keys and shards of n-grams, given as rows of ids: the token first, then its context backwards.
+    """Keys and shards of n-grams, given as rows of ids: the token, then its context backwards.
 
     The n-grams of a context lie together in the context's shard. That would overload a shard only
     if all tokens of the context are frequent; the n-grams of such a context ``are_spread`` instead.
@@ -129,54 +129,62 @@ class _Scorer:
     """The mapped tables of one task."""
 
     def __init__(self, model: LanguageModel, vocabulary: Path, ngrams: Path):
+        def table(folder: Path, part: str, n_fields: int) -> MappedTable:
+            return MappedTable(folder / f"part={part}", n_fields, model.n_shards)
+
         orders = [ngrams / f"order_{n}" for n in range(1, len(model.discounts) + 1)]
         self._model = model
-        self._vocabulary = MappedTable(vocabulary / "part=tokens", 2)
-        self._counts = [MappedTable(order / "part=counts", 1) for order in orders]
-        self._contexts = [MappedTable(order / "part=contexts", 4) for order in orders]
-        self._spread_contexts = MappedTable(ngrams / "spread" / "part=contexts", 4)
+        self._vocabulary = table(vocabulary, "tokens", 2)
+        self._counts = [table(order, "counts", 1) for order in orders]
+        self._contexts = [table(order, "contexts", 4) for order in orders]
+        self._spread_contexts = table(ngrams / "spread", "contexts", 4)
 
     def score(self, texts: Sequence[bytes]) -> list[tuple]:
         model = self._model
         tokens, starts = tokenise(texts)
-        ids, frequencies = self._vocabulary.lookup(tokens, tokens % model.n_shards)
-        unigram = (frequencies + 1) / (model.n_tokens + model.n_types + 1)
+        distinct, types = number_groups(tokens)
+        ids, frequencies = self._vocabulary.lookup(tokens[distinct]).T
         per_token = (
-            np.ones(len(ids), np.int64),
-            (frequencies > 0).astype(np.int64),
-            np.log10(unigram),
-            np.log10(self._probabilities(ids, starts)),
+            np.ones(len(tokens), np.int64),
+            (frequencies > 0).astype(np.int64)[types],
+            np.log10((frequencies + 1) / (model.n_tokens + model.n_types + 1))[types],
+            np.log10(self._probabilities(ids, types, starts)),
         )
         return list(zip(*(np.add.reduceat(values, starts).tolist() for values in per_token)))
 
-    def _probabilities(self, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Interpolate upwards. What one order did not find, the next need not look for."""
-        probability = np.full(len(ids), 1 / (self._model.n_types + 1))
-        history, was_found = [ids], np.ones(len(ids), bool)
-        for level, discounts in enumerate(self._model.discounts):
-            at = np.flatnonzero(preceding(was_found, starts, True))
-            ngrams = NGrams([row[at] for row in history])
-            shards, possible = ngrams.shards(self._model.n_shards), was_found[at]
-            count = np.zeros(len(at), np.int64)
-            count[possible] = self._counts[level].lookup(ngrams.keys[possible], shards[possible])[0]
-            total, *followers = self._context_figures(level, ngrams)
-
-            kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            freed = sum(discount * kinds for discount, kinds in zip(discounts, followers))
-            probability[at] = (kept + freed * probability[at]) / total
-            was_found = np.zeros(len(ids), bool)
-            was_found[at] = count > 0
+    def _probabilities(self, ids: np.ndarray, types: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Interpolate upwards. The lowest order is worked out once for each distinct token.
+
+        A context is known exactly if the order below found it at the token before.
+        """
+        if not self._model.n_tokens:
+            return np.ones(len(types))
+        history, was_found = [ids[types]], (ids > 0)[types]
+        probability = self._interpolate([ids], 1 / (self._model.n_types + 1))[0][types]
+        for _ in self._model.discounts[1:]:
             history.append(preceding(history[-1], starts, START_ID))
+            at = np.flatnonzero(preceding(was_found, starts, True))
+            was_found = np.zeros(len(types), bool)
+            known = [row[at] for row in history]
+            probability[at], was_found[at] = self._interpolate(known, probability[at])
         return probability
 
-    def _context_figures(self, level: int, ngrams: NGrams) -> np.ndarray:
-        """For contexts known to occur: their total, and their followers of count 1, 2 and more."""
-        figures = np.zeros((4, len(ngrams.keys)))
-        tables = {False: self._contexts[level], True: self._spread_contexts}
-        for is_spread, table in tables.items():
+    def _interpolate(
+        self, ids: Sequence[np.ndarray], lower: np.ndarray | float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities of n-grams whose contexts are known, and which of them were seen."""
+        level, ngrams = len(ids) - 1, NGrams(ids)
+        discounts = np.array([0, *self._model.discounts[level]])
+        shards = ngrams.shards(self._model.n_shards)
+        counts = self._counts[level].lookup(ngrams.keys, shards).view(np.int64).ravel()
+
+        # A context's figures are its total, and its numbers of followers of count 1, 2 and more.
+        total, freed = np.empty((2, len(counts)))
+        for is_spread, table in ((False, self._contexts[level]), (True, self._spread_contexts)):
             own = np.flatnonzero(ngrams.are_spread == is_spread)
-            keys = ngrams.contexts[own]
-            figures[:, own] = table.lookup(keys, keys % self._model.n_shards)
+            figures = table.lookup(ngrams.contexts[own]).astype(float)
+            total[own], freed[own] = figures[:, 0], figures @ discounts
         # Most contexts occur just once, and are not stored because their figures are known.
-        figures[:2] += figures[0] == 0
-        return figures
+        is_single = total == 0
+        total, freed = total + is_single, freed + is_single * discounts[1]
+        return (counts - discounts.take(counts, mode="clip") + freed * lower) / total, counts > 0

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import count_distinct, number_groups
+from lakeworks.llm.arrays import count_distinct, number_groups, sort_order
 from lakeworks.llm.hash_arrays import MappedTable, encode_table
 from lakeworks.llm.language_model import (
     START_ID,
@@ -130,12 +130,13 @@ def _list_ngrams(
     """Blocks of records that hold the ids of an n-gram of the highest order, and then a count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = MappedTable(vocabulary_folder() / "part=tokens", 2)
+        vocabulary = MappedTable(vocabulary_folder() / "part=tokens", 2, n_shards)
         for batch in batches:
             for _, chunk in chunks(batch["text"], _COUNTING_CHUNK_BYTES):
                 tokens, starts = tokenise(chunk)
                 records = np.ones((order + 1, len(tokens)), np.uint64)
-                records[0] = vocabulary.lookup(tokens, tokens % n_shards)[0]
+                distinct, types = number_groups(tokens)
+                records[0] = vocabulary.lookup(tokens[distinct])[types, 0]
                 for back in range(1, order):
                     records[back] = preceding(records[back - 1], starts, START_ID)
                 records = _add_up(records)
@@ -193,4 +194,4 @@ def _tabulate_shard(_: int, records: np.ndarray) -> Iterator[tuple[str, bytes]]:
         suffixes = records[:-1]
         suffixes[-1] = 1
         suffixes = _add_up(suffixes)
-        yield "suffixes", pack(suffixes.take(np.argsort(suffixes[0]), axis=1))
+        yield "suffixes", pack(suffixes.take(sort_order(suffixes[0]), axis=1))

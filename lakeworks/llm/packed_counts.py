@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import positions_by_label, run_bounds
+from lakeworks.llm.arrays import positions_by_label, run_bounds, sort_order
 
 BLOCKS = "shard int, block binary"
 
@@ -51,7 +51,7 @@ def unpack(block: bytes) -> np.ndarray:
 
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position for each distinct key, and the sums of its values along the last axis."""
-    order = np.argsort(keys)
+    order = sort_order(keys)
     starts = run_bounds(keys[order])[:-1]
     return order[starts], np.add.reduceat(values.take(order, -1), starts, -1, np.uint64)
 
@@ -61,7 +61,7 @@ def scatter(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     numbers, blocks = [], []
     for shard, own in positions_by_label(shards):
         numbers.append(shard)
-        blocks.append(pack(records.take(own[np.argsort(records[0][own])], axis=1)))
+        blocks.append(pack(records.take(own[sort_order(records[0][own])], axis=1)))
     return pa.record_batch(
         {"shard": pa.array(numbers, pa.int32()), "block": pa.array(blocks, pa.binary())}
     )

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from lakeworks.llm.arrays import sort_order
 from lakeworks.llm.language_model import LanguageModel, score_documents
 from lakeworks.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_language_model
 from lakeworks.llm.packed_counts import pack, unpack
@@ -96,7 +97,8 @@ def test_a_model_of_nothing_scores_zero(spark, folder):
 
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([100, 50, 20, 10]) == pytest.approx([0.5, 1.4, 2.0])
-    assert estimate_discounts([5, 0, 1, 1]) == estimate_discounts([9, 1, 9, 1]) == FALLBACK_DISCOUNTS
+    for unusable in ([5, 0, 1, 1], [9, 1, 9, 1]):
+        assert estimate_discounts(unusable) == FALLBACK_DISCOUNTS
 
 
 @pytest.mark.parametrize("count", [0, 1, 300_000])
@@ -106,6 +108,12 @@ def test_packing_is_lossless(count):
     assert np.array_equal(unpack(pack(records) + b"\n"), records)
 
 
+def test_keys_that_differ_only_in_their_lowest_bits_are_ordered():
+    keys = np.random.default_rng(0).integers(0, 4, (2, 1000), np.uint64)
+    keys = keys[0] << 62 | keys[1]
+    assert np.array_equal(keys[sort_order(keys)], np.sort(keys))
+
+
 def test_held_out_documents_teach_the_model_nothing(spark, sample_data):
     corpus = stored_rows(sample_data, "documents", "doc_id", "text")
     held_out = {doc_id for doc_id, _ in corpus if zlib.crc32(str(doc_id).encode()) % 7 == 2}
