@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,16 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(name).config(map=DEFAULT_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
