@@ -1,7 +1,8 @@
 """Counting tokens through a cache, so that a tokenizer sees each distinct text only once, ever.
 
 The cache is a Parquet table of counts by content digest, with one folder for each tokenizer
-version. Only digests are grouped and joined to it; texts are read again just for the misses.
+version. Only digests are grouped and joined to it, and a small batch does not shuffle the cache.
+Texts are read again just if there are misses.
 """
 
 from __future__ import annotations
@@ -79,13 +80,13 @@ def count_tokens(
     )
     digests = materialize(digests, "content_digests")
 
+    distinct = materialize(first_of_each(digests, "digest"), "distinct_contents")
+    stored = attach(_read_cache(spark, folder), distinct.select("digest"), ["digest"], "left_semi")
     # Overlapping runs may have stored a digest twice.
-    stored = _read_cache(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    distinct = materialize(first_of_each(digests, "digest").join(stored, "digest", "left"), "texts")
-    counts = distinct.dropna(subset="n_tokens").select("digest", "n_tokens")
-    counts = counts.withColumn("was_cached", F.lit(True))
+    hits = materialize(stored.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")), "hits")
+    counts = hits.withColumn("was_cached", F.lit(True))
 
-    misses = distinct.where(F.col("n_tokens").isNull())
+    misses = materialize(attach(distinct, hits.select("digest"), ["digest"], "left_anti"), "misses")
     if not misses.isEmpty():
         appended = f"{folder}/append={unique_name('counts')}"
         _encode(pick_documents(contents, misses), tokenizer).write.parquet(appended)
