@@ -46,6 +46,7 @@ DEFAULT_THRESHOLDS = (
     Threshold("capitals", "n_capitals", per="word_chars", at_most=0.4),
     Threshold("stop_words", "n_stop_words", per="n_words", at_least=0.02),
     Threshold("repeated_words", "n_repeat_words", per="n_words", at_most=0.3),
+    Threshold("echoed_words", "n_echoed_words", per="n_words", at_most=0.3),
     Threshold("duplicate_lines", "n_dup_lines", per="n_lines", at_most=0.35),
     Threshold("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Threshold("cut_off_lines", "n_cut_off_lines", per="n_lines", at_most=0.3),
@@ -78,6 +79,7 @@ def verdict(
     * ``n_words``, and ``word_chars``, the code points in them
     * ``n_symbols`` (any of ``#*$%&|<>``), ``n_capitals`` and ``n_stop_words``
     * ``n_repeat_words``: words in a run of eight that the text has more than once
+    * ``n_echoed_words``: words that equal the word before them
     * ``n_lines``, and of these ``n_dup_lines`` (equal to an earlier one), ``n_bullet_lines`` and
       ``n_cut_off_lines`` (ending in an ellipsis)
     """
@@ -115,6 +117,7 @@ def _measure(text: Column, words: Column, lines: Column, stop_words: Sequence[st
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_repeat_words": _count_repeat_words(words),
+        "n_echoed_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•]\s"))),

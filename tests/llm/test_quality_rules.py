@@ -41,6 +41,7 @@ def test_each_rule_names_its_kind_of_junk(spark):
         "capitals": " ".join(sentences).upper(),
         "stop_words": " ".join(f"word{n}" for n in range(30)),
         "repeated_words": " ".join(sentences[:3] * 2),
+        "echoed_words": " ".join(f"{word} {word}" for word in " ".join(sentences).split()),
         "duplicate_lines": "\nnext\n".join(sentences),
         "bullet_lines": "".join(f"• {sentence}\n" for sentence in sentences),
         "cut_off_lines": "...\n".join(sentences),
@@ -60,7 +61,8 @@ def test_a_custom_table_has_inclusive_bounds_and_stays_a_projection(spark):
 
 def test_the_sample_corpus_keeps_good_texts_and_drops_bad_ones(spark, sample_data):
     judged = rule_verdicts(spark, sample_data)
-    measured = [brute_force(*row) for row in stored_rows(sample_data, "documents", "doc_id", "text")]
+    corpus = stored_rows(sample_data, "documents", "doc_id", "text")
+    measured = [brute_force(*row) for row in corpus]
     expected = [(*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in measured]
     assert_rows(judged.select(*MEASURES, "base_failed"), expected)
 
