@@ -1,8 +1,9 @@
 """Read-only maps from 64-bit hashes to rows of counts, as sorted arrays in memory-mapped files.
 
 Few rows of counts are distinct, so a file lists those once, and each entry of its sorted array is a
-hash whose lowest bits are replaced by the number of its row: eight bytes per key. The workers of a
-machine share the mapped pages, and hold only those that they touch.
+hash whose lowest bits are replaced by the number of its row. A directory says where each of many
+equal ranges of hashes begins, so a lookup touches two places rather than twenty. That makes nine
+bytes per key. The workers of a machine share the mapped pages, and hold only those that they touch.
 """
 
 from __future__ import annotations
@@ -13,55 +14,57 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from lakeworks.llm.arrays import GOLDEN, number_groups, positions_by_label, scramble
+from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, positions_by_label, scramble
 
 _HEADER_BYTES = 32
-
-
-class _Shard(NamedTuple):
-    entries: np.ndarray
-    rows: np.ndarray
-    row_mask: np.uint64
+_KEYS_PER_RANGE = 4
 
 
 def _row_mask(n_rows: int) -> np.uint64:
     return np.uint64(2 ** n_rows.bit_length() - 1)
 
 
+def _n_ranges(n_entries: int) -> int:
+    return 2 * (n_entries // (2 * _KEYS_PER_RANGE) + 1)
+
+
+def _range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    return ((hashes >> 32) * n_ranges >> 32).view(np.int64)
+
+
 def encode_table(keys: np.ndarray, values: np.ndarray) -> bytes:
     """The file for some distinct keys. ``values`` has a row per field and a column per key."""
-    signatures = np.zeros(len(keys), np.uint64)
-    for field in values:
+    signatures = values[0]
+    for field in values[1:]:
         signatures = scramble(signatures + GOLDEN) + field
-    distinct, numbers = number_groups(signatures)
+    distinct, numbers = number_groups(np.ascontiguousarray(signatures))
     # The last row is all zeros and answers for absent keys.
     rows = np.zeros((len(distinct) + 1, len(values)), np.min_scalar_type(values.max(initial=0)))
     rows[:-1] = values[:, distinct].T
+
     entries = np.sort(keys & ~_row_mask(len(rows)) | numbers.view(np.uint64))
+    n_ranges = _n_ranges(len(entries))
+    directory = offsets(np.bincount(_range_of(entries, n_ranges), minlength=n_ranges))[:-1]
     header = np.array([len(entries), *rows.shape, rows.itemsize], np.uint64)
-    return b"".join([header, entries, rows.tobytes()])
-
-
-def _first_at_least(entries: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """For each key the least entry that is not below it, or else the last entry.
+    return b"".join([header, entries, directory.astype(np.uint32), rows.tobytes()])
 
-    Hashes are evenly spread, so a few interpolations land within eight entries of the place, and
-    touch far fewer pages than a bisection. The rare key for which they do not is bisected.
-    """
 
-    def entry(at: np.ndarray) -> np.ndarray:
-        return entries.take(at, mode="clip")
+class _Shard(NamedTuple):
+    entries: np.ndarray
+    directory: np.ndarray
+    rows: np.ndarray
 
-    density = len(entries) / 2**64
-    at = (keys * density).astype(np.int64)
-    for _ in range(3):
-        at += np.rint((keys - entry(at)).view(np.int64) * density).astype(np.int64)
-    at -= 8
-    for step in (8, 4, 2, 1):
-        at += step * (entry(at + step - 1) < keys)
-    astray = np.flatnonzero((entry(at) < keys) | (entry(at - 1) >= keys))
-    at[astray] = np.searchsorted(entries, keys[astray])
-    return entry(at)
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        row_mask = _row_mask(len(self.rows))
+        wanted = keys & ~row_mask
+        at = self.directory.take(_range_of(wanted, len(self.directory))).astype(np.int64)
+        for step in (4, 2, 1):
+            at += step * (self.entries.take(at + (step - 1), mode="clip") < wanted)
+        nearest = self.entries.take(at, mode="clip")
+        if len(further := (nearest < wanted).nonzero()[0]):
+            at = self.entries.searchsorted(wanted[further])
+            nearest[further] = self.entries.take(at, mode="clip")
+        return self.rows.take(np.minimum(nearest ^ wanted, row_mask).view(np.int64), 0, mode="clip")
 
 
 class MappedTable:
@@ -80,9 +83,7 @@ class MappedTable:
             if number not in self._shards:
                 self._shards[number] = self._map(number)
             if shard := self._shards[number]:
-                wanted = keys[own] & ~shard.row_mask
-                rows = np.minimum(_first_at_least(shard.entries, wanted) ^ wanted, shard.row_mask)
-                by_shard[done : done + len(own)] = shard.rows.take(rows.view(int), 0, mode="clip")
+                by_shard[done : done + len(own)] = shard.lookup(keys.take(own))
             places[own] = np.arange(done, done + len(own))
             done += len(own)
         return by_shard.take(places, axis=0)
@@ -93,8 +94,9 @@ class MappedTable:
         if path is None:
             return None
         with pa.memory_map(str(path)) as file:
-            data = file.read_buffer()
-        n_entries, n_rows, n_fields, size = np.frombuffer(data, np.uint64, 4).tolist()
-        entries = np.frombuffer(data, np.uint64, n_entries, _HEADER_BYTES)
-        rows = np.frombuffer(data, f"u{size}", n_rows * n_fields, _HEADER_BYTES + entries.nbytes)
-        return _Shard(entries, rows.reshape(-1, n_fields), _row_mask(n_rows)) if n_entries else None
+            header = np.frombuffer(file.read_buffer(_HEADER_BYTES), np.uint64)
+            n_entries, n_rows, n_fields, size = header.tolist()
+            entries = np.frombuffer(file.read_buffer(8 * n_entries), np.uint64)
+            directory = np.frombuffer(file.read_buffer(4 * _n_ranges(n_entries)), np.uint32)
+            rows = np.frombuffer(file.read_buffer(size * n_rows * n_fields), f"u{size}")
+        return _Shard(entries, directory, rows.reshape(-1, n_fields)) if n_entries else None

@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, scramble
+from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, run_bounds, scramble
 from lakeworks.llm.hash_arrays import MappedTable
 from lakeworks.llm.words import Words, map_texts
 from lakeworks.sources.paths import qualified
@@ -55,12 +55,12 @@ class NGrams:
     """
 
     def __init__(self, ids: Sequence[np.ndarray]):
-        self.contexts = np.zeros(len(ids[0]), np.uint64)
+        self.contexts = np.full(len(ids[0]), GOLDEN)
         self.are_spread = np.ones(len(ids[0]), bool)
         for earlier in ids[1:]:
-            self.contexts = scramble((self.contexts + earlier) * GOLDEN + GOLDEN)
-            self.are_spread &= (earlier & 1).astype(bool)
-        self.keys = scramble((self.contexts + ids[0]) * GOLDEN + GOLDEN)
+            self.contexts = scramble(self.contexts + earlier)
+            self.are_spread &= (earlier.astype(np.uint8) & 1).view(bool)
+        self.keys = scramble(self.contexts + ids[0])
 
     def shards(self, n_shards: int) -> np.ndarray:
         """The shard of each n-gram."""
@@ -153,21 +153,23 @@ class _Scorer:
         return list(zip(*(np.add.reduceat(values, starts).tolist() for values in per_token)))
 
     def _probabilities(self, ids: np.ndarray, types: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Interpolate upwards. The lowest order is worked out once for each distinct token.
+        """Interpolate upwards, working out each order once for each distinct n-gram.
 
         A context is known exactly if the order below found it at the token before.
         """
         if not self._model.n_tokens:
             return np.ones(len(types))
-        history, was_found = [ids[types]], (ids > 0)[types]
-        probability = self._interpolate([ids], 1 / (self._model.n_types + 1))[0][types]
+        history, ngram_of = [ids[types]], types
+        probability, was_found = self._interpolate([ids], 1 / (self._model.n_types + 1))
         for _ in self._model.discounts[1:]:
             history.append(preceding(history[-1], starts, START_ID))
-            at = np.flatnonzero(preceding(was_found, starts, True))
-            was_found = np.zeros(len(types), bool)
-            known = [row[at] for row in history]
-            probability[at], was_found[at] = self._interpolate(known, probability[at])
-        return probability
+            distinct, longer = number_groups(preceding(ngram_of + 1, starts, 0) * len(ids) + types)
+            known = np.flatnonzero(preceding(was_found[ngram_of], starts, True)[distinct])
+            probability, was_found = probability[ngram_of[distinct]], np.zeros(len(distinct), bool)
+            ngrams = [row[distinct[known]] for row in history]
+            probability[known], was_found[known] = self._interpolate(ngrams, probability[known])
+            ngram_of = longer
+        return probability[ngram_of]
 
     def _interpolate(
         self, ids: Sequence[np.ndarray], lower: np.ndarray | float
@@ -178,13 +180,16 @@ class _Scorer:
         shards = ngrams.shards(self._model.n_shards)
         counts = self._counts[level].lookup(ngrams.keys, shards).view(np.int64).ravel()
 
-        # A context's figures are its total, and its numbers of followers of count 1, 2 and more.
-        total, freed = np.empty((2, len(counts)))
+        # Equal contexts come in runs. Their figures are a total, and the numbers of followers with
+        # a count of 1, of 2, and of more.
+        runs = run_bounds(ngrams.contexts)
+        contexts, are_spread = ngrams.contexts[runs[:-1]], ngrams.are_spread[runs[:-1]]
+        total, freed = np.empty((2, len(contexts)))
         for is_spread, table in ((False, self._contexts[level]), (True, self._spread_contexts)):
-            own = np.flatnonzero(ngrams.are_spread == is_spread)
-            figures = table.lookup(ngrams.contexts[own]).astype(float)
+            own = np.flatnonzero(are_spread == is_spread)
+            figures = table.lookup(contexts[own]).astype(float)
             total[own], freed[own] = figures[:, 0], figures @ discounts
         # Most contexts occur just once, and are not stored because their figures are known.
-        is_single = total == 0
-        total, freed = total + is_single, freed + is_single * discounts[1]
+        freed = np.repeat(freed + (total == 0) * discounts[1], np.diff(runs))
+        total = np.repeat(np.maximum(total, 1), np.diff(runs))
         return (counts - discounts.take(counts, mode="clip") + freed * lower) / total, counts > 0

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import count_distinct, number_groups, sort_order
+from lakeworks.llm.arrays import count_distinct, number_groups
 from lakeworks.llm.hash_arrays import MappedTable, encode_table
 from lakeworks.llm.language_model import (
     START_ID,
@@ -33,6 +33,7 @@ from lakeworks.llm.language_model import (
 )
 from lakeworks.llm.packed_counts import (
     BLOCKS,
+    condense,
     pack,
     reduce_to_files,
     scatter,
@@ -139,19 +140,12 @@ def _list_ngrams(
                 records[0] = vocabulary.lookup(tokens[distinct])[types, 0]
                 for back in range(1, order):
                     records[back] = preceding(records[back - 1], starts, START_ID)
-                records = _add_up(records)
+                records = condense(records, NGrams(records[:-1]).keys)
                 yield scatter(records, NGrams(records[:-1]).shards(n_shards))
 
     return texts.mapInArrow(run, BLOCKS)
 
 
-def _add_up(records: np.ndarray) -> np.ndarray:
-    distinct, counts = sum_by_key(NGrams(records[:-1]).keys, records[-1])
-    records = records.take(distinct, axis=1)
-    records[-1] = counts
-    return records
-
-
 def _count_orders(blocks: DataFrame, folder: str, order: int, n_shards: int) -> list[Sequence]:
     """Store the tables of all orders, and return their discounts from order 1 up."""
 
@@ -176,22 +170,20 @@ def _count_orders(blocks: DataFrame, folder: str, order: int, n_shards: int) ->
 
 def _tabulate_shard(_: int, records: np.ndarray) -> Iterator[tuple[str, bytes]]:
     """One shard's tables, its shares in the figures of spread contexts, and its suffixes."""
-    records = _add_up(records)
-    ngrams, counts = NGrams(records[:-1]), records[-1]
-    yield "counts", encode_table(ngrams.keys, records[-1:])
+    ngrams = NGrams(records[:-1])
+    own, counts = sum_by_key(ngrams.keys, records[-1])
+    yield "counts", encode_table(ngrams.keys[own], counts[None])
     yield _tally([np.count_nonzero(counts == count) for count in (1, 2, 3, 4)])
 
-    distinct, context = number_groups(ngrams.contexts)
-    figures = np.empty((4, len(distinct)), np.uint64)
-    for row, amounts in zip(figures, (counts, counts == 1, counts == 2, counts > 2)):
-        row[:] = np.bincount(context, amounts)
-    keys, is_share = ngrams.contexts[distinct], ngrams.are_spread[distinct]
+    distinct, context = number_groups(ngrams.contexts[own])
+    kinds = 4 * context + np.minimum(counts, 3).view(np.int64)
+    figures = np.bincount(kinds, minlength=4 * len(distinct)).view(np.uint64).reshape(-1, 4).T
+    figures[0] = np.bincount(context, counts)
+    keys, is_share = ngrams.contexts[own[distinct]], ngrams.are_spread[own[distinct]]
     is_stored = ~is_share & (figures[0] > 1)
     yield "contexts", encode_table(keys[is_stored], figures[:, is_stored])
     yield "context_shares", pack(np.vstack([keys[is_share], figures[:, is_share]]))
 
     if len(records) > 2:
-        suffixes = records[:-1]
-        suffixes[-1] = 1
-        suffixes = _add_up(suffixes)
-        yield "suffixes", pack(suffixes.take(sort_order(suffixes[0]), axis=1))
+        suffixes = np.vstack([records[:-2].take(own, axis=1), np.ones_like(counts)])
+        yield "suffixes", pack(condense(suffixes, NGrams(suffixes[:-1]).keys))

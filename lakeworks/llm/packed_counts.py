@@ -15,9 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm.arrays import positions_by_label, run_bounds, sort_order
+from lakeworks.session import changed_settings
 
 BLOCKS = "shard int, block binary"
 
+# Otherwise a finished shuffle takes up disk until the JVM happens to collect its garbage.
+_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def pack(records: np.ndarray) -> bytes:
     """Compress records, best if they are ordered by their first field.
@@ -56,12 +60,25 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return order[starts], np.add.reduceat(values.take(order, -1), starts, -1, np.uint64)
 
 
+def condense(records: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Order records by their first field, and add up the last field of those with equal hashes.
+
+    One sort does both. Once in a long while two equal records stay apart, for the shard to add up.
+    """
+    first_bits = int(records[0].max(initial=1)).bit_length()
+    order = sort_order(records[0] << 64 - first_bits | hashes >> first_bits)
+    starts = run_bounds(hashes.take(order))[:-1]
+    condensed = records.take(order[starts], axis=1)
+    np.add.reduceat(records[-1].take(order), starts, out=condensed[-1])
+    return condensed
+
+
 def scatter(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``BLOCKS`` that send each record to its shard."""
+    """Rows of ``BLOCKS`` that send each record to its shard. Their order is kept."""
     numbers, blocks = [], []
     for shard, own in positions_by_label(shards):
         numbers.append(shard)
-        blocks.append(pack(records.take(own[sort_order(records[0][own])], axis=1)))
+        blocks.append(pack(records.take(own, axis=1)))
     return pa.record_batch(
         {"shard": pa.array(numbers, pa.int32()), "block": pa.array(blocks, pa.binary())}
     )
@@ -88,7 +105,8 @@ def reduce_to_files(
     groups = blocks.repartitionById(n_shards, "shard").groupBy("shard")
     files = groups.applyInArrow(run, "part string, shard bigint, content binary")
     writer = files.withColumn("content", F.col("content").cast("string")).write
-    writer.partitionBy("part", "shard").text(folder, compression="none")
+    with changed_settings(blocks.sparkSession, _RELEASE_SHUFFLE_FILES):
+        writer.partitionBy("part", "shard").text(folder, compression="none")
 
 
 def scatter_files(
