@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +12,21 @@ import numpy as np
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# The numbers of two settings of the GNU C library's allocator.
+_TRIM_THRESHOLD, _MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Let this worker keep up to 256 MB of freed memory instead of handing it back at once.
+
+    Array code frees and allocates megabytes in every line, and pays a page fault for each 4 KB that
+    the system gives it afresh.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        library = ctypes.CDLL(None)
+        library.mallopt(_MMAP_THRESHOLD, 32 * 2**20)
+        library.mallopt(_TRIM_THRESHOLD, 256 * 2**20)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map unsigned 64-bit values one to one onto values that look random."""

@@ -4,31 +4,26 @@ Few rows of counts are distinct, so a file lists those once, and each entry of i
 hash whose lowest bits are replaced by the number of its row. A directory says where each of many
 equal ranges of hashes begins, so a lookup touches two places rather than twenty. That makes nine
 bytes per key. The workers of a machine share the mapped pages, and hold only those that they touch.
+
+A file has four 64-bit words (the numbers of entries, of ranges and of words in rows, and the mask
+of the row bits), then the entries, the rows and the 32-bit directory.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, positions_by_label, scramble
+from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, scramble
 
-_HEADER_BYTES = 32
+_HEADER_WORDS = 4
 _KEYS_PER_RANGE = 4
+_SEARCH_STEPS = (4, 2, 1)
 
 
-def _row_mask(n_rows: int) -> np.uint64:
-    return np.uint64(2 ** n_rows.bit_length() - 1)
-
-
-def _n_ranges(n_entries: int) -> int:
-    return 2 * (n_entries // (2 * _KEYS_PER_RANGE) + 1)
-
-
-def _range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+def _range_of(hashes: np.ndarray, n_ranges: np.ndarray | int) -> np.ndarray:
     return ((hashes >> 32) * n_ranges >> 32).view(np.int64)
 
 
@@ -38,65 +33,68 @@ def encode_table(keys: np.ndarray, values: np.ndarray) -> bytes:
     for field in values[1:]:
         signatures = scramble(signatures + GOLDEN) + field
     distinct, numbers = number_groups(np.ascontiguousarray(signatures))
-    # The last row is all zeros and answers for absent keys.
-    rows = np.zeros((len(distinct) + 1, len(values)), np.min_scalar_type(values.max(initial=0)))
-    rows[:-1] = values[:, distinct].T
+    # Row 0 is all zeros and answers for absent keys.
+    rows = np.pad(values[:, distinct].T, ((1, 0), (0, 0)))
+    row_mask = np.uint64(2 ** len(rows).bit_length() - 1)
 
-    entries = np.sort(keys & ~_row_mask(len(rows)) | numbers.view(np.uint64))
-    n_ranges = _n_ranges(len(entries))
+    entries = np.sort(keys & ~row_mask | (numbers + 1).view(np.uint64))
+    n_ranges = len(entries) // _KEYS_PER_RANGE + 1
     directory = offsets(np.bincount(_range_of(entries, n_ranges), minlength=n_ranges))[:-1]
-    header = np.array([len(entries), *rows.shape, rows.itemsize], np.uint64)
-    return b"".join([header, entries, directory.astype(np.uint32), rows.tobytes()])
-
+    # No search can step past these highest possible entries.
+    stoppers = np.full(sum(_SEARCH_STEPS) + 1, ~row_mask)
+    header = np.array([len(entries) + len(stoppers), n_ranges, rows.size, row_mask], np.uint64)
+    return b"".join([header, entries, stoppers, rows.tobytes(), directory.astype(np.uint32)])
 
-class _Shard(NamedTuple):
-    entries: np.ndarray
-    directory: np.ndarray
-    rows: np.ndarray
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        row_mask = _row_mask(len(self.rows))
-        wanted = keys & ~row_mask
-        at = self.directory.take(_range_of(wanted, len(self.directory))).astype(np.int64)
-        for step in (4, 2, 1):
-            at += step * (self.entries.take(at + (step - 1), mode="clip") < wanted)
-        nearest = self.entries.take(at, mode="clip")
-        if len(further := (nearest < wanted).nonzero()[0]):
-            at = self.entries.searchsorted(wanted[further])
-            nearest[further] = self.entries.take(at, mode="clip")
-        return self.rows.take(np.minimum(nearest ^ wanted, row_mask).view(np.int64), 0, mode="clip")
+def _map_file(path: Path) -> pa.Buffer:
+    with pa.memory_map(str(path)) as file:
+        return file.read_buffer()
 
 
 class MappedTable:
-    """A table whose shards lie in ``folder/shard=<number>``. Each is mapped when first needed."""
+    """A table whose shards lie in ``folder/shard=<number>``. A shard without keys may be absent.
+
+    All shards are addressed through one view that spans their mappings, so a lookup takes the same
+    few array operations however many shards there are. It never reads between the mappings.
+    """
 
     def __init__(self, folder: Path, n_fields: int, n_shards: int):
-        self._folder, self._n_fields, self._n_shards = folder, n_fields, n_shards
-        self._shards: dict[int, _Shard | None] = {}
+        no_values = np.empty((n_fields, 0), np.uint64)
+        files = [pa.py_buffer(encode_table(no_values[0], no_values))] * n_shards
+        for path in folder.glob("shard=*/part-*"):
+            files[int(path.parent.name.removeprefix("shard="))] = _map_file(path)
+
+        headers = np.array([np.frombuffer(file, np.int64, _HEADER_WORDS) for file in files])
+        n_entries, n_ranges, row_words, row_masks = headers.T.copy()
+        addresses, sizes = np.array([(file.address, file.size) for file in files]).T
+        if any(sizes < 8 * (_HEADER_WORDS + n_entries + row_words) + 4 * n_ranges):
+            raise OSError(f"a file in {folder} is cut off")
+        starts = addresses - addresses.min()
+        span = pa.foreign_buffer(addresses.min(), (starts + sizes).max(), files)
+
+        self._words = np.frombuffer(span, np.uint64, span.size // 8)
+        self._half_words = np.frombuffer(span, np.uint32, span.size // 4)
+        self._entries = starts // 8 + _HEADER_WORDS
+        self._rows = self._entries + n_entries
+        self._directories = 2 * (self._rows + row_words)
+        self._n_ranges, self._row_masks = n_ranges.view(np.uint64), row_masks.view(np.uint64)
+        self._n_fields = n_fields
 
     def lookup(self, keys: np.ndarray, shards: np.ndarray | None = None) -> np.ndarray:
-        """A row of values for each key; zeros if it is absent. By default keys give the shards."""
-        shards = keys % self._n_shards if shards is None else shards
-        by_shard = np.zeros((len(keys), self._n_fields), np.uint64)
-        places, done = np.empty(len(keys), np.int64), 0
-        for number, own in positions_by_label(shards):
-            if number not in self._shards:
-                self._shards[number] = self._map(number)
-            if shard := self._shards[number]:
-                by_shard[done : done + len(own)] = shard.lookup(keys.take(own))
-            places[own] = np.arange(done, done + len(own))
-            done += len(own)
-        return by_shard.take(places, axis=0)
-
-    def _map(self, number: int) -> _Shard | None:
-        """A shard to which no key fell has no folder, or no entries."""
-        path = next((self._folder / f"shard={number}").glob("part-*"), None)
-        if path is None:
-            return None
-        with pa.memory_map(str(path)) as file:
-            header = np.frombuffer(file.read_buffer(_HEADER_BYTES), np.uint64)
-            n_entries, n_rows, n_fields, size = header.tolist()
-            entries = np.frombuffer(file.read_buffer(8 * n_entries), np.uint64)
-            directory = np.frombuffer(file.read_buffer(4 * _n_ranges(n_entries)), np.uint32)
-            rows = np.frombuffer(file.read_buffer(size * n_rows * n_fields), f"u{size}")
-        return _Shard(entries, directory, rows.reshape(-1, n_fields)) if n_entries else None
+        """The keys' values, a row per field; zeros where absent. By default keys give shards."""
+        shards = (keys % len(self._entries) if shards is None else shards).view(np.int64)
+        row_masks = self._row_masks.take(shards)
+        wanted = keys & ~row_masks
+        ranges = self._directories.take(shards) + _range_of(wanted, self._n_ranges.take(shards))
+        at = self._entries.take(shards) + self._half_words.take(ranges)
+        for step in _SEARCH_STEPS:
+            at += step * (self._words.take(at + (step - 1)) < wanted)
+        further = np.flatnonzero(self._words.take(at) < wanted)
+        while len(further):
+            at[further] += 1
+            further = further[self._words.take(at[further]) < wanted[further]]
+
+        rows = self._words.take(at) ^ wanted
+        rows *= rows <= row_masks
+        first_field = self._rows.take(shards) + rows.view(np.int64) * self._n_fields
+        return self._words.take(first_field + np.arange(self._n_fields)[:, None])

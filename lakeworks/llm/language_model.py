@@ -21,7 +21,14 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, run_bounds, scramble
+from lakeworks.llm.arrays import (
+    GOLDEN,
+    number_groups,
+    offsets,
+    reuse_freed_memory,
+    run_bounds,
+    scramble,
+)
 from lakeworks.llm.hash_arrays import MappedTable
 from lakeworks.llm.words import Words, map_texts
 from lakeworks.sources.paths import qualified
@@ -30,7 +37,6 @@ from lakeworks.sources.paths import qualified
 START_ID = np.uint64(1)
 
 _END_HASH = np.uint64(2**64 - 1)
-_SCORING_CHUNK_BYTES = 2 * 2**20
 _SCORES = "struct<n_tokens: bigint, n_known: bigint, unigram_score: double, score: double>"
 
 
@@ -108,9 +114,7 @@ class LanguageModel:
         spark = SparkSession.active()
         vocabulary = on_workers(spark, self.vocabulary_folder)
         ngrams = on_workers(spark, self.ngram_folder)
-        return map_texts(
-            text, lambda: _Scorer(self, vocabulary(), ngrams()).score, _SCORES, _SCORING_CHUNK_BYTES
-        )
+        return map_texts(text, lambda: _Scorer(self, vocabulary(), ngrams()).score, _SCORES)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,6 +136,7 @@ class _Scorer:
         def table(folder: Path, part: str, n_fields: int) -> MappedTable:
             return MappedTable(folder / f"part={part}", n_fields, model.n_shards)
 
+        reuse_freed_memory()
         orders = [ngrams / f"order_{n}" for n in range(1, len(model.discounts) + 1)]
         self._model = model
         self._vocabulary = table(vocabulary, "tokens", 2)
@@ -143,7 +148,7 @@ class _Scorer:
         model = self._model
         tokens, starts = tokenise(texts)
         distinct, types = number_groups(tokens)
-        ids, frequencies = self._vocabulary.lookup(tokens[distinct]).T
+        ids, frequencies = self._vocabulary.lookup(tokens[distinct])
         per_token = (
             np.ones(len(tokens), np.int64),
             (frequencies > 0).astype(np.int64)[types],
@@ -187,8 +192,8 @@ class _Scorer:
         total, freed = np.empty((2, len(contexts)))
         for is_spread, table in ((False, self._contexts[level]), (True, self._spread_contexts)):
             own = np.flatnonzero(are_spread == is_spread)
-            figures = table.lookup(contexts[own]).astype(float)
-            total[own], freed[own] = figures[:, 0], figures @ discounts
+            total[own], *followers = table.lookup(contexts[own])
+            freed[own] = sum(map(np.multiply, discounts[1:], followers))
         # Most contexts occur just once, and are not stored because their figures are known.
         freed = np.repeat(freed + (total == 0) * discounts[1], np.diff(runs))
         total = np.repeat(np.maximum(total, 1), np.diff(runs))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.arrays import count_distinct, number_groups
+from lakeworks.llm.arrays import count_distinct, number_groups, reuse_freed_memory
 from lakeworks.llm.hash_arrays import MappedTable, encode_table
 from lakeworks.llm.language_model import (
     START_ID,
@@ -50,6 +50,7 @@ SHARD_TEXT_BYTES = 8 * 2**20
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _COUNTING_CHUNK_BYTES = 5 * 2**20
+_TOKENS_PER_LOOKUP = 2**13
 # A token is frequent if it comes more often than once in so many bytes of one shard's text.
 _BYTES_PER_FREQUENT_TOKEN = 48
 
@@ -107,6 +108,7 @@ def _number_tokens(texts: DataFrame, folder: str, n_shards: int, frequent: float
     """Store each token's id and frequency, and return the numbers of tokens and of types."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         for batch in batches:
             found = [count_distinct(tokenise(chunk)[0]) for _, chunk in chunks(batch["text"])]
             tokens, counts = map(np.concatenate, zip(*found))
@@ -131,13 +133,14 @@ def _list_ngrams(
     """Blocks of records that hold the ids of an n-gram of the highest order, and then a count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         vocabulary = MappedTable(vocabulary_folder() / "part=tokens", 2, n_shards)
         for batch in batches:
             for _, chunk in chunks(batch["text"], _COUNTING_CHUNK_BYTES):
                 tokens, starts = tokenise(chunk)
                 records = np.ones((order + 1, len(tokens)), np.uint64)
-                distinct, types = number_groups(tokens)
-                records[0] = vocabulary.lookup(tokens[distinct])[types, 0]
+                pieces = np.array_split(tokens, len(tokens) // _TOKENS_PER_LOOKUP + 1)
+                records[0] = np.concatenate([vocabulary.lookup(piece)[0] for piece in pieces])
                 for back in range(1, order):
                     records[back] = preceding(records[back - 1], starts, START_ID)
                 records = condense(records, NGrams(records[:-1]).keys)

@@ -62,10 +62,7 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int,
 
 
 def map_texts(
-    text: Column | str,
-    prepare: Callable[[], Callable[[list[bytes]], Sequence]],
-    result_type: str,
-    max_bytes: int = CHUNK_BYTES,
+    text: Column | str, prepare: Callable[[], Callable[[list[bytes]], Sequence]], result_type: str
 ) -> Column:
     """A column computed from texts, chunk by chunk.
 
@@ -77,7 +74,7 @@ def map_texts(
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            for _, texts in chunks(batch, max_bytes):
+            for _, texts in chunks(batch):
                 yield pa.array(function(texts), arrow_type)
 
     return F.arrow_udf(evaluate, spark_type)(utf8(text))
