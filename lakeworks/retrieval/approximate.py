@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeworks.operators.columns import append_batches
 from lakeworks.operators.joins import lookup_join, salted_join
 from lakeworks.operators.ranking import top_n_per_group
+from lakeworks.operators.sizes import fits_in_broadcast
 from lakeworks.retrieval.search import TILE_ROWS, match_in_tiles, nearest_vectors, rank_hits
 from lakeworks.retrieval.vectors import is_usable
 from lakeworks.workspace import materialize
@@ -27,6 +30,10 @@ logger = logging.getLogger(__name__)
 
 TRIAL_QUESTIONS = 256
 
+# The numbers of regions and of cells, as powers of the number of distinct vectors.
+_REGIONS, _CELLS = 1 / 3, 2 / 3
+_ALL = 2**31 - 1
+
 
 class _Index(NamedTuple):
     """Three levels of rows with ``vec_id`` and ``embedding``. The lower two name a ``parent``."""
@@ -34,8 +41,43 @@ class _Index(NamedTuple):
     regions: DataFrame
     cells: DataFrame
     members: DataFrame
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """Finds nearest rows in tiles of ``tile_rows``, in a search among ``size`` distinct vectors."""
+
+    size: int
     tile_rows: int
 
+    def among_regions(self, questions: DataFrame, regions: DataFrame, count: int) -> DataFrame:
+        tiles = [F.lit(int(self.size**power) // self.tile_rows + 1) for power in (1, _REGIONS)]
+        found = match_in_tiles(questions, regions, [], *tiles, count)
+        return rank_hits(found, ["question_id"], count)
+
+    def among_siblings(self, visits: DataFrame, children: DataFrame, count: int) -> DataFrame:
+        """Match rows of the same ``parent``. A crowded parent is shared among many tasks."""
+        both = visits.selectExpr("parent", "true AS asks")
+        both = both.union(children.selectExpr("parent", "false AS asks"))
+        tiles = both.groupBy("parent").agg(
+            F.ceil(F.count_if("asks") / self.tile_rows).alias("rows"),
+            F.ceil(F.count_if(~F.col("asks")) / self.tile_rows).alias("columns"),
+        )
+        crowded = materialize(tiles.where("rows * columns > 1"), "crowded_parents")
+        crowded = F.broadcast(crowded) if fits_in_broadcast(crowded) else crowded
+        marked = [rows.join(crowded, "parent", "left") for rows in (visits, children)]
+        counts = [F.coalesce(name, F.lit(1)) for name in ("rows", "columns")]
+        found = match_in_tiles(*marked, ["parent"], *counts, count)
+        return rank_hits(found, ["question_id"], count)
+
+    def below(
+        self, questions: DataFrame, visited: DataFrame, children: DataFrame, count: int
+    ) -> DataFrame:
+        """Each question's nearest among the children of the rows that it has visited."""
+        parents = materialize(_as_parents(visited), "visits")
+        visits = parents.join(questions.select("question_id", "embedding"), "question_id")
+        return self.among_siblings(visits, children, count)
+
 
 def approximate_neighbours(
     vectors: DataFrame, count: int, recall: float = 0.9, tile_rows: int = TILE_ROWS
@@ -71,47 +113,58 @@ def approximate_neighbours(
 
 def _search(stored: DataFrame, count: int, recall: float, tile_rows: int) -> DataFrame:
     """The hits of each distinct vector, itself included."""
-    questions = stored.where(F.col("copy_no") == 1)
-    index = _build_index(stored, questions, tile_rows)
-    regions, cells = _probes_needed(index, questions, count, recall)
-    wanted, answers = min(count, stored.count()), None
+    questions = stored.where("copy_no = 1")
+    rows, size, dimensions, lowest_draw = stored.agg(
+        F.count("*"), F.expr("count_if(copy_no = 1)"), F.max(F.size("embedding")), F.min(_draw())
+    ).first()
+    if not rows:
+        return nearest_vectors(questions, stored, count)
+    matcher = _Matcher(size, tile_rows)
+    index = _build_index(stored, matcher, dimensions, lowest_draw)
+    region_probes, cell_probes = _probes_needed(index, questions, count, recall)
+
+    wanted, answers = min(count, rows), []
     while True:
-        visited = _nearest_cells(index, questions, regions, cells)
-        hits = materialize(_descend(questions, visited, index.members, count, tile_rows), "hits")
+        regions = matcher.among_regions(questions, index.regions, region_probes)
+        cells = matcher.below(questions, regions, index.cells, cell_probes)
+        hits = materialize(matcher.below(questions, cells, index.members, count), "hits")
         served = hits.where(F.col("hit_no") == wanted).select("question_id")
-        complete = hits.join(served, "question_id", "left_semi")
-        answers = complete if answers is None else answers.unionByName(complete)
         questions = questions.join(served, "question_id", "left_anti")
         if questions.isEmpty():
-            return answers
-        regions, cells = 2 * regions, max(2 * cells, wanted)
+            return append_batches([*answers, hits])
+        answers.append(hits.join(served, "question_id", "left_semi"))
+        region_probes, cell_probes = 2 * region_probes, max(2 * cell_probes, wanted)
 
 
-def _build_index(stored: DataFrame, distinct: DataFrame, tile_rows: int) -> _Index:
-    """Draw about n^(1/3) vectors as the pivots of regions, and n^(2/3) as those of cells."""
-    draw = F.shiftrightunsigned(F.xxhash64("question_id"), 11) / 2.0**53
-    size, dimensions, lowest = distinct.agg(
-        F.count("*"), F.max(F.array_size("embedding")), F.min(draw)
-    ).first()
+def _draw() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("question_id"), 11) / 2.0**53
+
+
+def _as_parents(hits: DataFrame) -> DataFrame:
+    return hits.select("question_id", F.col("vec_id").alias("parent"))
 
-    def is_drawn(power: float) -> Column:
-        return (F.col("copy_no") == 1) & (draw <= max(max(size, 1) ** (power - 1), lowest or 0))
 
-    def placed(hits: DataFrame, name: str) -> DataFrame:
-        return hits.select("question_id", F.col("vec_id").alias(name))
+def _build_index(
+    stored: DataFrame, matcher: _Matcher, dimensions: int, lowest_draw: float
+) -> _Index:
+    """Draw some vectors, at least one, as pivots. Each vector goes to the nearest at each level."""
 
-    regions = materialize(stored.where(is_drawn(1 / 3)).select("vec_id", "embedding"), "regions")
-    homes = placed(_nearest_regions(distinct, regions, 1, tile_rows), "parent")
+    def is_pivot(power: float) -> Column:
+        return _draw() <= max(matcher.size ** (power - 1), lowest_draw)
+
+    distinct = stored.where("copy_no = 1")
+    regions = materialize(distinct.where(is_pivot(_REGIONS)), "regions")
+    homes = _as_parents(matcher.among_regions(distinct, regions, 1))
     # Rounding must not move a pivot into the region of its twin and leave its own without cells.
-    own = F.when(is_drawn(1 / 3), F.col("vec_id")).otherwise(F.col("parent"))
+    own = F.when(is_pivot(_REGIONS), F.col("vec_id")).otherwise(F.col("parent"))
     settled = materialize(distinct.join(homes, "question_id").withColumn("parent", own), "homes")
 
-    pivots = settled.where(is_drawn(2 / 3))
-    cell_of = placed(_match_by_parent(settled, pivots, 1, tile_rows), "parent")
+    pivots = settled.where(is_pivot(_CELLS))
+    cell_of = _as_parents(matcher.among_siblings(settled, pivots, 1))
     members = materialize(stored.join(cell_of, "question_id"), "cell_members")
-    cells = _centres(members, dimensions or 1).join(pivots, "vec_id")
+    cells = _centres(members, dimensions).join(pivots, "vec_id")
     cells = cells.select("vec_id", "parent", F.coalesce("centre", "embedding").alias("embedding"))
-    return _Index(regions, materialize(cells, "cells"), members, tile_rows)
+    return _Index(regions, materialize(cells, "cells"), members)
 
 
 def _centres(members: DataFrame, dimensions: int) -> DataFrame:
@@ -134,56 +187,18 @@ def _probes_needed(
     trial = questions.orderBy(F.xxhash64(F.lit(1), "question_id")).limit(TRIAL_QUESTIONS)
     trial = materialize(trial, "trial_questions")
     found = materialize(nearest_vectors(trial, index.members, count), "trial_hits")
-    homes = index.members.select("vec_id", F.col("question_id").alias("own"), "parent")
-    cells = lookup_join(homes, found, ["vec_id"], "inner").where("own != question_id")
-    cells = cells.select("question_id", F.col("parent").alias("vec_id"))
-    regions = cells.join(index.cells, "vec_id").selectExpr("question_id", "parent AS vec_id")
-
-    def depth(wanted: DataFrame, ranked: DataFrame, share: float, everything: int) -> int:
-        ranks = wanted.join(ranked, ["question_id", "vec_id"], "left").select("hit_no").collect()
-        needed = sorted(rank or everything for (rank,) in ranks) or [1]
-        return needed[math.ceil(share * len(needed)) - 1]
-
-    n_regions, n_cells = index.regions.count(), index.cells.count()
-    all_regions = _nearest_regions(trial, index.regions, n_regions, index.tile_rows)
-    region_probes = depth(regions, all_regions, (2 + recall) / 3, n_regions)
-    all_cells = _nearest_cells(index, trial, region_probes, n_cells)
-    cell_probes = depth(cells, all_cells, recall, n_cells)
-    figures = (region_probes, n_regions, cell_probes, n_cells)
-    logger.info("probing %d of %d regions and %d of %d cells", *figures)
-    return region_probes, cell_probes
-
-
-def _nearest_regions(
-    questions: DataFrame, regions: DataFrame, count: int, tile_rows: int
-) -> DataFrame:
-    tiles = [F.lit(rows.count() // tile_rows + 1) for rows in (questions, regions)]
-    return rank_hits(match_in_tiles(questions, regions, [], *tiles, count), ["question_id"], count)
-
-
-def _nearest_cells(index: _Index, questions: DataFrame, regions: int, cells: int) -> DataFrame:
-    visited = _nearest_regions(questions, index.regions, regions, index.tile_rows)
-    return _descend(questions, visited, index.cells, cells, index.tile_rows)
-
-
-def _descend(
-    questions: DataFrame, visited: DataFrame, children: DataFrame, count: int, tile_rows: int
-) -> DataFrame:
-    """Each question's nearest ``count`` among the children of the nodes that it has visited."""
-    parents = materialize(visited.select("question_id", F.col("vec_id").alias("parent")), "visits")
-    visits = parents.join(questions.select("question_id", "embedding"), "question_id")
-    return _match_by_parent(visits, children, count, tile_rows)
-
-
-def _match_by_parent(
-    visits: DataFrame, children: DataFrame, count: int, tile_rows: int
-) -> DataFrame:
-    """A parent with many visits or many children is shared among tasks, tile by tile."""
-    sizes = [
-        rows.groupBy("parent").agg(F.ceil(F.count("*") / tile_rows).alias(name))
-        for rows, name in ((visits, "visit_tiles"), (children, "child_tiles"))
-    ]
-    tiles = materialize(sizes[0].join(sizes[1], "parent"), "tiles")
-    sides = [lookup_join(rows, tiles, ["parent"], "inner") for rows in (visits, children)]
-    found = match_in_tiles(*sides, ["parent"], F.col("visit_tiles"), F.col("child_tiles"), count)
-    return rank_hits(found, ["question_id"], count)
+    homes = index.members.selectExpr("vec_id", "question_id AS own", "parent AS cell")
+    wanted = lookup_join(homes, found, ["vec_id"], "inner").where("own != question_id")
+    wanted = wanted.join(index.cells.selectExpr("vec_id AS cell", "parent AS region"), "cell")
+    for level, rows in (("region", index.regions), ("cell", index.cells)):
+        ranked = nearest_vectors(trial, rows, _ALL)
+        ranks = ranked.selectExpr("question_id", f"vec_id AS {level}", f"hit_no AS {level}_rank")
+        wanted = wanted.join(ranks, ["question_id", level])
+    pairs = wanted.select("region_rank", "cell_rank").collect() or [(1, 1)]
+
+    # A third of the allowed misses is spent on regions.
+    regions = sorted(rank for rank, _ in pairs)[math.ceil((2 + recall) / 3 * len(pairs)) - 1]
+    reachable = sorted(cell for region, cell in pairs if region <= regions)
+    cells = reachable[math.ceil(recall * len(pairs)) - 1]
+    logger.info("each question probes %d regions and %d cells", regions, cells)
+    return regions, cells
