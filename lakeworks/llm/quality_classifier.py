@@ -31,6 +31,8 @@ MARGIN_PENALTY = 10.0
 _FOLDS = 4
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.05
+# The bias is the weight of one more feature, which always has this value.
+_BIAS_FEATURE = 0.3
 
 
 def _kind(byte: int) -> int:
@@ -104,14 +106,14 @@ def ngram_features(texts: Sequence[bytes]) -> list[np.ndarray]:
     shapes = _KINDS[values[words.starts]] << 9 | _KINDS[values[words.ends - 1]] << 1
     shapes[1:] |= (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
 
-    found = []
+    found, pair_type = [], np.min_scalar_type(len(texts) << FEATURE_BITS)
     for tokens, orders in ((hashes, WORD_ORDERS), (scramble(shapes), SHAPE_ORDERS)):
         for order in orders:
             numbers = (window_hashes(tokens, order) >> 64 - FEATURE_BITS).view(np.int64)
             first, last = owners[: len(numbers)], owners[order - 1 :]
-            found.append((first << FEATURE_BITS | numbers)[first == last].astype(np.uint32))
+            found.append((first << FEATURE_BITS | numbers)[first == last].astype(pair_type))
     pairs, _ = count_distinct(np.concatenate(found))
-    cuts = np.searchsorted(pairs >> FEATURE_BITS, np.arange(1, len(texts), dtype=np.uint32))
+    cuts = np.searchsorted(pairs >> FEATURE_BITS, np.arange(1, len(texts), dtype=pair_type))
     return np.split((pairs % 2**FEATURE_BITS).astype(np.int32), cuts)
 
 
@@ -131,25 +133,28 @@ def _log_count_ratios(rows: Sequence[np.ndarray], is_good: np.ndarray) -> np.nda
 
 
 def _fit_svm(rows: Sequence[np.ndarray], is_good: np.ndarray) -> QualityModel:
-    """Optimise one text's dual variable at a time, within 0 and ``MARGIN_PENALTY``."""
+    """Optimise one text's dual variable at a time, within 0 and ``MARGIN_PENALTY``.
+
+    Most epochs visit only the support vectors. The fit ends when one over all texts changes little.
+    """
     ratios = _log_count_ratios(rows, is_good)
     weights, bias, duals = np.zeros_like(ratios), 0.0, [0.0] * len(rows)
-    shuffler = np.random.default_rng(0)
+    shuffler, visits_all = np.random.default_rng(0), True
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
-        for at in shuffler.permutation(len(rows)):
+        for at in shuffler.permutation(len(rows) if visits_all else np.flatnonzero(duals)):
             features, sign = rows[at].astype(np.intp), 1 if is_good[at] else -1
             values = _scaled(features, ratios)
             gradient = sign * (float(weights[features] @ values) + bias) - 1
-            # The bias is the weight of one more feature, which is always 1.
-            optimum = duals[at] - gradient / (float(values @ values) + 1)
+            optimum = duals[at] - gradient / (float(values @ values) + _BIAS_FEATURE**2)
             if step := min(max(optimum, 0.0), MARGIN_PENALTY) - duals[at]:
                 duals[at] += step
                 weights[features] += step * sign * values
-                bias += step * sign
+                bias += step * sign * _BIAS_FEATURE**2
                 largest_step = max(largest_step, abs(step))
-        if largest_step < _TOLERANCE:
+        if visits_all and largest_step < _TOLERANCE:
             break
+        visits_all = largest_step < _TOLERANCE
     return QualityModel(ratios, weights, bias)
 
 
