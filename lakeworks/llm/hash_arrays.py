@@ -1,12 +1,13 @@
 """Read-only maps from 64-bit hashes to rows of counts, as sorted arrays in memory-mapped files.
 
 Few rows of counts are distinct, so a file lists those once, and each entry of its sorted array is a
-hash whose lowest bits are replaced by the number of its row. A directory says where each of many
-equal ranges of hashes begins, so a lookup touches two places rather than twenty. That makes nine
-bytes per key. The workers of a machine share the mapped pages, and hold only those that they touch.
+hash whose lowest bits are replaced by the number of its row. Some entries are repeated so that each
+lies at or just after the *home* slot that its hash is in proportion to, and a lookup touches one
+place rather than twenty. That makes under ten bytes per key. The workers of a machine share the
+mapped pages, and hold only those that they touch.
 
-A file has four 64-bit words (the numbers of entries, of ranges and of words in rows, and the mask
-of the row bits), then the entries, the rows and the 32-bit directory.
+A file has five 64-bit words (its shard, the numbers of entries, of homes and of words in rows, and
+the mask of the row bits), then the entries and the rows.
 """
 
 from __future__ import annotations
@@ -16,19 +17,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from lakeworks.llm.arrays import GOLDEN, number_groups, offsets, scramble
+from lakeworks.llm.arrays import GOLDEN, number_groups, scramble
 
-_HEADER_WORDS = 4
-_KEYS_PER_RANGE = 4
+_HEADER_WORDS = 5
+_HOMES_PER_KEY = 1.2
 _SEARCH_STEPS = (4, 2, 1)
 
 
-def _range_of(hashes: np.ndarray, n_ranges: np.ndarray | int) -> np.ndarray:
-    return ((hashes >> 32) * n_ranges >> 32).view(np.int64)
+def _home_of(hashes: np.ndarray, n_homes: np.ndarray | int) -> np.ndarray:
+    return ((hashes >> 32) * n_homes >> 32).view(np.int64)
 
 
-def encode_table(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """The file for some distinct keys. ``values`` has a row per field and a column per key."""
+def encode_table(shard: int, keys: np.ndarray, values: np.ndarray) -> bytes:
+    """The file for a shard's distinct keys. ``values`` has a row per field and a column per key."""
     signatures = values[0]
     for field in values[1:]:
         signatures = scramble(signatures + GOLDEN) + field
@@ -38,12 +39,13 @@ def encode_table(keys: np.ndarray, values: np.ndarray) -> bytes:
     row_mask = np.uint64(2 ** len(rows).bit_length() - 1)
 
     entries = np.sort(keys & ~row_mask | (numbers + 1).view(np.uint64))
-    n_ranges = len(entries) // _KEYS_PER_RANGE + 1
-    directory = offsets(np.bincount(_range_of(entries, n_ranges), minlength=n_ranges))[:-1]
+    n_homes = int(len(entries) * _HOMES_PER_KEY) + 1
+    shifts = np.maximum.accumulate(_home_of(entries, n_homes) - np.arange(len(entries)))
+    entries = np.repeat(entries, np.diff(shifts, prepend=0) + 1)
     # No search can step past these highest possible entries.
-    stoppers = np.full(sum(_SEARCH_STEPS) + 1, ~row_mask)
-    header = np.array([len(entries) + len(stoppers), n_ranges, rows.size, row_mask], np.uint64)
-    return b"".join([header, entries, stoppers, rows.tobytes(), directory.astype(np.uint32)])
+    stoppers = np.full(max(n_homes - len(entries), 0) + sum(_SEARCH_STEPS) + 1, ~row_mask)
+    header = [shard, len(entries) + len(stoppers), n_homes, rows.size, row_mask]
+    return b"".join([np.array(header, np.uint64), entries, stoppers, rows.tobytes()])
 
 
 def _map_file(path: Path) -> pa.Buffer:
@@ -51,8 +53,12 @@ def _map_file(path: Path) -> pa.Buffer:
         return file.read_buffer()
 
 
+def _header(file: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(file, np.int64, _HEADER_WORDS)
+
+
 class MappedTable:
-    """A table whose shards lie in ``folder/shard=<number>``. A shard without keys may be absent.
+    """A table whose shards are the files in a folder. A shard without keys may be absent.
 
     All shards are addressed through one view that spans their mappings, so a lookup takes the same
     few array operations however many shards there are. It never reads between the mappings.
@@ -60,24 +66,21 @@ class MappedTable:
 
     def __init__(self, folder: Path, n_fields: int, n_shards: int):
         no_values = np.empty((n_fields, 0), np.uint64)
-        files = [pa.py_buffer(encode_table(no_values[0], no_values))] * n_shards
-        for path in folder.glob("shard=*/part-*"):
-            files[int(path.parent.name.removeprefix("shard="))] = _map_file(path)
+        files = [pa.py_buffer(encode_table(0, no_values[0], no_values))] * n_shards
+        for file in map(_map_file, folder.glob("part-*")):
+            files[_header(file)[0]] = file
 
-        headers = np.array([np.frombuffer(file, np.int64, _HEADER_WORDS) for file in files])
-        n_entries, n_ranges, row_words, row_masks = headers.T.copy()
+        _, n_entries, n_homes, row_words, row_masks = np.column_stack([*map(_header, files)])
         addresses, sizes = np.array([(file.address, file.size) for file in files]).T
-        if any(sizes < 8 * (_HEADER_WORDS + n_entries + row_words) + 4 * n_ranges):
+        if any(sizes < 8 * (_HEADER_WORDS + n_entries + row_words)):
             raise OSError(f"a file in {folder} is cut off")
         starts = addresses - addresses.min()
         span = pa.foreign_buffer(addresses.min(), (starts + sizes).max(), files)
 
         self._words = np.frombuffer(span, np.uint64, span.size // 8)
-        self._half_words = np.frombuffer(span, np.uint32, span.size // 4)
         self._entries = starts // 8 + _HEADER_WORDS
         self._rows = self._entries + n_entries
-        self._directories = 2 * (self._rows + row_words)
-        self._n_ranges, self._row_masks = n_ranges.view(np.uint64), row_masks.view(np.uint64)
+        self._n_homes, self._row_masks = n_homes.view(np.uint64), row_masks.view(np.uint64)
         self._n_fields = n_fields
 
     def lookup(self, keys: np.ndarray, shards: np.ndarray | None = None) -> np.ndarray:
@@ -85,16 +88,25 @@ class MappedTable:
         shards = (keys % len(self._entries) if shards is None else shards).view(np.int64)
         row_masks = self._row_masks.take(shards)
         wanted = keys & ~row_masks
-        ranges = self._directories.take(shards) + _range_of(wanted, self._n_ranges.take(shards))
-        at = self._entries.take(shards) + self._half_words.take(ranges)
-        for step in _SEARCH_STEPS:
-            at += step * (self._words.take(at + (step - 1)) < wanted)
-        further = np.flatnonzero(self._words.take(at) < wanted)
-        while len(further):
-            at[further] += 1
-            further = further[self._words.take(at[further]) < wanted[further]]
-
-        rows = self._words.take(at) ^ wanted
+        at = self._entries.take(shards) + _home_of(wanted, self._n_homes.take(shards))
+        rows = self._first_at_least(wanted, at) ^ wanted
         rows *= rows <= row_masks
         first_field = self._rows.take(shards) + rows.view(np.int64) * self._n_fields
         return self._words.take(first_field + np.arange(self._n_fields)[:, None])
+
+    def _first_at_least(self, wanted: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """From each position on, the first entry that is not below the wanted one."""
+        at = self._advance(wanted, at)
+        found = self._words.take(at)
+        further = np.flatnonzero(found < wanted)
+        while len(further):
+            at[further] = self._advance(wanted[further], at[further] + 1)
+            found[further] = self._words.take(at[further])
+            further = further[found[further] < wanted[further]]
+        return found
+
+    def _advance(self, wanted: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Move the positions past lower entries, by a binary search among the next few."""
+        for step in _SEARCH_STEPS:
+            at += step * (self._words[step - 1 :].take(at) < wanted)
+        return at

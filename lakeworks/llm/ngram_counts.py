@@ -50,7 +50,7 @@ SHARD_TEXT_BYTES = 8 * 2**20
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _COUNTING_CHUNK_BYTES = 5 * 2**20
-_TOKENS_PER_LOOKUP = 2**13
+_TOKENS_PER_LOOKUP = 2**14
 # A token is frequent if it comes more often than once in so many bytes of one shard's text.
 _BYTES_PER_FREQUENT_TOKEN = 48
 
@@ -120,7 +120,7 @@ def _number_tokens(texts: DataFrame, folder: str, n_shards: int, frequent: float
         ranks = np.empty_like(counts)
         ranks[np.argsort(~counts, kind="stable")] = np.arange(len(counts))
         ids = (ranks * n_shards + shard + 1) * 2 + (counts > frequent)
-        yield "tokens", encode_table(records[0, distinct], np.stack([ids, counts]))
+        yield "tokens", encode_table(shard, records[0, distinct], np.stack([ids, counts]))
         yield _tally([counts.sum(), len(counts)])
 
     reduce_to_files(texts.mapInArrow(count, BLOCKS), n_shards, number, folder)
@@ -155,9 +155,9 @@ def _count_orders(blocks: DataFrame, folder: str, order: int, n_shards: int) ->
     def ngram_shards(records: np.ndarray) -> np.ndarray:
         return NGrams(records[:-1]).shards(n_shards)
 
-    def add_shares(_: int, records: np.ndarray) -> Iterator[tuple[str, bytes]]:
+    def add_shares(shard: int, records: np.ndarray) -> Iterator[tuple[str, bytes]]:
         distinct, figures = sum_by_key(records[0], records[1:])
-        yield "contexts", encode_table(records[0, distinct], figures)
+        yield "contexts", encode_table(shard, records[0, distinct], figures)
 
     spark, levels = blocks.sparkSession, [f"{folder}/order_{n}" for n in range(1, order + 1)]
     for level in reversed(levels):
@@ -171,11 +171,11 @@ def _count_orders(blocks: DataFrame, folder: str, order: int, n_shards: int) ->
     return [estimate_discounts(_sum_tallies(spark, level)) for level in levels]
 
 
-def _tabulate_shard(_: int, records: np.ndarray) -> Iterator[tuple[str, bytes]]:
+def _tabulate_shard(shard: int, records: np.ndarray) -> Iterator[tuple[str, bytes]]:
     """One shard's tables, its shares in the figures of spread contexts, and its suffixes."""
     ngrams = NGrams(records[:-1])
     own, counts = sum_by_key(ngrams.keys, records[-1])
-    yield "counts", encode_table(ngrams.keys[own], counts[None])
+    yield "counts", encode_table(shard, ngrams.keys[own], counts[None])
     yield _tally([np.count_nonzero(counts == count) for count in (1, 2, 3, 4)])
 
     distinct, context = number_groups(ngrams.contexts[own])
@@ -184,7 +184,7 @@ def _tabulate_shard(_: int, records: np.ndarray) -> Iterator[tuple[str, bytes]]:
     figures[0] = np.bincount(context, counts)
     keys, is_share = ngrams.contexts[own[distinct]], ngrams.are_spread[own[distinct]]
     is_stored = ~is_share & (figures[0] > 1)
-    yield "contexts", encode_table(keys[is_stored], figures[:, is_stored])
+    yield "contexts", encode_table(shard, keys[is_stored], figures[:, is_stored])
     yield "context_shares", pack(np.vstack([keys[is_share], figures[:, is_share]]))
 
     if len(records) > 2:

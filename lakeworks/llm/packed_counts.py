@@ -19,6 +19,9 @@ from lakeworks.session import changed_settings
 
 BLOCKS = "shard int, block binary"
 
+# A task reduces its shards one after the other. Starting one costs as much as a small shard does.
+_SHARDS_PER_TASK = 4
+
 # Otherwise a finished shuffle takes up disk until the JVM happens to collect its garbage.
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -92,7 +95,7 @@ def reduce_to_files(
 ) -> None:
     """Give ``reduce`` the records of each shard, and write the named contents that it makes.
 
-    Each becomes the one file in ``folder/part=<name>/shard=<number>``, followed by a line break.
+    Each becomes a file of its own in ``folder/part=<name>``, followed by a line break.
     Spark's text writer passes bytes through, on any file system and with its usual commit.
     """
 
@@ -100,13 +103,15 @@ def reduce_to_files(
         shard = group["shard"][0].as_py()
         made = reduce(shard, np.hstack([unpack(block.as_py()) for block in group["block"]]))
         names, contents = zip(*made)
-        return pa.table({"part": names, "shard": [shard] * len(names), "content": contents})
+        return pa.table({"part": names, "content": contents})
 
-    groups = blocks.repartitionById(n_shards, "shard").groupBy("shard")
-    files = groups.applyInArrow(run, "part string, shard bigint, content binary")
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_shards // _SHARDS_PER_TASK, min(n_shards, cores))
+    groups = blocks.repartitionById(n_tasks, "shard").groupBy("shard")
+    files = groups.applyInArrow(run, "part string, content binary")
     writer = files.withColumn("content", F.col("content").cast("string")).write
     with changed_settings(blocks.sparkSession, _RELEASE_SHUFFLE_FILES):
-        writer.partitionBy("part", "shard").text(folder, compression="none")
+        writer.partitionBy("part").option("maxRecordsPerFile", 1).text(folder, compression="none")
 
 
 def scatter_files(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from lakeworks.llm.arrays import sort_order
+from lakeworks.llm.hash_arrays import MappedTable, encode_table
 from lakeworks.llm.language_model import LanguageModel, score_documents
 from lakeworks.llm.ngram_counts import FALLBACK_DISCOUNTS, estimate_discounts, train_language_model
 from lakeworks.llm.packed_counts import pack, unpack
@@ -108,6 +109,27 @@ def test_packing_is_lossless(count):
     assert np.array_equal(unpack(pack(records) + b"\n"), records)
 
 
+@pytest.mark.parametrize(
+    ("lowest", "highest"), [(0, 2**44), (0, 2**14), (2**44 - 2**14, 2**44)], ids=str
+)
+def test_mapped_arrays_find_their_keys_however_they_crowd(tmp_path, lowest, highest):
+    generator = np.random.default_rng(0)
+    keys = np.unique(generator.integers(lowest, highest, 3000, np.uint64)) << 20
+    values = generator.integers(1, 9, (2, len(keys)), np.uint64)
+    is_stored = (generator.random(len(keys)) < 0.5) & (keys % 3 != 1)
+    for number, shard in enumerate((2, 0)):
+        own = is_stored & (keys % 3 == shard)
+        (tmp_path / f"part-{number}").write_bytes(encode_table(shard, keys[own], values[:, own]))
+    assert np.array_equal(MappedTable(tmp_path, 2, 3).lookup(keys), values * is_stored)
+
+
+def test_a_cut_off_array_is_refused(tmp_path):
+    keys = np.arange(100, dtype=np.uint64) << 50
+    (tmp_path / "part-0").write_bytes(encode_table(0, keys, keys[None])[:-8])
+    with pytest.raises(OSError, match="cut off"):
+        MappedTable(tmp_path, 1, 1)
+
+
 def test_keys_that_differ_only_in_their_lowest_bits_are_ordered():
     keys = np.random.default_rng(0).integers(0, 4, (2, 1000), np.uint64)
     keys = keys[0] << 62 | keys[1]
