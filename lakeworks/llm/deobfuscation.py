@@ -5,22 +5,24 @@ look-alikes, spaces them out and repeats them. Each byte therefore has several r
 cost. Viterbi decoding finds the path through this lattice for which those costs and the surprise of
 a character language model add up to the least. All costs are in nats.
 
-The model starts afresh at each word, so the stretches that have a choice are found with array
-operations and decoded one by one.
+The model remembers three symbols and starts afresh at each word, so all paths meet after three
+bytes, or one boundary, without a choice. The *stretches* between those places are independent.
+Their paths are priced with array operations, and a stretch is left as it is only if no path is
+cheaper than the written one. The result is that of decoding the whole text.
 """
 
 from __future__ import annotations
 
 import functools
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.words import Words, byte_class, chunks, in_class, map_texts, utf8
+from lakeworks.llm.arrays import offsets, run_bounds
+from lakeworks.llm.words import NOT_SPACE, Words, byte_class, chunks, in_class, map_texts, utf8
 
 # Common leetspeak characters, and the letters that each may stand for.
 LOOK_ALIKES = {
@@ -51,18 +53,32 @@ SPLITTING_COST = 4.0
 ORDER = 4
 _SYMBOL_BITS = 5
 _ALPHABET = 2**_SYMBOL_BITS
+_STATE_MASK = _ALPHABET ** (ORDER - 1) - 1
 _BOUNDARY = 0
+_NOTHING = -1
 _CACHED_STRETCHES = 2**16
 _MAX_CACHED_BYTES = 64
-
-_SPACER = re.compile(rb"[\s.\-_*~]")
-_SPELLED_OUT = re.compile(rb"(?:[^\s.\-_*~][\x80-\xBF]*[\s.\-_*~]+){2}")
+# A stretch with more paths than this is decoded without pricing them first.
+_MAX_PRICED_PATHS = 128
+_PRICED_AT_ONCE = 2**13
+
+# A node of the lattice is a byte with one of each of these costs: that of dropping it, and that of
+# not swapping it for a letter. None means that it cannot be dropped, or swapped.
+_DROP_COSTS = (None, SPLITTING_COST, SPELLING_OUT_COST, DOUBLING_COST, STRETCHING_COST)
+_SPLIT, _SPELLED_OUT, _DOUBLED, _STRETCHED = range(1, 5)
+_LITERAL_COSTS = (None, 0.0, LITERAL_LOOK_ALIKE_COST)
+_PUNCTUATION, _INNOCENT, _SUSPECT = range(3)
+
+_SPACER = byte_class(rb"[\s.\-_*~]")
+_VISIBLE_SPACER = byte_class(rb"[.\-_*~]")
+_LOOK_ALIKE = bytes(bytes([value]) in LOOK_ALIKES for value in range(256))
+_DIGIT = byte_class(rb"[0-9]")
 _LETTER = byte_class(rb"[a-z\x80-\xFF]")
 _ASCII_LETTER = byte_class(rb"[a-z]")
 # Other look-alikes are ordinary punctuation when they follow a word.
 _ENDS_A_DISGUISE = byte_class(rb"[0-9@$]")
-_INSIDE_A_DISGUISE = byte_class(rb"[0-9@$!|+.\-_*~]")
 _STANDS_FOR_A_LETTER = byte_class(rb"[a-z\x80-\xFF0-9@$!]")
+_CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), "right")
 
 
 def _symbol(byte: int) -> int:
@@ -131,23 +147,98 @@ def _cells(history: Sequence[np.ndarray]) -> np.ndarray:
     return cells << _SYMBOL_BITS | history[-1]
 
 
-def _lattice(stretch: bytes) -> Iterator[list[tuple[bytes, float]]]:
+def _readings(
+    seen: bytes, drop_cost: float | None, literal_cost: float | None
+) -> list[tuple[bytes, float]]:
+    """What a byte may have been before the channel, and the cost. The byte itself comes first."""
+    readings = [(seen, literal_cost or 0.0)]
+    if literal_cost is not None:
+        readings += [(bytes([letter]), SWAP_COST) for letter in LOOK_ALIKES.get(seen, b"")]
+    if drop_cost is not None:
+        readings.append((b"", drop_cost))
+    return readings
+
+
+_READINGS = [
+    _readings(bytes([value]), drop_cost, literal_cost)
+    for drop_cost in _DROP_COSTS
+    for literal_cost in _LITERAL_COSTS
+    for value in range(256)
+]
+_READING_COUNTS = np.array([len(readings) for readings in _READINGS])
+_FIRST_READINGS = offsets(_READING_COUNTS)
+_READING_COSTS = np.array([cost for readings in _READINGS for _, cost in readings])
+_READING_SYMBOLS = np.array(
+    [_SYMBOLS[plain[0]] if plain else _NOTHING for readings in _READINGS for plain, _ in readings],
+    np.int8,
+)
+
+
+def _spelled_out(pieces: Words) -> np.ndarray:
+    """Which bytes stand between the characters of a row of three or more lone ones."""
+    values = np.frombuffer(pieces.data, np.uint8)
+    second_at = pieces.starts + _CHARACTER_BYTES[values[pieces.starts]]
+    is_lone = (second_at >= pieces.ends) | (values[second_at] == ord("!"))
+    joins = is_lone & np.roll(is_lone, -1)
+    joins[pieces.bounds[1:][pieces.counts > 0] - 1] = False
+    joined = np.flatnonzero(joins & (np.roll(joins, 1) | np.roll(joins, -1)))
+    edges = np.zeros(len(values), bool)
+    edges[pieces.ends[joined]] = edges[pieces.starts[joined + 1]] = True
+    return np.logical_xor.accumulate(edges)
+
+
+def _drop_kinds(data: bytes, spelled_out: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """Each byte's place in ``_DROP_COSTS``. ``breaks`` are the positions between words."""
+    values = np.frombuffer(data, np.uint8)
+    kinds = in_class(data, _SPACER) * np.uint16(_SPLIT)
+    kinds[spelled_out] = _SPELLED_OUT
+
+    # Within a word, one character between spacers is enough to take it for spelled out.
+    spacers = np.flatnonzero(in_class(data, _VISIBLE_SPACER))
+    word = np.searchsorted(breaks, spacers)
+    encloses = np.diff(spacers) - 1 == _CHARACTER_BYTES[values[spacers[:-1] + 1]]
+    kinds[spacers[np.isin(word, word[1:][encloses & (np.diff(word) == 0)])]] = _SPELLED_OUT
+
+    repeats = (values == np.roll(values, 1)) & (values < 0x80)
+    at = np.flatnonzero(repeats & in_class(data, _STANDS_FOR_A_LETTER))
+    kinds[at] = np.where(repeats[at - 1] | repeats[at + 1], _STRETCHED, _DOUBLED)
+    return kinds
+
+
+def _literal_kinds(data: bytes, spelled_out: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """Each byte's place in ``_LITERAL_COSTS``. It costs nothing to read a number as a number."""
+    at = np.flatnonzero(in_class(data, _LOOK_ALIKE))
+    word = np.searchsorted(breaks, at)
+    starts, ends = breaks[word - 1], breaks[word]
+
+    def in_word(positions: np.ndarray, after: np.ndarray = starts) -> np.ndarray:
+        return np.searchsorted(positions, after) < np.searchsorted(positions, ends)
+
+    letters, digits = (np.flatnonzero(in_class(data, table)) for table in (_LETTER, _DIGIT))
+    has_letters = in_word(letters)
+    is_number = in_word(digits) & ~has_letters & ~in_word(np.flatnonzero(spelled_out))
+    is_suspect = in_word(letters, at) | in_class(data, _ENDS_A_DISGUISE)[at] & ~is_number
+    kinds = np.zeros(len(data), np.uint16)
+    kinds[at] = np.select([is_suspect, has_letters], [_SUSPECT, _PUNCTUATION], _INNOCENT)
+    return kinds
+
+
+def _nodes(texts: Sequence[bytes]) -> tuple[Words, np.ndarray]:
+    """Some texts in lower case, and each byte's place in ``_READINGS``."""
+    pieces = Words(texts, _STANDS_FOR_A_LETTER, lower=True)
+    data, spelled_out = pieces.data, _spelled_out(pieces)
+    breaks = np.flatnonzero(~(in_class(data, NOT_SPACE) | spelled_out))
+    kinds = _drop_kinds(data, spelled_out, breaks) * len(_LITERAL_COSTS)
+    kinds += _literal_kinds(data, spelled_out, breaks)
+    # The spaces between and behind the texts offer no choice.
+    kinds[pieces.text_starts - 1] = kinds[pieces.text_starts[-1] :] = 0
+    return pieces, kinds << 8 | np.frombuffer(data, np.uint8)
+
+
+def _lattice(text: bytes) -> Iterator[list[tuple[bytes, float]]]:
     """For each byte, what it may have been before the channel, possibly nothing, and the cost."""
-    joining_cost = SPELLING_OUT_COST if _SPELLED_OUT.search(stretch) else SPLITTING_COST
-    last_letter = stretch.translate(_LETTER).rfind(1)
-    for at, value in enumerate(stretch):
-        seen = stretch[at : at + 1]
-        if seen in LOOK_ALIKES and (at < last_letter or _ENDS_A_DISGUISE[value]):
-            readings = [(bytes([letter]), SWAP_COST) for letter in LOOK_ALIKES[seen]]
-            readings.append((seen, LITERAL_LOOK_ALIKE_COST))
-        else:
-            readings = [(seen, 0.0)]
-        if _SPACER.match(seen):
-            readings.append((b"", joining_cost))
-        elif at and value == stretch[at - 1] and value < 0x80 and _STANDS_FOR_A_LETTER[value]:
-            is_stretched = seen * 3 in stretch[max(at - 2, 0) : at + 2]
-            readings.append((b"", STRETCHING_COST if is_stretched else DOUBLING_COST))
-        yield readings
+    _, nodes = _nodes([text])
+    return (_READINGS[node] for node in nodes[1 : len(text) + 1].data)
 
 
 class Decoder:
@@ -155,26 +246,35 @@ class Decoder:
 
     def __init__(self, character_model: np.ndarray):
         self._model = character_model
-        self._decode_short = functools.lru_cache(_CACHED_STRETCHES)(self.decode)
+        self._decode_short = functools.lru_cache(_CACHED_STRETCHES)(self._decode_stretch)
 
     def restore(self, texts: Sequence[bytes]) -> list[bytes]:
         """The likeliest plain form of each text, with A to Z in lower case."""
-        words = Words(texts, lower=True)
-        starts, ends = self._doubtful_stretches(words)
+        words, nodes = _nodes(texts)
+        starts, ends, states = self._doubtful_stretches(words.data, nodes)
         owners = np.searchsorted(words.text_starts, starts, "right") - 1
         pieces, resume = [[] for _ in texts], words.text_starts[:-1].tolist()
-        for text, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
-            decode = self._decode_short if end - start <= _MAX_CACHED_BYTES else self.decode
-            pieces[text] += [words.data[resume[text] : start], decode(words.data[start:end])]
+        for text, start, end, state in zip(owners.data, starts.data, ends.data, states.data):
+            is_short = end - start <= _MAX_CACHED_BYTES
+            decode = self._decode_short if is_short else self._decode_stretch
+            plain = decode(nodes[start:end].tobytes(), state)
+            pieces[text] += [words.data[resume[text] : start], plain]
             resume[text] = end
-        rests = (words.data[start : end - 1] for start, end in zip(resume, words.text_starts[1:]))
-        return [b"".join([*own, rest]) for own, rest in zip(pieces, rests)]
+        rests = (words.data[start:end] for start, end in zip(resume, words.text_starts[1:]))
+        return [b"".join([*own, rest])[:-1] for own, rest in zip(pieces, rests)]
+
+    def decode(self, text: bytes) -> bytes:
+        """What :meth:`restore` gives for one text, found byte by byte and far more slowly."""
+        return self._viterbi([*_lattice(text), [(b" ", 0.0)]], _BOUNDARY)[:-1]
+
+    def _decode_stretch(self, nodes: bytes, state: int) -> bytes:
+        return self._viterbi((_READINGS[node] for node in memoryview(nodes).cast("H")), state)
 
-    def decode(self, stretch: bytes) -> bytes:
-        """The cheapest path through the lattice. A state is the current word's last symbols."""
+    def _viterbi(self, lattice: Iterable[list[tuple[bytes, float]]], first_state: int) -> bytes:
+        """The cheapest of paths that end in one state: the current word's last symbols."""
         surprise = self._model.data
-        paths = {_BOUNDARY: (0.0, None)}
-        for readings in _lattice(stretch + b","):
+        paths = {first_state: (0.0, None)}
+        for readings in lattice:
             extended = {}
             for state, (cost_so_far, trail) in paths.items():
                 for plain, cost in readings:
@@ -183,50 +283,79 @@ class Decoder:
                         symbol = _SYMBOLS[plain[0]]
                         cell = state << _SYMBOL_BITS | symbol
                         cost += surprise[cell]
-                        next_state = cell % _ALPHABET ** (ORDER - 1) if symbol else _BOUNDARY
+                        next_state = cell & _STATE_MASK if symbol else _BOUNDARY
                     cost += cost_so_far
                     if next_state not in extended or cost < extended[next_state][0]:
                         extended[next_state] = (cost, (trail, plain))
             paths = extended
 
-        backwards, trail = [], paths[_BOUNDARY][1][0]
+        [(_, trail)] = paths.values()
+        backwards = []
         while trail:
             trail, plain = trail
             backwards.append(plain)
         return b"".join(reversed(backwards))
 
-    def _doubtful_stretches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The byte ranges of the words that may be disguised. Spelled-out letters form one."""
-        data, values = words.data, np.frombuffer(words.data, np.uint8)
-        letter = in_class(data, _LETTER)
-        mixed = letter[:-1] & in_class(data, _ENDS_A_DISGUISE)[1:]
-        mixed |= in_class(data, _INSIDE_A_DISGUISE)[:-1] & letter[1:]
-
-        doubled = np.flatnonzero((values[1:] == values[:-1]) & in_class(data, _ASCII_LETTER)[1:])
-        symbols = _symbols(data)
-        surprise = sum(
-            self._model[_cells([symbols[doubled + ahead + at] for at in range(ORDER)])]
-            for ahead in (1, 2)
-        )
-        is_odd = (values[doubled + 2] == values[doubled]) | (surprise > 2 * DOUBLING_COST)
-
-        marks = np.concatenate([np.flatnonzero(mixed), doubled[is_odd]])
-        doubtful = np.zeros(len(words.starts), bool)
-        doubtful[np.searchsorted(words.starts, marks, "right") - 1] = True
-        joins_next = self._spelled_out(words)
-        joins_previous = np.roll(joins_next, 1)
-        doubtful |= joins_next | joins_previous
-        return words.starts[doubtful & ~joins_previous], words.ends[doubtful & ~joins_next]
-
-    @staticmethod
-    def _spelled_out(words: Words) -> np.ndarray:
-        """Which words are followed by another in a row of three or more lone characters."""
-        values = np.frombuffer(words.data, np.uint8)
-        could_be_letter = np.frombuffer(_STANDS_FOR_A_LETTER, bool)
-        first = values[words.starts]
-        second_at = words.starts + 1 + (first >= 0xC0)
-        second = values[second_at]
-        is_lone = could_be_letter[first] & (~could_be_letter[second] | (second == ord("!")))
-        joins = is_lone & (second_at == words.ends) & np.roll(is_lone, -1)
-        joins[words.bounds[1:][words.counts > 0] - 1] = False
-        return joins & (np.roll(joins, 1) | np.roll(joins, -1))
+    def _doubtful_stretches(
+        self, data: bytes, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The byte ranges in which a path may beat the written one, and the state before each."""
+        choices = np.flatnonzero(nodes > 0xFF)
+        symbols = _symbols(data).view(np.int8)
+
+        # The symbols after each choice, up to the next choice or to where all paths have met.
+        following, reach = [], np.ones(len(choices), np.int8)
+        is_open, is_last = np.ones((2, len(choices)), bool)
+        for ahead in range(1, ORDER):
+            is_last &= ~(is_open & (nodes[ahead:][choices] > 0xFF))
+            is_open &= is_last
+            symbol = symbols[ORDER - 1 + ahead :][choices]
+            following.append(np.where(is_open, symbol, _NOTHING))
+            reach += is_open
+            is_open &= symbol != _BOUNDARY
+
+        firsts, lasts = np.flatnonzero(np.roll(is_last, 1)), np.flatnonzero(is_last)
+        starts, ends, nodes = choices[firsts], choices[lasts] + reach[lasts], nodes[choices]
+        states = _cells([symbols[at:][starts] for at in range(ORDER)]) >> _SYMBOL_BITS
+        bits = np.cumsum(np.log2(_READING_COUNTS).take(nodes))[lasts]
+        doubtful = np.diff(bits, prepend=0) > np.log2(_MAX_PRICED_PATHS)
+        narrow = np.flatnonzero(~doubtful)
+        for done in range(0, len(narrow), _PRICED_AT_ONCE):
+            own = narrow[done : done + _PRICED_AT_ONCE]
+            for beaten in self._beaten(nodes, following, is_last, firsts[own], states[own]):
+                doubtful[np.searchsorted(lasts, beaten)] = True
+        return starts[doubtful], ends[doubtful], states[doubtful]
+
+    def _beaten(
+        self,
+        nodes: np.ndarray,
+        following: Sequence[np.ndarray],
+        is_last: np.ndarray,
+        choice: np.ndarray,
+        state: np.ndarray,
+    ) -> Iterator[np.ndarray]:
+        """The last choices of the stretches in which some path is cheaper than the written one.
+
+        Every path is followed from the first ``choice`` and ``state`` of its stretch. The paths of
+        a stretch stay together, with the written one in front.
+        """
+        cost = np.zeros(len(choice))
+        while len(choice):
+            node = nodes[choice]
+            counts = _READING_COUNTS.take(node)
+            path = np.repeat(np.arange(len(choice)), counts)
+            shift = _FIRST_READINGS.take(node) - offsets(counts)[:-1]
+            reading = np.arange(len(path)) + shift[path]
+            choice, state, cost = choice[path], state[path], cost[path] + _READING_COSTS[reading]
+            for symbol in (_READING_SYMBOLS[reading], *(after[choice] for after in following)):
+                is_written = symbol != _NOTHING
+                cell = (state << _SYMBOL_BITS | symbol) * is_written
+                cost += self._model.take(cell) * is_written
+                state = (cell & _STATE_MASK) * (symbol != _BOUNDARY) + state * ~is_written
+
+            is_over = is_last[choice]
+            over, going_on = np.flatnonzero(is_over), np.flatnonzero(~is_over)
+            last, total = choice[over], cost[over]
+            bounds = run_bounds(last)
+            yield last[total < np.repeat(total[bounds[:-1]], np.diff(bounds))]
+            choice, state, cost = choice[going_on] + 1, state[going_on], cost[going_on]

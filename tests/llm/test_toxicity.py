@@ -27,6 +27,15 @@ DISGUISES = {
     "stuppid": "stupid",
     "w0rth1e$$": "worthless",
     "goooood": "good",
+    "stu pid": "stupid",
+    "id iot": "idiot",
+    "mo ron": "moron",
+    "wor th\nle ss": "worthless",
+    "57 upid": "stupid",
+    "i . d . i . o . t": "idiot",
+    "(i d i o t)": "(idiot)",
+    "m/o/r/o/n": "moron",
+    "sstupid": "stupid",
 }
 
 
@@ -49,6 +58,24 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model):
     assert restored == [f"the {word} will" for word in DISGUISES.values()] + plain
 
 
+def test_a_doubled_letter_is_dropped_wherever_that_pays(spark):
+    words = ["trash", "stupid", "scum", "pathetic"]
+    corpus = documents(spark, [(1, " ".join((HARMLESS + words) * 3 + ["aardvark", "less"]))])
+    decoder = deobfuscation.Decoder(deobfuscation.fit_character_model(corpus))
+    doubled = [(w[: at + 1] + w[at:]).encode() for w in words for at in range(len(w))]
+    assert decoder.restore(doubled) == [decoder.decode(text) for text in doubled]
+    assert decoder.restore([b"traash sstupid sscum paathetic"]) == [" ".join(words).encode()]
+
+
+@pytest.mark.parametrize("sharpness", [1.0, 0.5])
+def test_restoring_equals_decoding_whole_texts(model, sharpness):
+    decoder, generator = deobfuscation.Decoder(model.character_model * sharpness), random.Random(12)
+    parts = [*HARMLESS, *INSULTS, *DISGUISES, *"aeiostdé語014@$!|+.-_*,()\n\0", *" " * 30]
+    texts = ["".join(generator.choices(parts, k=n % 60)).encode() for n in range(1500)]
+    assert decoder.restore(texts) == [decoder.decode(text) for text in texts]
+    assert decoder.restore([]) == [] and decoder.restore([b"", b"idea"]) == [b"", b"idea"]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def cost(path):
         symbols = deobfuscation._symbols(b"".join(plain for plain, _ in path) + b" ")
