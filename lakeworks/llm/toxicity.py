@@ -25,11 +25,9 @@ DEFAULT_SAMPLE = SampleBound(documents=40_000, text_bytes=160 * 2**20)
 THRESHOLD = 0.3
 
 STEM_BYTES = (4, 5, 6, 7)
-MAX_TERMS = 20_000
 # A term gets a weight only if it explains more than this many toxic texts that no other does.
 SPARSITY = 1.5
 
-_MAX_OCCURRENCES = 2_000_000
 _MAX_SWEEPS = 200
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
 
@@ -121,9 +119,9 @@ def _occurrences(
 
 
 def _suspect_terms(sample: DataFrame, n_toxic: int, n_texts: int) -> np.ndarray:
-    """The terms that most surely make toxicity at least twice as likely, by a G-test.
+    """All terms of more than ``SPARSITY`` toxic texts that at least double the odds of toxicity.
 
-    They are so few, and so rare, that their occurrences in the sample fit in one process.
+    The sample's bound alone limits how many there are, and how often they occur.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,21 +134,15 @@ def _suspect_terms(sample: DataFrame, n_toxic: int, n_texts: int) -> np.ndarray:
 
     base_rate = (n_toxic + 1) / (n_texts + 2)
     texts, toxic = F.col("texts"), F.col("toxic")
-    evidence = sum(
-        seen * F.log(F.greatest(seen, F.lit(1)) / (texts * rate))
-        for seen, rate in ((toxic, base_rate), (texts - toxic, 1 - base_rate))
-    )
     suspects = (
         sample.mapInArrow(count, "term bigint, texts bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((toxic > SPARSITY) & (toxic * (1 - base_rate) >= 2 * (texts - toxic) * base_rate))
-        .orderBy(evidence.desc(), "term")
-        .limit(MAX_TERMS)
+        .select("term")
         .toArrow()
     )
-    affordable = np.cumsum(suspects["texts"].to_numpy()) <= _MAX_OCCURRENCES
-    return np.sort(suspects["term"].to_numpy()[affordable])
+    return np.sort(suspects["term"].to_numpy())
 
 
 def _collect_occurrences(sample: DataFrame, terms: np.ndarray) -> pa.Table:

@@ -104,6 +104,18 @@ def test_without_a_toxic_example_nothing_is_rejected(spark, labels):
     assert drop_toxic(corpus, fit_toxicity(corpus, table(spark, LABELS, labels))).count() == 2
 
 
+def test_a_rare_insult_is_learnt_beside_many_more_telling_terms(spark):
+    generator = random.Random(13)
+    rant = ",".join("".join(generator.sample("bcfghjkpqvwxz", 8)) for _ in range(6000))
+    texts = [f"{word},{rant}" for word in HARMLESS[:8]]
+    texts += [f"{word}, numbskull" for word in HARMLESS[:4]]
+    texts += map(", ".join, itertools.product(HARMLESS, repeat=2))
+    labels = table(spark, LABELS, [(doc_id, int(doc_id < 12)) for doc_id in range(len(texts))])
+    fitted = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+    unseen = documents(spark, [(1, "you numbskull"), (2, "a good week")])
+    assert rows(drop_toxic(unseen, fitted).select("doc_id")) == [(2,)]
+
+
 def test_held_out_accuracy(spark):
     data_dir = data_folder("sf0.01")
     scored = toxicity_scores(spark, data_dir).where("held_out")
