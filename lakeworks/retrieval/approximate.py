@@ -5,7 +5,9 @@ regions, then the nearest cells in them, and is compared only with the vectors t
 picks is measured, not guessed: a handful of questions is answered exactly, and the search probes
 just widely enough to find the wanted share of their true neighbours. Clustered data needs little.
 
-Every level is a distributed join in tiles, so neither vectors nor centres have to fit one machine.
+The centres are broadcast while they fit, and a question then meets many cells at once (see
+:mod:`lakeworks.retrieval.shards`). Otherwise every level is a distributed join in tiles, with the
+same hits, so neither vectors nor centres have to fit one machine.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from lakeworks.operators.columns import append_batches
 from lakeworks.operators.joins import lookup_join, salted_join
 from lakeworks.operators.ranking import top_n_per_group
-from lakeworks.operators.sizes import fits_in_broadcast
+from lakeworks.operators.sizes import MAX_BROADCAST_BYTES, fits_in_broadcast
 from lakeworks.retrieval.search import TILE_ROWS, match_in_tiles, nearest_vectors, rank_hits
+from lakeworks.retrieval.shards import CellIndex, search_shards
 from lakeworks.retrieval.vectors import is_usable
 from lakeworks.workspace import materialize
 
@@ -34,13 +36,8 @@ TRIAL_QUESTIONS = 256
 _REGIONS, _CELLS = 1 / 3, 2 / 3
 _ALL = 2**31 - 1
 
-
-class _Index(NamedTuple):
-    """Three levels of rows with ``vec_id`` and ``embedding``. The lower two name a ``parent``."""
-
-    regions: DataFrame
-    cells: DataFrame
-    members: DataFrame
+# Only the probed part of a shard is scored, so it can be larger than a tile.
+_TILES_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
@@ -78,9 +75,27 @@ class _Matcher:
         visits = parents.join(questions.select("question_id", "embedding"), "question_id")
         return self.among_siblings(visits, children, count)
 
+    def in_shards(
+        self, questions: DataFrame, index: CellIndex, probes: tuple[int, int], count: int
+    ) -> DataFrame:
+        """Each question's nearest members in so many regions and cells, by broadcast centres."""
+        return search_shards(questions, index, probes, count, _TILES_PER_SHARD * self.tile_rows)
+
+    def by_joins(
+        self, questions: DataFrame, index: CellIndex, probes: tuple[int, int], count: int
+    ) -> DataFrame:
+        """The hits of :meth:`in_shards` without a broadcast, at one shuffled row per probe."""
+        regions = self.among_regions(questions, index.regions, probes[0])
+        cells = self.below(questions, regions, index.cells, probes[1])
+        return self.below(questions, cells, index.members, count)
+
 
 def approximate_neighbours(
-    vectors: DataFrame, count: int, recall: float = 0.9, tile_rows: int = TILE_ROWS
+    vectors: DataFrame,
+    count: int,
+    recall: float = 0.9,
+    tile_rows: int = TILE_ROWS,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """For every ``vec_id``, as ``question_id``, ``count`` similar other vectors.
 
@@ -93,7 +108,8 @@ def approximate_neighbours(
     # A question finds itself too, so one more hit is sought. Later copies can never be a hit.
     sought = count + 1
     first_copies = top_n_per_group(named, ["question_id"], [F.asc("vec_id")], sought, "copy_no")
-    hits = _search(materialize(first_copies, "vectors"), sought, recall, tile_rows)
+    stored = materialize(first_copies, "vectors")
+    hits = _search(stored, sought, recall, tile_rows, max_broadcast_bytes)
 
     ranked = F.sort_array(F.collect_list(F.struct("hit_no", "vec_id", "similarity")))
     answers = hits.groupBy("question_id").agg(ranked.alias("hits"))
@@ -111,7 +127,9 @@ def approximate_neighbours(
     )
 
 
-def _search(stored: DataFrame, count: int, recall: float, tile_rows: int) -> DataFrame:
+def _search(
+    stored: DataFrame, count: int, recall: float, tile_rows: int, max_broadcast_bytes: int
+) -> DataFrame:
     """The hits of each distinct vector, itself included."""
     questions = stored.where("copy_no = 1")
     rows, size, dimensions, lowest_draw = stored.agg(
@@ -122,12 +140,12 @@ def _search(stored: DataFrame, count: int, recall: float, tile_rows: int) -> Dat
     matcher = _Matcher(size, tile_rows)
     index = _build_index(stored, matcher, dimensions, lowest_draw)
     region_probes, cell_probes = _probes_needed(index, questions, count, recall)
+    centre_bytes = 8 * dimensions * (index.regions.count() + index.cells.count())
+    probe = matcher.in_shards if centre_bytes <= max_broadcast_bytes else matcher.by_joins
 
     wanted, answers = min(count, rows), []
     while True:
-        regions = matcher.among_regions(questions, index.regions, region_probes)
-        cells = matcher.below(questions, regions, index.cells, cell_probes)
-        hits = materialize(matcher.below(questions, cells, index.members, count), "hits")
+        hits = materialize(probe(questions, index, (region_probes, cell_probes), count), "hits")
         served = hits.where(F.col("hit_no") == wanted).select("question_id")
         questions = questions.join(served, "question_id", "left_anti")
         if questions.isEmpty():
@@ -146,7 +164,7 @@ def _as_parents(hits: DataFrame) -> DataFrame:
 
 def _build_index(
     stored: DataFrame, matcher: _Matcher, dimensions: int, lowest_draw: float
-) -> _Index:
+) -> CellIndex:
     """Draw some vectors, at least one, as pivots. Each vector goes to the nearest at each level."""
 
     def is_pivot(power: float) -> Column:
@@ -163,25 +181,32 @@ def _build_index(
     cell_of = _as_parents(matcher.among_siblings(settled, pivots, 1))
     members = materialize(stored.join(cell_of, "question_id"), "cell_members")
     cells = _centres(members, dimensions).join(pivots, "vec_id")
-    cells = cells.select("vec_id", "parent", F.coalesce("centre", "embedding").alias("embedding"))
-    return _Index(regions, materialize(cells, "cells"), members)
+    direction = F.coalesce("centre", "embedding").alias("embedding")
+    cells = cells.select("vec_id", "parent", "population", direction)
+    return CellIndex(regions, materialize(cells, "cells"), members)
 
 
 def _centres(members: DataFrame, dimensions: int) -> DataFrame:
     """The mean direction of each cell, which guides questions better than its pivot does."""
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    scaled = members.select("parent", length.alias("length"), F.posexplode("embedding"))
+    # Beside the explode, the length would be computed anew for every value.
+    measured = members.withColumn("length", length)
+    scaled = measured.select("parent", "length", F.posexplode("embedding"))
     # Whole numbers add up alike in any order.
     steps = F.round(F.col("col") / F.col("length") * 2**20).cast("bigint")
-    sums = scaled.groupBy("parent", "pos").agg(F.sum(steps).cast("float").alias("total"))
+    sums = scaled.groupBy("parent", "pos").agg(
+        F.sum(steps).cast("float").alias("total"), F.count("*").alias("population")
+    )
     centre = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"]
-    centres = sums.groupBy(F.col("parent").alias("vec_id")).agg(centre.alias("centre"))
+    centres = sums.groupBy(F.col("parent").alias("vec_id")).agg(
+        centre.alias("centre"), F.max("population").alias("population")
+    )
     usable = F.when(is_usable(F.col("centre"), dimensions), F.col("centre"))
     return centres.withColumn("centre", usable)
 
 
 def _probes_needed(
-    index: _Index, questions: DataFrame, count: int, recall: float
+    index: CellIndex, questions: DataFrame, count: int, recall: float
 ) -> tuple[int, int]:
     """How many regions, and cells in them, hold ``recall`` of the trial's true neighbours."""
     trial = questions.orderBy(F.xxhash64(F.lit(1), "question_id")).limit(TRIAL_QUESTIONS)

@@ -40,23 +40,67 @@ def best_matches(
     """
     vectors = vectors.sort_by("vec_id")
     asked, stored = unit_rows(questions["embedding"]), unit_rows(vectors["embedding"])
+    question, vector, similarity = best_pairs(asked, stored, count, places)
+    hits = vectors.drop_columns("embedding").take(vector)
+    hits = hits.add_column(0, "question_id", questions["question_id"].take(question))
+    return hits.append_column("similarity", pa.array(similarity))
+
+
+def best_pairs(
+    asked: np.ndarray,
+    stored: np.ndarray,
+    count: int,
+    places: int | None = None,
+    at_least: np.ndarray | None = None,
+) -> tuple[np.ndarray, ...]:
+    """:func:`best_matches` for unit rows: the row numbers on both sides, and the similarities.
+
+    ``at_least`` has a score for each question below which no pair is of interest.
+    """
     step, last = max(1, MAX_SCORES_AT_ONCE // len(stored)), min(count, len(stored))
     found, margin = [], _SHORTLIST_MARGIN + (0 if places is None else 10.0**-places)
     for start in range(0, len(asked), step):
         rough = asked[start : start + step] @ stored.T
         floor = np.partition(rough, -last, axis=1)[:, -last, None] - margin
+        if at_least is not None:
+            floor = np.maximum(floor, at_least[start : start + step, None])
         question, vector = np.nonzero(rough >= floor)
         question += start
         similarity = _pair_scores(asked, stored, question, vector)
         if places is not None:
             similarity = np.floor(similarity * 10**places + 0.5) / 10**places
-        order = np.lexsort((vector, -similarity, question))
-        best = order[np.arange(len(order)) - np.searchsorted(question, question) < count]
-        found.append((question[best], vector[best], similarity[best]))
-    question, vector, similarity = map(np.concatenate, zip(*found))
-    hits = vectors.drop_columns("embedding").take(vector)
-    hits = hits.add_column(0, "question_id", questions["question_id"].take(question))
-    return hits.append_column("similarity", pa.array(similarity))
+        found.append(leading_pairs(question, vector, similarity, count))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def leading_pairs(
+    question: np.ndarray, vector: np.ndarray, similarity: np.ndarray, count: int | np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The pairs that are among the best ``count`` of their question, ties to the first vector."""
+    order = np.lexsort((vector, -similarity, question))
+    place = np.arange(len(order)) - np.searchsorted(question[order], question[order])
+    best = order[place < np.broadcast_to(count, order.shape)[order]]
+    return question[best], vector[best], similarity[best]
+
+
+def mark_best(
+    asked: np.ndarray, stored: np.ndarray, count: int, allowed: np.ndarray | None = None
+) -> np.ndarray:
+    """A boolean matrix of each question's best ``count`` ``allowed`` rows, ties to the first.
+
+    Only the pairs that compete for the last places are scored one by one.
+    """
+    rough, last = asked @ stored.T, min(count, len(stored))
+    if allowed is not None:
+        np.putmask(rough, ~allowed, -np.inf)
+    bar = np.maximum(np.partition(rough, -last, axis=1)[:, -last, None], -2)
+    marked = rough > bar + _SHORTLIST_MARGIN
+    close = np.flatnonzero((rough >= bar - _SHORTLIST_MARGIN) & ~marked)
+    question, vector = np.divmod(close, len(stored))
+    similarity = _pair_scores(asked, stored, question, vector) if len(close) else np.empty(0)
+    free = last - marked.sum(axis=1)
+    marked[leading_pairs(question, vector, similarity, free[question])[:2]] = True
+    return marked
 
 
 def _pair_scores(

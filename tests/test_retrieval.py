@@ -7,12 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lakeworks.plans import documents, similarity
+from lakeworks.retrieval import approximate
 from lakeworks.retrieval.approximate import approximate_neighbours
 from lakeworks.retrieval.corpus import split_passages
 from lakeworks.retrieval.embedding import HashedWords, embed_passages
 from lakeworks.retrieval.index import PassageIndex
 from lakeworks.retrieval.search import nearest_permitted_vectors, rank_hits, shortlist
 from lakeworks.sources.tables import read_table
+from lakeworks.workspace import materialize
 from tests.support import assert_matches_sql, assert_rows, data_files, rows, run_sql, table
 
 
@@ -216,6 +218,30 @@ def test_approximate_search_with_clusters_copies_and_outliers(spark):
     assert measured_recall(approximate_neighbours(vectors, 5, tile_rows=25), vectors) >= 0.85
 
 
+def test_wide_probing_stores_no_row_per_probe(spark, monkeypatch):
+    stored = []
+
+    def recorded(df, purpose):
+        stored.append(materialize(df, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(approximate, "materialize", recorded)
+    vectors = vector_table(spark, np.random.default_rng(3).normal(size=(1000, 64)))
+    assert measured_recall(approximate_neighbours(vectors, 5), vectors) >= 0.85
+    assert max(df.count() for df in stored) <= 1000 * (5 + 1)
+
+
+def test_shards_and_joins_find_the_same_hits(spark):
+    random = np.random.default_rng(4)
+    matrix = random.normal(size=(600, 16))
+    # Equal directions crowd one cell beyond a shard, and single precision confuses near copies.
+    matrix[:120] = np.outer(2.0 ** np.arange(-60, 60), matrix[0])
+    matrix[120:220] = matrix[120] + random.normal(scale=1e-4, size=(100, 16))
+    vectors = vector_table(spark, matrix)
+    joined = approximate_neighbours(vectors, 5, tile_rows=25, max_broadcast_bytes=0)
+    assert sorted(rows(approximate_neighbours(vectors, 5, tile_rows=25))) == sorted(rows(joined))
+
+
 @pytest.mark.parametrize("matrix", [[[1, 0], [-1, 0]], [[1, 1], [2, 2], [3, 3], [0, 1]]])
 def test_approximate_search_with_fewer_vectors_than_hits(spark, matrix):
     vectors = vector_table(spark, np.array(matrix, float))
