@@ -7,13 +7,15 @@ from datetime import date, timedelta
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeworks.operators.columns import column, no_rows
 from lakeworks.sources.csv_files import read_csv
-from lakeworks.sources.paths import day_folder, exists, hidden_files
+from lakeworks.sources.folders import read_folder, reading_tasks
+from lakeworks.sources.paths import day_folder, exists, hidden_files, is_folder, qualified
 
 MALFORMED_RECORD = "malformed_record"
 
@@ -23,12 +25,33 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) ->
     return spark.read.schema(schema).json(path, mode="FAILFAST")
 
 
-def read_text_files(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def read_text_files(
+    spark: SparkSession,
+    path: str,
+    name_pattern: str = "*",
+    file_system: fs.FileSystem | None = None,
+) -> DataFrame:
     """One row per UTF-8 file under a folder: ``file_name``, ``text`` and ``byte_count``.
 
-    Spark passes over empty files, and those whose name starts with a dot or an underscore.
+    Empty files are passed over, and so are those whose name starts with a dot or an underscore.
+
+    The executors list a mounted folder, or one in the given Arrow ``file_system``, such as an
+    object store. Any other path goes to Spark's reader, whose driver holds an entry per file.
+    Either way the number of tasks follows the bytes, and not the files.
     """
-    return _whole_files(spark, path, name_pattern).select(
+    if file_system is None and exists(spark, path) and is_folder(spark, path):
+        scheme, _, mounted = qualified(spark, path).partition(":")
+        if scheme == "file":
+            file_system, path = fs.LocalFileSystem(), mounted
+    if file_system is not None:
+        files = read_folder(spark, file_system, path, name_pattern)
+    else:
+        files = _whole_files(spark, path, name_pattern)
+        # Spark counts megabytes for opening a file, which gives each task only a few small ones.
+        lengths = files.select("length").coalesce(spark.sparkContext.defaultParallelism)
+        count, total_bytes = lengths.agg(F.count("*"), F.sum("length")).first()
+        files = files.coalesce(reading_tasks(spark, count, total_bytes or 0))
+    return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("text"),
         F.col("length").alias("byte_count"),

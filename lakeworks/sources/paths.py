@@ -49,6 +49,12 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def name_regex(spark: SparkSession, name_pattern: str) -> str:
+    """A regular expression for the whole names that Spark's readers match with the wildcards."""
+    glob = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern")(name_pattern)
+    return rf"(?s)\A(?:{glob.compiled().pattern()})\z"
+
+
 def hidden_files(spark: SparkSession, folder: str, name_pattern: str) -> list[str]:
     """The files, at any depth, that Spark overlooks because their name starts with . or _."""
     file_system, _ = _resolve(spark, folder)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyarrow import fs
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,6 +87,29 @@ def test_documents_are_read_whole_from_subfolders(spark, folder):
     )
 
 
+@pytest.mark.parametrize("wildcard", ["", "/*"])
+def test_many_small_files_share_few_tasks(spark, folder, wildcard):
+    cores = spark.sparkContext.defaultParallelism
+    write_files(folder, {f"{n % 3}/{n}.txt": "x" for n in range(100 * cores)})
+    texts = files.read_text_files(spark, folder + wildcard)
+    assert texts.rdd.getNumPartitions() <= cores
+    assert_rows(texts, [(f"{n}.txt", "x", 1) for n in range(100 * cores)])
+
+
+@pytest.mark.parametrize("pattern", ["*", "[^b]*.{txt,gz}"])
+def test_executors_list_the_files_that_spark_would(spark, folder, pattern):
+    names = ["a %20+é.txt", "b.txt", "c.gz", "d.txt/e/f.txt", "_k=1/g.txt", "_h=2.txt", "i.txt2"]
+    hidden = [".j.txt", "_k.txt", "_temporary/l.txt", ".m/n.txt", "o.txt._COPYING_"]
+    write_files(folder, {name: name for name in names + hidden} | {"empty.txt": ""})
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    expected = rows(found.selectExpr("substring_index(path, '/', -1)", "string(content)", "length"))
+    subtree = fs.SubTreeFileSystem(str(Path(folder).parent), fs.LocalFileSystem())
+    for path, file_system in ((folder, None), (Path(folder).name, subtree)):
+        texts = files.read_text_files(spark, path, pattern, file_system)
+        assert not set(texts.inputFiles()) & set(found.inputFiles())
+        assert_rows(texts, expected)
+
+
 def test_malformed_xml_records_are_quarantined_one_by_one(spark, folder):
     # The two broken records are made up for the test.
     broken = ['<asset id="B"><type>x</typo></asset>', "<asset><rating><kw>?</kw></rating></asset>"]
