@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakeworks.functions.times import elapsed_hours, interval_literal, slot_number
 from lakeworks.operators.dedupe import dedupe_by_sequence
-from lakeworks.operators.sessions import merge_spans
+from lakeworks.operators.sessions import active_spans
 from lakeworks.sinks.merged import MergedTable
 from lakeworks.streaming.upserts import for_each_version
 
@@ -60,25 +60,32 @@ class GapAlerts:
 
         return MergedTable(self.spark, f"{self.root}/directory", [self.key], united)
 
-    def _period_of(self, time: str) -> Column:
-        return slot_number(F.col(time), self.period).alias("period")
-
     def _apply(self, batch: DataFrame, version: int) -> None:
-        # No gap fits inside a slot as wide as the longest pause, so each slot is one span.
-        slot = slot_number(F.col(self.time), self.max_pause).alias("slot")
-        arrived = batch.groupBy(self.key, self._period_of(self.time), slot).agg(
-            F.min(self.time).alias("span_start"), F.max(self.time).alias("span_end")
-        )
-        known = arrived = arrived.drop("slot").withColumn("is_context", F.lit(False)).persist()
+        arrived = self._spans_by_period(batch).persist()
         try:
-            touched = arrived.select(self._row_key).distinct()
+            known, touched = arrived.withColumn("is_context", F.lit(False)), arrived.drop("spans")
             if version:
-                known = arrived.unionByName(self._stored_around(touched, version - 1))
+                stored = self._stored_around(touched, version - 1)
+                known = self._by_period(known.unionByName(stored)).agg(
+                    F.flatten(F.collect_list("spans")).alias("spans"),
+                    F.bool_and("is_context").alias("is_context"),
+                )
             self._directory.merge(touched.withColumn("periods", F.array("period")), version)
             self._table.merge(self._rows(known, version), version)
         finally:
             arrived.unpersist()
 
+    def _spans_by_period(self, batch: DataFrame) -> DataFrame:
+        """One row for each key and period of a batch. It has at most one span per longest pause."""
+        dated = batch.withColumn("period", slot_number(F.col(self.time), self.period))
+        spans = active_spans(dated, self._row_key, self.time, self.max_pause)
+        listed = F.collect_list(F.struct("span_start", "span_end")).alias("spans")
+        return self._by_period(spans).agg(listed).select(*self._row_key, "spans")
+
+    def _by_period(self, rows: DataFrame) -> GroupedData:
+        # Spark sorts rows to collect lists, and a leading hash spares it comparing long keys.
+        return rows.repartition(self.key).groupBy(F.xxhash64(*self._row_key), *self._row_key)
+
     def _stored_around(self, touched: DataFrame, version: int) -> DataFrame:
         """The spans of the touched periods, and of each key's periods before and after them.
 
@@ -96,25 +103,37 @@ class GapAlerts:
         )
         periods = [number for (number,) in wanted.select("period").distinct().collect()]
         stored = self._table.read(version, periods).join(wanted, self._row_key)
-        return stored.select(*self._row_key, F.inline("spans"), "is_context")
+        return stored.select(*self._row_key, "spans", "is_context")
 
     def _rows(self, known: DataFrame, version: int) -> DataFrame:
         """The table's new rows, from all spans of their periods and of the periods after them."""
-        by_key = known.withColumn("event_count", F.lit(0)).repartition(self.key)
-        spans = merge_spans(by_key, [*self._row_key, "is_context"], self.max_pause)
-
-        start, end = F.col("span_end"), F.col("gap_end")
-        hours = elapsed_hours(start, end).alias("gap_hours")
-        alert = F.struct(start.alias("gap_start"), end, hours)
-        next_start = F.lead("span_start").over(Window.partitionBy(self.key).orderBy("span_start"))
-        is_gap = end - start > interval_literal(self.max_pause)
+        # With starts and ends sorted apart, nothing covers the time from one end to the next start.
+        bounds = {f"{side}s": F.sort_array(f"spans.span_{side}") for side in ("start", "end")}
+        starts, ends, inner = F.col("starts"), F.col("ends"), F.col("inner")
+        first, last = F.element_at(starts, 1), F.element_at(ends, -1)
+        next_first = F.lead(first).over(Window.partitionBy(self.key).orderBy("period"))
+        spans = F.arrays_zip(
+            F.array_prepend(inner["gap_end"], first).alias("span_start"),
+            F.array_append(inner["gap_start"], last).alias("span_end"),
+        )
+        onward = self._alerts(F.array(last), F.array("next_first"))
         return (
-            spans.withColumn("gap_end", next_start)
+            known.withColumns(bounds)
+            .withColumn("next_first", next_first)
             .where(~F.col("is_context"))
-            .groupBy(self._row_key)
-            .agg(
-                F.collect_list(F.struct("span_start", "span_end")).alias("spans"),
-                F.collect_list(F.when(is_gap, alert)).alias("alerts"),
-            )
+            .withColumn("inner", self._alerts(ends, F.slice(starts, 2, F.size(starts))))
+            .select(*self._row_key, spans.alias("spans"), F.concat(inner, onward).alias("alerts"))
             .withColumn("version", F.lit(version))
         )
+
+    def _alerts(self, starts: Column, ends: Column) -> Column:
+        """The alerts among the pauses whose bounds stand at the same places of two arrays."""
+
+        def is_gap(pause: Column) -> Column:
+            return pause.gap_end - pause.gap_start > interval_literal(self.max_pause)
+
+        def with_hours(pause: Column) -> Column:
+            return pause.withField("gap_hours", elapsed_hours(pause.gap_start, pause.gap_end))
+
+        pauses = F.arrays_zip(starts.alias("gap_start"), ends.alias("gap_end"))
+        return F.transform(F.filter(pauses, is_gap), with_hours)

@@ -1,7 +1,9 @@
 """Streaming jobs give the batch result across deliveries, late rows and repeated batches."""
 
+import random
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -141,6 +143,33 @@ def test_late_readings_split_and_withdraw_alerts(spark, deliver, root, with_one_
     assert_rows(alerts.read(), gaps((-4, 0), (6, 11), (12, 20)))
 
 
+def test_a_batch_of_readings_is_held_as_one_row_per_week(spark, deliver, root, monkeypatch):
+    stream = deliver("power_readings", [(0, "A", at(24 + 3 * n)) for n in range(112) if n != 70])
+    persist, held = type(stream).persist, []
+
+    def counted(df):
+        held.append(persist(df).count())
+        return df
+
+    monkeypatch.setattr(type(stream), "persist", counted)
+    alerts = live_telemetry.gap_alerts(spark, root)
+    drain(alerts.maintain(stream))
+    assert_rows(alerts.read(), [("A", at(231), at(237), 6.0)])
+    assert held == [2]
+
+
+def test_overlapping_deliveries_give_the_gaps_of_all_readings(spark, deliver, root):
+    alerts, draw = live_telemetry.gap_alerts(spark, root), random.Random(5)
+    seen = {count: set() for count in (1, 3, 40, 200, 500)}
+    for _ in range(3):
+        new = [(count, draw.randrange(1600) / 2) for count in seen for _ in range(count)]
+        drain(alerts.maintain(deliver("power_readings", [(0, f"{n}", at(h)) for n, h in new])))
+        for count, hour in new:
+            seen[count].add(hour)
+        pauses = [(f"{n}", *pair) for n, hours in seen.items() for pair in pairwise(sorted(hours))]
+        assert_rows(alerts.read(), [(n, at(a), at(b), b - a) for n, a, b in pauses if b - a > 3])
+
+
 def test_a_late_older_reading_never_replaces_newer_features(spark, deliver, root):
     serving = live_telemetry.serving_features(spark, root)
     first = [(2, "A", at(5), 2.0, None), (3, "A", at(6), None, 1.0)]
