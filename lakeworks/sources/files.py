@@ -47,10 +47,6 @@ def read_text_files(
         files = read_folder(spark, file_system, path, name_pattern)
     else:
         files = _whole_files(spark, path, name_pattern)
-        # Spark counts megabytes for opening a file, which gives each task only a few small ones.
-        lengths = files.select("length").coalesce(spark.sparkContext.defaultParallelism)
-        count, total_bytes = lengths.agg(F.count("*"), F.sum("length")).first()
-        files = files.coalesce(reading_tasks(spark, count, total_bytes or 0))
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("content").cast("string").alias("text"),
@@ -60,7 +56,11 @@ def read_text_files(
 
 def _whole_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
     reader = spark.read.format("binaryFile")
-    return reader.load(path, pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    files = reader.load(path, pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    # Spark counts megabytes for opening a file, which gives each task only a few small ones.
+    lengths = files.select("length").coalesce(spark.sparkContext.defaultParallelism)
+    count, total_bytes = lengths.agg(F.count("*"), F.sum("length")).first()
+    return files.coalesce(reading_tasks(spark, count, total_bytes or 0))
 
 
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -96,6 +96,13 @@ def test_many_small_files_share_few_tasks(spark, folder, wildcard):
     assert_rows(texts, [(f"{n}.txt", "x", 1) for n in range(100 * cores)])
 
 
+def test_many_small_json_documents_share_few_tasks(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+    write_files(folder, {f"{n}.json": "{}" for n in range(100 * cores)})
+    tasks = rows(files.read_json_documents(spark, folder).select(F.spark_partition_id()))
+    assert len(tasks) == 100 * cores and len(set(tasks)) <= cores
+
+
 @pytest.mark.parametrize("pattern", ["*", "[^b]*.{txt,gz}"])
 def test_executors_list_the_files_that_spark_would(spark, folder, pattern):
     names = ["a %20+é.txt", "b.txt", "c.gz", "d.txt/e/f.txt", "_k=1/g.txt", "_h=2.txt", "i.txt2"]
