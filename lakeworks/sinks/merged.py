@@ -66,18 +66,9 @@ class MergedTable:
             names = child_names(self.spark, self.root)
             parts = [name.removeprefix("_part=") for name in names if name.startswith("_part=")]
         stacks = [runs for part in parts if (runs := self._runs(part, writes))]
-        oldest, newer = [runs[-1] for runs in stacks], [run for runs in stacks for run in runs[:-1]]
-        base, changes = self._load(oldest, writes), self._load(newer, writes)
-        if not newer:
-            return base
-        changed = changes.select(*self.keys)
-        if not fits_in_broadcast(changed):
-            return self.combine(base.unionByName(changes))
-        untouched, touched = (
-            join_null_safe(base, F.broadcast(changed), self.keys, how)
-            for how in ("left_anti", "left_semi")
-        )
-        return untouched.unionByName(self.combine(touched.unionByName(changes)))
+        settled = self._load([runs[0] for runs in stacks if len(runs) == 1], writes)
+        unsettled = [runs for runs in stacks if len(runs) > 1]
+        return settled.unionByName(self._fold(unsettled, writes)) if unsettled else settled
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The partitions that hold the keys of some rows."""
@@ -154,6 +145,28 @@ class MergedTable:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*[run.path for run in runs])
 
+    def _fold(self, stacks: Sequence[list[_Run]], writes: dict[str, int]) -> DataFrame:
+        """The rows of partitions that have several folders.
+
+        Keeping untouched rows out of the shuffle takes a second scan of the oldest folders and two
+        more of the others. That pays only if the oldest are far larger.
+        """
+        oldest, newer = [runs[-1] for runs in stacks], [run for runs in stacks for run in runs[:-1]]
+        if self._bytes(oldest) > 2 * self._bytes(newer):
+            changes = self._load(newer, writes)
+            changed = changes.select(*self.keys)
+            if fits_in_broadcast(changed):
+                base = self._load(oldest, writes)
+                untouched, touched = (
+                    join_null_safe(base, F.broadcast(changed), self.keys, how)
+                    for how in ("left_anti", "left_semi")
+                )
+                return untouched.unionByName(self.combine(touched.unionByName(changes)))
+        return self.combine(self._load(oldest + newer, writes))
+
+    def _bytes(self, runs: Sequence[_Run]) -> int:
+        return sum(folder_bytes(self.spark, run.path) for run in runs)
+
     def _due_for_folding(self, rows: DataFrame, writes: dict[str, int]) -> dict[int, list[_Run]]:
         if len(writes) < self.max_folders:
             return {}

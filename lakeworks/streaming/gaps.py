@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -61,19 +62,21 @@ class GapAlerts:
         return MergedTable(self.spark, f"{self.root}/directory", [self.key], united)
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        arrived = self._spans_by_period(batch).persist()
-        try:
+        with ExitStack() as cleanup:
+            arrived = self._spans_by_period(batch).persist()
+            cleanup.callback(arrived.unpersist)
             known, touched = arrived.withColumn("is_context", F.lit(False)), arrived.drop("spans")
+            # This comes first, because a write empties every cache that was read from its folder.
+            self._directory.merge(touched.withColumn("periods", F.array("period")), version)
             if version:
-                stored = self._stored_around(touched, version - 1)
+                located = self._with_neighbours(touched, version - 1).persist()
+                cleanup.callback(located.unpersist)
+                stored = self._stored_around(located, version - 1)
                 known = self._by_period(known.unionByName(stored)).agg(
                     F.flatten(F.collect_list("spans")).alias("spans"),
                     F.bool_and("is_context").alias("is_context"),
                 )
-            self._directory.merge(touched.withColumn("periods", F.array("period")), version)
             self._table.merge(self._rows(known, version), version)
-        finally:
-            arrived.unpersist()
 
     def _spans_by_period(self, batch: DataFrame) -> DataFrame:
         """One row for each key and period of a batch. It has at most one span per longest pause."""
@@ -86,22 +89,23 @@ class GapAlerts:
         # Spark sorts rows to collect lists, and a leading hash spares it comparing long keys.
         return rows.repartition(self.key).groupBy(F.xxhash64(*self._row_key), *self._row_key)
 
-    def _stored_around(self, touched: DataFrame, version: int) -> DataFrame:
+    def _with_neighbours(self, rows: DataFrame, version: int) -> DataFrame:
+        """Add the key's nearest stored periods ``before`` and ``after`` each row's own, if any."""
+        period = F.col("period")
+        before = F.array_max(F.filter("periods", lambda other: other < period))
+        after = F.array_min(F.filter("periods", lambda other: other > period))
+        listed = rows.join(self._directory.read(version), self.key, "left")
+        return listed.select(*rows.columns, before.alias("before"), after.alias("after"))
+
+    def _stored_around(self, located: DataFrame, version: int) -> DataFrame:
         """The spans of the touched periods, and of each key's periods before and after them.
 
         A period that only comes after one ``is_context``: it ends a gap, but cannot change.
         """
-        period = F.col("period")
-        before = F.array_max(F.filter("periods", lambda other: other < period))
-        after = F.array_min(F.filter("periods", lambda other: other > period))
-        wanted = (
-            touched.join(self._directory.read(version), self.key, "left")
-            .select(self.key, F.posexplode(F.array(after, period, before)).alias("role", "period"))
-            .dropna()
-            .groupBy(self._row_key)
-            .agg((F.max("role") == 0).alias("is_context"))
-        )
-        periods = [number for (number,) in wanted.select("period").distinct().collect()]
+        roles = F.posexplode(F.array("after", "period", "before")).alias("role", "period")
+        around = located.select(self.key, roles).dropna()
+        periods = [number for (number,) in around.select("period").distinct().collect()]
+        wanted = around.groupBy(self._row_key).agg((F.max("role") == 0).alias("is_context"))
         stored = self._table.read(version, periods).join(wanted, self._row_key)
         return stored.select(*self._row_key, "spans", "is_context")
 

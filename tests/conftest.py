@@ -1,8 +1,9 @@
 import pytest
 
 from lakeworks.session import build_session
+from lakeworks.sinks.merged import MergedTable
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.support import data_folder
+from tests.support import counting_reads, data_folder
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +47,14 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def stored_reads(spark, monkeypatch):
+    """Counts the rows that are read from the files of merged tables."""
+    reads, load = spark.sparkContext.accumulator(0), MergedTable._load
+    monkeypatch.setattr(MergedTable, "_load", lambda *given: counting_reads(load(*given), reads))
+    return reads
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -8,7 +8,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,6 +83,16 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def counting_reads(df: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds 1 to ``reads`` whenever it is read."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return df.where(F.udf(count, "boolean", useArrow=False).asNondeterministic()())
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The data files under a folder, each with the time at which it was written."""
     found = Path(folder).rglob("part-*")

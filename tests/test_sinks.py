@@ -13,7 +13,7 @@ from lakeworks.sinks import catalog, layout, merged, tables
 from lakeworks.sinks.merged import MergedTable
 from lakeworks.sinks.versioned import VersionedTable
 from lakeworks.sources.files import read_stored
-from tests.support import assert_rows, data_files, rows, table, write_files
+from tests.support import assert_rows, counting_reads, data_files, rows, table, write_files
 
 DAYS = [date(2026, 1, n) for n in (1, 2, 3)]
 
@@ -144,6 +144,30 @@ def test_versions_stay_readable_and_batches_are_folded(spark, folder, monkeypatc
     assert [len(counter.read(n).inputFiles()) for n in range(5)] == [1, 2, 1, 2, 1]
 
 
+def test_batches_of_like_size_are_read_once(spark, folder, stored_reads):
+    counter = MergedTable(spark, folder, ["k"], add_up, F.zeroifnull("k") % 2)
+    for batch in ([(None, 1), (1, 1), (2, 1), (4, None)], [], [(None, 2), (2, 2), (2, 2)]):
+        counter.merge(table(spark, "k bigint, n bigint", batch))
+    assert_rows(counter.read(), [(None, 3), (1, 1), (2, 5), (4, None)])
+    assert stored_reads.value == 6
+
+
+@pytest.mark.parametrize(("few_changes", "folded"), [(True, 2), (False, 10_001)])
+def test_a_small_batch_is_folded_with_its_keys_or_else_its_partition(
+    spark, folder, monkeypatch, few_changes, folded
+):
+    def counter(combine):
+        return MergedTable(spark, folder, ["k"], combine, F.col("k") % 2)
+
+    monkeypatch.setattr(merged, "fits_in_broadcast", lambda df: few_changes)
+    counter(add_up).merge(spark.range(20_000).selectExpr("id AS k", "id AS n"))
+    counter(add_up).merge(table(spark, "k bigint, n bigint", [(1, 1)]))
+    reads = spark.sparkContext.accumulator(0)
+    totals = counter(lambda df: add_up(counting_reads(df, reads))).read()
+    assert sorted(rows(totals)) == [(k, k + (k == 1)) for k in range(20_000)]
+    assert reads.value == folded
+
+
 def test_small_batches_rewrite_neither_a_large_partition_nor_other_ones(spark, folder):
     counter = MergedTable(spark, folder, ["k"], add_up, F.col("k") % 2, max_folders=3)
     counter.merge(spark.range(100_000).selectExpr("id AS k", "id AS n"))

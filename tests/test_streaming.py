@@ -158,6 +158,24 @@ def test_a_batch_of_readings_is_held_as_one_row_per_week(spark, deliver, root, m
     assert held == [2]
 
 
+def test_a_batch_of_readings_reads_each_stored_row_once(spark, deliver, root, stored_reads):
+    alerts, reads = live_telemetry.gap_alerts(spark, root), []
+    for hour in (0, 10, 5):
+        stored_reads.value = 0
+        drain(alerts.maintain(deliver("power_readings", [(0, "A", at(hour))])))
+        reads.append(stored_reads.value)
+    # Each batch leaves one row for the week and one in the directory of weeks.
+    assert reads == [0, 2, 4]
+    assert_rows(alerts.read(), [("A", at(0), at(5), 5.0), ("A", at(5), at(10), 5.0)])
+
+
+def test_alerts_ignore_nulls_copies_and_empty_batches(spark, deliver, root):
+    alerts, unusable = live_telemetry.gap_alerts(spark, root), [(1, None, at(2)), (2, "A", None)]
+    for batch in (unusable, [(3, "A", at(0))] * 2, [], [*unusable, (3, "A", at(400))]):
+        drain(alerts.maintain(deliver("power_readings", batch)))
+    assert_rows(alerts.read(), [("A", at(0), at(400), 400.0)])
+
+
 def test_overlapping_deliveries_give_the_gaps_of_all_readings(spark, deliver, root):
     alerts, draw = live_telemetry.gap_alerts(spark, root), random.Random(5)
     seen = {count: set() for count in (1, 3, 40, 200, 500)}
