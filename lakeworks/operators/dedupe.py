dedupe_readings_keep_last: stop holding every reading in a hash table

Symptom: On large tables the job spilled on both sides of its shuffle, because each task kept a hash table with an entry for nearly every reading it saw.
Evidence: On 5,351,582 readings the aggregate before the shuffle passed on 5,309,587 rows and held 117 MB in a task to do so. The one after the shuffle held 84 MB.
Fix: dedupe_by_sequence has a rare_copies option. A sample of the key columns finds hot keys, which are still reduced before the shuffle. All other rows are shuffled as they are and sorted, in a number of tasks that grows with the rows.
Effect: at 1 GB of input CPU 600 -> 476 s, shuffle 2.04 -> 1.48 GB, spill 1.82 -> 0.00 GB, read 0.50 -> 0.69 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 2452 -> 1619 s, shuffle 12.15 -> 8.89 GB, spill 11.56 -> 0.00 GB, read 3.01 -> 4.12 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 638 -> 201 MB; with hot keys, at 1 GB of input CPU 356 -> 447 s, shuffle 1.79 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.67 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeworks.operators.columns import column
+from lakeworks.operators.sizes import has_fixed_width
+
+# A sort holds about 100 bytes for a row of a few numbers, so this is some 200 MB a task.
+ROWS_PER_SORT = 2_000_000
+
+# A key is hot if it is drawn so often, which takes about 100,000 copies.
+SAMPLED_SHARE = 0.001
+HOT_SAMPLES = 100
+MAX_HOT_KEYS = 1_000
 
 
 def dedupe_by_key(
@@ -52,13 +62,67 @@ def dedupe_by_sequence(
     sequence: str,
     keep: Literal["first", "last"] = "last",
     count_as: str | None = None,
+    rare_copies: bool = False,
 ) -> DataFrame:
     """:func:`dedupe_by_key` for a ``sequence`` that is never null and ties only between copies.
 
     Each column can then be picked on its own, which spares rows of numbers and times the sort.
+
+    ``rare_copies`` suits a stored table in which most keys come once, so that an aggregate would
+    hold all rows of each scan task and remove next to none. Only hot keys are then aggregated.
+    The other rows go straight to the shuffle, and are sorted in tasks of bounded size.
     """
     pick = {"first": F.min_by, "last": F.max_by}[keep]
-    picked = [pick(column(name), sequence).alias(name) for name in df.columns if name not in keys]
-    winners = df.groupBy(*map(column, keys)).agg(*picked, F.count("*").alias("_n"))
+    picked = {name: pick(column(name), sequence) for name in df.columns if name not in keys}
+    picked["_n"] = F.count("*")
+    if rare_copies:
+        winners = _pick_among_rare_copies(df, keys, sequence, picked)
+    else:
+        winners = _pick_by_aggregate(df, keys, picked)
     counted = [F.col("_n").alias(count_as)] if count_as else []
     return winners.select(*map(column, df.columns), *counted)
+
+
+def _pick_among_rare_copies(
+    df: DataFrame, keys: Sequence[str], sequence: str, picked: Mapping[str, Column]
+) -> DataFrame:
+    key_hash = F.xxhash64(*map(column, keys))
+    hot_hashes, other_rows = _key_spread(df, key_hash)
+    if len(hot_hashes) >= MAX_HOT_KEYS:
+        return _pick_by_aggregate(df, keys, picked)
+    is_hot, tasks = key_hash.isin(hot_hashes), math.ceil(other_rows / ROWS_PER_SORT)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Without a number, Spark is free to merge small partitions.
+    number = [tasks] if tasks > partitions else []
+    others = df.where(~is_hot).repartition(*number, *map(column, keys))
+
+    # Numbers and times lead the sort, because they compare faster than text.
+    sort_keys = sorted(keys, key=lambda name: not has_fixed_width(df.schema[name].dataType))
+    copies = Window.partitionBy(*map(column, sort_keys)).orderBy(sequence)
+    all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = [value.over(all_copies).alias(name) for name, value in picked.items()]
+    placed = others.select(*map(column, keys), *values, F.row_number().over(copies).alias("_place"))
+    winners = placed.where("_place = 1").drop("_place")
+    if not hot_hashes:
+        return winners
+    return winners.unionByName(_pick_by_aggregate(df.where(is_hot), keys, picked))
+
+
+def _pick_by_aggregate(
+    df: DataFrame, keys: Sequence[str], picked: Mapping[str, Column]
+) -> DataFrame:
+    values = [value.alias(name) for name, value in picked.items()]
+    return df.groupBy(*map(column, keys)).agg(*values)
+
+
+def _key_spread(df: DataFrame, key_hash: Column) -> tuple[list[int], float]:
+    """The hashes of the hottest keys, and about how many rows the keys that are not hot have.
+
+    Both come from one sample of the key columns, which only steers where rows go.
+    """
+    drawn = df.sample(fraction=SAMPLED_SHARE, seed=0).groupBy(key_hash.alias("hash")).count()
+    hot_hash = F.when(F.col("count") >= HOT_SAMPLES, F.col("hash"))
+    sizes = drawn.groupBy(hot_hash).agg(F.sum("count").alias("size"))
+    largest = dict(sizes.orderBy(F.desc("size")).take(MAX_HOT_KEYS + 1))
+    other_rows = largest.pop(None, 0) / SAMPLED_SHARE
+    return list(largest), other_rows

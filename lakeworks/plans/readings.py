@@ -44,7 +44,9 @@ def dedupe_readings(
         "asset_id", "reading_ts", "reading_id", "power_kw", "temp_c"
     )
     keys = ["asset_id", "reading_ts"]
-    return dedupe_by_sequence(readings, keys, "reading_id", keep, count_as="copy_count")
+    return dedupe_by_sequence(
+        readings, keys, "reading_id", keep, count_as="copy_count", rare_copies=True
+    )
 
 
 DEDUPE_READINGS_SQL = """

@@ -5,16 +5,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeworks.operators import columns, graphs, joins, nested, ranking
+from lakeworks.operators import columns, dedupe, graphs, joins, nested, ranking
 from lakeworks.operators.changes import ChangeFeed, delete_rows, update_rows
-from lakeworks.operators.dedupe import dedupe_by_key
+from lakeworks.operators.dedupe import dedupe_by_key, dedupe_by_sequence
 from lakeworks.operators.transforms import (
     Lookback,
     transform_group_streams,
     transform_groups,
     transform_records,
 )
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, physical_plan, rows, table
 
 
 def test_dedupe_keeps_the_first_or_the_last_row_whole(spark):
@@ -29,6 +29,46 @@ def test_dedupe_breaks_ties_by_the_other_columns(spark):
     assert rows(dedupe_by_key(df, ["k"], [-F.col("n")])) == [(1, 5, "😀")]
 
 
+@pytest.mark.parametrize(
+    ("keep", "kept"), [("first", [(1, 1.0), (5, 5.0)]), ("last", [(3, None), (6, None)])]
+)
+@pytest.mark.parametrize(
+    ("hot_samples", "max_hot_keys", "steps"),
+    [(9, 9, ["Window"]), (3, 9, ["Window", "partial_count"]), (3, 1, ["partial_count"])],
+)
+def test_rare_copies_give_the_same_rows_whichever_keys_are_hot(
+    spark, monkeypatch, keep, kept, hot_samples, max_hot_keys, steps
+):
+    monkeypatch.setattr(dedupe, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(dedupe, "HOT_SAMPLES", hot_samples)
+    monkeypatch.setattr(dedupe, "MAX_HOT_KEYS", max_hot_keys)
+    keyless = [(None, 2, 2.0), (None, 3, None), (None, 1, 1.0)]
+    repeated = [("a", 4, 4.0), ("a", 4, 4.0), ("A", 4, 0.0)]
+    unnumbered = [("b", 6, None), ("b", None, 7.0), ("b", 5, 5.0), ("", None, 8.0)]
+    df = table(spark, "k string, n int, v double", keyless + repeated + unnumbered)
+    expected = [(None, *kept[0], 3), ("b", *kept[1], 3), ("", None, None, 1)]
+    expected += [("a", 4, 4.0, 2), ("A", 4, 0.0, 1)]
+    winners = dedupe_by_sequence(df, ["k"], "n", keep, "copies", rare_copies=True)
+    assert [step for step in ("Window", "partial_count") if step in physical_plan(winners)] == steps
+    assert_rows(winners, expected)
+    assert_rows(dedupe_by_sequence(df, ["k"], "n", keep, "copies"), expected)
+
+
+def test_an_empty_table_has_no_rare_copies(spark):
+    empty = table(spark, "k int, n int", [])
+    assert rows(dedupe_by_sequence(empty, ["k"], "n", rare_copies=True)) == []
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(1_000, 10), (3_000, 30)])
+def test_sorting_tasks_follow_the_rows_that_are_not_hot(spark, monkeypatch, size, tasks):
+    monkeypatch.setattr(dedupe, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(dedupe, "ROWS_PER_SORT", 100)
+    df = spark.range(-500, size).selectExpr("greatest(id, -1) AS k", "id AS n")
+    winners = dedupe_by_sequence(df, ["k"], "n", rare_copies=True)
+    assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(winners)
+    assert_rows(winners, [(k, k) for k in range(-1, size)])
+
+
 @pytest.mark.parametrize(
     ("method", "places"),
     [("row_number", [1, 2, 3]), ("rank", [1, 2, 2]), ("dense_rank", [1, 2, 2, 3])],

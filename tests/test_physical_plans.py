@@ -44,6 +44,11 @@ def test_readings_do_not_move_to_be_enriched(spark, sample_data):
     assert "BroadcastHashJoin" in plan and shuffles(plan) == 0
 
 
+def test_single_readings_are_not_held_before_their_one_shuffle(spark, sample_data):
+    plan = physical_plan(readings.dedupe_readings(spark, sample_data))
+    assert shuffles(plan) == 1 and not re.search("Aggregate|Sort", plan.partition("Exchange")[2])
+
+
 def test_peaks_need_no_full_sort(spark, sample_data):
     plan = physical_plan(telemetry.top_peak_readings(spark, sample_data))
     assert "TakeOrderedAndProject" in plan and shuffles(plan) == 0
