@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from lakeworks.governance.access import grants_of_kind
 from lakeworks.ml.finetuning import export_conversations, read_examples
-from lakeworks.operators.joins import lookup_join
+from lakeworks.operators.joins import LeftSidedJoin, lookup_join
 from lakeworks.operators.nested import explode_array
 from lakeworks.operators.skew import spread_small_scan
 from lakeworks.plans.customers import CURRENT_CUSTOMERS_SQL, current_customers, customers_sql
 from lakeworks.plans.privacy import redacted_sql
-from lakeworks.retrieval.corpus import dedupe_documents, split_passages
+from lakeworks.retrieval.corpus import dedupe_documents, has_words, split_passages, wording_digest
 from lakeworks.retrieval.embedding import DEFAULT_MODEL, EmbeddingModel, WordCounts, embed_passages
 from lakeworks.retrieval.index import PassageIndex
 from lakeworks.sinks.tables import store
@@ -91,12 +91,31 @@ def build_knowledge_base(
 ) -> DataFrame:
     """Deduplicate, scrub, split and embed the documents into a stored index that keeps sources."""
     corpus = _corpus(spark, data_dir, "source")
-    distinct = materialize(dedupe_documents(corpus, []).select("doc_id"), "distinct_documents")
     index = PassageIndex(spark, output or new_folder(spark, "knowledge_base"), model=model)
-    index.refresh(lookup_join(corpus, distinct, ["doc_id"], "left_semi"))
+    # One scan serves to find both repeats and changes. The digests are of unscrubbed text, so they
+    # are cached rather than left in the shared folder.
+    wording = F.when(has_words("text"), wording_digest("text")).alias("wording")
+    digested = corpus.select("doc_id", wording, index.digest(corpus).alias("digest")).persist()
+    try:
+        ids, how = _ids_to_keep_or_drop(digested)
+        has_id = F.isnotnull("doc_id")
+        distinct = lookup_join(corpus.where(has_id), ids, ["doc_id"], how)
+        index.refresh(distinct, digested.where(has_id).join(ids, "doc_id", how).drop("wording"))
+    finally:
+        digested.unpersist()
     return index.passages().select("doc_id", "chunk_no", "source", "chunk_text", "embedding")
 
 
+def _ids_to_keep_or_drop(digested: DataFrame) -> tuple[DataFrame, LeftSidedJoin]:
+    """The ids that stay or those that go, whichever are fewer, and the join that applies them."""
+    kept = dedupe_documents(digested, [], wording="wording").select("doc_id")
+    documents, wordings = digested.agg(F.count("*"), F.approx_count_distinct("wording")).first()
+    if 2 * wordings <= documents:
+        return materialize(kept, "distinct_documents"), "left_semi"
+    dropped = digested.select("doc_id").join(kept, "doc_id", "left_anti")
+    return materialize(dropped, "dropped_documents"), "left_anti"
+
+
 _DISTINCT_DOCUMENTS_SQL = f"FROM documents SEMI JOIN ({DEDUPE_CORPUS_SQL}) USING (doc_id)"
 
 KNOWLEDGE_BASE_PASSAGES_SQL = f"""

@@ -16,16 +16,31 @@ PASSAGE_WORDS = 200
 OVERLAP_WORDS = 40
 
 
+def has_words(text: str) -> Column:
+    """Whether the text holds anything but white space."""
+    return F.col(text).rlike(f"[^{WORD_SEPARATORS}]")
+
+
+def wording_digest(text: str) -> Column:
+    """The SHA-256 digest of the text, apart from its case and its amount of white space."""
+    return F.unhex(F.sha2(collapse_spaces(F.lower(text)), 256))
+
+
 def dedupe_documents(
-    documents: DataFrame, columns: Sequence[str], key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    columns: Sequence[str],
+    key: str = "doc_id",
+    text: str = "text",
+    wording: str | None = None,
 ) -> DataFrame:
     """For each distinct text, the lowest ``key``, that row's ``columns`` and the ``copy_count``.
 
     Case and the amount of white space don't matter, and texts without words are left out. Texts
     are compared by their SHA-256 digests, so they are shuffled only if ``columns`` asks for them.
+    In place of the text, the column ``wording`` may hold that digest, or null if it has no words.
     """
-    digest = F.unhex(F.sha2(collapse_spaces(F.lower(text)), 256))
-    worded = documents.where(F.col(text).rlike(f"[^{WORD_SEPARATORS}]"))
+    digest = F.col(wording) if wording else wording_digest(text)
+    worded = documents.where(F.isnotnull(wording) if wording else has_words(text))
     digests = worded.select(key, *columns, digest.alias("_digest"))
     return dedupe_by_key(digests, ["_digest"], [key], "first", "copy_count").drop("_digest")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.functions.text import split_words
@@ -68,16 +68,21 @@ class PassageIndex:
         hits = materialize(hits.select("*", "vec_id.*").drop("vec_id"), "hits")
         return lookup_join(stored.drop("embedding"), hits, passage, "inner")
 
-    def refresh(self, documents: DataFrame) -> int | None:
+    def digest(self, documents: DataFrame) -> Column:
+        """The value by which a change to a document or the model is found; null for a null text."""
+        content = F.concat(F.to_json(F.struct(*documents.drop("text").columns)), "text")
+        return F.unhex(F.sha2(F.concat(F.lit(self.model.name), content), 256))
+
+    def refresh(self, documents: DataFrame, digests: DataFrame | None = None) -> int | None:
         """Make the index hold exactly these documents. Returns its new version, if it needed one.
 
         Only new and changed documents are scrubbed, split, embedded and written. Readers see the
-        old index until the new one is complete.
+        old index until the new one is complete. A caller that has each document's key and
+        :meth:`digest` at hand saves a scan by passing them as ``digests``.
         """
         version, wanted = self._table.next_version(), documents.dropna(subset=["text"])
-        content = F.concat(F.to_json(F.struct(*wanted.drop("text").columns)), "text")
-        digest = F.unhex(F.sha2(F.concat(F.lit(self.model.name), content), 256))
-        digests = wanted.select(self.key, digest.alias("digest"))
+        if digests is None:
+            digests = wanted.select(self.key, self.digest(wanted).alias("digest"))
         everything = self._embed(wanted, version)
         is_first = not (version and self._ledger.next_version())
         if is_first or everything.dtypes != self._table.read(parts=[]).dtypes:

@@ -15,7 +15,15 @@ from lakeworks.retrieval.index import PassageIndex
 from lakeworks.retrieval.search import nearest_permitted_vectors, rank_hits, shortlist
 from lakeworks.sources.tables import read_table
 from lakeworks.workspace import materialize
-from tests.support import assert_matches_sql, assert_rows, data_files, rows, run_sql, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    counting_reads,
+    data_files,
+    rows,
+    run_sql,
+    table,
+)
 
 
 @dataclass(frozen=True)
@@ -68,6 +76,48 @@ def test_the_knowledge_base_holds_scrubbed_passages_once(spark, data_dir, folder
     assert np.allclose(vectors, HashedWords().load()(list(texts)), atol=1e-6)
 
 
+def test_documents_are_read_once_for_digests_and_once_to_embed(
+    spark, data_with, folder, monkeypatch
+):
+    data_dir = data_with(documents=[(n, f"pump {n % 8}") for n in range(10)])
+    reads, corpus = spark.sparkContext.accumulator(0), documents._corpus
+    monkeypatch.setattr(documents, "_corpus", lambda *given: counting_reads(corpus(*given), reads))
+    for total in (20, 30):
+        assert documents.build_knowledge_base(spark, data_dir, folder).count() == 8
+        assert reads.value == total
+
+
+@pytest.mark.parametrize(("wordings", "listed"), [(20, 4), (1, 5)])
+def test_odd_documents_among_few_or_many_repeats(
+    spark, data_with, folder, monkeypatch, wordings, listed
+):
+    def stored(df, purpose):
+        lists.append(materialize(df, purpose))
+        return lists[-1]
+
+    lists = []
+    monkeypatch.setattr(documents, "materialize", stored)
+    dropped = [(None, "no id"), (1, "No  ID"), (2, None), (3, " \n")]
+    kept = [(4, "twice"), (4, "twice"), (5, "own"), (5, "TWICE"), (6, "last")]
+    others = [(10 + n, f"pump {n % wordings}") for n in range(20)]
+    data_dir = data_with(documents=dropped + kept + others)
+    index = documents.build_knowledge_base(spark, data_dir, folder)
+    assert_rows(index.select("doc_id", "chunk_text"), kept + others[:wordings])
+    assert [ids.count() for ids in lists] == [listed]
+
+
+def test_a_rebuild_follows_edits_and_new_repeats(spark, data_with, folder):
+    def build(*texts):
+        return documents.build_knowledge_base(spark, data_with(documents=list(texts)), folder)
+
+    assert build().isEmpty()
+    build((2, "pump"), (3, "valve"), (4, "fan"))
+    current = [(1, "Pump"), (3, "VALVE"), (4, "fan")]
+    assert_rows(build(*current, (2, "pump")).select("doc_id", "chunk_text"), current)
+    same = table(spark, "doc_id bigint, text string, source string", current)
+    assert PassageIndex(spark, folder).refresh(same) is None
+
+
 def test_a_refresh_embeds_only_what_changed(spark, folder):
     def refresh(texts, model):
         index = PassageIndex(spark, folder, model=model)
